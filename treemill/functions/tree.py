@@ -68,7 +68,7 @@ def per_record(function: Callable[[str], Any], result_ddl: str) -> Callable[[Col
     def read_records(texts: pa.Array) -> pa.Array:
         return pa.array([function(text or "") for text in texts.to_pylist()], arrow_type)
 
-    return F.arrow_udf(read_records, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(read_records, result_type)
 
 
 def find_fault(

@@ -23,7 +23,7 @@ def flatten_structs(nested: DataFrame, separator: str = "_") -> DataFrame:
             yield from leaves(value[field.name], name + separator + field.name, field.dataType)
 
     flat = [leaf for f in nested.schema for leaf in leaves(column(f.name), f.name, f.dataType)]
-    names = distinct_names(name for name, _ in flat)
+    names = distinct_names((name for name, _ in flat), exact=True)
     return nested.select(*(value.alias(name) for name, (_, value) in zip(names, flat)))
 
 
