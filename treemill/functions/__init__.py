@@ -1 +1,5 @@
-"""Column expressions: parsing, converting, escaping and keying single values."""
+"""Column expressions: parsing, converting, escaping and keying single values.
+
+A function whose name ends in ``_sql`` takes and returns SQL text; :mod:`treemill.functions.sql`
+says why.
+"""

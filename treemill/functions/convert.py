@@ -3,12 +3,12 @@
 Spark's casts accept much that is no value of the type (``1d``, ``NaN``, ``2024``, ``2024-1-5 x``)
 and read times in the session's zone. Here the text, less surrounding white space, must have the
 type's form and fit it; anything else gives null, never an error.
+
+``text`` is always a column's name or another SQL expression.
 """
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from treemill.functions.sql import literal, matches
+
 WHITE_SPACE = " \t\r\n"
 SPACE = r"[ \t\r\n]"
 
@@ -30,71 +32,79 @@ _INTEGER = r"[+-]?[0-9]++"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ZONE = r"Z|[+-][0-9]{2}:[0-9]{2}"
-_TIMESTAMP = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?" + f"(?:{_ZONE})?"
+_LOCAL_TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_ZONED_TIME = _LOCAL_TIME + r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def blank_to_null(text: Column) -> Column:
-    """Return the text untrimmed, or null if it is empty or only white space."""
-    return F.when(text.rlike(f"[^{WHITE_SPACE}]"), text)
-
-
-def convert(text: Column, data_type: DataType) -> Column:
+def convert(text: str, data_type: DataType) -> Column:
     """Convert text to a type; decimals go half away from zero, times without a zone are UTC."""
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, BooleanType):
-        return _in_form(text, _BOOLEAN).try_cast("boolean")
-    if isinstance(data_type, IntegralType):
-        return _in_form(text, _INTEGER).try_cast(data_type.simpleString())
-    if isinstance(data_type, DecimalType):
-        return _decimal_text(text, data_type.scale).try_cast(data_type.simpleString())
-    if isinstance(data_type, DoubleType):
-        number = _in_form(text, _NUMBER).try_cast("double")
-        return F.when(F.abs(number) <= sys.float_info.max, number)
-    if isinstance(data_type, DateType):
-        return _in_form(text, _DATE).try_cast("date")
-    if isinstance(data_type, TimestampType):
-        with_zone = F.regexp_replace(_in_form(text, _TIMESTAMP), r"(T[0-9:.]++)\s*\z", "$1Z")
-        return with_zone.try_cast("timestamp_ltz")
-    raise TypeError(f"text cannot be converted to {data_type.simpleString()}")
+    return F.expr(convert_sql(text, data_type))
 
 
-def convert_or_default(text: Column, data_type: DataType, default: object) -> Column:
+def convert_or_default(text: str, data_type: DataType, default: object) -> Column:
     """Convert text, giving ``default`` where it is null or doesn't convert."""
     return F.coalesce(convert(text, data_type), F.lit(default).cast(data_type))
 
 
-def convert_digits(text: Column, data_type: DataType) -> Column:
-    """Convert what is left of ``$1,204.50`` without all but digits and points; signs are lost."""
-    return convert(F.regexp_replace(text, r"[^0-9.]", ""), data_type)
+def convert_digits(text: str, data_type: DataType) -> Column:
+    """Convert only the digits and points of a text such as ``$1,204.50``; signs are lost."""
+    return convert(f"regexp_replace({text}, '[^0-9.]', '')", data_type)
 
 
-def fails_to_convert(text: Column, data_type: DataType) -> Column:
-    """Tell whether converting would turn a value into null."""
-    return text.isNotNull() & convert(text, data_type).isNull()
-
-
-def is_positive_number(text: Column) -> Column:
+def is_positive_number(text: str) -> Column:
     """Tell whether text is a number above zero; never null."""
-    return F.coalesce(convert(text, DoubleType()) > 0, F.lit(False))
+    return F.expr(f"coalesce({convert_sql(text, DoubleType())} > 0, false)")
 
 
-def is_true(text: Column) -> Column:
+def is_true(text: str) -> Column:
     """Tell whether text is exactly ``true``; never null."""
-    return text.eqNullSafe("true")
+    return F.expr(text).eqNullSafe("true")
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{SPACE}*+{form}{SPACE}*+\z")
+def convert_sql(text: str, data_type: DataType) -> str:
+    """Return the SQL of :func:`convert`."""
+    target = "timestamp_ltz" if isinstance(data_type, TimestampType) else data_type.simpleString()
+    if isinstance(data_type, StringType):
+        return text
+    branches = (
+        f"WHEN {_has_form(text, form)} THEN {castable}"
+        for form, castable in _castable_forms(text, data_type).items()
+    )
+    return f"try_cast(CASE {' '.join(branches)} END AS {target})"
 
 
-def _in_form(text: Column, form: str) -> Column:
-    return F.when(_has_form(text, form), text)
+def fails_to_convert_sql(text: str, data_type: DataType) -> str:
+    """Tell whether converting would turn a value into null."""
+    return f"({text} IS NOT NULL AND {convert_sql(text, data_type)} IS NULL)"
 
 
-def _decimal_text(text: Column, scale: int) -> Column:
-    # 0e99 and 1e-999999999 are plain zeros, but the cast refuses one and labours on the other.
-    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1)
-    with_exponent = F.when(vanishes, "0").otherwise(text)
-    return _in_form(text, _PLAIN_NUMBER).when(_has_form(text, _NUMBER), with_exponent)
+def blank_to_null_sql(text: str) -> str:
+    """Return the text untrimmed, or null if it is empty or only white space."""
+    return f"if({matches(text, f'[^{WHITE_SPACE}]')}, {text}, NULL)"
+
+
+def _has_form(text: str, form: str) -> str:
+    return matches(text, rf"\A{SPACE}*+{form}{SPACE}*+\z")
+
+
+def _castable_forms(text: str, data_type: DataType) -> dict[str, str]:
+    """Return the forms that a type accepts, each with what to give to Spark's cast."""
+    magnitude = f"abs(try_cast({text} AS double))"
+    match data_type:
+        case BooleanType():
+            return {_BOOLEAN: text}
+        case IntegralType():
+            return {_INTEGER: text}
+        case DoubleType():
+            return {_NUMBER: f"if({magnitude} < double('infinity'), {text}, NULL)"}
+        case DecimalType(scale=scale):
+            # The cast refuses 0e99 and labours on 1e-999999999, so exponents are looked at first.
+            zero, fitting = f"{magnitude} < 1e-{scale + 1}", f"{magnitude} < 1e39"
+            scientific = f"CASE WHEN {zero} THEN '0' WHEN {fitting} THEN {text} END"
+            return {_PLAIN_NUMBER: text, _NUMBER: scientific}
+        case DateType():
+            return {_DATE: text}
+        case TimestampType():
+            in_utc = f"concat(btrim({text}, {literal(WHITE_SPACE)}), 'Z')"
+            return {_ZONED_TIME: text, _LOCAL_TIME: in_utc}
+    raise TypeError(f"text cannot be converted to {data_type.simpleString()}")

@@ -7,20 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from treemill.functions.sql import literal
+
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 # XML's five predefined entities; the ampersand comes first so that nothing is escaped twice.
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 
 # The characters that XML 1.0 allows nowhere, as a class for regular expressions.
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
 
+_UNLESS_BLANK = r"(?s)\A[ \t\r\n]*+.+"
 
-def escape(text: Column) -> Column:
-    """Escape ``& < > " '`` so that text can stand in an element or attribute; nothing else changes."""
-    for character, entity in ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
+
+def escape(text: str) -> Column:
+    """Escape a column's ``& < > " '``, so that its text can stand in an element or attribute."""
+    return F.expr(escape_sql(text))
 
 
 def escape_string(text: str) -> str:
@@ -36,14 +38,22 @@ def start_tag(name: str, attributes: Mapping[str, str] | None = None) -> str:
     return f"<{name}{pairs}>"
 
 
-def content(value: Column) -> Column:
-    """Return a value as escaped text, less forbidden characters; null if only white space is left."""
-    allowed = F.regexp_replace(value.cast("string"), FORBIDDEN_CHARACTERS, "")
-    return escape(F.regexp_substr(allowed, F.lit(r"(?s)\A[ \t\r\n]*+.+")))
+def escape_sql(text: str) -> str:
+    """Return the SQL of :func:`escape`."""
+    for character, entity in ENTITIES.items():
+        text = f"replace({text}, {literal(character)}, {literal(entity)})"
+    return text
+
+
+def content_sql(value: str) -> str:
+    """Return a value as escaped text, less forbidden characters; null if that leaves it blank."""
+    allowed = f"regexp_replace(string({value}), {literal(FORBIDDEN_CHARACTERS)}, '')"
+    return escape_sql(f"regexp_substr({allowed}, {literal(_UNLESS_BLANK)})")
 
 
-def element(name: str, attributes: Mapping[str, Column], children: Sequence[Column]) -> Column:
+def element_sql(name: str, attributes: Mapping[str, str], children: Sequence[str]) -> str:
     """Join ready-made attribute texts and children, skipping nulls; null if all are null."""
-    pairs = [F.concat(F.lit(f' {key}="'), text, F.lit('"')) for key, text in attributes.items()]
-    inside = F.nullif(F.concat_ws("", *pairs, F.lit(">"), *children), F.lit(">"))
-    return F.concat(F.lit(f"<{name}"), inside, F.lit(f"</{name}>"))
+    pairs = [f"""concat(' ', {literal(key)}, '="', {v}, '"')""" for key, v in attributes.items()]
+    inside = ", ".join([*pairs, "'>'", *children])
+    opening, closing = literal(f"<{name}"), literal(f"</{name}>")
+    return f"concat({opening}, nullif(concat_ws('', {inside}), '>'), {closing})"

@@ -18,50 +18,71 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from treemill.functions.convert import SPACE, blank_to_null, convert
+from treemill.functions.convert import SPACE, blank_to_null_sql, convert_sql, fails_to_convert_sql
+from treemill.functions.sql import literal, matches, quoted
 from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, fields_of
 
 _ENVELOPE = "treemill.record-envelope"
 _FAULT = "#fault"
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _FAULT}
+_OPTIONS = f"map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '{_FAULT}')"
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _UP_TO_NEXT_TAG = r">(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)*+"
 _NAME_END = r"[ \t\r\n/>=]"
 
+# Characters that XML forbids but the parser lets through.
+_NON_CHARACTERS = "￾￿"
 
-def sound_records(xml: Column, layout: Layout, case_sensitive: bool = False) -> Column:
+
+def is_sound(xml: str, row_tag: str) -> Column:
+    """Tell whether the text in the column ``xml`` is a sound record; never null."""
+    return F.expr(f"size({sound_records_sql(xml, Layout.of(row_tag, {}))}) = 1")
+
+
+def sound_records_sql(xml: str, layout: Layout, case_sensitive: bool = False) -> str:
     """Return an array with the record's unconverted fields, or an empty one if it is corrupt.
 
-    ``case_sensitive`` is the session's ``spark.sql.caseSensitive``. Pass the fields of the array's
-    element to :func:`field_value`.
+    ``case_sensitive`` is the session's ``spark.sql.caseSensitive``. Pass the array's element to
+    :func:`field_sql`.
     """
     tag = layout.row_tag
     schema = StructType().add(tag, ArrayType(_raw_type(layout.schema, tag))).add(_FAULT, "string")
     body = _rename_lookalikes(xml, layout, case_sensitive) if len(layout.schema) else xml
-    enveloped = F.concat(F.lit(f"<{_ENVELOPE}>"), body, F.lit(f"</{_ENVELOPE}>"))
-    parsed = F.from_xml(F.when(_is_plausible(xml, tag), enveloped), schema, _OPTIONS)
-    sound = F.filter(F.array(parsed), lambda row: F.isnull(row[_FAULT]) & (F.size(row[tag]) == 1))
-    return F.flatten(sound[tag])
+    enveloped = f"concat('<{_ENVELOPE}>', {body}, '</{_ENVELOPE}>')"
+    candidate = f"if({_is_plausible(xml, tag)}, {enveloped}, NULL)"
+    parsed = f"from_xml({candidate}, {literal(schema.json())}, {_OPTIONS})"
+    holds_one_record = f"envelope.{quoted(_FAULT)} IS NULL AND size(envelope.{quoted(tag)}) = 1"
+    return f"flatten(filter(array({parsed}), envelope -> {holds_one_record}).{quoted(tag)})"
 
 
-def is_sound(xml: Column, row_tag: str) -> Column:
-    """Tell whether a text is a sound record; never null."""
-    return F.size(sound_records(xml, Layout.of(row_tag, {}))) == 1
+def field_sql(parent: str, field: StructField) -> str:
+    """Turn a field of an unconverted record or structure into its declared type, at any depth."""
+    return _value(f"{parent}.{quoted(field.name)}", field.name, field.dataType)
 
 
-def field_value(raw: Column, name: str, data_type: DataType) -> Column:
-    """Turn a field of :func:`sound_records` into its declared type, at any depth."""
+def has_misfit_sql(raw: str, data_type: DataType, name: str = "") -> str:
+    """Tell whether any value of an unconverted record fails to convert to its declared type."""
     if isinstance(data_type, ArrayType):
-        return F.transform(raw, lambda element: field_value(element, name, data_type.elementType))
+        in_element = has_misfit_sql("element", data_type.elementType, name)
+        return f"coalesce(exists({raw}, element -> {in_element}), false)"
     if isinstance(data_type, StructType):
-        parts = [field_value(raw[f.name], f.name, f.dataType).alias(f.name) for f in data_type]
-        return F.when(F.isnotnull(raw), F.struct(*parts))
+        typed = [field for field in data_type if field.dataType != StringType()]
+        checks = (has_misfit_sql(f"{raw}.{quoted(f.name)}", f.dataType, f.name) for f in typed)
+        return f"({' OR '.join(checks) or 'false'})"
+    return fails_to_convert_sql(_value(raw, name, StringType()), data_type)
+
+
+def _value(raw: str, name: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"transform({raw}, element -> {_value('element', name, data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        parts = ", ".join(f"{literal(field.name)}, {field_sql(raw, field)}" for field in data_type)
+        return f"if({raw} IS NULL, NULL, named_struct({parts}))"
     if name == VALUE_FIELD:
-        return convert(F.array_join(raw, ""), data_type)
+        return convert_sql(f"array_join({raw}, '')", data_type)
     if name.startswith(ATTRIBUTE_PREFIX):
-        return convert(blank_to_null(raw), data_type)
-    return field_value(raw[VALUE_FIELD], VALUE_FIELD, data_type)
+        return convert_sql(blank_to_null_sql(raw) if data_type == StringType() else raw, data_type)
+    return _value(f"{raw}.{VALUE_FIELD}", VALUE_FIELD, data_type)
 
 
 def _raw_type(data_type: DataType, name: str) -> DataType:
@@ -77,30 +98,36 @@ def _raw_type(data_type: DataType, name: str) -> DataType:
     return StructType().add(VALUE_FIELD, ArrayType(StringType()))
 
 
-def _is_plausible(xml: Column, row_tag: str) -> Column:
+def _is_plausible(xml: str, row_tag: str) -> str:
     """Check what the parser doesn't: that the row tag comes first and last, and the characters."""
     tag = re.escape(row_tag)
     self_closed = rf"(?:{SPACE}(?:[^>\"'/]++|{_QUOTED})*+)?/>"
-    opened_and_closed = rf"(?:{SPACE}|>)(?s:.*)</{tag}{SPACE}*+>"
-    usual_ends = xml.startswith(f"<{row_tag} ") & xml.endswith(f"</{row_tag}>")
-    other_ends = xml.rlike(rf"\A{SPACE}*+<{tag}(?:{self_closed}|{opened_and_closed}){SPACE}*+\z")
-    return (usual_ends | other_ends) & ~(xml.contains("\ufffe") | xml.contains("\uffff"))
+    with_end_tag = rf"(?:{SPACE}|>)(?s:.*)</{tag}{SPACE}*+>"
+    first, last = literal(f"<{row_tag} "), literal(f"</{row_tag}>")
+    usual_ends = f"startswith({xml}, {first}) AND endswith({xml}, {last})"
+    other_ends = matches(xml, rf"\A{SPACE}*+<{tag}(?:{self_closed}|{with_end_tag}){SPACE}*+\z")
+    return f"({usual_ends} OR {other_ends}) AND NOT ({_contains_any(xml, *_NON_CHARACTERS)})"
 
 
-def _rename_lookalikes(xml: Column, layout: Layout, case_sensitive: bool) -> Column:
+def _rename_lookalikes(xml: str, layout: Layout, case_sensitive: bool) -> str:
     """Append a dot to all unknown names if one of them could be taken for a field of the layout."""
     fields = {field.names[-1] for field in fields_of(layout.schema)} - {VALUE_FIELD}
     names = sorted({name.removeprefix(ATTRIBUTE_PREFIX) for name in fields})
     exact = "|".join(map(re.escape, names))
-    suspect = xml.contains(f"<{ATTRIBUTE_PREFIX}") | xml.contains("VALUE")
+    is_suspect = _contains_any(xml, f"<{ATTRIBUTE_PREFIX}", "VALUE")
     if not case_sensitive:
         if len({name.lower() for name in names}) < len(names):
             raise ValueError("names that differ only in case need spark.sql.caseSensitive")
         initials = re.escape("".join(sorted({"V", *(name[0] for name in names)})))
-        suspect |= xml.rlike(
+        in_other_case = (
             rf"[< \t\r\n](?=[{initials}{initials.swapcase()}])"
             rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}|VALUE){_NAME_END}"
         )
+        is_suspect += f" OR {matches(xml, in_other_case)}"
     known = rf"(?:{re.escape(layout.row_tag)}|{exact})(?={_NAME_END})"
     next_unknown = rf"(?s)\G(?:[\s</=]++|{_QUOTED}|{_UP_TO_NEXT_TAG}|{known})*+[^\s</>=\"']++"
-    return F.when(suspect, F.regexp_replace(xml, next_unknown, "$0.")).otherwise(xml)
+    return f"if({is_suspect}, regexp_replace({xml}, {literal(next_unknown)}, '$0.'), {xml})"
+
+
+def _contains_any(xml: str, *parts: str) -> str:
+    return " OR ".join(f"contains({xml}, {literal(part)})" for part in parts)

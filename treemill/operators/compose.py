@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from treemill.frames import column
-from treemill.functions.markup import content, element
+from treemill.functions.markup import content_sql, element_sql
+from treemill.functions.sql import literal, quoted
 from treemill.operators.family import nest_children
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, fields_of
+from treemill.plans.layout import (
+    ATTRIBUTE_PREFIX,
+    VALUE_FIELD,
+    Layout,
+    Names,
+    deepest_lists,
+    fields_of,
+)
 from treemill.plans.mapping import MappingError, TableSpec
 
-Names = tuple[str, ...]
-
 
 def compose_records(
     layout: Layout, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]
@@ -31,30 +36,28 @@ def compose_records(
     texts = _texts(layout, main)
     for spec in children:
         values = _texts(layout, spec)
-        lists = max((fields[names].lists for names in values), key=len, default=())
-        if len(lists) != 1:
+        lists = deepest_lists(fields[names] for names in values)
+        if len(lists or ()) != 1:
             raise MappingError(f"{spec.name}: only a table of one top-level list can be exported")
-        text = _element(lists[0], fields[lists[0]].data_type, values)
+        text = F.expr(_element(lists[0], fields[lists[0]].data_type, values))
         records = nest_children(records, tables[spec.name], text, f"#{spec.name}")
-        texts[lists[0]] = F.array_join(column(f"#{spec.name}"), "")
+        texts[lists[0]] = f"array_join({quoted(f'#{spec.name}')}, '')"
     tag = layout.row_tag
-    record = F.coalesce(_element((), layout.schema, texts, tag), F.lit(f"<{tag}></{tag}>"))
-    return records.select("id", record.alias("record_xml"))
+    record, empty_record = _element((), layout.schema, texts, tag), literal(f"<{tag}></{tag}>")
+    return records.selectExpr("id", f"coalesce({record}, {empty_record}) AS record_xml")
 
 
-def _texts(layout: Layout, spec: TableSpec) -> dict[Names, Column]:
+def _texts(layout: Layout, spec: TableSpec) -> dict[Names, str]:
     leaves = layout.leaves()
     mapped = {name: leaves[source] for name, source in spec.columns.items() if source in leaves}
-    return {leaf.names: content(column(name)) for name, leaf in mapped.items()}
+    return {leaf.names: content_sql(quoted(name)) for name, leaf in mapped.items()}
 
 
-def _element(
-    names: Names, data_type: DataType, texts: Mapping[Names, Column], tag: str | None = None
-) -> Column:
+def _element(names: Names, data_type: DataType, texts: Mapping[Names, str], tag: str = "") -> str:
     """Build one element; ``texts`` holds its escaped values and its lists' finished markup."""
     tag = tag or names[-1]
     if not isinstance(data_type, StructType):
-        return element(tag, {}, [texts[names]])
+        return element_sql(tag, {}, [texts[names]])
     attributes, children = {}, []
     for field in data_type:
         below = (*names, field.name)
@@ -66,4 +69,4 @@ def _element(
             attributes[field.name.removeprefix(ATTRIBUTE_PREFIX)] = texts[below]
         else:
             children.append(_element(below, field.dataType, texts))
-    return element(tag, attributes, children)
+    return element_sql(tag, attributes, children)

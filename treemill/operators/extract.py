@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treemill.frames import column
+from treemill.functions.convert import convert_sql
 from treemill.functions.keys import stable_key
+from treemill.functions.sql import literal, quoted
 from treemill.operators.parse import parse_records, parse_sound_records
-from treemill.plans.layout import Layout, fields_of
-from treemill.plans.mapping import MappingError, TableSpec
-
-_ELEMENT, _INDEX, _NEXT_LIST = "#element", "#index", "#list"
+from treemill.plans.layout import Field, Layout, Names, deepest_lists, fields_of
+from treemill.plans.mapping import MappingError, TableSpec, text_layout
 
 
 def extract_table(nested: DataFrame, table: TableSpec, outer: bool = True) -> DataFrame:
@@ -22,49 +18,43 @@ def extract_table(nested: DataFrame, table: TableSpec, outer: bool = True) -> Da
 
     The table has one row per element of the deepest of those lists, and values from outer levels
     repeat. With ``outer``, a record or element with nothing at the next level keeps one row, null
-    below. Each level passes on only its chosen values, never the list that it came from.
+    below. Positions and the table's own key come right after the first column.
     """
     known = {field.path: field for field in fields_of(nested.schema)}
     unknown = [source for source in table.columns.values() if source not in known]
     if unknown:
         raise MappingError(f"{table.name}: unknown sources {unknown}")
-    fields = {f"#{n}": known[source] for n, source in enumerate(table.columns.values())}
-    lists = max((field.lists for field in fields.values()), key=len)
-    if any(field.lists != lists[: len(field.lists)] for field in fields.values()):
+    fields = {f"value_{n}": known[source] for n, source in enumerate(table.columns.values())}
+    lists = deepest_lists(fields.values())
+    if lists is None:
         raise MappingError(f"{table.name}: sources lie in unrelated lists")
 
-    rows, carried = nested, []
-    for depth in range(len(lists) + 1):
-        above = lists[depth - 1] if depth else ()
-        level = {key: _at(f.names, above) for key, f in fields.items() if len(f.lists) == depth}
-        if depth:
-            level[f"#position{depth}"] = F.coalesce(column(_INDEX) + 1, F.lit(0))
-        chosen = [*map(column, carried), *(value.alias(key) for key, value in level.items())]
-        carried += level
-        if depth < len(lists):
-            explode = F.posexplode_outer if outer else F.posexplode
-            rows = rows.select(*chosen, _at(lists[depth], above).alias(_NEXT_LIST))
-            chosen = [*map(column, carried), explode(column(_NEXT_LIST)).alias(_INDEX, _ELEMENT)]
-        rows = rows.select(*chosen)
-
-    first, *others = (column(key).alias(name) for key, name in zip(fields, table.columns))
-    keys = [column(f"#position{n}").alias(name) for n, name in enumerate(table.positions, 1)]
+    first, *others = (
+        (name, _finished(key, field, table, name))
+        for name, (key, field) in zip(table.columns, fields.items())
+    )
+    keys = [(name, f"position_{depth}") for depth, name in enumerate(table.positions, 1)]
     if table.row_id:
-        keys.append(F.monotonically_increasing_id().alias(table.row_id))
-    return rows.select(first, *keys, *others)
+        keys.append((table.row_id, "monotonically_increasing_id()"))
+    output = dict([first, *keys, *others])
+    rows = _explode(nested, fields, lists, outer)
+    for name in table.required:
+        rows = rows.filter(f"{output[name]} IS NOT NULL")
+    return rows.selectExpr(*output.values()).toDF(*output)
 
 
 def shred(records: DataFrame, layout: Layout, table: TableSpec) -> DataFrame:
     """Parse only what one table needs and extract it; every record gives at least one row."""
-    return extract_table(parse_records(records, layout.select(*table.columns.values())), table)
+    nested = parse_records(records, text_layout(layout, [table]))
+    return extract_table(nested, table.typed_by(layout))
 
 
 def shred_sound(
     records: DataFrame, layout: Layout, table: TableSpec, outer: bool = False
 ) -> DataFrame:
     """Like :func:`shred`, but corrupt records give no row, nor do empty lists unless ``outer``."""
-    nested = parse_sound_records(records, layout.select(*table.columns.values()))
-    return extract_table(nested, table, outer)
+    nested = parse_sound_records(records, text_layout(layout, [table]))
+    return extract_table(nested, table.typed_by(layout), outer)
 
 
 def with_stable_keys(nested: DataFrame, list_path: str, position: str) -> DataFrame:
@@ -74,17 +64,48 @@ def with_stable_keys(nested: DataFrame, list_path: str, position: str) -> DataFr
     by separate runs still link. ``parent_key`` is the record's key on its elements' rows.
     """
     last = F.zeroifnull(F.array_size(list_path))
-    rows = nested.withColumn(position, F.explode(F.sequence(F.lit(0), last)))
-    record_key = stable_key("source_file", "record_no", F.lit(0))
-    return rows.withColumns(
+    records = nested.withColumn("parent_key", stable_key("source_file", "record_no", F.lit(0)))
+    return records.withColumn(position, F.explode(F.sequence(F.lit(0), last))).withColumns(
         {
             "row_key": stable_key("source_file", "record_no", position),
-            "parent_key": F.when(F.col(position) > 0, record_key),
+            "parent_key": F.when(F.col(position) > 0, F.col("parent_key")),
         }
     )
 
 
-def _at(names: Sequence[str], exploded_list: Sequence[str]) -> Column:
+def _explode(
+    rows: DataFrame, fields: dict[str, Field], lists: tuple[Names, ...], outer: bool
+) -> DataFrame:
+    """Go down the lists, returning the fields under their keys and a ``position_<n>`` per list.
+
+    Each level passes on only its chosen values, never the list that it came from, so a record with
+    very many elements isn't copied once for each of them.
+    """
+    explode = "posexplode_outer" if outer else "posexplode"
+    carried: list[str] = []
+    for depth, (above, below) in enumerate(zip([(), *lists], [*lists, None])):
+        level = {key: _at(f.names, above) for key, f in fields.items() if len(f.lists) == depth}
+        if above:
+            level[f"position_{depth}"] = "coalesce(pos + 1, 0)"
+        chosen = [*carried, *(f"{value} AS {key}" for key, value in level.items())]
+        carried += level
+        if below:
+            rows = rows.selectExpr(*chosen, f"{_at(below, above)} AS elements")
+            chosen = [*carried, f"{explode}(elements) AS (pos, element)"]
+        rows = rows.selectExpr(*chosen)
+    return rows
+
+
+def _at(names: Names, exploded_list: Names) -> str:
     """Follow a path from the current element of a list, or from the row if there is no list."""
-    top, *below = (_ELEMENT, *names[len(exploded_list) :]) if exploded_list else names
-    return reduce(lambda parent, name: parent[name], below, column(top))
+    return quoted("element", *names[len(exploded_list) :]) if exploded_list else quoted(*names)
+
+
+def _finished(value: str, field: Field, table: TableSpec, name: str) -> str:
+    """Apply a column's type and default. Here, past the explode, that runs in generated code."""
+    data_type = table.types.get(name, field.data_type)
+    if data_type != field.data_type:
+        value = convert_sql(f"string({value})", data_type)
+    if name in table.defaults:
+        value = f"coalesce({value}, {convert_sql(literal(table.defaults[name]), data_type)})"
+    return value

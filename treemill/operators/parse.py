@@ -2,65 +2,46 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
-
-from treemill.frames import column
-from treemill.functions.convert import fails_to_convert
-from treemill.functions.records import field_value, sound_records
+from treemill.functions.records import field_sql, has_misfit_sql, sound_records_sql
+from treemill.functions.sql import quoted
 from treemill.plans.layout import Layout
 
 RECORD_XML = "record_xml"
 CORRUPT_RECORD = "_corrupt_record"
 
-_RAW = "#raw"
+_RAW = quoted("#raw")
 
 
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+def parse_records(records: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
     """Replace ``record_xml`` by the layout's fields and ``_corrupt_record``, keeping every row.
 
     A corrupt record is null in all fields and keeps its text in ``_corrupt_record``. A value that
-    doesn't convert is null and leaves the rest of its record intact.
+    doesn't convert is null and leaves the rest of its record intact; with ``strict``, it makes the
+    record count as corrupt.
     """
-    corrupt_text = F.when(column(_RAW).isNull(), F.col(RECORD_XML)).alias(CORRUPT_RECORD)
-    with_raw = records.withColumn(_RAW, F.explode_outer(_sound(records, layout)))
-    return with_raw.select(*_output(records, layout), corrupt_text)
-
+    corrupt_text = f"if({_RAW} IS NULL, {RECORD_XML}, NULL) AS {CORRUPT_RECORD}"
+    with_raw = _with_raw(records, layout, "explode_outer", strict)
+    return with_raw.selectExpr(*_output(records, layout), corrupt_text)
 
-def parse_sound_records(records: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
-    """Replace ``record_xml`` by the layout's fields, dropping corrupt records.
 
-    With ``strict``, a record is also dropped if any of its values doesn't convert.
-    """
-    with_raw = records.withColumn(_RAW, F.explode(_sound(records, layout)))
-    if strict:
-        with_raw = with_raw.filter(~_has_misfit(column(_RAW), layout.row_tag, layout.schema))
-    return with_raw.select(*_output(records, layout))
+def parse_sound_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """Replace ``record_xml`` by the layout's fields, dropping corrupt records."""
+    return _with_raw(records, layout, "explode").selectExpr(*_output(records, layout))
 
 
-def _sound(records: DataFrame, layout: Layout) -> Column:
-    """Exploding this parses a record once; a plain column would be re-parsed by each later filter."""
+def _with_raw(records: DataFrame, layout: Layout, explode: str, strict: bool = False) -> DataFrame:
+    """Exploding parses a record once; a plain column would be parsed again by each later filter."""
     case_sensitive = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    return sound_records(F.col(RECORD_XML), layout, case_sensitive)
+    sound = sound_records_sql(RECORD_XML, layout, case_sensitive)
+    if strict:
+        sound = f"filter({sound}, record -> NOT {has_misfit_sql('record', layout.schema)})"
+    return records.selectExpr("*", f"{explode}({sound}) AS {_RAW}")
 
 
-def _output(records: DataFrame, layout: Layout) -> list[Column]:
-    raw = column(_RAW)
+def _output(records: DataFrame, layout: Layout) -> list[str]:
     return [
-        *(column(name) for name in records.columns if name != RECORD_XML),
-        *(field_value(raw[f.name], f.name, f.dataType).alias(f.name) for f in layout.schema),
+        *(quoted(name) for name in records.columns if name != RECORD_XML),
+        *(f"{field_sql(_RAW, field)} AS {quoted(field.name)}" for field in layout.schema),
     ]
-
-
-def _has_misfit(raw: Column, name: str, data_type: DataType) -> Column:
-    if isinstance(data_type, ArrayType):
-        found = F.exists(raw, lambda element: _has_misfit(element, name, data_type.elementType))
-        return F.coalesce(found, F.lit(False))
-    if isinstance(data_type, StructType):
-        typed = [field for field in data_type if field.dataType != StringType()]
-        checks = (_has_misfit(raw[field.name], field.name, field.dataType) for field in typed)
-        return reduce(lambda earlier, check: earlier | check, checks, F.lit(False))
-    return fails_to_convert(field_value(raw, name, StringType()), data_type)

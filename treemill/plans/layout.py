@@ -8,7 +8,7 @@ joins field names with dots, as in ``OrderItems.Item._Quantity``.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,14 +17,16 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 ATTRIBUTE_PREFIX = "_"
 VALUE_FIELD = "_VALUE"
 
+Names = tuple[str, ...]
+
 
 class Field(NamedTuple):
     """One field of a nested schema."""
 
-    names: tuple[str, ...]
+    names: Names
     data_type: DataType
     """The type of one occurrence, never an array."""
-    lists: tuple[tuple[str, ...], ...]
+    lists: tuple[Names, ...]
     """The lists on the way to the field, outermost first, the field itself included."""
 
     @property
@@ -50,6 +52,13 @@ def fields_of(schema: StructType, parent: Field | None = None) -> Iterator[Field
             yield from fields_of(field.data_type, field)
 
 
+def deepest_lists(fields: Iterable[Field]) -> tuple[Names, ...] | None:
+    """Return the lists that some fields lie in, outermost first; None unless they all nest."""
+    chains = [field.lists for field in fields]
+    deepest = max(chains, key=len, default=())
+    return deepest if all(chain == deepest[: len(chain)] for chain in chains) else None
+
+
 @dataclass(frozen=True)
 class Layout:
     """The element that starts a record, and the fields to read from it."""

@@ -3,21 +3,49 @@
 A mapping file is a JSON object from table names to lists of ``{"column": ..., "source": ...}``.
 A source is the path of a leaf in the feed's layout, or one of :data:`AUDIT_SOURCES`. A table whose
 sources lie in a list gets one row per element of that list.
+
+An entry may also have a ``type`` to use instead of the layout's, a ``default`` for values that are
+missing or don't convert, and ``"required": true`` to leave out the rows in which it is null.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
-from treemill.plans.layout import Layout
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampType,
+)
+
+from treemill.plans.layout import Layout, deepest_lists
 
 MAIN_TABLE = "main_table"
 AUDIT_SOURCES = ("record_id", "source_file", "ingestion_timestamp")
 OK = "ok"
 
+# The types that an entry may name, besides decimal(precision,scale).
+_TYPES = {
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+_MAX_DECIMAL_DIGITS = 38
+
 
 class MappingError(ValueError):
     """A mapping, or one of its tables, cannot be loaded."""
@@ -30,9 +58,19 @@ class TableSpec:
     name: str
     columns: dict[str, str]
     positions: tuple[str, ...] = ()
-    """Columns for a row's place in each list, outermost first: from 1, or 0 if the list is empty."""
+    """Columns for a row's place in each list, outermost first: from 1, or 0 if it is empty."""
     row_id: str | None = None
     """A column for a surrogate key of the table's own."""
+    types: dict[str, DataType] = field(default_factory=dict)
+    """The types that columns are converted to."""
+    defaults: dict[str, str] = field(default_factory=dict)
+    """The texts that stand in for columns' nulls; they are converted like any other."""
+    required: tuple[str, ...] = ()
+    """Rows that are null in one of these columns are left out."""
+
+    def select(self, *names: str) -> dict[str, str]:
+        """Return some columns with their sources, to declare another table from them."""
+        return {name: self.columns[name] for name in names}
 
     def with_key(self, name: str, source: str) -> TableSpec:
         """Append a key column unless the table already has a column of that name."""
@@ -40,6 +78,12 @@ class TableSpec:
             return self
         return replace(self, columns={**self.columns, name: source})
 
+    def typed_by(self, layout: Layout) -> TableSpec:
+        """Give the layout's types to the columns that have none of their own."""
+        leaves = layout.leaves()
+        declared = {n: leaves[path].data_type for n, path in self.columns.items() if path in leaves}
+        return replace(self, types=declared | self.types)
+
 
 class Verdict(NamedTuple):
     """What a check found for one table, or for the whole mapping if ``table_name`` is None."""
@@ -50,13 +94,13 @@ class Verdict(NamedTuple):
     table: TableSpec | None = None
 
 
-def sources_of(tables: Iterable[TableSpec]) -> list[str]:
-    """Return every source that the tables read."""
-    return [source for table in tables for source in table.columns.values()]
+def text_layout(layout: Layout, tables: Iterable[TableSpec]) -> Layout:
+    """Return the part of a layout that some tables read, with its values left as text."""
+    return layout.select(*(path for table in tables for path in table.columns.values())).as_text()
 
 
 def check_mapping(mapping_json: str, layout: Layout | None) -> list[Verdict]:
-    """Judge each table of a mapping against a layout, without touching any data.
+    """Judge the columns and sources of each table against a layout, without touching any data.
 
     The whole mapping is ``bad_json`` or, without a layout, ``unknown_row_tag``. Otherwise a table
     gets the first that applies of ``not_a_list``, ``empty``, ``bad_entry``, ``duplicate_column``,
@@ -79,16 +123,25 @@ def parse_mapping(mapping_json: str, layout: Layout) -> list[TableSpec]:
     faults = [f"{v.table_name or 'mapping'}: {v.verdict}" for v in verdicts if v.verdict != OK]
     if faults:
         raise MappingError("; ".join(faults))
-    return [verdict.table for verdict in verdicts]
+    entries = json.loads(mapping_json)
+    return [_with_options(found.table, entries[found.table_name]) for found in verdicts]
 
 
 def mapping_to_json(tables: Iterable[TableSpec]) -> str:
     """Return the mapping file that describes these tables' columns."""
-    entries = {
-        table.name: [{"column": name, "source": source} for name, source in table.columns.items()]
-        for table in tables
-    }
-    return json.dumps(entries, indent=2)
+
+    def entry(table: TableSpec, name: str) -> dict[str, Any]:
+        described: dict[str, Any] = {"column": name, "source": table.columns[name]}
+        if name in table.types:
+            described["type"] = table.types[name].simpleString()
+        if name in table.defaults:
+            described["default"] = table.defaults[name]
+        if name in table.required:
+            described["required"] = True
+        return described
+
+    mapping = {table.name: [entry(table, name) for name in table.columns] for table in tables}
+    return json.dumps(mapping, indent=2, ensure_ascii=False)
 
 
 def _refuse_constant(name: str) -> None:
@@ -115,8 +168,30 @@ def _check_table(name: str, entries: Any, layout: Layout) -> Verdict:
     paths = [source for source in columns.values() if source not in AUDIT_SOURCES]
     if any(path not in leaves for path in paths):
         return Verdict(name, "unknown_source")
-    chains = [leaves[path].lists for path in paths]
-    deepest = max(chains, key=len, default=())
-    if any(chain != deepest[: len(chain)] for chain in chains):
+    lists = deepest_lists(leaves[path] for path in paths)
+    if lists is None:
         return Verdict(name, "unrelated_lists")
-    return Verdict(name, OK, ".".join(deepest[-1]) if deepest else None, TableSpec(name, columns))
+    return Verdict(name, OK, ".".join(lists[-1]) if lists else None, TableSpec(name, columns))
+
+
+def _with_options(table: TableSpec, entries: list[dict]) -> TableSpec:
+    def option(key: str) -> dict[str, Any]:
+        return {entry["column"]: entry[key] for entry in entries if entry.get(key) is not None}
+
+    types = {name: _type_named(str(text)) for name, text in option("type").items()}
+    for name, data_type in types.items():
+        if data_type is None or table.columns[name] in AUDIT_SOURCES:
+            raise MappingError(f"{table.name}: {name} cannot have the type {option('type')[name]}")
+    defaults = {
+        name: value if isinstance(value, str) else json.dumps(value)
+        for name, value in option("default").items()
+    }
+    required = tuple(name for name, value in option("required").items() if value is True)
+    return replace(table, types=types, defaults=defaults, required=required)
+
+
+def _type_named(text: str) -> DataType | None:
+    if decimal := re.fullmatch(r"decimal\(([1-9][0-9]?), ?([0-9]+)\)", text):
+        precision, scale = map(int, decimal.groups())
+        return DecimalType(precision, scale) if scale <= precision <= _MAX_DECIMAL_DIGITS else None
+    return _TYPES.get(text)
