@@ -15,7 +15,7 @@ from treemill.operators.inference import infer_layout
 from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import LAYOUTS
 from treemill.plans.layout import Layout
-from treemill.plans.mapping import TableSpec, parse_mapping, sources_of
+from treemill.plans.mapping import TableSpec, parse_mapping, text_layout
 from treemill.session import CASE_SENSITIVE, scoped_settings
 from treemill.sinks.parquet import WrittenTable, write_table, write_tables
 from treemill.sources.framing import read_xml_records
@@ -85,7 +85,7 @@ def stage_for_tables(
     audited = records.select(
         "record_id", "source_file", F.current_timestamp().alias("ingestion_timestamp"), "record_xml"
     )
-    return stage_records(audited, layout.select(*sources_of(tables)), path)
+    return stage_records(audited, text_layout(layout, tables), path)
 
 
 def load_records(
@@ -107,7 +107,7 @@ def load_records(
     spark = records.sparkSession
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
         staged = stage_for_tables(records, layout, tables, f"{scratch}/nested")
-        flat = {table.name: extract_table(staged.rows, table) for table in tables}
+        flat = {table.name: extract_table(staged.rows, table.typed_by(layout)) for table in tables}
         if keep_corrupt:
             corrupt = staged.rows.select("record_id", "source_file", CORRUPT_RECORD)
             flat[CORRUPT_TABLE] = corrupt.dropna(subset=CORRUPT_RECORD)

@@ -80,7 +80,7 @@ def write_mapped_tables(
     def stage(row_tag: str, scratch: str) -> DataFrame:
         specs = [table.spec for table in tables if table.row_tag == row_tag]
         path = f"{scratch}/{folder_name(row_tag)}"
-        return stage_for_tables(feeds[row_tag], layouts[row_tag].as_text(), specs, path).rows
+        return stage_for_tables(feeds[row_tag], layouts[row_tag], specs, path).rows
 
     def write(table: MappedTable, nested: DataFrame) -> WrittenTable:
         path = f"{output_folder}/{folder_name(table.mapping_name)}/{folder_name(table.spec.name)}"

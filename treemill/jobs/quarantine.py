@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from treemill.frames import union_all
 from treemill.functions.tree import record_fault
 from treemill.operators.extract import extract_table
-from treemill.operators.parse import parse_sound_records
+from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
@@ -65,8 +65,8 @@ def load_strictly(
     Returns the table and the number of records dropped.
     """
     typed = [source for source, leaf in layout.leaves().items() if leaf.data_type != TEXT]
-    nested = parse_sound_records(records, layout.select(*typed, *table.columns.values()), strict=True)
-    written = write_table(extract_table(nested, table), path)
+    nested = parse_records(records, layout.select(*typed, *table.columns.values()), strict=True)
+    written = write_table(extract_table(nested.filter(F.isnull(CORRUPT_RECORD)), table), path)
     dropped = records.count() - written.row_count
     log.info("%d records loaded, %d dropped", written.row_count, dropped)
     return written, dropped

@@ -132,7 +132,7 @@ def repack_by_size(
         records.select(
             "record_id",
             F.octet_length(xml).cast("bigint").alias("record_bytes"),
-            is_sound(xml, row_tag).alias("is_sound"),
+            is_sound("record_xml", row_tag).alias("is_sound"),
         ),
         f"{output_folder}/_records",
         metrics={"corrupt": F.count_if(~F.col("is_sound"))},

@@ -73,7 +73,7 @@ class OrderStore:
         )
         with scratch_folder(self._spark) as scratch:
             feed = stage_records(received, ORDER_LAYOUT.as_text(), f"{scratch}/feed").rows
-            feed = feed.withColumn("order_id", convert(F.col("_OrderID"), LongType()))
+            feed = feed.withColumn("order_id", convert("_OrderID", LongType()))
             free_id = _first_free_id(current)
             winners = write_table(
                 _winners(current[MAIN_TABLE], feed, free_id),
@@ -140,7 +140,7 @@ def _merged(current: Tables, feed: DataFrame, winners: DataFrame, free_id: int)
     def new_rows(spec: TableSpec, like: TableSpec) -> DataFrame:
         types = current[like.name].schema
         mapped = [name for name, source in like.columns.items() if source not in AUDIT_SOURCES]
-        typed = {name: convert(F.col(name), types[name].dataType) for name in mapped}
+        typed = {name: convert(name, types[name].dataType) for name in mapped}
         return extract_table(arrived, spec).withColumns(typed)
 
     lineage = {name: name for name in ("origin", "origin_id", "change_kind")}

@@ -50,7 +50,7 @@ def infer_fields(records: DataFrame, row_tag: str, *group_by: str) -> DataFrame:
         F.bool_or("is_repeat").alias("is_list"),
         F.bool_or("is_nested").alias("is_nested"),
         F.count_if(F.col("path_no") == 1).alias("record_count"),
-        F.bit_and(_fitting_types(F.col("value"))).alias("fitting_types"),
+        F.bit_and(_fitting_types("value")).alias("fitting_types"),
     )
     fitting = F.col("fitting_types")
     names = (F.when(F.getbit(fitting, F.lit(n)) == 1, name) for n, name in enumerate(VALUE_TYPES))
@@ -145,10 +145,10 @@ def field_history(records: DataFrame, row_tag: str) -> DataFrame:
     )
 
 
-def _fitting_types(value: Column) -> Column:
+def _fitting_types(value: str) -> Column:
     """Return one bit for each of :data:`VALUE_TYPES` to which a value converts."""
     bit = {name: 1 << n for n, name in enumerate(VALUE_TYPES)}
-    fitting = F.when(value.isNull(), None)
+    fitting = F.when(F.isnull(value), None)
     for name, data_type in VALUE_TYPES.items():
         wider = bit["string"] | (bit["double"] if name == "bigint" else 0)
         fitting = fitting.when(convert(value, data_type).isNotNull(), bit[name] | wider)

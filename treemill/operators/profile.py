@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from treemill.frames import column, union_all
-from treemill.functions.convert import fails_to_convert
+from treemill.functions.convert import fails_to_convert_sql
+from treemill.functions.sql import literal, quoted
 from treemill.operators.parse import parse_sound_records
 from treemill.plans.layout import Field, Layout
 from treemill.storage import MB
@@ -113,30 +114,26 @@ def conversion_failures(records: DataFrame, layout: Layout, position: str) -> Da
     typed = {path: f for path, f in layout.leaves().items() if f.data_type != StringType()}
     texts = parse_sound_records(records, layout.select(*typed).as_text())
 
-    def failures(field: Field) -> Column:
-        def describe(text: Column, index: Column) -> Column:
-            return F.when(
-                fails_to_convert(text, field.data_type),
-                F.struct(
-                    (index + int(bool(field.lists))).alias(position),
-                    F.lit(field.path).alias("field_path"),
-                    F.lit(field.data_type.simpleString().partition("(")[0]).alias("target_type"),
-                    text.alias("raw_value"),
-                ),
-            )
+    def failures(field: Field) -> str:
+        target_type = field.data_type.simpleString().partition("(")[0]
+        failure = (
+            f"struct(index + {int(bool(field.lists))} AS {quoted(position)},"
+            f" {literal(field.path)} AS field_path, '{target_type}' AS target_type,"
+            " text AS raw_value)"
+        )
+        fails = fails_to_convert_sql("text", field.data_type)
+        return f"transform({_occurrences(field)}, (text, index) -> if({fails}, {failure}, NULL))"
 
-        return F.transform(_occurrences(field), describe)
+    found = ", ".join(map(failures, typed.values()))
+    return texts.selectExpr("record_id", f"inline(array_compact(concat({found})))")
 
-    found = F.array_compact(F.concat(*map(failures, typed.values())))
-    return texts.select("record_id", F.inline(found))
 
-
-def _occurrences(field: Field) -> Column:
+def _occurrences(field: Field) -> str:
     """Return a field's values in one record as a flat array."""
-    values = F.array(column(field.names[0]))
+    values = f"array({quoted(field.names[0])})"
     for depth in range(1, len(field.names) + 1):
         if field.names[:depth] in field.lists:
-            values = F.flatten(F.array_compact(values))
+            values = f"flatten(array_compact({values}))"
         if depth < len(field.names):
-            values = values[field.names[depth]]
+            values = f"{values}.{quoted(field.names[depth])}"
     return values

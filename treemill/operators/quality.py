@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from treemill.frames import column, local_frame, union_all
 from treemill.functions.convert import is_positive_number
+from treemill.functions.sql import quoted
 from treemill.plans.rules import Rule
 
 log = logging.getLogger(__name__)
 
 _ROW_CHECKS = {
-    "filled": lambda value: value.isNull(),
-    "positive": lambda value: ~is_positive_number(value.cast("string")),
+    "filled": lambda name: column(name).isNull(),
+    "positive": lambda name: ~is_positive_number(f"string({quoted(name)})"),
 }
 _COUNTS_SCHEMA = "table_name string, rule_name string, bad_rows bigint, total_rows bigint"
 
@@ -35,7 +36,7 @@ def check_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
         try:
             values = tables[rule.table].select(column(rule.column).alias("value"))
             if rule.check in _ROW_CHECKS:
-                is_bad = _ROW_CHECKS[rule.check](column(rule.column))
+                is_bad = _ROW_CHECKS[rule.check](rule.column)
                 row_checks[rule.table][rule] = F.count_if(is_bad)
             else:
                 counts.append(_check_keys(rule, values, tables))

@@ -23,7 +23,7 @@ UNKNOWN = "UNKNOWN"
 
 def clean_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read each stored payment amount four ways: safely, with a default, stripped, and as a flag."""
-    amount = F.col("payment_amount")
+    amount = "payment_amount"
     orders = read_table(spark, sf_dir, "stored_orders").select("id", amount).distinct()
     return orders.select(
         "id",
@@ -58,7 +58,7 @@ def flags_and_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = read_records(spark, sf_dir, CATALOG)
     return parse_sound_records(records, Layout.of(CATALOG.row_tag, fields)).select(
         "record_id",
-        convert.is_true(F.col("IsActive")).alias("is_active"),
+        convert.is_true("IsActive").alias("is_active"),
         F.coalesce("Name", F.lit(UNKNOWN)).alias("entry_name"),
         F.coalesce("Origin", F.lit(UNKNOWN)).alias("origin"),
         F.zeroifnull("Stock").alias("stock"),
@@ -73,7 +73,7 @@ def conversion_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def escape_xml_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Escape each document's text so that it can stand in an element or attribute."""
     documents = read_table(spark, sf_dir, "documents")
-    return documents.select("doc_id", escape(F.col("text")).alias("escaped"))
+    return documents.select("doc_id", escape("text").alias("escaped"))
 
 
 ESCAPED_TEXT_SQL = """
@@ -98,10 +98,11 @@ def find_resent_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say for each later record of an order whether it repeats an earlier one or revises it."""
     # In compact form the first tag ends at the first ">" and no value holds a quote.
     order_id = F.regexp_extract("compact_xml", r'\A<Order(?: [^=>]++="[^"]*+")*? OrderID="([^"]*)"', 1)
-    records = _with_compact_form(read_records(spark, sf_dir, ORDERS)).select(
+    compact = _with_compact_form(read_records(spark, sf_dir, ORDERS))
+    records = compact.withColumn("order_id", order_id).select(
         "record_id",
         "received_at",
-        convert.convert(order_id, ORDER_LAYOUT.schema["_OrderID"].dataType).alias("order_id"),
+        convert.convert("order_id", ORDER_LAYOUT.schema["_OrderID"].dataType).alias("order_id"),
         F.unhex(F.sha2("compact_xml", 256)).alias("content_hash"),
     )
     return classify_repeats(records.dropna(subset="order_id"), "order_id")

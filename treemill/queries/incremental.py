@@ -67,7 +67,7 @@ def upsert_new_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     }
     return with_child_counts(store.read(ORDER_MAIN.name), children).select(
         *("order_id", "origin", "origin_id", "change_kind", "order_date", "status", "customer_id"),
-        convert(F.col("payment_amount"), feeds.MONEY).alias("payment_amount"),
+        convert("payment_amount", feeds.MONEY).alias("payment_amount"),
         *children,
     )
 
