@@ -24,7 +24,6 @@ STATED_IN_SQL = {
     quality.children_per_parent: quality.CHILDREN_PER_PARENT_SQL,
     quality.top_parents_by_items: quality.TOP_PARENTS_SQL,
     quality.duplicate_keys: quality.REPEATED_KEYS_SQL,
-    quality.find_hot_keys: quality.HOT_KEYS_SQL,
     quality.largest_records: quality.LARGEST_RECORDS_SQL,
     output.write_partitioned_orders: output.ORDERS_PER_DATE_AND_REGION_SQL,
     output.reload_late_partitions: output.ORDERS_PER_RELOADED_DATE_SQL,

@@ -1,4 +1,5 @@
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 from tests.warehouse import ROW_TAGS, rows_of
 from treemill.queries import quality
@@ -10,6 +11,22 @@ def _by_feed(result, warehouse):
     return rows.items()
 
 
+def test_find_hot_keys(run, warehouse):
+    found = {(name, value): counts for name, value, *counts in rows_of(run(quality.find_hot_keys))}
+    examined = ["orders.customer_id", "orders.shipping_state", "items.item_id", "items.parent_id"]
+    for name in (f"stored_{name}" for name in examined):
+        table, column = name.split(".")
+        values = [getattr(row, column) for row in warehouse.rows(table)]
+        for value, count in Counter(values).items():
+            counts = found.pop((name, None if value is None else str(value)), None)
+            if counts is None:
+                assert count < 0.02 * len(values)
+            else:
+                assert count >= 0.01 * len(values) and counts[0] == len(values)
+                assert abs(counts[1] - count) <= 0.005 * len(values)
+    assert not found
+
+
 def test_record_size_quantiles(run, warehouse):
     for feed, figures in _by_feed(run(quality.record_size_quantiles), warehouse):
         sizes = sorted(len(row.record_xml.encode()) for row, _ in warehouse.records(feed))

@@ -20,9 +20,7 @@ class CommitLog:
 
     def numbers(self) -> list[int]:
         """Return the committed numbers in rising order."""
-        if not storage.exists(self._folder):
-            return []
-        _, files = storage.visible_files(self._folder)
+        files = storage.visible_files(self._folder)
         return sorted(int(name.removesuffix(".json")) for name in files)
 
     def latest(self) -> int | None:

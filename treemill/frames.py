@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from treemill.functions.sql import quoted
 from treemill.storage import MB
 
 Record = dict[str, Any]
@@ -20,14 +21,14 @@ Record = dict[str, Any]
 # Stored XML shrinks several times over and is slow to parse, so this much is worth a task.
 _PARSE_BYTES_PER_TASK = 128 * 1024
 # From this size per core on, a scan has enough splits of its own to occupy every core.
-_SELF_SPREADING_BYTES_PER_CORE = 16 * MB
+_SELF_SPREADING_BYTES_PER_CORE = 8 * MB
 
 _ROWS_PER_BATCH = 1000
 
 
 def column(name: str) -> Column:
     """Return the column with exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,14 +48,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table that is too small to split by itself over the cores; never shuffle a large one."""
+def spread(rows: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Deal a table that is too small to split by itself evenly over the cores.
+
+    A large table is returned as it is, so no more than a few megabytes per core are ever shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
+    tasks = max(min_tasks, min(cores, size // _PARSE_BYTES_PER_TASK))
     if tasks < 2 or size >= cores * _SELF_SPREADING_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks)
 
 
 def map_file_rows(

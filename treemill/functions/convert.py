@@ -53,7 +53,7 @@ def convert_digits(text: str, data_type: DataType) -> Column:
 
 def is_positive_number(text: str) -> Column:
     """Tell whether text is a number above zero; never null."""
-    return F.expr(f"coalesce({convert_sql(text, DoubleType())} > 0, false)")
+    return F.expr(is_positive_number_sql(text))
 
 
 def is_true(text: str) -> Column:
@@ -73,6 +73,11 @@ def convert_sql(text: str, data_type: DataType) -> str:
     return f"try_cast(CASE {' '.join(branches)} END AS {target})"
 
 
+def is_positive_number_sql(text: str) -> str:
+    """Return the SQL of :func:`is_positive_number`."""
+    return f"coalesce({convert_sql(text, DoubleType())} > 0, false)"
+
+
 def fails_to_convert_sql(text: str, data_type: DataType) -> str:
     """Tell whether converting would turn a value into null."""
     return f"({text} IS NOT NULL AND {convert_sql(text, data_type)} IS NULL)"
@@ -80,7 +85,8 @@ def fails_to_convert_sql(text: str, data_type: DataType) -> str:
 
 def blank_to_null_sql(text: str) -> str:
     """Return the text untrimmed, or null if it is empty or only white space."""
-    return f"if({matches(text, f'[^{WHITE_SPACE}]')}, {text}, NULL)"
+    # White space sorts before "!", so the comparison settles nearly every value.
+    return f"if({text} >= '!' OR {matches(text, f'[^{WHITE_SPACE}]')}, {text}, NULL)"
 
 
 def _has_form(text: str, form: str) -> str:

@@ -24,7 +24,7 @@ _ATTRIBUTE = re.compile(rf"""({_NAME})\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*))""")
 _ENTITY = re.compile(r"&(?:#([0-9]{1,7})|#x([0-9A-Fa-f]{1,6})|(\w+));")
 
 
-def mend_record(xml: Column, row_tag: str) -> Column:
+def mend_record(xml: Column | str, row_tag: str) -> Column:
     """Return the sound records that a framed text holds, each with whether it ``is_repaired``.
 
     A sound record is returned unchanged. In a corrupt one, bare ``&`` and ``<`` are escaped, HTML

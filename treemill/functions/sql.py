@@ -1,7 +1,7 @@
 """Spelling names and texts in Spark SQL.
 
 Expressions that grow with a layout are put together as SQL and handed to Spark in one call. Built
-from ``Column`` objects, each of their many nodes would cost several round trips to the JVM, which
+from ``Column`` objects, each of their many nodes would cost several calls to the JVM, which
 adds up to seconds for an ordinary layout and to minutes for a wide one.
 """
 
@@ -9,6 +9,14 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def expressions(*texts: str) -> list[Column]:
+    """Turn SQL texts into columns, for methods such as ``agg`` that take no text."""
+    return [F.expr(text) for text in texts]
+
 
 def quoted(*names: str) -> str:
     """Refer to a column, or to a field below it, whatever characters the names hold."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import count
 from typing import Any
 from xml.parsers import expat
 
@@ -30,7 +31,7 @@ _PATHS = "array<struct<field_path: string, is_list: boolean>>"
 _FIRST_NAME = re.compile(r"<([^\s/>]*)")
 
 
-def record_nodes(xml: Column, row_tag: str) -> Column:
+def record_nodes(xml: Column | str, row_tag: str) -> Column:
     """List a record's elements and attributes in document order, its own element first.
 
     Each has its ``xpath`` (empty, ``/Price`` or ``/Price/@Currency``); the ``element_no`` of its
@@ -41,12 +42,12 @@ def record_nodes(xml: Column, row_tag: str) -> Column:
     return per_record(lambda text: _nodes(text, row_tag), _NODES)(xml)
 
 
-def record_paths(xml: Column, row_tag: str) -> Column:
+def record_paths(xml: Column | str, row_tag: str) -> Column:
     """List a record's distinct paths, each with whether it repeats under one parent."""
     return per_record(lambda text: _paths(text, row_tag), _PATHS)(xml)
 
 
-def compact_record(xml: Column, row_tag: str) -> Column:
+def compact_record(xml: Column | str, row_tag: str) -> Column:
     """Rewrite a record as its tags and text only, so that formatting no longer tells two apart.
 
     Comments, processing instructions and indentation go, CDATA becomes escaped text, attributes
@@ -55,20 +56,23 @@ def compact_record(xml: Column, row_tag: str) -> Column:
     return per_record(lambda text: compact(text, row_tag), "string")(xml)
 
 
-def record_fault(xml: Column, row_tag: str) -> Column:
+def record_fault(xml: Column | str, row_tag: str) -> Column:
     """Say what is wrong with a corrupt record and where; null for a sound one."""
     return per_record(lambda text: find_fault(text, row_tag), "string")(xml)
 
 
-def per_record(function: Callable[[str], Any], result_ddl: str) -> Callable[[Column], Column]:
-    """Make an Arrow UDF from a function of one record's text."""
+def per_record(function: Callable[[str], Any], result_ddl: str) -> Callable[..., Column]:
+    """Make an Arrow UDF from a function of one record's text.
+
+    It is marked as nondeterministic only so that a filter on its result doesn't parse again.
+    """
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 
     def read_records(texts: pa.Array) -> pa.Array:
         return pa.array([function(text or "") for text in texts.to_pylist()], arrow_type)
 
-    return F.arrow_udf(read_records, result_type)
+    return F.arrow_udf(read_records, result_type).asNondeterministic()
 
 
 def find_fault(
@@ -120,29 +124,27 @@ def compact(xml: str, row_tag: str) -> str | None:
 def _nodes(xml: str, row_tag: str) -> list[tuple] | None:
     nodes: list[list] = []
     open_elements: list[list] = []
-    last_seen: dict[str, tuple[int, list | None]] = {}
-    element_no = 0
-
-    def add(xpath: str, parent: list | None, value: str | None) -> list:
-        path_no, last_parent = last_seen.get(xpath, (0, nodes))
-        last_seen[xpath] = path_no + 1, parent
-        nodes.append([xpath, element_no, path_no + 1, None, last_parent is parent, False, value])
-        return nodes[-1]
+    path_counts: dict[str, int] = {}
+    last_parents: dict[str, list] = {}
+    element_numbers = count(1)
 
     def on_start(name: str, attributes: dict[str, str]) -> None:
-        nonlocal element_no
-        element_no += 1
-        parent = open_elements[-1] if open_elements else None
-        xpath = f"{parent[_XPATH]}/{name}" if parent else ""
-        node = add(xpath, parent, None)
-        node[_LINEAGE] = f"{parent[_LINEAGE]}/{last_seen[xpath][0]}" if parent else ""
-        node[_IS_NESTED] = bool(attributes)
-        if parent:
+        element_no, xpath, lineage, path_no, is_repeat = next(element_numbers), "", "", 1, False
+        if open_elements:
+            parent = open_elements[-1]
             parent[_IS_NESTED] = True
+            xpath = f"{parent[_XPATH]}/{name}"
+            path_no = path_counts[xpath] = path_counts.get(xpath, 0) + 1
+            lineage = f"{parent[_LINEAGE]}/{path_no}"
+            is_repeat, last_parents[xpath] = last_parents.get(xpath) is parent, parent
+        node = [xpath, element_no, path_no, lineage, is_repeat, bool(attributes), None]
+        nodes.append(node)
         open_elements.append(node)
         for key, text in attributes.items():
+            below = f"{xpath}/@{key}"
+            path_no = path_counts[below] = path_counts.get(below, 0) + 1
             value = text if text.strip(WHITE_SPACE) else None
-            add(f"{xpath}/@{key}", node, value)[_LINEAGE] = node[_LINEAGE]
+            nodes.append([below, element_no, path_no, lineage, False, False, value])
 
     def on_run(text: str) -> None:
         if text.strip(WHITE_SPACE):

@@ -1,55 +1,47 @@
-"""Loading a feed without a mapping: its tables follow from the inferred schema."""
+"""Loading files without a mapping: their tables follow from the inferred schema."""
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
-from treemill.frames import column, local_frame
+from treemill.functions.sql import quoted
 from treemill.jobs.ingest import with_record_ids
-from treemill.operators.inference import collect_fields, infer_fields, infer_layout
-from treemill.operators.nodes import explode_nodes, with_nodes
+from treemill.operators.inference import infer_layout
 from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.operators.reshape import distinct_names, flatten_structs
-from treemill.plans.layout import VALUE_FIELD, Layout
+from treemill.plans.layout import Layout
 from treemill.plans.mapping import AUDIT_SOURCES, MAIN_TABLE
-from treemill.session import CASE_SENSITIVE, run_concurrently, scoped_settings
-from treemill.sinks.parquet import WrittenTable, child_files, write_table
+from treemill.session import CASE_SENSITIVE, scoped_settings
+from treemill.sinks.parquet import (
+    WriteOutcome,
+    WrittenTable,
+    attempt_writes,
+    child_files,
+    write_table,
+)
 from treemill.sources.files import detect_encodings, list_files
 from treemill.sources.framing import frame_spans, undecodable_files
 from treemill.sources.spans import plan_spans
-from treemill.staging import checkpoint, scratch_folder
-from treemill.storage import folder_name
+from treemill.staging import scratch_folder
 
 log = logging.getLogger(__name__)
 
-LINK_COLUMNS = ("record_id", "element_no", "parent_path", "parent_no")
+# No XML name begins with "#", so the audit columns cannot collide with a field in here.
+_AUDIT = "#audit"
 
 
 @dataclass(frozen=True)
-class DiscoveredTables:
-    """The tables that were written, and the error of each one that could not be."""
-
-    written: dict[str, WrittenTable]
-    failed: dict[str, str]
-
-
-@dataclass(frozen=True)
-class DiscoveryReport(DiscoveredTables):
-    """What :func:`ingest_unknown_files` did.
-
-    Each table's ``metrics`` count the values of its data columns; nested ones have None.
-    """
+class DiscoveryReport:
+    """What :func:`ingest_unknown_files` did."""
 
+    tables: WriteOutcome
+    """Each table's ``metrics`` count the values of its data columns; nested ones have None."""
     layout: Layout
     corrupt_records: int
     skipped_files: WrittenTable
@@ -67,177 +59,73 @@ def ingest_unknown_files(
 
     ``main_table`` gets the records' attributes and plain children, the text of corrupt records
     and, with ``keep_structs``, the flattened structures. Each child ``N`` that repeats becomes
-    ``N_table``. Files that cannot be decoded are listed in ``_skipped_files``.
+    ``N_table``; one of those that fails is reported and doesn't stop the others. Files that cannot
+    be decoded are listed in ``_skipped_files``.
     """
-    listed = checkpoint(detect_encodings(list_files(spark, input_path)))
-    has_codec = F.col("codec").isNotNull()
-    spans = plan_spans(listed.filter(has_codec), row_tag)
-    unreadable = listed.filter(~has_codec).select("source_file").union(undecodable_files(spans))
-    skipped = write_table(unreadable, f"{output_folder}/_skipped_files")
+    listed = detect_encodings(list_files(spark, input_path))
+    spans = plan_spans(listed.filter("codec IS NOT NULL"), row_tag)
+    unsupported = listed.rows.filter("codec IS NULL").select("source_file")
+    unreadable = unsupported.union(undecodable_files(spans))
+    skipped = write_table(unreadable.distinct(), f"{output_folder}/_skipped_files")
     records = frame_spans(spans.join_files(skipped.rows, "anti"))
 
     layout = infer_layout(records, row_tag)
     fields = [f for f in layout.schema if keep_structs or not isinstance(f.dataType, StructType)]
     lists = [field for field in fields if isinstance(field.dataType, ArrayType)]
+    singles = [field.name for field in fields if field not in lists]
     audited = with_record_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
-    audited = audited.select(F.struct(*AUDIT_SOURCES).alias("#audit"), "record_xml")
+    audited = audited.select(F.struct(*AUDIT_SOURCES).alias(_AUDIT), "record_xml")
 
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
         parsed = parse_records(audited, Layout(row_tag, StructType(fields)))
         staged = write_table(parsed, f"{scratch}/nested", metrics={"bad": F.count(CORRUPT_RECORD)})
-        singles = [field.name for field in fields if field not in lists]
-        main = _write_main(staged.rows, singles, f"{output_folder}/{MAIN_TABLE}", files)
-        names = distinct_names((f"{field.name}_table" for field in lists), [MAIN_TABLE], exact=True)
-        writes = {
-            name: partial(_write_child, staged.rows, field, child_files(files))
-            for name, field in zip(names, lists)
-        }
-        children = _write_each(spark, writes, output_folder)
-
-    corrupt = staged.metrics["bad"]
-    log.info("%d records, %d corrupt; %d files skipped", main.row_count, corrupt, skipped.row_count)
-    written = {MAIN_TABLE: main, **children.written}
-    return DiscoveryReport(written, children.failed, layout, corrupt, skipped)
-
-
-def write_wide_table(records: DataFrame, row_tag: str, path: str) -> tuple[WrittenTable, dict]:
-    """Write one row per sound record, with a text column for every value that lies in no list.
-
-    Returns the table and, for each of these columns, its row of ``infer_fields``.
-    """
-    fields = collect_fields(infer_fields(records, row_tag))
-    owners = _owning_lists(fields)
-    single = [field for field in fields if field.value_type and not owners[field.xpath]]
-    names = distinct_names(map(flat_name, single), ["record_id"])
-
-    wanted = [field.xpath for field in single]
-    nodes = F.filter("nodes", lambda node: node["xpath"].isin(wanted))
-    cells = F.map_from_entries(F.transform(nodes, lambda n: F.struct(n["xpath"], n["value"])))
-    wide = (
-        with_nodes(records, row_tag)
-        .select("record_id", cells.alias("cells"))
-        .select("record_id", *(F.col("cells")[x].alias(name) for name, x in zip(names, wanted)))
-    )
-    return write_table(wide, path), dict(zip(names, single))
-
-
-def write_list_tables(records: DataFrame, row_tag: str, output_folder: str) -> DiscoveredTables:
-    """Write a table for every element that repeats, at any depth; the tables are named by path.
-
-    A row has ``record_id`` and its ``element_no`` in that record; ``parent_path`` and ``parent_no``,
-    the table and row of the list element it lies in; its own ``value``; and a text column for each
-    value below it that no deeper list claims. One pass fills all tables.
-    """
-    spark = records.sparkSession
-    fields = collect_fields(infer_fields(records, row_tag))
-    owners = _owning_lists(fields)
-    members = defaultdict(list)
-    for field in fields:
-        if owners[field.xpath] and (field.is_list or field.value_type):
-            members[owners[field.xpath]].append(field)
-    placement = []
-    for table_no, (table, its_fields) in enumerate(members.items()):
-        parent = owners[table.xpath.rpartition("/")[0]]
-        link = (parent.field_path, parent.xpath.count("/")) if parent else (None, None)
-        placement += [(f.xpath, table_no, table.xpath.count("/"), *link) for f in its_fields]
-
-    # collect_fields has bounded the size of this broadcast.
-    schema = "xpath string, table_no int, depth int, parent_path string, parent_depth int"
-    placed = explode_nodes(records.select("record_id", "record_xml"), row_tag).join(
-        F.broadcast(local_frame(spark, placement, schema)), "xpath"
-    )
-    path_numbers = F.split("lineage", "/")
-    elements = placed.groupBy(
-        "record_id",
-        F.get(path_numbers, "depth").cast("int").alias("element_no"),
-        "parent_path",
-        F.get(path_numbers, "parent_depth").cast("int").alias("parent_no"),
-        "table_no",
-    ).agg(F.map_from_entries(F.collect_list(F.struct("xpath", "value"))).alias("cells"))
-
-    def write(rows: DataFrame, table: Row, path: str) -> WrittenTable:
-        below = members[table][1:]
-        names = distinct_names((flat_name(f, table.xpath) for f in below), [*LINK_COLUMNS, "value"])
-        cells = zip(["value", *names], members[table])
-        values = (F.col("cells")[field.xpath].alias(name) for name, field in cells)
-        return write_table(rows.select(*LINK_COLUMNS, *values), path)
-
-    with scratch_folder(spark) as scratch:
-        elements.write.partitionBy("table_no").parquet(f"{scratch}/elements")
-        staged = spark.read.schema(elements.schema).parquet(f"{scratch}/elements")
-        writes = {
-            table.field_path: partial(write, staged.filter(F.col("table_no") == table_no), table)
-            for table_no, table in enumerate(members)
-        }
-        return _write_each(spark, writes, output_folder)
-
-
-def flat_name(field: Row, below_xpath: str = "") -> str:
-    """Name a value's column as flattening would: ``Price__Currency`` or ``Price__VALUE``."""
-    name = field.field_path[len(below_xpath) :].replace(".", "_")
-    return f"{name}_{VALUE_FIELD}" if field.is_nested else name
-
-
-def _owning_lists(fields: list[Row]) -> dict[str, Row | None]:
-    """Find for each xpath the nearest list at or above it."""
-    owners: dict[str, Row | None] = {"": None}
-    for field in fields:
-        owners[field.xpath] = field if field.is_list else owners[field.xpath.rpartition("/")[0]]
-    return owners
-
-
-def _write_each(
-    spark: SparkSession, writes: Mapping[str, Callable[[str], WrittenTable]], output_folder: str
-) -> DiscoveredTables:
-    """Call each writer with its table's folder; one that fails doesn't stop the others."""
-    failed = {}
-
-    def attempt(name: str) -> WrittenTable | None:
-        try:
-            return writes[name](f"{output_folder}/{folder_name(name)}")
-        except (PySparkException, Py4JJavaError) as error:
-            log.error("table %s could not be written: %s", name, error)
-            failed[name] = str(error)
-            return None
-
-    results = run_concurrently(spark, {name: partial(attempt, name) for name in writes})
-    return DiscoveredTables({name: table for name, table in results.items() if table}, failed)
-
-
-def _write_main(nested: DataFrame, names: list[str], path: str, files: int | None) -> WrittenTable:
-    keys = {name: column("#audit")[name] for name in AUDIT_SOURCES}
-    keys[CORRUPT_RECORD] = F.col(CORRUPT_RECORD)
-    rows = nested.select(*_named_apart(keys, names), *map(column, names))
+        writes = {MAIN_TABLE: partial(_write_main, staged.rows, singles, files)}
+        names = distinct_names((f"{field.name}_table" for field in lists), writes, exact=True)
+        for name, field in zip(names, lists):
+            writes[name] = partial(_write_child, staged.rows, field, child_files(files))
+        tables = attempt_writes(spark, writes, output_folder)
+    if MAIN_TABLE in tables.failed:
+        raise tables.failed[MAIN_TABLE]
+
+    figures = staged.row_count, staged.metrics["bad"], skipped.row_count
+    log.info("%d records read, %d of them corrupt; %d files skipped", *figures)
+    return DiscoveryReport(tables, layout, staged.metrics["bad"], skipped)
+
+
+def _write_main(nested: DataFrame, names: list[str], files: int | None, path: str) -> WrittenTable:
+    keys = {name: quoted(_AUDIT, name) for name in AUDIT_SOURCES} | {CORRUPT_RECORD: CORRUPT_RECORD}
+    rows = _keys_and_values(nested, keys, {name: quoted(name) for name in names})
     return _write_counting_values(flatten_structs(rows), len(keys), path, files)
 
 
-def _write_child(nested: DataFrame, field: StructField, files: int | None, path: str) -> WrittenTable:
-    shape, element = field.dataType.elementType, F.col("element")
-    is_plain = not isinstance(shape, StructType)
-    values = {"value": element} if is_plain else {name: element[name] for name in shape.names}
+def _write_child(
+    nested: DataFrame, field: StructField, files: int | None, path: str
+) -> WrittenTable:
+    shape = field.dataType.elementType
+    if isinstance(shape, StructType):
+        values = {name: quoted("element", name) for name in shape.names}
+    else:
+        values = {"value": "element"}
     keys = {
-        "parent_id": column("#audit")["record_id"],
-        "ingestion_timestamp": column("#audit")["ingestion_timestamp"],
-        "child_id": F.monotonically_increasing_id(),
+        "parent_id": quoted(_AUDIT, "record_id"),
+        "ingestion_timestamp": quoted(_AUDIT, "ingestion_timestamp"),
+        "child_id": "monotonically_increasing_id()",
     }
-    rows = nested.select("#audit", F.explode_outer(column(field.name)).alias("element")).select(
-        *_named_apart(keys, list(values)), *(value.alias(name) for name, value in values.items())
-    )
-    return _write_counting_values(rows, len(keys), path, files)
+    elements = nested.selectExpr(quoted(_AUDIT), f"explode_outer({quoted(field.name)}) AS element")
+    return _write_counting_values(_keys_and_values(elements, keys, values), len(keys), path, files)
 
 
-def _named_apart(keys: dict[str, Column], data_names: list[str]) -> list[Column]:
-    """Name key columns so that a field of the same name keeps its own."""
-    return [key.alias(name) for name, key in zip(distinct_names(keys, data_names), keys.values())]
+def _keys_and_values(rows: DataFrame, keys: dict[str, str], values: dict[str, str]) -> DataFrame:
+    """Select both, renaming a key column rather than a field that has the same name."""
+    names = [*distinct_names(keys, values), *values]
+    return rows.selectExpr(*keys.values(), *values.values()).toDF(*names)
 
 
 def _write_counting_values(
     rows: DataFrame, key_count: int, path: str, files: int | None
 ) -> WrittenTable:
-    filled = {
-        field.name: F.count(column(field.name))
-        if isinstance(field.dataType, AtomicType)
-        else F.lit(None)
-        for field in rows.schema[key_count:]
-    }
-    return write_table(rows, path, files=files, metrics=filled)
+    def filled(field: StructField) -> str:
+        return f"count({quoted(field.name)})" if isinstance(field.dataType, AtomicType) else "NULL"
+
+    metrics = {field.name: F.expr(filled(field)) for field in rows.schema[key_count:]}
+    return write_table(rows, path, files=files, metrics=metrics)

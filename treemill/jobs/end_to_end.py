@@ -6,21 +6,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 
+from treemill import storage
 from treemill.jobs.ingest import LoadReport, load_records, with_record_ids
 from treemill.jobs.split import RECORDS_PER_CHUNK, SplitReport, split_files
-from treemill.jobs.validate import require_equal, verify_chunks, write_quality_report
+from treemill.jobs.validate import (
+    QualityReport,
+    ValidationError,
+    require_equal,
+    verify_chunks,
+    write_quality_report,
+)
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
 from treemill.plans.rules import Rule
-from treemill.sinks.parquet import file_report
 from treemill.sources.framing import frame_spans
 from treemill.sources.spans import plan_spans
 
 log = logging.getLogger(__name__)
 
-_PARENT_RULE = "parent_exists"
+PARENT_RULE = "parent_exists"
 
 
 @dataclass(frozen=True)
@@ -29,8 +35,8 @@ class RunReport:
 
     split: SplitReport
     load: LoadReport
-    checks: DataFrame
-    table_sizes: list[Row]
+    checks: QualityReport
+    table_bytes: dict[str, int]
 
 
 def split_load_and_validate(
@@ -60,21 +66,25 @@ def split_load_and_validate(
     main = tables[0].name
     require_equal(f"rows of {main}", load.tables[main].row_count, split.record_count)
 
-    written = load.frames()
     rules = [*(Rule(main, f"{name}_filled", "filled", name) for name in required), *_links(tables)]
-    checks = write_quality_report(written, rules, f"{output_folder}/checks").rows
-    for check in checks.filter(checks.rule_name == _PARENT_RULE).collect():
-        require_equal(f"rows of {check.table_name} without a parent", check.bad_rows, 0)
+    checks = write_quality_report(load.frames(), rules, f"{output_folder}/checks")
+    if orphaned := [rule.table for rule in checks.failed if rule.name == PARENT_RULE]:
+        raise ValidationError(f"rows without a parent in {', '.join(orphaned)}")
 
-    sizes = file_report(written).collect()
-    for size in sizes:
-        log.info("%s: %d bytes in %d files", size.table_name, size.total_bytes, size.file_count)
-    return RunReport(split, load, checks, sizes)
+    table_bytes = {}
+    for name, table in load.tables.items():
+        sizes = storage.visible_files(table.path).values()
+        table_bytes[name] = sum(sizes)
+        log.info("%s: %d bytes in %d files", name, sum(sizes), len(sizes))
+    return RunReport(split, load, checks, table_bytes)
 
 
 def _links(tables: Sequence[TableSpec]) -> list[Rule]:
     """Every column that holds the record's id must point at the main table's."""
-    ids = {t.name: name for t in tables for name, source in t.columns.items() if source == "record_id"}
-    main = tables[0].name
-    main_id = ids.pop(main, None)
-    return [Rule(t, _PARENT_RULE, "found_in", name, main, main_id) for t, name in ids.items() if main_id]
+    main, *children = tables
+    main_id = main.column_of("record_id")
+    return [
+        Rule(child.name, PARENT_RULE, "found_in", parent_id, main.name, main_id)
+        for child in children
+        if main_id and (parent_id := child.column_of("record_id"))
+    ]

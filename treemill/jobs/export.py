@@ -13,6 +13,7 @@ from treemill.jobs.validate import verify_chunks
 from treemill.operators.compose import compose_records
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
+from treemill.session import USE_ALL_CORES, scoped_settings
 from treemill.sinks.parquet import write_table
 from treemill.sinks.xml_files import write_chunks
 from treemill.sources.spans import plan_spans
@@ -32,7 +33,9 @@ def export_tables(
     The records are stored in ``_records`` first. Tasks then cut files from that table's fixed
     order, so a task that runs twice writes the same files. The files are read back and counted.
     """
-    records = write_table(compose_records(layout, specs, tables), f"{output_folder}/_records")
+    composed = compose_records(layout, specs, tables)
+    with scoped_settings(composed.sparkSession, USE_ALL_CORES):
+        records = write_table(composed, f"{output_folder}/_records")
     task = F.spark_partition_id().cast("bigint")
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     file_no = F.floor(row_in_task / records_per_file) + 1
@@ -41,6 +44,6 @@ def export_tables(
         "record_xml",
         F.lit(start_tag(root_tag, root_attributes)).alias("root_start_tag"),
     )
-    files = write_chunks(lines, output_folder, in_order=True)
+    files = write_chunks(lines, output_folder)
     verify_chunks(plan_spans(files, layout.row_tag), records.row_count)
     return records.rows

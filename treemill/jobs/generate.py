@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from treemill.functions.markup import start_tag
 from treemill.jobs.split import RECORDS_PER_CHUNK
-from treemill.sinks.xml_files import chunk_name, write_chunks
+from treemill.sinks.xml_files import chunk_name, gather_chunks, write_chunks
+from treemill.sources.files import Listing
 
 # Made-up values to choose from.
 _STATUSES = ("Processing", "Shipped", "Delivered", "Cancelled")

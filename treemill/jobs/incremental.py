@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treemill.commits import CommitLog
 from treemill.jobs.ingest import LoadReport, load_records, with_record_ids
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
 from treemill.sinks.parquet import write_table
+from treemill.sources.files import FILES_SCHEMA, Listing
 from treemill.sources.framing import frame_spans
 from treemill.sources.spans import plan_spans
-from treemill.staging import checkpoint
 from treemill.storage import folder_name
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,7 @@ class PendingLoad:
     """A load that has begun: its number, its files, and the first record id that is free."""
 
     number: int
-    files: DataFrame
+    files: Listing
     first_id: int
 
 
@@ -50,11 +49,12 @@ class IncrementalTables:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read the committed loads of a table or of the ledger, with their ``load_no``."""
-        rows = spark.read.parquet(f"{self.folder}/{folder_name(name)}")
-        return rows.filter(F.col("load_no") <= (self._commits.latest() or 0))
+        reader = spark.read.schema(f"{FILES_SCHEMA}, load_no int") if name == LEDGER else spark.read
+        rows = reader.parquet(f"{self.folder}/{folder_name(name)}")
+        return rows.filter(f"load_no <= {self._commits.latest() or 0}")
 
     def load_new(self, files: DataFrame) -> LoadReport | None:
-        """Load those listed files whose names are new; if there are none, change nothing."""
+        """Load those rows of a listing whose names are new; if there are none, change nothing."""
         pending = self.begin(files)
         if pending is None:
             log.info("no new files")
@@ -64,14 +64,16 @@ class IncrementalTables:
         return report
 
     def begin(self, files: DataFrame) -> PendingLoad | None:
-        """Find the new files. The first load goes ahead even without any, to create the tables."""
-        last = self._commits.latest()
-        if last is None:
-            return PendingLoad(1, checkpoint(files), 0)
-        new = checkpoint(files.join(self.read(files.sparkSession, LEDGER), "source_file", "anti"))
-        if new.isEmpty():
-            return None
-        return PendingLoad(last + 1, new, self._commits.details(last)["next_id"])
+        """Note the new files in the ledger; the first load goes ahead even without any."""
+        last, first_id = self._commits.latest() or 0, 0
+        if last:
+            files = files.join(self.read(files.sparkSession, LEDGER), "source_file", "anti")
+            first_id = self._commits.details(last)["next_id"]
+            if files.isEmpty():
+                return None
+        path = f"{self.folder}/{LEDGER}/load_no={last + 1}"
+        noted = write_table(files.hint("rebalance"), path, metrics=Listing.totals())
+        return PendingLoad(last + 1, Listing(noted.rows, **noted.metrics), first_id)
 
     def write(self, load: PendingLoad, tables: Sequence[TableSpec]) -> LoadReport:
         """Write a load's partition of the given tables."""
@@ -81,8 +83,7 @@ class IncrementalTables:
         return load_records(records, self.layout, tables, self.folder, partition=partition)
 
     def commit(self, load: PendingLoad, report: LoadReport) -> None:
-        """Enter a load's files in the ledger and make the load visible."""
-        names = load.files.select("source_file", "size")
-        write_table(names, f"{self.folder}/{LEDGER}/load_no={load.number}")
+        """Make a load visible in all tables at once."""
         next_id = load.first_id if report.last_record_id is None else report.last_record_id + 1
-        self._commits.commit(load.number, next_id=next_id, records=report.records_read)
+        figures = {"files": load.files.count, "records": report.records_read}
+        self._commits.commit(load.number, next_id=next_id, **figures)

@@ -42,18 +42,19 @@ def compact_table(
     """
     if f"{storage.qualify(source)}/".startswith(f"{storage.qualify(target)}/"):
         raise ValueError("the compacted table needs a folder of its own")
-    before = storage.visible_files(source)[1].values()
+    before = storage.visible_files(source).values()
     packing = {
         "spark.sql.files.maxPartitionBytes": str(2 * min_file_bytes),
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.files.minPartitionNum": "1",
     }
-    expected = spark.read.parquet(source).count()
+    rows = spark.read.parquet(source)
+    expected = rows.count()
     with scoped_settings(spark, packing):
         most_files = max(1, math.ceil(sum(before) / min_file_bytes))
-        table = write_table(spark.read.parquet(source).coalesce(most_files), target)
+        table = write_table(rows.coalesce(most_files), target)
     require_equal("rows after compaction", table.row_count, expected)
-    after = storage.visible_files(target)[1].values()
+    after = storage.visible_files(target).values()
     figures = len(before), sum(before), len(after), sum(after)
     log.info("compacted %d files of %d bytes into %d files of %d bytes", *figures)
     return CompactionReport(table, *figures)

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from treemill.functions.markup import start_tag
 from treemill.functions.repair import mend_record
-from treemill.jobs.split import RECORDS_PER_CHUNK, chunk_folder, chunk_of, folder_of_chunk
+from treemill.jobs.split import (
+    RECORDS_PER_CHUNK,
+    chunk_folder,
+    chunk_of,
+    enclosing_root,
+    folder_of_chunk,
+)
 from treemill.sinks.parquet import write_table
-from treemill.sinks.xml_files import write_chunks
+from treemill.sinks.xml_files import gather_chunks, write_chunks
 from treemill.sources.files import list_files
 from treemill.sources.framing import frame_spans
 from treemill.sources.lint import lint_files
@@ -29,30 +35,28 @@ def repair_files(
 
     Sound records keep their text, corrupt ones are mended, and what lay between them is replaced by
     the file's root tag, or ``root_tag`` if that was lost. The table ``_records`` beside the chunks
-    keeps the original of every mended record, for review.
+    keeps the original of every mended record, so that people can check the changes.
 
     Returns per input file ``was_well_formed``, ``record_count`` and ``corrupt_count``, then
     ``repaired_records``; ``loadable_records``, counted by checking the written chunks afresh; and
     the ``outcome``: ``intact``, ``repaired`` or, if no record could be saved, ``unrecoverable``.
     """
-    spans = plan_spans(list_files(spark, input_path), row_tag)
+    files = list_files(spark, input_path)
+    spans = plan_spans(files, row_tag)
     before = checkpoint(lint_files(spans))
-    own_root = F.when(F.col("root_name") != row_tag, F.col("root_start_tag"))
-    root = F.coalesce(own_root, F.lit(start_tag(root_tag))).alias("root_start_tag")
-    broken = spans.join_files(before.filter(~F.col("well_formed")).select("source_file", root))
+    root = F.coalesce(enclosing_root(row_tag), F.lit(start_tag(root_tag))).alias("root_start_tag")
+    broken = spans.join_files(before.filter("NOT well_formed").select("source_file", root))
 
     framed = frame_spans(broken, ["source_file", "root_start_tag"])
-    pieces = framed.select("*", F.posexplode(mend_record(F.col("record_xml"), row_tag))).select(
-        "source_file",
-        "record_no",
-        F.col("pos").alias("piece_no"),
-        "root_start_tag",
-        "col.*",
-        F.when(F.col("col.is_repaired") & (F.col("pos") == 0), F.col("record_xml")).alias("original"),
+    mended = F.posexplode(mend_record("record_xml", row_tag)).alias("piece_no", "piece")
+    pieces = framed.select("*", mended).selectExpr(
+        "* EXCEPT (record_xml, piece)",
+        "piece.*",
+        "if(piece.is_repaired AND piece_no = 0, record_xml, NULL) AS original",
     )
     records = write_table(pieces, f"{output_folder}/_records").rows
-    placement = {"file_name": chunk_of(records_per_chunk), "position": F.struct("record_no", "piece_no")}
-    chunks = write_chunks(records.withColumns(placement), output_folder)
+    lines = records.withColumn("file_name", chunk_of(records_per_chunk))
+    chunks = write_chunks(gather_chunks(lines, files.tasks, "record_no", "piece_no"), output_folder)
 
     after = (
         lint_files(plan_spans(chunks, row_tag))

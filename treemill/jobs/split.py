@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treemill.frames import spread
 from treemill.functions.markup import start_tag
 from treemill.functions.records import is_sound
-from treemill.functions.tree import compact_record
+from treemill.functions.tree import compact
 from treemill.operators.running_total import with_total_before
 from treemill.sinks.parquet import write_table
-from treemill.sinks.xml_files import chunk_name, write_chunks
-from treemill.sources.files import list_files
+from treemill.sinks.xml_files import chunk_name, gather_chunks, write_chunks
+from treemill.sources.files import Listing, list_files, task_count
 from treemill.sources.framing import frame_spans
 from treemill.sources.lint import lint_files
-from treemill.sources.spans import plan_spans
+from treemill.sources.spans import Spans, plan_spans
 from treemill.storage import MB
 
 log = logging.getLogger(__name__)
@@ -32,9 +34,9 @@ class SplitReport:
 
     inputs: DataFrame
     """One row per input file, as :func:`treemill.sources.lint.lint_files` gives it."""
-    chunks: DataFrame
+    chunks: Listing
     """The manifest of the chunks."""
-    rejected_count: int
+    rejected_files: int
     record_count: int
     chunk_count: int
 
@@ -60,7 +62,9 @@ def split_files(
 
     Records keep their order and are written in compact form under the file's own root tag. Files
     that aren't well-formed give no chunk; the table ``_inputs`` beside the chunks names them.
-    Records are numbered while they are read, so they are shuffled once, straight to their chunks.
+
+    A small file goes from its task straight to its chunks. A large one is read by many tasks, which
+    know each record's number, so its records are shuffled once, evenly, by chunk.
     """
     if records_per_chunk < 1:
         raise ValueError("records_per_chunk must be at least 1")
@@ -68,17 +72,20 @@ def split_files(
     totals = split_totals(records_per_chunk)
     inputs = write_table(lint_files(spans), f"{output_folder}/_inputs", metrics=totals)
 
-    root = F.when(F.col("root_name") != row_tag, F.col("root_start_tag")).alias("root_start_tag")
+    def lines(some: Spans) -> DataFrame:
+        in_compact_form = partial(compact, row_tag=row_tag)
+        records = frame_spans(some, ["source_file", "root_start_tag"], in_compact_form)
+        return records.withColumn("file_name", chunk_of(records_per_chunk))
+
+    root = enclosing_root(row_tag).alias("root_start_tag")
     accepted = spans.join_files(inputs.rows.filter("well_formed").select("source_file", root))
-    records = frame_spans(accepted, ["source_file", "root_start_tag"]).select(
-        chunk_of(records_per_chunk).alias("file_name"),
-        F.col("record_no").alias("position"),
-        compact_record(F.col("record_xml"), row_tag).alias("record_xml"),
-        "root_start_tag",
-    )
-    report = SplitReport(inputs.rows, write_chunks(records, output_folder), *inputs.metrics.values())
-    if report.rejected_count:
-        log.warning("%d files are not well-formed; see %s", report.rejected_count, inputs.path)
+    records = lines(accepted.whole_files())
+    if divided := accepted.divided_files():
+        gathered = gather_chunks(lines(divided), divided.divided_tasks, "record_no")
+        records = records.unionByName(gathered)
+    report = SplitReport(inputs.rows, write_chunks(records, output_folder), **inputs.metrics)
+    if report.rejected_files:
+        log.warning("%d files are not well-formed; see %s", report.rejected_files, inputs.path)
     log.info(
         "%d records in %d chunks, %s per chunk",
         report.record_count,
@@ -98,6 +105,11 @@ def split_totals(records_per_chunk: int) -> dict[str, Column]:
     }
 
 
+def enclosing_root(row_tag: str) -> Column:
+    """Return the start tag around a linted file's records; null if its root is itself a record."""
+    return F.when(F.col("root_name") != row_tag, F.col("root_start_tag"))
+
+
 def chunk_folder(source_file: Column | str) -> Column:
     """Return the folder that holds an input file's chunks."""
     return F.regexp_replace(source_file, r"\.xml\z", "")
@@ -125,28 +137,29 @@ def repack_by_size(
 
     A record goes whole to the chunk in which its first byte would fall. The table ``_records``
     beside the chunks marks the corrupt records that were left out. Returns ``record_id``,
-    ``record_bytes`` and ``chunk_no`` of the others. Only ids and sizes are sorted, never the text.
+    ``record_bytes`` and ``chunk_no`` of the others. Only ids and sizes are put in a total order.
     """
-    xml = F.col("record_xml")
+    if target_bytes < 1:
+        raise ValueError("target_bytes must be at least 1")
     sizes = write_table(
-        records.select(
+        spread(records).select(
             "record_id",
-            F.octet_length(xml).cast("bigint").alias("record_bytes"),
+            F.expr("bigint(octet_length(record_xml)) AS record_bytes"),
             is_sound("record_xml", row_tag).alias("is_sound"),
         ),
         f"{output_folder}/_records",
-        metrics={"corrupt": F.count_if(~F.col("is_sound"))},
+        metrics={"corrupt": F.count_if(~F.col("is_sound")), "bytes": F.sum("record_bytes")},
     )
     log.info("%d corrupt records are left out; see %s", sizes.metrics["corrupt"], sizes.path)
 
     offsets = with_total_before(sizes.rows.filter("is_sound"), "record_id", "record_bytes", "start")
-    chunk_no = F.expr(f"start div {int(target_bytes)} + 1").alias("chunk_no")
-    placed = offsets.select("record_id", "record_bytes", chunk_no)
-    lines = records.join(placed, "record_id").select(
-        chunk_name(F.col("chunk_no")).alias("file_name"),
-        F.col("record_id").alias("position"),
-        xml,
-        F.lit(start_tag(root_tag)).alias("root_start_tag"),
+    chunk_no = f"start div {target_bytes} + 1 AS chunk_no"
+    placed = offsets.selectExpr("record_id", "record_bytes", chunk_no)
+    root = F.lit(start_tag(root_tag))
+    lines = records.join(placed, "record_id").withColumns(
+        {"file_name": chunk_name(F.col("chunk_no")), "root_start_tag": root}
     )
-    write_chunks(lines, output_folder)
+    total_bytes = sizes.metrics["bytes"] or 0
+    tasks = task_count(records.sparkSession, total_bytes // target_bytes, total_bytes)
+    write_chunks(gather_chunks(lines, tasks, "record_id"), output_folder)
     return placed

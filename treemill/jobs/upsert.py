@@ -85,7 +85,9 @@ class OrderStore:
             output = {"set_aside_records": _unusable_records(records, feed)}
             is_change = bool(winners.metrics["changed"]) or not self.generation
             if is_change:
-                output |= _merged(current, feed, winners.rows, free_id) | _unusable_rows(current)
+                output |= _merged(current, feed, winners.rows, free_id)
+            if not self.generation:
+                output |= _unusable_rows(current)
             write_tables(output, target)
         if is_change:
             self._commits.commit(self.generation + 1, orders=winners.row_count, **winners.metrics)

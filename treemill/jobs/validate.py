@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treemill.operators.quality import check_rules
 from treemill.plans.rules import Rule
-from treemill.sinks.parquet import WrittenTable, write_table
+from treemill.sinks.parquet import write_table
 from treemill.sources.lint import lint_files
 from treemill.sources.spans import Spans
 
@@ -21,6 +23,14 @@ class ValidationError(RuntimeError):
     """What a job wrote doesn't match what it read."""
 
 
+@dataclass(frozen=True)
+class QualityReport:
+    """The stored verdicts of :func:`check_rules`, and the rules that don't hold."""
+
+    rows: DataFrame
+    failed: list[Rule]
+
+
 def require_equal(what: str, found: int, expected: int) -> None:
     """Raise :class:`ValidationError` unless two counts agree."""
     if found != expected:
@@ -38,10 +48,14 @@ def verify_chunks(chunks: Spans, expected_records: int) -> None:
 
 def write_quality_report(
     tables: Mapping[str, DataFrame], rules: Sequence[Rule], path: str
-) -> WrittenTable:
-    """Evaluate rules and store a verdict for each; ``metrics["failed"]`` names the broken ones."""
-    failed = F.when(~F.col("passed"), F.concat_ws(".", "table_name", "rule_name"))
-    metrics = {"failed": F.array_join(F.sort_array(F.collect_list(failed)), ", ")}
-    report = write_table(check_rules(tables, rules), path, files=1, metrics=metrics)
-    log.info("%d rules checked; failed: %s", report.row_count, report.metrics["failed"] or "none")
-    return report
+) -> QualityReport:
+    """Evaluate rules and store a verdict for each."""
+    failures = F.expr("to_json(collect_list(if(passed, NULL, array(table_name, rule_name))))")
+    verdicts = check_rules(tables, rules).coalesce(1)
+    written = write_table(verdicts, path, metrics={"failures": failures})
+    names = json.loads(written.metrics["failures"])
+    failed = [rule for rule in rules if [rule.table, rule.name] in names]
+    for rule in failed:
+        log.warning("%s breaks the rule %s", rule.table, rule.name)
+    log.info("%d of %d rules hold; see %s", len(rules) - len(failed), len(rules), path)
+    return QualityReport(written.rows, failed)

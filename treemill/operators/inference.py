@@ -17,8 +17,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from treemill.frames import spread
 from treemill.functions.convert import convert
-from treemill.operators.nodes import explode_nodes, explode_paths, field_path
+from treemill.operators.nodes import explode_nodes, explode_paths, field_path, read_nodes
 from treemill.operators.parse import RECORD_XML
 from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout
 
@@ -39,13 +40,13 @@ VALUE_TYPES = {
 MAX_PATHS = 20_000
 
 
-def infer_fields(records: DataFrame, row_tag: str, *group_by: str) -> DataFrame:
-    """Describe every path of the sound records, at any depth, for the feed or per group.
+def infer_fields(parsed: DataFrame, *group_by: str) -> DataFrame:
+    """Describe every path in the rows of ``read_nodes``, at any depth, for all or per group.
 
     Each ``field_path`` has ``is_list`` (it repeats under one parent), ``is_nested`` (it has
     attributes or children), ``record_count``, ``value_type`` (null without values) and ``xpath``.
     """
-    nodes = explode_nodes(records.select(*group_by, RECORD_XML), row_tag).filter("node_no > 0")
+    nodes = explode_nodes(parsed).filter("node_no > 0")
     fields = nodes.groupBy(*group_by, "xpath").agg(
         F.bool_or("is_repeat").alias("is_list"),
         F.bool_or("is_nested").alias("is_nested"),
@@ -87,12 +88,13 @@ def layout_of(fields: list[Row], row_tag: str) -> Layout:
 
 def infer_layout(records: DataFrame, row_tag: str) -> Layout:
     """Infer a layout from all records."""
-    return layout_of(collect_fields(infer_fields(records, row_tag)), row_tag)
+    parsed = read_nodes(records.select(RECORD_XML), row_tag)
+    return layout_of(collect_fields(infer_fields(parsed)), row_tag)
 
 
 def sample_fields(records: DataFrame, row_tag: str, ratio: float, seed: int = 1) -> DataFrame:
     """Estimate the paths of a feed, and how many records hold each, by parsing only a sample."""
-    paths = explode_paths(records.select(RECORD_XML).sample(ratio, seed), row_tag)
+    paths = explode_paths(spread(records.select(RECORD_XML).sample(ratio, seed)), row_tag)
     return paths.groupBy("field_path").agg(
         F.bool_or("is_list").alias("is_list"),
         F.round(F.count("*") / ratio).cast("bigint").alias("estimated_records"),
@@ -116,8 +118,9 @@ def unknown_fields(records: DataFrame, layout: Layout) -> DataFrame:
 
 def conflicting_fields(records: DataFrame, row_tag: str) -> DataFrame:
     """List the paths whose shape or type would differ if each file were inferred by itself."""
+    parsed = read_nodes(records.select("source_file", RECORD_XML), row_tag)
     across_files = (
-        infer_fields(records, row_tag, "source_file")
+        infer_fields(parsed, "source_file")
         .groupBy("field_path")
         .agg(
             F.count("*").alias("file_count"),

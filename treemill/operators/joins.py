@@ -1,7 +1,8 @@
-"""Joins that hold up when one side is tiny or one key holds much of a table."""
+"""Joins that hold up when one key has much of a table."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,24 +10,22 @@ from pyspark.sql import functions as F
 
 from treemill.frames import estimated_bytes
 from treemill.functions.keys import salt
-from treemill.storage import MB
+from treemill.staging import checkpoint, stage
 
-MAX_BROADCAST_BYTES = 32 * MB
-ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
+# A key is hot if it would fill more than this part of an average shuffle partition by itself,
+# and has more rows than any task gets through in a moment.
+HOT_SHARE_OF_PARTITION = 0.25
+MIN_ROWS_PER_SALT = 500
+
+_BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, costly: bool = False
 ) -> DataFrame:
-    """Left-join a lookup that has one row per key, and say in ``matched`` whether it had one.
-
-    The lookup is broadcast if it is at most ``max_bytes``; a larger one is joined by a shuffle.
-    """
+    """Left-join a table of any size that has one row per key; ``matched`` says if it had one."""
     marked = lookup.withColumn("matched", F.lit(True))
-    if estimated_bytes(lookup) <= max_bytes:
-        marked = F.broadcast(marked)
-    return rows.join(marked, key, "left").fillna({"matched": False})
+    return join_skewed(rows, marked, [key], row_id, "left", costly).fillna({"matched": False})
 
 
 def join_skewed(
@@ -35,37 +34,46 @@ def join_skewed(
     keys: Sequence[str],
     row_id: str,
     how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
+    costly: bool = False,
 ) -> DataFrame:
-    """Join two large tables although some keys of ``rows``, null included, are very frequent.
+    """Give the result of a plain join, although some keys of ``rows``, null included, are hot.
 
-    A frequent key's rows are salted by ``row_id`` into groups of about ``rows_per_salt``, and its
-    rows in ``other`` are repeated once per group. All remaining keys are joined as they are. Only
-    the hashes of the :data:`MAX_SALTED_KEYS` most frequent keys are broadcast; a key that misses
-    that list holds too small a share to matter. The result equals the plain join's.
+    If ``other`` is within the session's ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast,
+    and ``rows`` aren't shuffled at all. It must be a stored table, or a part or aggregate of one,
+    so that file sizes bound it.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``rows`` is read twice, so checkpoint it
-    if it is costly to compute.
+    Beyond that size, a hot key's rows are salted by ``row_id`` and its rows in ``other`` repeated
+    once per salt, while all remaining keys are joined as they are. That reads ``rows`` twice, so
+    ``costly`` ones are staged first. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(keys), how)
+    return _join_salted(stage(rows) if costly else rows, other, keys, row_id, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether rows are within the size that the session allows for a broadcast."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    limit = _BYTE_SIZE.fullmatch(setting.strip().lower())
+    power = "bkmgtp".index(limit["unit"] or "b")
+    return estimated_bytes(rows) <= int(limit["number"]) * 1024**power
+
+
+def _join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], row_id: str, how: str
+) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("key_hash")
-    frequent = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .filter(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), "key_hash")
-        .limit(MAX_SALTED_KEYS)
-        .toArrow()
-    )
-    if not frequent.num_rows:
-        return rows.join(other, list(keys), how)
-
-    salts_by_key = F.broadcast(rows.sparkSession.createDataFrame(frequent))
+    counts = rows.groupBy(key_hash).count()
+    rows_per_salt = max(MIN_ROWS_PER_SALT, rows.count() / partitions * HOT_SHARE_OF_PARTITION)
+    hot = counts.select("key_hash", F.ceil(F.col("count") / rows_per_salt).alias("salts"))
+    # The shares add up to one, so there are at most partitions / HOT_SHARE_OF_PARTITION hot keys.
+    hot = F.broadcast(checkpoint(hot.filter(F.col("salts") > 1)))
+
+    left, right = (side.select("*", key_hash).join(hot, "key_hash", "left") for side in (rows, other))
     salts = F.coalesce("salts", F.lit(1))
-    left, right = (
-        side.select("*", key_hash).join(salts_by_key, "key_hash", "left") for side in (rows, other)
-    )
     left = left.select(*rows.columns, salt(row_id, salts).alias("salt"))
     right = right.select(*other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     return left.join(right, [*keys, "salt"], how).drop("salt")

@@ -16,29 +16,29 @@ def field_path(xpath: Column) -> Column:
     return F.translate(F.substr(xpath, F.lit(2)), "/@", "._")
 
 
-def explode_nodes(records: DataFrame, row_tag: str) -> DataFrame:
-    """Replace each sound record by one row per node, numbered from 0 in ``node_no``.
+def read_nodes(records: DataFrame, row_tag: str) -> DataFrame:
+    """Keep the sound records, with the array of their ``nodes`` in place of their text.
 
-    The columns are those of :func:`treemill.functions.tree.record_nodes`.
+    A node has the fields that :func:`treemill.functions.tree.record_nodes` describes.
     """
-    nodes = F.posexplode(record_nodes(F.col(RECORD_XML), row_tag)).alias("node_no", "node")
-    return records.select("*", nodes).select("*", "node.*").drop("node", RECORD_XML)
+    parsed = records.withColumn("nodes", record_nodes(RECORD_XML, row_tag))
+    return parsed.drop(RECORD_XML).filter("nodes IS NOT NULL")
 
 
-def explode_paths(records: DataFrame, row_tag: str) -> DataFrame:
-    """Replace each sound record by one row of ``field_path, is_list`` per path that it holds."""
-    return records.select("*", F.inline(record_paths(F.col(RECORD_XML), row_tag))).drop(RECORD_XML)
+def explode_nodes(parsed: DataFrame) -> DataFrame:
+    """Replace each row of :func:`read_nodes` by one per node, numbered from 0 in ``node_no``."""
+    nodes = parsed.selectExpr("* EXCEPT (nodes)", "posexplode(nodes) AS (node_no, node)")
+    return nodes.selectExpr("* EXCEPT (node)", "node.*")
 
 
-def with_nodes(records: DataFrame, row_tag: str) -> DataFrame:
-    """Keep the sound records, with the array of their ``nodes`` in place of their text."""
-    nodes = F.explode(F.array(record_nodes(F.col(RECORD_XML), row_tag)))
-    return records.withColumn("nodes", nodes).drop(RECORD_XML).filter(F.col("nodes").isNotNull())
+def explode_paths(records: DataFrame, row_tag: str) -> DataFrame:
+    """Replace each sound record by one row of ``field_path, is_list`` per path that it holds."""
+    return records.select("*", F.inline(record_paths(RECORD_XML, row_tag))).drop(RECORD_XML)
 
 
 def list_attributes(records: DataFrame, row_tag: str) -> DataFrame:
     """Return every attribute of every element, numbered in document order within its record."""
-    attributes = explode_nodes(records, row_tag).filter(F.col("xpath").contains("@"))
+    attributes = explode_nodes(read_nodes(records, row_tag)).filter(F.col("xpath").contains("@"))
     return attributes.select(
         "record_id",
         (F.col("node_no") + 1 - F.col("element_no")).alias("attribute_no"),
@@ -70,7 +70,7 @@ def unnest_records(
     """
     entry_xpath = rf"\A(?:/{re.escape(container)}/{re.escape(row_tag)})*+"
     nodes = (
-        explode_nodes(records.select("record_id", RECORD_XML), row_tag)
+        explode_nodes(read_nodes(records.select("record_id", RECORD_XML), row_tag))
         .withColumn("field", F.regexp_replace("xpath", entry_xpath + "/?", ""))
         .filter(F.col("field").isin("", *fields.values()))
         .withColumn("depth", F.expr("cast(regexp_count(xpath, '/') div 2 AS int)"))

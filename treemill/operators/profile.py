@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from treemill.frames import column, union_all
+from treemill.frames import union_all
 from treemill.functions.convert import fails_to_convert_sql
 from treemill.functions.sql import literal, quoted
 from treemill.operators.parse import parse_sound_records
@@ -19,25 +20,27 @@ from treemill.storage import MB
 QUANTILE_ACCURACY = 10_000
 # Sketches of 2^16 buckets count distinct values with a standard error of 0.4 %.
 SKETCH_LOG_BUCKETS = 16
+# Sketches that track this many values miscount each by less than 0.04 % of all rows.
+SKETCH_TRACKED_VALUES = 10_000
 
 
 def count_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count all, filled and null values of every column, in one scan per table."""
 
     def profile(name: str, rows: DataFrame) -> DataFrame:
-        filled = [
-            F.struct(F.lit(c).alias("column_name"), F.count(column(c)).alias("non_null_rows"))
-            for c in rows.columns
-        ]
-        counts = rows.agg(F.count("*").alias("total_rows"), F.array(*filled).alias("filled"))
-        return counts.select(F.lit(name).alias("table_name"), "total_rows", F.inline("filled"))
-
-    return union_all(profile(name, rows) for name, rows in tables.items()).select(
+        filled = ", ".join(f"{literal(c)}, count({quoted(c)})" for c in rows.columns)
+        return rows.selectExpr("count(*) AS total_rows", f"map({filled}) AS filled").selectExpr(
+            f"{literal(name)} AS table_name",
+            "total_rows",
+            "explode(filled) AS (column_name, non_null_rows)",
+        )
+
+    return union_all(profile(name, rows) for name, rows in tables.items()).selectExpr(
         "table_name",
         "column_name",
         "total_rows",
         "non_null_rows",
-        (F.col("total_rows") - F.col("non_null_rows")).alias("null_rows"),
+        "total_rows - non_null_rows AS null_rows",
     )
 
 
@@ -87,21 +90,27 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float) -> DataFrame:
     """List the values, null included, that hold at least ``share`` of a column's rows.
 
     Every column of the given tables is examined, and is named ``<table>.<column>`` in the result.
+    One scan per table fills a sketch of fixed size per column, so no value is shuffled.
     """
-
-    def values_of(name: str, rows: DataFrame) -> DataFrame:
-        pairs = [
-            F.struct(F.lit(f"{name}.{c}").alias("name"), column(c).cast("string").alias("value"))
-            for c in rows.columns
-        ]
-        row_count = rows.agg(F.count("*")).scalar()
-        values = rows.select(F.inline(F.array(*pairs)).alias("key_column", "key_value"))
-        counts = values.groupBy("key_column", "key_value").count()
-        return counts.select("*", row_count.alias("table_rows"))
-
-    counts = union_all(values_of(name, rows) for name, rows in tables.items())
-    return counts.filter(F.col("count") >= F.col("table_rows") * share).select(
-        "key_column", "key_value", "table_rows", F.col("count").alias("estimated_rows")
+    most_values = math.ceil(1 / share) + 1
+    tracked = max(SKETCH_TRACKED_VALUES, most_values)
+
+    def counts_of(table: str, name: str) -> str:
+        sketched = f"approx_top_k(string({quoted(name)}), {most_values}, {tracked})"
+        nulls = f"struct(string(NULL) AS item, count_if({quoted(name)} IS NULL) AS count)"
+        counts = f"array_append(filter({sketched}, found -> found.item IS NOT NULL), {nulls})"
+        return f"{literal(f'{table}.{name}')}, {counts}"
+
+    def values_of(table: str, rows: DataFrame) -> DataFrame:
+        by_column = ", ".join(counts_of(table, name) for name in rows.columns)
+        return rows.selectExpr("count(*) AS table_rows", f"map({by_column}) AS by_column")
+
+    return (
+        union_all(values_of(name, rows) for name, rows in tables.items())
+        .selectExpr("table_rows", "explode(by_column) AS (key_column, counts)")
+        .selectExpr("key_column", "table_rows", "inline(counts) AS (key_value, estimated_rows)")
+        .filter(F.col("estimated_rows") >= F.greatest(F.col("table_rows") * share, F.lit(1)))
+        .select("key_column", "key_value", "table_rows", "estimated_rows")
     )
 
 

@@ -7,69 +7,96 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treemill.frames import column, local_frame, union_all
-from treemill.functions.convert import is_positive_number
-from treemill.functions.sql import quoted
+from treemill.frames import local_frame, union_all
+from treemill.functions.convert import is_positive_number_sql
+from treemill.functions.sql import expressions, literal, quoted
 from treemill.plans.rules import Rule
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
+# The checks that judge each row by itself, each with the SQL that marks a bad value.
 _ROW_CHECKS = {
-    "filled": lambda name: column(name).isNull(),
-    "positive": lambda name: ~is_positive_number(f"string({quoted(name)})"),
+    "filled": lambda value: f"{value} IS NULL",
+    "positive": lambda value: f"NOT {is_positive_number_sql(f'string({value})')}",
 }
 _COUNTS_SCHEMA = "table_name string, rule_name string, bad_rows bigint, total_rows bigint"
 
 
-def check_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """Return ``table_name, rule_name, bad_rows, total_rows, passed`` for every rule.
 
-    All rules about single rows of one table share a scan. A rule that cannot be evaluated, say
-    because its column is gone, fails with null counts and doesn't stop the others.
+    The rules about single rows of a table share one scan, and the rules about keys of a type share
+    one shuffle. A rule that cannot be evaluated, say because its column is gone, fails with null
+    counts and doesn't stop the others.
     """
-    row_checks: dict[str, dict[Rule, Column]] = defaultdict(dict)
-    counts, unusable = [], []
+    rules_by_table, rules_by_key_type, unusable = defaultdict(list), defaultdict(list), []
     for rule in rules:
         try:
-            values = tables[rule.table].select(column(rule.column).alias("value"))
-            if rule.check in _ROW_CHECKS:
-                is_bad = _ROW_CHECKS[rule.check](rule.column)
-                row_checks[rule.table][rule] = F.count_if(is_bad)
-            else:
-                counts.append(_check_keys(rule, values, tables))
+            data_type = _common_type(tables, rule)
         except (KeyError, AnalysisException) as error:
             log.error("rule %s of %s cannot be evaluated: %r", rule.name, rule.table, error)
             unusable.append((rule.table, rule.name, None, None))
-    counts += [_count(tables[name], checks, F.count("*")) for name, checks in row_checks.items()]
-    counts.append(local_frame(next(iter(tables.values())).sparkSession, unusable, _COUNTS_SCHEMA))
-    return union_all(counts).withColumn("passed", F.col("bad_rows").eqNullSafe(0))
-
-
-def _check_keys(rule: Rule, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Work on one row per distinct value, so that frequent values cannot skew the join."""
-    groups, rows = values.groupBy("value").count(), F.col("count")
-    if rule.check == "unique":
-        bad_rows = rows - 1
-    elif rule.check == "found_in" and rule.other_column:
-        known = tables[rule.other_table].select(column(rule.other_column).alias("known")).distinct()
-        groups = groups.join(known, F.col("value") == F.col("known"), "left")
-        bad_rows = F.when(F.isnull("known"), rows)
-    else:
-        raise KeyError(rule.check)
-    return _count(groups, {rule: F.zeroifnull(F.sum(bad_rows))}, F.zeroifnull(F.sum(rows)))
-
-
-def _count(rows: DataFrame, bad_rows: Mapping[Rule, Column], total_rows: Column) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(rule.table).alias("table_name"),
-            F.lit(rule.name).alias("rule_name"),
-            bad.alias("bad_rows"),
-            total_rows.alias("total_rows"),
-        )
-        for rule, bad in bad_rows.items()
+            continue
+        if rule.check in _ROW_CHECKS:
+            rules_by_table[rule.table].append(rule)
+        else:
+            rules_by_key_type[data_type].append(rule)
+
+    spark = next(iter(tables.values())).sparkSession
+    counts = [
+        local_frame(spark, unusable, _COUNTS_SCHEMA),
+        *(_check_rows(tables[name], some) for name, some in rules_by_table.items()),
+        *(_check_keys(tables, some, key_type) for key_type, some in rules_by_key_type.items()),
     ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return union_all(counts).selectExpr("*", "bad_rows <=> 0 AS passed")
+
+
+def _columns_of(rule: Rule) -> list[tuple[str, str]]:
+    """Return the table and name of each column that a rule reads, its own first."""
+    if rule.check == "found_in" and rule.other_table and rule.other_column:
+        return [(rule.table, rule.column), (rule.other_table, rule.other_column)]
+    if rule.check == "unique" or rule.check in _ROW_CHECKS:
+        return [(rule.table, rule.column)]
+    raise KeyError(rule.check)
+
+
+def _common_type(tables: Tables, rule: Rule) -> str:
+    columns = (tables[name].selectExpr(f"{quoted(c)} AS value") for name, c in _columns_of(rule))
+    return union_all(columns).dtypes[0][1]
+
+
+def _check_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    is_bad = {rule: _ROW_CHECKS[rule.check](quoted(rule.column)) for rule in rules}
+    return _count(rows, {rule: (f"count_if({is_bad[rule]})", "count(*)") for rule in rules})
+
+
+def _check_keys(tables: Tables, rules: Sequence[Rule], key_type: str) -> DataFrame:
+    """Count how often each key occurs in each column; with no join, no hot key can skew this."""
+    columns = list(dict.fromkeys(column for rule in rules for column in _columns_of(rule)))
+    keys = union_all(
+        tables[table].selectExpr(f"try_cast({quoted(name)} AS {key_type}) AS key", f"{n} AS origin")
+        for n, (table, name) in enumerate(columns)
+    )
+    occurrences = (f"count_if(origin = {n}) AS rows_{n}" for n in range(len(columns)))
+
+    def figures(rule: Rule) -> tuple[str, str]:
+        own, *other = (f"rows_{columns.index(column)}" for column in _columns_of(rule))
+        bad = f"if(key IS NULL OR {other[0]} = 0, {own}, 0)" if other else f"greatest({own} - 1, 0)"
+        return f"zeroifnull(sum({bad}))", f"zeroifnull(sum({own}))"
+
+    per_key = keys.groupBy("key").agg(*expressions(*occurrences))
+    return _count(per_key, {rule: figures(rule) for rule in rules})
+
+
+def _count(rows: DataFrame, figures: Mapping[Rule, tuple[str, str]]) -> DataFrame:
+    """Evaluate each rule's aggregates for its bad and total rows, giving one row per rule."""
+    results = ", ".join(
+        f"struct({literal(rule.table)} AS table_name, {literal(rule.name)} AS rule_name,"
+        f" {bad} AS bad_rows, {total} AS total_rows)"
+        for rule, (bad, total) in figures.items()
+    )
+    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from treemill.frames import column
+from treemill.functions.sql import quoted
 from treemill.operators.parse import CORRUPT_RECORD
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD
+from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Names
 
 
 def flatten_structs(nested: DataFrame, separator: str = "_") -> DataFrame:
     """Turn structures of any depth into columns named ``parent_child``; lists stay whole."""
 
-    def leaves(value: Column, name: str, data_type: DataType) -> Iterator[tuple[str, Column]]:
-        if not isinstance(data_type, StructType):
-            yield name, value
-            return
-        for field in data_type:
-            yield from leaves(value[field.name], name + separator + field.name, field.dataType)
+    def leaves(schema: StructType, above: Names = ()) -> Iterator[Names]:
+        for field in schema:
+            if isinstance(field.dataType, StructType):
+                yield from leaves(field.dataType, (*above, field.name))
+            else:
+                yield (*above, field.name)
 
-    flat = [leaf for f in nested.schema for leaf in leaves(column(f.name), f.name, f.dataType)]
-    names = distinct_names((name for name, _ in flat), exact=True)
-    return nested.select(*(value.alias(name) for name, (_, value) in zip(names, flat)))
+    paths = list(leaves(nested.schema))
+    names = distinct_names(map(separator.join, paths), exact=True)
+    return nested.selectExpr(*(quoted(*path) for path in paths)).toDF(*names)
 
 
 def strip_attribute_prefix(rows: DataFrame, suffix: str = "_attr") -> DataFrame:
@@ -35,9 +35,9 @@ def strip_attribute_prefix(rows: DataFrame, suffix: str = "_attr") -> DataFrame:
     special = (VALUE_FIELD, CORRUPT_RECORD)
     attributes = [c for c in rows.columns if c.startswith(ATTRIBUTE_PREFIX) and c not in special]
     others = [name for name in rows.columns if name not in attributes]
-    stripped = distinct_names((c.removeprefix(ATTRIBUTE_PREFIX) for c in attributes), others, suffix)
-    renamed = (column(old).alias(new) for old, new in zip(attributes, stripped))
-    return rows.select(*renamed, *map(column, others))
+    stripped = (name.removeprefix(ATTRIBUTE_PREFIX) for name in attributes)
+    names = [*distinct_names(stripped, others, suffix), *others]
+    return rows.selectExpr(*map(quoted, [*attributes, *others])).toDF(*names)
 
 
 def distinct_names(

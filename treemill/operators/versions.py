@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treemill.operators.joins import join_skewed
-from treemill.staging import checkpoint
+from treemill.staging import stage
 
 
 def keep_latest(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def classify_repeats(records: DataFrame, key: str) -> DataFrame:
     Every record but the first of its key gives a row. It is ``resent`` if an earlier one has the
     same content, the first of which is ``same_as_record_id``, and ``revised`` otherwise.
     """
-    records = checkpoint(records.select("record_id", "received_at", key, "content_hash"))
+    records = stage(records.select("record_id", "received_at", key, "content_hash"))
     originals = records.groupBy(key, "content_hash").agg(
         F.min_by("record_id", F.struct("received_at", "record_id")).alias("original_id")
     )
@@ -56,9 +56,10 @@ def classify_repeats(records: DataFrame, key: str) -> DataFrame:
         .select(key, F.col("first.record_id").alias("first_record_id"))
     )
     repeats = join_skewed(records, firsts, [key], "record_id", "inner")
-    repeats = checkpoint(repeats.filter(F.col("record_id") != F.col("first_record_id")))
+    repeats = repeats.filter(F.col("record_id") != F.col("first_record_id"))
+    matched = join_skewed(repeats, originals, [key, "content_hash"], "record_id", costly=True)
     same_as = F.nullif(F.col("original_id"), F.col("record_id"))
-    return join_skewed(repeats, originals, [key, "content_hash"], "record_id", "inner").select(
+    return matched.select(
         "record_id",
         key,
         "first_record_id",

@@ -72,6 +72,10 @@ class TableSpec:
         """Return some columns with their sources, to declare another table from them."""
         return {name: self.columns[name] for name in names}
 
+    def column_of(self, source: str) -> str | None:
+        """Return the first column that is filled from a source, if there is one."""
+        return next((name for name, path in self.columns.items() if path == source), None)
+
     def with_key(self, name: str, source: str) -> TableSpec:
         """Append a key column unless the table already has a column of that name."""
         if name in self.columns:

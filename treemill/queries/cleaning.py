@@ -133,6 +133,5 @@ DISTINCT_ITEMS_SQL = "SELECT DISTINCT * FROM stored_items"
 
 
 def _with_compact_form(records: DataFrame) -> DataFrame:
-    """Keep the sound records; behind the explode, the filter doesn't parse them a second time."""
-    compact = F.explode(F.array(compact_record(F.col("record_xml"), ORDERS.row_tag)))
+    compact = compact_record("record_xml", ORDERS.row_tag)
     return records.withColumn("compact_xml", compact).dropna(subset="compact_xml")

@@ -44,9 +44,9 @@ def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "resumed")
     tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, feeds.ORDER_TABLES)
     first, second = _deliveries(spark, sf_dir)
-    tables.load_new(list_files(spark, restore_files(first, f"{folder}/inbox")))
+    tables.load_new(list_files(spark, restore_files(first, f"{folder}/inbox")).rows)
 
-    all_files = list_files(spark, restore_files(second, f"{folder}/inbox"))
+    all_files = list_files(spark, restore_files(second, f"{folder}/inbox")).rows
     if interrupted := tables.begin(all_files):
         tables.write(interrupted, [ORDER_MAIN])
     tables.load_new(all_files)

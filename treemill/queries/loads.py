@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treemill import storage
 from treemill.frames import local_frame
 from treemill.jobs.discover import ingest_unknown_files
-from treemill.jobs.end_to_end import split_load_and_validate
+from treemill.jobs.end_to_end import PARENT_RULE, split_load_and_validate
 from treemill.jobs.ingest import CORRUPT_TABLE, ingest_files, load_records, stage_records
 from treemill.jobs.mappings import MappedTable, check_mappings, usable_tables, write_mapped_tables
 from treemill.jobs.quarantine import load_strictly, quarantine
@@ -44,7 +44,7 @@ def ingest_by_discovered_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     report = ingest_unknown_files(spark, inputs, new_folder(spark, "catalog"), feeds.CATALOG.row_tag)
     columns = [
         (table_name, column_name, table.row_count, filled)
-        for table_name, table in report.written.items()
+        for table_name, table in report.tables.written.items()
         for column_name, filled in table.metrics.items()
     ]
     schema = "table_name string, column_name string, row_count bigint, filled_count bigint"
@@ -63,9 +63,10 @@ def split_ingest_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.isnull("customer_id")).alias("null_customer_rows"),
         F.sum("payment_amount").cast("decimal(38,2)").alias("payment_total"),
     )
-    chunks = run.split.chunks.groupBy(file_id()).agg(F.count("*").alias("chunk_count"))
+    chunks = run.split.chunks.rows.groupBy(file_id()).agg(F.count("*").alias("chunk_count"))
     # A child without a parent belongs to no file, so every row shows the run's total.
-    orphans = run.checks.filter("rule_name = 'parent_exists'").agg(F.sum("bad_rows")).scalar()
+    links = run.checks.rows.filter(F.col("rule_name") == PARENT_RULE)
+    orphans = links.agg(F.sum("bad_rows")).scalar()
     counts = ("chunk_count", "main_rows", "item_rows", "tag_rows", "null_customer_rows")
     return (
         run.split.inputs.select(file_id(), F.col("well_formed").alias("accepted"))
@@ -99,7 +100,7 @@ def trial_run_on_first_chunks(
     spark: SparkSession, sf_dir: str, pattern: str = FIRST_CHUNKS
 ) -> DataFrame:
     """Load only the chunks whose names match, into a folder of their own; one row per chunk."""
-    records = read_records(spark, sf_dir, ORDERS).filter(name_matches(F.col("source_file"), pattern))
+    records = read_records(spark, sf_dir, ORDERS).filter(name_matches("source_file", pattern))
     output = new_folder(spark, "trial")
     tables = load_records(records, ORDER_LAYOUT, ORDER_TABLES, output, keep_corrupt=True).frames()
     corrupt = tables[CORRUPT_TABLE].groupBy("source_file").agg(F.count("*").alias("corrupt_rows"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treemill.frames import union_all
+from treemill.frames import spread, union_all
 from treemill.jobs.validate import write_quality_report
 from treemill.operators import family, profile
 from treemill.operators.parse import parse_records
@@ -15,7 +15,7 @@ from treemill.plans.feeds import FEEDS, TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.rules import order_rules
 from treemill.queries.inputs import STORED_TABLES, stored_tables
-from treemill.sources.tables import read_intake, read_records, read_table, without_copies
+from treemill.sources.tables import read_intake, read_table, without_copies
 from treemill.staging import new_folder
 
 TOP_COUNT = 10
@@ -184,17 +184,6 @@ def find_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.frequent_values(keys, HOT_KEY_SHARE)
 
 
-HOT_KEYS_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{table}.{key}' AS key_column, {key}::VARCHAR AS key_value,
-           (sum(count(*)) OVER ())::BIGINT AS table_rows, count(*) AS estimated_rows
-    FROM {table} GROUP BY {key} QUALIFY estimated_rows >= table_rows * {HOT_KEY_SHARE}::DOUBLE
-    """
-    for table, keys in _KEY_COLUMNS.items()
-    for key in keys
-)
-
-
 def largest_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ten largest records of each feed, which are the ones that threaten memory."""
     order = [F.desc("byte_count"), F.col("record_id")]
@@ -232,7 +221,7 @@ def estimate_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many different business keys each feed's rows hold."""
 
     def keys(feed: Feed) -> DataFrame:
-        records = read_records(spark, sf_dir, feed, keep_copies=True)
+        records = spread(read_intake(spark, sf_dir, feed))
         parsed = parse_records(records, Layout.of(feed.row_tag, {feed.business_key: TEXT}))
         return parsed.select(F.lit(feed.name).alias("feed"), F.col(feed.business_key).alias("key"))
 

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from treemill.functions.keys import salted_key
 from treemill.operators.extract import shred_sound
 from treemill.operators.family import nest_children, payload_columns, per_parent, real_children
-from treemill.operators.joins import join_lookup, join_skewed
+from treemill.operators.joins import join_lookup
 from treemill.operators.parse import parse_sound_records
 from treemill.operators.versions import keep_latest
-from treemill.plans.feeds import CANCELLED, ORDER_LAYOUT, ORDERS
+from treemill.plans.feeds import CANCELLED, ORDER_LAYOUT, ORDER_MAIN, ORDERS
 from treemill.plans.mapping import TableSpec
 from treemill.queries.cleaning import UNKNOWN
 from treemill.queries.inputs import stored_tables
 from treemill.sources.tables import read_records, read_table
-from treemill.staging import checkpoint
 
 
-def with_region(orders: DataFrame, warehouse: str) -> DataFrame:
+def with_region(orders: DataFrame, warehouse: str, row_id: str = "id") -> DataFrame:
     """Add ``state_name``, ``region_name`` and ``matched`` by an order's ``shipping_state``."""
     states = read_table(orders.sparkSession, warehouse, "state_regions")
-    return join_lookup(orders, states.withColumnRenamed("state_code", "shipping_state"), "shipping_state")
+    lookup = states.withColumnRenamed("state_code", "shipping_state")
+    return join_lookup(orders, lookup, "shipping_state", row_id)
 
 
 def enrich_with_region(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ FROM stored_orders LEFT JOIN state_regions ON state_code = shipping_state
 
 def join_skewed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join every sound order to its customer's account, however many orders one customer has."""
-    columns = {"record_id": "record_id", "order_id": "_OrderID", "customer_id": "Customer._CustomerID"}
+    columns = {"record_id": "record_id", **ORDER_MAIN.select("order_id", "customer_id")}
     records = read_records(spark, sf_dir, ORDERS)
-    orders = checkpoint(shred_sound(records, ORDER_LAYOUT, TableSpec("orders", columns)))
-    accounts = read_table(spark, sf_dir, "customer_accounts").withColumn("matched", F.lit(True))
-    joined = join_skewed(orders, accounts, ["customer_id"], "record_id")
-    return joined.select(*columns, "segment", "opened_on", "matched").fillna({"matched": False})
+    orders = shred_sound(records, ORDER_LAYOUT, TableSpec("orders", columns))
+    accounts = read_table(spark, sf_dir, "customer_accounts")
+    joined = join_lookup(orders, accounts, "customer_id", "record_id", costly=True)
+    return joined.select(*columns, "segment", "opened_on", "matched")
 
 
 def salt_skewed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,10 +129,10 @@ def revenue_by_region_and_category(spark: SparkSession, sf_dir: str) -> DataFram
         "ShippingAddress.State AS shipping_state",
         "OrderItems.Item AS items",
     )
-    latest = keep_latest(versions.dropna(subset="order_id"), "order_id", ["received_at", "record_id"])
-    lines = with_region(latest.filter(F.col("status") != CANCELLED), sf_dir).select(
-        "order_id", "region_name", F.inline("items")
-    )
+    versions = versions.dropna(subset="order_id")
+    latest = keep_latest(versions, "order_id", ["received_at", "record_id"])
+    orders = with_region(latest.filter(F.col("status") != CANCELLED), sf_dir, "order_id")
+    lines = orders.select("order_id", "region_name", F.inline("items"))
     return lines.groupBy(
         F.coalesce("region_name", F.lit(UNKNOWN)).alias("region_name"),
         F.coalesce("_Category", F.lit(UNKNOWN)).alias("category"),

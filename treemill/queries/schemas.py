@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from treemill import storage
-from treemill.frames import column, local_frame, union_all
-from treemill.jobs.discover import flat_name, write_list_tables, write_wide_table
+from treemill.functions.sql import literal, quoted
+from treemill.jobs import normalize
 from treemill.operators import inference, nodes, reshape
 from treemill.operators.parse import parse_sound_records
 from treemill.plans.feeds import CATALOG, ORDER_LAYOUT, ORDERS, TEXT
 from treemill.plans.layout import Layout
-from treemill.sources.tables import read_records
+from treemill.sources.tables import read_intake, read_records
 from treemill.staging import checkpoint, new_folder
 
 SAMPLING_RATIO = 0.1
@@ -21,15 +21,17 @@ SAMPLING_RATIO = 0.1
 
 def infer_record_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe every path of the catalog feed, and save the layout for later loads to declare."""
-    fields = checkpoint(inference.infer_fields(_catalog(spark, sf_dir), CATALOG.row_tag))
+    fields = checkpoint(inference.infer_fields(_catalog_nodes(spark, sf_dir)))
     layout = inference.layout_of(inference.collect_fields(fields), CATALOG.row_tag)
     storage.write_text(f"{new_folder(spark, 'schema')}/layout.json", layout.to_json())
     return fields.drop("xpath")
 
 
-def infer_schema_sampled(spark: SparkSession, sf_dir: str, ratio: float = SAMPLING_RATIO) -> DataFrame:
+def infer_schema_sampled(
+    spark: SparkSession, sf_dir: str, ratio: float = SAMPLING_RATIO
+) -> DataFrame:
     """Estimate the order feed's paths, and the records that hold each, from a sample."""
-    return inference.sample_fields(read_records(spark, sf_dir, ORDERS), ORDERS.row_tag, ratio)
+    return inference.sample_fields(read_intake(spark, sf_dir, ORDERS), ORDERS.row_tag, ratio)
 
 
 def detect_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,23 +46,21 @@ def schema_conflicts_between_files(spark: SparkSession, sf_dir: str) -> DataFram
 
 def discover_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a table for each repeated catalog element; return all their rows' links and values."""
-    tables = write_list_tables(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "lists"))
-    schema = """record_id bigint, table_path string, element_no int, parent_path string,
-        parent_no int, element_value string"""
-    nothing = local_frame(spark, [], schema)
-    elements = (
-        table.rows.withColumns({"table_path": F.lit(path), "element_value": F.col("value")})
-        for path, table in tables.written.items()
-    )
-    return union_all([nothing, *(rows.select(nothing.columns) for rows in elements)])
+    records, output = _catalog(spark, sf_dir), new_folder(spark, "lists")
+    tables = normalize.write_list_tables(records, CATALOG.row_tag, output)
+    return normalize.read_list_elements(spark, tables)
 
 
 def auto_main_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the catalog's wide main table; as its columns depend on the data, return its cells."""
-    table, fields = write_wide_table(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "main"))
-    cells = [F.struct(F.lit(f.field_path), F.lit(flat_name(f)), column(name).alias("value")) for name, f in fields.items()]
-    cell_type = "array<struct<field_path: string, column_name: string, cell_value: string>>"
-    long = table.rows.select("record_id", F.inline(F.array(*cells).cast(cell_type)))
+    records, output = _catalog(spark, sf_dir), new_folder(spark, "main")
+    table, fields = normalize.write_wide_table(records, CATALOG.row_tag, output)
+    cells = ", ".join(
+        f"struct({literal(f.field_path)}, {literal(normalize.flat_name(f))}, {quoted(name)} AS v)"
+        for name, f in fields.items()
+    )
+    cell_type = "struct<field_path: string, column_name: string, cell_value: string>"
+    long = table.rows.selectExpr("record_id", f"inline(cast(array({cells}) AS array<{cell_type}>))")
     return long.dropna(subset="cell_value")
 
 
@@ -80,7 +80,7 @@ def read_prefixed_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = {"grade": "Grade", "ext_grade": "ext:Grade", "aux_grade": "aux:Grade"}
     grades = {alias: nodes.child_values(F.col("nodes"), name) for alias, name in names.items()}
     grades["any_grade"] = nodes.child_values(F.col("nodes"), "Grade", ignore_prefix=True)
-    return nodes.with_nodes(_catalog(spark, sf_dir), CATALOG.row_tag).select(
+    return _catalog_nodes(spark, sf_dir).select(
         "record_id",
         *(F.try_element_at(values, F.lit(-1)).alias(alias) for alias, values in grades.items()),
         F.size(grades["any_grade"]).alias("grade_count"),
@@ -109,3 +109,7 @@ def strip_attribute_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_records(spark, sf_dir, CATALOG).select("record_id", "record_xml")
+
+
+def _catalog_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return nodes.read_nodes(_catalog(spark, sf_dir), CATALOG.row_tag)

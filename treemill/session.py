@@ -16,15 +16,25 @@ V = TypeVar("V")
 # XML names and mapped column names may differ only in case.
 CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
+# Adaptive execution sizes tasks by their bytes. Where a row is costly to build or to write, few
+# bytes must not mean few tasks.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 MAX_CONCURRENT_JOBS = 8
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session in UTC; ``master=None`` leaves the choice to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("treemill").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("treemill").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -29,5 +29,4 @@ def preview_folder(spark: SparkSession, path: str, rows: int = 10) -> DataFrame:
 
 
 def _is_partitioned(path: str, table: DataFrame) -> bool:
-    _, files = storage.visible_files(path)
-    return any(f"{table.columns[-1]}=" in name for name in files)
+    return any(f"{table.columns[-1]}=" in name for name in storage.visible_files(path))

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.frames import column, union_all
-from treemill.session import run_concurrently, scoped_settings
+from treemill.functions.sql import literal
+from treemill.session import USE_ALL_CORES, run_concurrently, scoped_settings
 from treemill.storage import MB, folder_name
 
+log = logging.getLogger(__name__)
+
 MIN_FILE_BYTES = 128 * MB
 MAX_FILE_BYTES = 512 * MB
 
-# Creating a file costs more than filling a small one, so few bytes must not mean few tasks.
-USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -31,6 +34,14 @@ class WrittenTable:
     metrics: dict[str, Any]
 
 
+@dataclass(frozen=True)
+class WriteOutcome:
+    """The tables that were written, and the error of each one that could not be."""
+
+    written: dict[str, WrittenTable]
+    failed: dict[str, Exception]
+
+
 def write_table(
     rows: DataFrame,
     path: str,
@@ -75,6 +86,24 @@ def write_tables(
     return run_concurrently(rows.sparkSession, writes) if writes else {}
 
 
+def attempt_writes(
+    spark: SparkSession, writes: Mapping[str, Callable[[str], WrittenTable]], folder: str
+) -> WriteOutcome:
+    """Call each writer with its table's subfolder; one that fails doesn't stop the others."""
+    failed = {}
+
+    def attempt(name: str) -> WrittenTable | None:
+        try:
+            return writes[name](f"{folder}/{folder_name(name)}")
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("table %s could not be written: %s", name, error)
+            failed[name] = error
+            return None
+
+    results = run_concurrently(spark, {name: partial(attempt, name) for name in writes})
+    return WriteOutcome({name: table for name, table in results.items() if table}, failed)
+
+
 def child_files(files: int | None) -> int | None:
     """Return the number of files for a child table whose main table gets ``files``."""
     return files and max(1, files // 2)
@@ -96,20 +125,21 @@ def write_partitioned(
 
 
 def file_report(
-    tables: Mapping[str, DataFrame], min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES
+    tables: Mapping[str, DataFrame],
+    min_bytes: int = MIN_FILE_BYTES,
+    max_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Count the rows, files and bytes of stored tables, and the files outside a range of sizes."""
 
     def report(name: str, rows: DataFrame) -> DataFrame:
-        size = F.col("file_size")
         files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-        return files.agg(
-            F.lit(name).alias("table_name"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.zeroifnull(F.sum(size)).alias("total_bytes"),
-            F.zeroifnull(F.max(size)).alias("max_file_bytes"),
-            F.count_if(~size.between(min_bytes, max_bytes)).alias("files_out_of_range"),
+        return files.selectExpr(
+            f"{literal(name)} AS table_name",
+            "zeroifnull(sum(count)) AS row_count",
+            "count(*) AS file_count",
+            "zeroifnull(sum(file_size)) AS total_bytes",
+            "zeroifnull(max(file_size)) AS max_file_bytes",
+            f"count_if(file_size NOT BETWEEN {min_bytes} AND {max_bytes}) AS files_out_of_range",
         )
 
     return union_all(report(name, rows) for name, rows in tables.items())

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 from treemill import storage
 from treemill.frames import Record, map_file_rows, spread
 from treemill.functions.markup import DECLARATION
-from treemill.session import scoped_settings
-from treemill.sinks.parquet import USE_ALL_CORES
-from treemill.sources.files import MANIFEST, MANIFEST_SCHEMA, read_manifest
+from treemill.sinks.parquet import write_table
+from treemill.sources.files import MANIFEST, MANIFEST_SCHEMA, Listing, read_manifest
 
 
 def chunk_name(chunk_no: Column) -> Column:
@@ -27,35 +27,30 @@ def chunk_name(chunk_no: Column) -> Column:
     return F.format_string("part-%05d.xml", chunk_no)
 
 
-def write_chunks(records: DataFrame, folder: str, in_order: bool = False) -> DataFrame:
+def gather_chunks(records: DataFrame, tasks: int, *order_by: str) -> DataFrame:
+    """Bring the rows of each ``file_name`` together, in order; bounded files make this even."""
+    return records.repartition(tasks, "file_name").sortWithinPartitions("file_name", *order_by)
+
+
+def write_chunks(records: DataFrame, folder: str) -> Listing:
     """Write records into well-formed UTF-8 files, one record per line, and return the manifest.
 
-    ``records`` has ``file_name``, which may hold slashes; ``position``, the order within the file;
-    ``record_xml``; and the file's ``root_start_tag``, null if its one record is itself the root.
-    The caller bounds the files' sizes, which makes the shuffle even. There is none, and no need for
-    ``position``, if ``in_order`` says that each file's rows already follow each other.
+    ``records`` has ``file_name``, which may hold slashes; ``record_xml``; and the file's
+    ``root_start_tag``, null if its one record is itself the root. Each file's rows must follow each
+    other within one partition, as they do after :func:`gather_chunks`.
     """
-    root = F.col("root_start_tag")
-    root_end = F.concat(F.lit("</"), F.regexp_extract(root, r"\A<([^ >]+)", 1), F.lit(">\n"))
-    if not in_order:
-        records = records.repartition("file_name").sortWithinPartitions("file_name", "position")
-    lines = records.select(
-        "file_name",
-        F.concat_ws("\n", F.lit(DECLARATION), root, F.lit("")).cast("binary").alias("head"),
-        F.concat(F.lit("  "), "record_xml", F.lit("\n")).cast("binary").alias("text"),
-        F.coalesce(root_end, F.lit("")).cast("binary").alias("tail"),
-    )
-    spark, folder = records.sparkSession, storage.qualify(folder)
+    folder = storage.qualify(folder)
 
     def write_partition(rows: Iterator[Record]) -> Iterator[Record]:
-        for name, group in groupby(rows, lambda row: row["file_name"]):
+        for (name, root), group in groupby(rows, itemgetter("file_name", "root_start_tag")):
             entry = {"source_file": name, "record_count": 0}
-            yield {**write_file(f"{folder}/{name}", _file_bytes(group, entry)), **entry}
+            written = write_file(f"{folder}/{name}", _chunk_lines(root, group, entry))
+            yield entry | written
 
-    with scoped_settings(spark, USE_ALL_CORES):
-        manifest = map_file_rows(lines, write_partition, MANIFEST_SCHEMA)
-        manifest.write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
-    return read_manifest(spark, folder)
+    lines = records.selectExpr("file_name", "root_start_tag", "binary(record_xml) AS text")
+    entries = map_file_rows(lines, write_partition, MANIFEST_SCHEMA)
+    manifest = write_table(entries, f"{folder}/{MANIFEST}", metrics=Listing.totals())
+    return Listing(read_manifest(records.sparkSession, folder), **manifest.metrics)
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
@@ -66,7 +61,7 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
     def write_partition(rows: Iterator[Record]) -> Iterator[Record]:
         return (write_file(f"{folder}/{row['file_name']}", [row["content"]]) for row in rows)
 
-    contents = spread(files, "file_name").select("file_name", F.col("content").cast("binary"))
+    contents = spread(files).selectExpr("file_name", "binary(content) AS content")
     map_file_rows(contents, write_partition, "size bigint").write.save(format="noop", mode="append")
 
 
@@ -80,11 +75,14 @@ def write_file(path: str, pieces: Iterable[bytes]) -> Record:
         return {"size": stream.tell(), "sha256": digest.hexdigest()}
 
 
-def _file_bytes(rows: Iterator[Record], entry: Record) -> Iterator[bytes]:
-    """Yield a file's head, texts and tail, counting the texts in its manifest entry."""
-    first = next(rows)
-    yield first["head"]
-    for row in chain([first], rows):
+def _chunk_lines(root: str | None, rows: Iterator[Record], entry: Record) -> Iterator[bytes]:
+    """Yield a chunk's lines, counting its records in its manifest entry."""
+    yield f"{DECLARATION}\n".encode()
+    if root:
+        yield f"{root}\n".encode()
+    for row in rows:
         entry["record_count"] += 1
-        yield row["text"]
-    yield first["tail"]
+        yield b"  %b\n" % row["text"]
+    if root:
+        name, _, _ = root[1:-1].partition(" ")
+        yield f"</{name}>\n".encode()

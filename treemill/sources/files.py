@@ -1,14 +1,13 @@
-"""Folders of XML files as DataFrames with one row per file: ``source_file, path, size``.
-
-``source_file`` is the name relative to the folder, by which a file is known everywhere else.
-"""
+"""Folders of XML files as listings with one row per file."""
 
 from __future__ import annotations
 
 import codecs
+import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +15,18 @@ from pyspark.sql import functions as F
 
 from treemill import storage
 from treemill.frames import Record, local_frame, map_file_rows
+from treemill.staging import checkpoint
+from treemill.storage import MB
 
 FILES_SCHEMA = "source_file string, path string, size bigint"
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "source_file string, size bigint, record_count bigint, sha256 string"
 
+_TASK_BYTES = 128 * MB
+_OPEN_COST_BYTES = 32 * 1024
+# Where a level of the input has more folders than this, tasks list them.
+_MAX_FOLDERS_IN_TURN = 32
+
 # Byte order marks, with the name of their encoding and the codec that reads it.
 _MARKS = {
     codecs.BOM_UTF8: ("UTF-8", "utf-8"),
@@ -34,32 +40,97 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml(?=\s)[^>]*?\sencoding\s*=\s*["']([^"
 _HEAD_BYTES = 4096
 
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> DataFrame:
+@dataclass(frozen=True)
+class Listing:
+    """Some files, with the totals that decide how their reading is divided."""
+
+    rows: DataFrame
+    """``source_file, path, size``; the first is the name below the folder, which identifies it."""
+    count: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Listing:
+        """Add up rows that stand for files."""
+        return cls(rows, *rows.agg(*cls.totals().values()).first())
+
+    @staticmethod
+    def totals() -> dict[str, Column]:
+        """Return the aggregates behind a listing's totals, for gathering them during a write."""
+        return {
+            "count": F.expr("count(*)"),
+            "total_bytes": F.expr("zeroifnull(sum(size))"),
+            "largest_bytes": F.expr("zeroifnull(max(size))"),
+        }
+
+    def filter(self, condition: Column | str) -> Listing:
+        """Keep some files; the totals stay, as upper bounds."""
+        return replace(self, rows=self.rows.filter(condition))
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks to read the files with."""
+        return task_count(self.rows.sparkSession, self.count, self.total_bytes)
+
+
+def task_count(spark: SparkSession, files: int, total_bytes: int) -> int:
+    """Return enough tasks to keep each short, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    work = total_bytes + files * _OPEN_COST_BYTES
+    return cores * max(1, math.ceil(work / (_TASK_BYTES * cores)))
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listing:
     """List one file, or the files at any depth of a folder whose base names match ``pattern``.
 
-    Empty files are included. A folder of chunks is listed from its manifest, which
-    names the files of the latest complete run and no leftovers of earlier ones.
+    Empty files are included. A folder of chunks is listed from its manifest, which names the files
+    of the latest complete run and no leftovers of earlier ones.
     """
     folder = storage.qualify(path)
+    if (size := storage.file_size(folder)) is not None:
+        return _known_files(spark, [(posixpath.basename(folder), folder, size)])
     if storage.exists(f"{folder}/{MANIFEST}"):
-        return read_manifest(spark, folder).filter(name_matches(F.col("source_file"), pattern))
-    parent, sizes = storage.visible_files(folder)
-    rows = [
-        (name, f"{parent}/{name}", size)
-        for name, size in sizes.items()
-        if parent != folder or fnmatchcase(posixpath.basename(name), pattern)
-    ]
-    return local_frame(spark, rows, FILES_SCHEMA)
+        return Listing.of(read_manifest(spark, folder).filter(name_matches("source_file", pattern)))
+
+    def entries_of(prefix: str, recursive: bool = False) -> list[tuple[str, int | None]]:
+        entries = storage.list_folder(f"{folder}/{prefix}", recursive)
+        return [(prefix + name, size) for name, size in entries.items()]
+
+    def matching(entries: Iterable[tuple[str, int | None]]) -> list[tuple[str, str, int]]:
+        return [
+            (name, f"{folder}/{name}", size)
+            for name, size in entries
+            if size is not None and fnmatchcase(posixpath.basename(name), pattern)
+        ]
+
+    def list_in_task(rows: Iterator[Record]) -> Iterator[Record]:
+        for row in rows:
+            for name, uri, size in matching(entries_of(row["prefix"], recursive=True)):
+                yield {"source_file": name, "path": uri, "size": size}
+
+    files, prefixes = [], [""]
+    while 0 < len(prefixes) <= _MAX_FOLDERS_IN_TURN:
+        level = [entry for prefix in prefixes for entry in entries_of(prefix)]
+        files += matching(level)
+        prefixes = [f"{name}/" for name, size in level if size is None]
+    upper = _known_files(spark, files)
+    if not prefixes:
+        return upper
+    subfolders = local_frame(spark, zip(prefixes), "prefix string")
+    deeper = map_file_rows(subfolders, list_in_task, FILES_SCHEMA)
+    return Listing.of(checkpoint(upper.rows.unionByName(deeper)))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files that Treemill wrote to a folder, with ``record_count`` and ``sha256``."""
+    """Return the files that Treemill wrote to a folder, with ``record_count`` and ``sha256``."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
-    return manifest.withColumn("path", F.concat(F.lit(f"{storage.qualify(folder)}/"), "source_file"))
+    prefix = F.lit(f"{storage.qualify(folder)}/")
+    return manifest.withColumn("path", F.concat(prefix, "source_file"))
 
 
-def name_matches(path: Column, pattern: str) -> Column:
-    """Tell whether a path's last part matches a shell pattern such as ``part-0000[1-5].xml``."""
+def name_matches(path: str, pattern: str) -> Column:
+    """Tell whether a column's last path part matches a pattern such as ``part-0000[1-5].xml``."""
     wildcards = {"*": "[^/]*", "?": "[^/]"}
 
     def translate(part: re.Match) -> str:
@@ -67,28 +138,36 @@ def name_matches(path: Column, pattern: str) -> Column:
             return part[0].replace("[!", "[^/", 1)
         return wildcards.get(part[0]) or re.escape(part[0])
 
-    return path.rlike(r"(?:\A|/)" + re.sub(r"(?s)\[[^]]+]|.", translate, pattern) + r"\z")
+    name = re.sub(r"(?s)\[[^]]+]|.", translate, pattern)
+    return F.col(path).rlike(rf"(?:\A|/){name}\z")
 
 
-def detect_encodings(files: DataFrame) -> DataFrame:
-    """Add each file's ``encoding_name`` and the ``codec`` to read it with, null if there is none.
-
-    A byte order mark decides, else the XML declaration, else the encoding is UTF-8.
-    """
+def detect_encodings(files: Listing) -> Listing:
+    """Add the ``codec`` to read each file with, null if its encoding is not supported."""
 
     def read_heads(rows: Iterator[Record]) -> Iterator[Record]:
-        for file in rows:
-            with storage.open_file(file["path"]) as stream:
-                name, codec = _encoding_of(stream.read(_HEAD_BYTES))
-            yield {**file, "encoding_name": name, "codec": codec}
+        return ({**file, "codec": encoding_of(file["path"])[1]} for file in rows)
+
+    with_codecs = map_file_rows(files.rows, read_heads, f"{FILES_SCHEMA}, codec string")
+    return replace(files, rows=checkpoint(with_codecs))
 
-    return map_file_rows(files, read_heads, f"{FILES_SCHEMA}, encoding_name string, codec string")
 
+def encoding_of(path: str) -> tuple[str, str | None]:
+    """Return the name of a file's encoding, and the codec for it if there is one.
 
-def _encoding_of(head: bytes) -> tuple[str, str | None]:
+    A byte order mark decides, else the XML declaration, else the encoding is UTF-8.
+    """
+    with storage.open_file(path) as stream:
+        head = stream.read(_HEAD_BYTES)
     for mark, encoding in _MARKS.items():
         if head.startswith(mark):
             return encoding
     declared = _DECLARED_ENCODING.match(head)
     name = declared[1].upper().decode("latin-1") if declared else "UTF-8"
     return name, _CODECS.get(name)
+
+
+def _known_files(spark: SparkSession, files: list[tuple[str, str, int]]) -> Listing:
+    sizes = [size for _, _, size in files]
+    rows = local_frame(spark, files, FILES_SCHEMA)
+    return Listing(rows, len(sizes), sum(sizes), max(sizes, default=0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,17 @@ def read_xml_records(
     return frame_spans(plan_spans(list_files(spark, path, pattern), row_tag, block_bytes))
 
 
-def frame_spans(spans: Spans, keep: Sequence[str] = ("source_file",)) -> DataFrame:
+def frame_spans(
+    spans: Spans,
+    keep: Sequence[str] = ("source_file",),
+    rewrite: Callable[[str], str | None] = str,
+) -> DataFrame:
     """Return the ``keep`` columns of the spans with each record's ``record_no`` and ``record_xml``.
 
     A record is an outermost element named by the row tag, at any depth of a file that need not be
-    well-formed. Its text is unchanged, and its number counts from 1 through the whole file.
+    well-formed. Its number counts from 1 through the whole file, and a span's records follow each
+    other in that order. Its text is unchanged unless ``rewrite`` is given, which spares a UDF that
+    would send all text to Python a second time.
     """
     row_tag, kept = spans.row_tag, list(keep)
 
@@ -45,7 +51,7 @@ def frame_spans(spans: Spans, keep: Sequence[str] = ("source_file",)) -> DataFra
                 text, _ = read_span(span)
                 numbered = enumerate(find_records(text, row_tag), span["records_before"] + 1)
                 for record_no, (start, end) in numbered:
-                    found.append((index, record_no, text[start:end]))
+                    found.append((index, record_no, rewrite(text[start:end])))
                     size += end - start
                     if size >= _BATCH_BYTES:
                         yield _with_records(batch.select(kept), found)
@@ -59,12 +65,12 @@ def frame_spans(spans: Spans, keep: Sequence[str] = ("source_file",)) -> DataFra
 
 
 def undecodable_files(spans: Spans) -> DataFrame:
-    """Return the ``source_file`` of each file with a byte that is invalid in its encoding."""
+    """Return the ``source_file`` of each span with a byte that is invalid in its encoding."""
 
     def check(rows: Iterator[Record]) -> Iterator[Record]:
         return (span for span in rows if not read_span(span)[1])
 
-    return map_file_rows(spans.dealt(), check, "source_file string").distinct()
+    return map_file_rows(spans.dealt(), check, "source_file string")
 
 
 def _with_records(spans: pa.RecordBatch, found: list[tuple[int, int, str]]) -> pa.RecordBatch:

@@ -10,19 +10,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from treemill.frames import Record, map_file_rows
 from treemill.functions.convert import SPACE, WHITE_SPACE
+from treemill.functions.sql import expressions
 from treemill.functions.tree import compact, find_fault
 from treemill.sources.row_tags import find_records, find_tokens
 from treemill.sources.spans import Spans, read_span
 
 HAZARDS = ("self_closed_records", "nested_row_tags", "hidden_row_tags", "spaced_end_tags")
 
-_FINDINGS_SCHEMA = f"""source_file string, span_no bigint, record_count bigint,
-    corrupt_count bigint, first_corrupt_no bigint, {", ".join(f"{h} bigint" for h in HAZARDS)},
+_COUNTS = ("record_count", "corrupt_count", *HAZARDS)
+_FINDINGS_SCHEMA = f"""source_file string, span_no bigint, first_corrupt_no bigint,
+    {", ".join(f"{name} bigint" for name in _COUNTS)},
     is_intact boolean, outline array<struct<step: int, name: string, start_tag: string>>"""
 
 _EQUALS = rf"{SPACE}*={SPACE}*"
@@ -37,7 +38,8 @@ _MARKUP = re.compile(
     | <(?P<opens> [^\s/<>]++ ) (?: [^<>"']++ | "[^"<]*+" | '[^'<]*+' )*+ >"""
 )
 
-# An outline step for text, or for a second element in a row: both are fine only inside the root.
+# A step of an outline is 1 for a start tag and -1 for an end tag. This one stands for text, or for
+# a second element in a row: both are fine only inside the root.
 _CONTENT = (0, None, None)
 
 
@@ -48,36 +50,51 @@ def lint_files(spans: Spans) -> DataFrame:
     ``first_corrupt_no``; the root's ``root_name`` and compact ``root_start_tag``; and the counts
     of :data:`HAZARDS`, which would mislead a plain text split at the row tag.
     """
+    root = "get(filter(outline, tag -> tag.step > 0), 0)"
+    verdicts = _findings(spans.whole_files()).selectExpr(
+        "source_file",
+        "is_intact AND outline.step = array(1, -1) AS well_formed",
+        *_COUNTS,
+        "first_corrupt_no",
+        f"{root}.name AS root_name",
+        f"{root}.start_tag AS root_start_tag",
+    )
+    divided = spans.divided_files()
+    return verdicts.unionByName(_join_up(_findings(divided))) if divided else verdicts
+
+
+def _findings(spans: Spans) -> DataFrame:
     row_tag = spans.row_tag
-    findings = map_file_rows(
+    return map_file_rows(
         spans.dealt(), lambda rows: (_inspect(span, row_tag) for span in rows), _FINDINGS_SCHEMA
     )
-    steps = findings.select("*", F.posexplode_outer("outline")).select("*", "col.*").drop("col")
-
-    step = F.col("step")
-    in_file = Window.partitionBy("source_file").orderBy("span_no", "pos")
-    on_level = Window.partitionBy("source_file", "level", step == 0).orderBy("span_no", "pos")
-    paired = steps.withColumn("level", F.sum(step).over(in_file) + (step < 0).cast("int"))
-    paired = paired.withColumn("opened", F.lag(F.when(step > 0, F.col("name"))).over(on_level))
-
-    is_root = (step > 0) & (F.col("level") == 1)
-    is_unmatched = (step < 0) & ~F.col("name").eqNullSafe(F.col("opened"))
-    is_outside_root = (step == 0) & (F.col("level") < 1)
-    well_formed = (
-        F.bool_and("is_intact")
-        & (F.count_if(is_root) == 1)
-        & (F.count_if(is_unmatched | is_outside_root) == 0)
-        & (F.sum(step) == 0)
+
+
+def _join_up(findings: DataFrame) -> DataFrame:
+    """Pair each end tag with the tag before it on its level, and add up the spans' counts."""
+    in_order = "ORDER BY span_no, pos"
+    level = f"sum(step) OVER (PARTITION BY source_file {in_order}) + int(step < 0)"
+    on_level = f"PARTITION BY source_file, level, step = 0 {in_order}"
+    steps = (
+        findings.selectExpr("* EXCEPT (outline)", "posexplode_outer(outline) AS (pos, tag)")
+        .selectExpr("* EXCEPT (tag)", "tag.*")
+        .selectExpr("*", f"{level} AS level")
+        .selectExpr(
+            "*",
+            "step > 0 AND level = 1 AS is_root",
+            "step = 0 AND level < 1 AS is_outside",
+            f"step < 0 AND NOT name <=> lag(if(step > 0, name, NULL)) OVER ({on_level}) AS is_stray",
+        )
     )
-    is_first_step = F.coalesce("pos", F.lit(0)) == 0
-    counts = ("record_count", "corrupt_count", *HAZARDS)
-    return paired.groupBy("source_file").agg(
-        well_formed.alias("well_formed"),
-        *(F.sum(F.when(is_first_step, F.col(name))).alias(name) for name in counts),
-        F.min("first_corrupt_no").alias("first_corrupt_no"),
-        F.min(F.when(is_root, F.col("name"))).alias("root_name"),
-        F.min(F.when(is_root, F.col("start_tag"))).alias("root_start_tag"),
+    verdict = expressions(
+        """bool_and(is_intact) AND sum(step) = 0 AND count_if(is_root) = 1
+           AND count_if(is_outside OR is_stray) = 0 AS well_formed""",
+        *(f"sum({name}) FILTER (WHERE zeroifnull(pos) = 0) AS {name}" for name in _COUNTS),
+        "min(first_corrupt_no) AS first_corrupt_no",
+        "min_by(name, (span_no, pos)) FILTER (WHERE step > 0) AS root_name",
+        "min_by(start_tag, (span_no, pos)) FILTER (WHERE step > 0) AS root_start_tag",
     )
+    return steps.groupBy("source_file").agg(*verdict)
 
 
 def _inspect(span: Record, row_tag: str) -> Record:

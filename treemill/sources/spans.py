@@ -16,7 +16,6 @@ on the block size.
 from __future__ import annotations
 
 import codecs
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from treemill import storage
 from treemill.frames import Record, map_file_rows
-from treemill.sources.files import FILES_SCHEMA
+from treemill.sources.files import FILES_SCHEMA, Listing, task_count
 from treemill.sources.row_tags import SECTIONS, TAG_BORDER, find_tokens
 from treemill.staging import checkpoint
 from treemill.storage import MB
@@ -36,8 +35,6 @@ MIN_BLOCK_BYTES = 4 * MB
 MAX_BLOCK_BYTES = 32 * MB
 MAX_SPAN_BYTES = 1024 * MB
 
-_TASK_BYTES = 128 * MB
-_OPEN_COST_BYTES = 64 * 1024
 _BORDER_SEARCH_BYTES = 16 * 1024
 
 _SPANS_SCHEMA = f"{FILES_SCHEMA}, codec string, span_no bigint, start bigint, end bigint"
@@ -48,42 +45,56 @@ _SCANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, block_no bigint, scans array<s
 
 @dataclass(frozen=True)
 class Spans:
-    """The spans of some files; every file has at least one, and together they cover it."""
+    """The spans of some files; every file has at least one, and together they cover it.
+
+    A file that fits into one block is *whole*: it has a single span, so one task sees all of it and
+    no shuffle is needed to work on it. Larger files are *divided*.
+    """
 
     rows: DataFrame
-    """``source_file, path, size, codec, span_no, start, end, records_before``"""
+    """``source_file, path, size, codec, span_no, start, end, records_before, is_whole``"""
     row_tag: str
-    tasks: int
+    whole_tasks: int
+    divided_tasks: int
+
+    def whole_files(self) -> Spans:
+        """Return the spans of the files that have only one."""
+        return replace(self, rows=self.rows.filter("is_whole"), divided_tasks=0)
+
+    def divided_files(self) -> Spans | None:
+        """Return the spans of the other files, if there are any."""
+        if not self.divided_tasks:
+            return None
+        return replace(self, rows=self.rows.filter("NOT is_whole"), whole_tasks=0)
 
     def dealt(self) -> DataFrame:
         """Return the rows partitioned for reading, with a file's spans in different tasks."""
-        task = F.pmod(F.hash("source_file") + F.col("span_no"), F.lit(self.tasks))
-        return self.rows.repartitionById(self.tasks, task.cast("int"))
+        return _deal(self.rows, self.whole_tasks + self.divided_tasks)
 
     def join_files(self, files: DataFrame, how: str = "inner") -> Spans:
         """Keep, drop or add columns to spans by joining them with one row per ``source_file``."""
         return replace(self, rows=self.rows.join(files, "source_file", how))
 
 
-def plan_spans(files: DataFrame, row_tag: str, block_bytes: int | None = None) -> Spans:
+def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) -> Spans:
     """Divide listed files into spans; files are read as UTF-8 unless they have a ``codec``."""
-    if "codec" not in files.columns:
-        files = files.withColumn("codec", F.lit("utf-8"))
-    files = files.select("source_file", "path", "size", "codec")
-    totals = files.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-    count, total, largest = (number or 0 for number in totals)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    block_bytes = block_bytes or min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, total // (4 * cores)))
+    spark = files.rows.sparkSession
+    codec = "codec" if "codec" in files.rows.columns else "'utf-8' AS codec"
+    rows = files.rows.selectExpr("source_file", "path", "size", codec)
+    fair_share = files.total_bytes // (4 * spark.sparkContext.defaultParallelism)
+    block_bytes = block_bytes or min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_share))
+    # No block may begin in the middle of a UTF-16 code unit.
     block_bytes += block_bytes % 2
-    tasks = cores * max(1, math.ceil((total + count * _OPEN_COST_BYTES) / (_TASK_BYTES * cores)))
 
-    is_large = F.col("size") > block_bytes
-    spans = files.filter(~is_large).selectExpr(
-        "*", "0L AS span_no", "0L AS start", "size AS end", "0L AS records_before"
+    whole = rows.filter(f"size <= {block_bytes}").selectExpr(
+        "*", "0L span_no", "0L start", "size AS end", "0L records_before", "true is_whole"
     )
-    if largest > block_bytes:
-        spans = spans.unionByName(_divide(files.filter(is_large), row_tag, block_bytes, tasks))
-    return Spans(spans, row_tag, tasks)
+    if files.largest_bytes <= block_bytes:
+        return Spans(whole, row_tag, files.tasks, 0)
+    large = Listing.of(rows.filter(f"size > {block_bytes}"))
+    divided = _divide(large, row_tag, block_bytes).selectExpr("*", "false is_whole")
+    whole_tasks = task_count(spark, files.count - large.count, files.total_bytes - large.total_bytes)
+    return Spans(whole.unionByName(divided), row_tag, whole_tasks, large.tasks)
 
 
 def read_span(span: Record) -> tuple[str, bool]:
@@ -99,11 +110,14 @@ def read_span(span: Record) -> tuple[str, bool]:
         return data.decode(span["codec"], "treemill.substitute"), False
 
 
-def _divide(files: DataFrame, row_tag: str, block_bytes: int, tasks: int) -> DataFrame:
-    last_block = F.expr(f"(size - 1) div {block_bytes}")
-    blocks = files.withColumn("span_no", F.explode(F.sequence(F.lit(0), last_block)))
+def _deal(spans: DataFrame, tasks: int) -> DataFrame:
+    return spans.repartitionById(tasks, F.expr(f"int(pmod(hash(source_file) + span_no, {tasks}))"))
+
+
+def _divide(files: Listing, row_tag: str, block_bytes: int) -> DataFrame:
+    block_numbers = f"explode(sequence(0, (size - 1) div {block_bytes})) AS span_no"
     scans = map_file_rows(
-        Spans(blocks, row_tag, tasks).dealt(),
+        _deal(files.rows.selectExpr("*", block_numbers), files.tasks),
         lambda rows: (_scan_block(block, row_tag, block_bytes) for block in rows),
         _SCANS_SCHEMA,
     )

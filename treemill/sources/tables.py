@@ -5,32 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treemill.frames import spread
-from treemill.plans.feeds import Feed
-
-RECORDS_SCHEMA = (
-    "record_id bigint, sender string, source_file string, record_no int,"
-    " received_at timestamp, record_xml string"
-)
+from treemill.plans.feeds import FEEDS, Feed
+
+RECORDS_SCHEMA = """record_id bigint, sender string, source_file string, record_no int,
+    received_at timestamp, record_xml string"""
+
+# Declaring a table's columns spares the job that would read them from its files.
+SCHEMAS = {
+    **{f"{feed.name}_records": RECORDS_SCHEMA for feed in FEEDS},
+    "order_files": "file_id bigint, sender string, received_at timestamp, file_text string",
+    "catalog_files": "file_id bigint, sender string, received_at timestamp, file_bytes binary",
+    "stored_orders": """id bigint, ingestion_timestamp timestamp, source_file string,
+        order_id bigint, order_date date, status string,
+        customer_id string, customer_name string, customer_email string, customer_member_since date,
+        payment_method string, payment_card_type string, payment_last_four string,
+        payment_amount string, notes string,
+        shipping_street string, shipping_city string, shipping_state string, shipping_zip string,
+        shipping_country string,
+        billing_street string, billing_city string, billing_state string, billing_zip string,
+        billing_country string""",
+    "stored_items": """child_id bigint, parent_id bigint, item_id string, product_name string,
+        category string, quantity int, unit_price decimal(18,2), discount_type string,
+        discount_value decimal(18,2), tax decimal(18,2)""",
+    "stored_tags": "child_id bigint, parent_id bigint, tag string",
+    "customer_accounts": "customer_id string, segment string, opened_on date",
+    "state_regions": "state_code string, state_name string, region_name string",
+    "mapping_files": "mapping_name string, row_tag string, mapping_json string",
+    "documents": "doc_id bigint, text string",
+}
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read one table as it is stored."""
-    return spark.read.parquet(f"{warehouse}/{name}.parquet")
+    """Read one of the tables in :data:`SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{warehouse}/{name}.parquet")
 
 
 def read_intake(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
     """Read a feed's intake table as it is stored: one row per received record."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(f"{warehouse}/{feed.name}_records.parquet")
+    return read_table(spark, warehouse, f"{feed.name}_records")
 
 
 def without_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keep one row per ``record_id``; only feeds delivered at least once pay for that."""
-    return rows.dropDuplicates(["record_id"]) if feed.at_least_once else rows
+    return rows.distinct() if feed.at_least_once else rows
 
 
-def read_records(
-    spark: SparkSession, warehouse: str, feed: Feed, keep_copies: bool = False
-) -> DataFrame:
+def read_records(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
     """Read a feed's records ready for parsing: each once, and spread over the cores."""
-    records = spread(read_intake(spark, warehouse, feed), "record_id")
-    return records if keep_copies else without_copies(records, feed)
+    return spread(without_copies(read_intake(spark, warehouse, feed), feed))

@@ -48,3 +48,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once, for several readers."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet, where readers can skip columns and the size is known."""
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -23,7 +23,17 @@ MB = 1024 * 1024
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.S)
 
 # Hadoop's URI schemes for which Arrow has a client of its own, and Arrow's names for them.
-_ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+_ARROW_SCHEMES = {
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
+# As in Spark, names that begin with an underscore or a dot are hidden.
+_HIDDEN = re.compile(r"(?:\A|/)[._]")
 
 _MAX_FOLDER_NAME = 200
 _WRITE_BUFFER_BYTES = 64 * 1024
@@ -78,19 +88,26 @@ def create_folder(path: str) -> None:
     system.create_dir(inner)
 
 
-def visible_files(path: str) -> tuple[str, dict[str, int]]:
-    """Return a folder's URI and the sizes of the files below it, by relative name.
+def file_size(path: str) -> int | None:
+    """Return the size of a file; None if ``path`` is a folder or doesn't exist."""
+    system, inner = resolve(path)
+    found = system.get_file_info(inner)
+    return found.size if found.is_file else None
 
-    ``path`` may also be a single file. As in Spark, names that begin with ``_`` or ``.`` are hidden.
-    """
-    uri = qualify(path)
-    system, inner = resolve(uri)
-    top = system.get_file_info(inner)
-    if top.is_file:
-        return posixpath.dirname(uri), {top.base_name: top.size}
-    entries = system.get_file_info(fs.FileSelector(inner, recursive=True))
-    sizes = {entry.path[len(inner) + 1 :]: entry.size for entry in entries if entry.is_file}
-    return uri, {name: sizes[name] for name in sorted(sizes) if not re.search(r"(^|/)[._]", name)}
+
+def list_folder(path: str, recursive: bool = False) -> dict[str, int | None]:
+    """Return the visible entries of a folder by relative name: a file's size, None for a folder."""
+    system, inner = resolve(path)
+    prefix = len(inner.rstrip("/")) + 1
+    entries = system.get_file_info(fs.FileSelector(inner, recursive=recursive))
+    sizes = {entry.path[prefix:]: entry.size if entry.is_file else None for entry in entries}
+    return {name: sizes[name] for name in sorted(sizes) if not _HIDDEN.search(name)}
+
+
+def visible_files(path: str) -> dict[str, int]:
+    """Return the sizes of the files at any depth of a folder, which need not exist."""
+    entries = list_folder(path, recursive=True) if exists(path) else {}
+    return {name: size for name, size in entries.items() if size is not None}
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -92,15 +92,15 @@ def append_unique_transactions(records: DataFrame, folder: str) -> None:
     and those without an id go, once each, to :data:`SET_ASIDE`. Both have a partition per batch.
     """
     sources = {"record_id": "record_id", "text": "text", "corrupt": CORRUPT_RECORD}
-    table = TableSpec(TRANSACTIONS, {**_TRANSACTION_VALUES, **sources})
+    table = TableSpec(TRANSACTIONS, _TRANSACTION_VALUES | sources)
     rows = shred(records.withColumn("text", F.col("record_xml")), TRANSACTION_LAYOUT, table)
     is_unusable = F.isnull("transaction_id")
-    unique = rows.select(
+    versions = rows.select(
         *_TRANSACTION_VALUES,
         F.when(is_unusable, F.col("record_id")).alias("record_id"),
         F.when(is_unusable, F.col("text")).alias("record_xml"),
         F.isnotnull("corrupt").alias("is_corrupt"),
-    ).dropDuplicates([*_TRANSACTION_VALUES, "record_id"])
+    )
 
     def append(batch: DataFrame, batch_no: int) -> None:
         parts = {
@@ -114,4 +114,17 @@ def append_unique_transactions(records: DataFrame, folder: str) -> None:
         finally:
             batch.unpersist()
 
-    process_available(unique, folder, append)
+    process_available(first_arrivals(versions), folder, append, "update")
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream through once; the result needs the output mode ``update``.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregate merges them
+    before the shuffle. A row is new as long as all its copies came in one batch. Spark logs each
+    batch's time, so a batch that is run again gives the same rows.
+    """
+    batch_time = F.current_timestamp()
+    in_one_batch = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    seen = rows.withColumn("batch_time", batch_time).groupBy(rows.columns).agg(in_one_batch)
+    return seen.filter("is_new").drop("is_new")

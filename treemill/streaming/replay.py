@@ -9,15 +9,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treemill.frames import estimated_bytes
+from treemill import storage
+from treemill.frames import estimated_bytes, spread
 from treemill.session import scoped_settings
 from treemill.storage import MB
 from treemill.streaming.records import read_record_stream
 
 Result = TypeVar("Result")
 
-_MIN_TASK_BYTES = 256 * 1024
-_MAX_TASK_BYTES = 128 * MB
+# Every state partition commits files in every batch, so each should stand for this much input.
+_MIN_STATE_PARTITION_BYTES = 4 * MB
+_MAX_STATE_PARTITION_BYTES = 1024 * MB
 
 
 def replay(records: DataFrame, inbox: str, job: Callable[[DataFrame], Result]) -> Result:
@@ -26,12 +28,21 @@ def replay(records: DataFrame, inbox: str, job: Callable[[DataFrame], Result]) -
     The first run finds two thirds of them and takes two batches. The second starts from the saved
     progress and finds the rest. Returns what the second run returns.
     """
-    spark, size = records.sparkSession, estimated_bytes(records)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, size // _MIN_TASK_BYTES), math.ceil(size / _MAX_TASK_BYTES))
+    spark = records.sparkSession
+
+    def deliver(some: DataFrame, batches: int) -> Result:
+        earlier_files = len(storage.visible_files(inbox))
+        spread(some, min_tasks=batches).write.mode("append").parquet(inbox)
+        files = len(storage.visible_files(inbox)) - earlier_files
+        return job(read_record_stream(spark, inbox, math.ceil(files / batches)))
+
     comes_late = F.hash("record_id") > 2**31 // 3
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-        for batches, delivery in ((2, records.filter(~comes_late)), (1, records.filter(comes_late))):
-            delivery.repartition(batches * tasks).write.mode("append").parquet(inbox)
-            result = job(read_record_stream(spark, inbox, max_files_per_batch=tasks))
-    return result
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(records))}):
+        deliver(records.filter(~comes_late), batches=2)
+        return deliver(records.filter(comes_late), batches=1)
+
+
+def _state_partitions(records: DataFrame) -> int:
+    size, cores = estimated_bytes(records), records.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, math.ceil(size / _MIN_STATE_PARTITION_BYTES))
+    return max(1, wanted, math.ceil(size / _MAX_STATE_PARTITION_BYTES))
