@@ -147,6 +147,16 @@ def test_quarantine_corrupt_records(run, warehouse):
     assert_rows(result.withColumn("reason", result.reason != ""), expected)
 
 
+def test_repaired_records_are_sound(run, warehouse):
+    pieces = grouped(run(loads.repair_corrupt_records).collect(), lambda r: (r.feed, r.record_id))
+    for feed, row_tag in ROW_TAGS.items():
+        for row in (row for row, element in warehouse.records(feed) if not element):
+            repaired = [piece for piece in pieces.pop((feed, row.record_id)) if piece.piece_no]
+            assert all(model.parse_record(piece.repaired_xml, row_tag) for piece in repaired)
+            assert len(repaired) >= len(model.frame(row.record_xml, row_tag))
+    assert not pieces
+
+
 def test_drop_malformed_records(run, warehouse):
     typed = {"_Timestamp": "timestamp", "Amount._VALUE": "decimal"}
     expected = [

@@ -1,7 +1,8 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from tests.warehouse import ROW_TAGS, rows_of
+from tests.warehouse import ROW_TAGS, assert_rows, grouped, rows_of
+from treemill.plans.feeds import ORDER_LAYOUT
 from treemill.queries import quality
 
 
@@ -11,6 +12,22 @@ def _by_feed(result, warehouse):
     return rows.items()
 
 
+def test_field_fill_by_sender(run, warehouse):
+    def has_value(order, path):
+        for list_path in ("OrderItems.Item", "Tags.Tag"):
+            if path.startswith(list_path):
+                below = path.removeprefix(list_path).lstrip(".") or "_VALUE"
+                return any(element.value(below) for element in order.all(list_path))
+        return order.value(path) is not None
+
+    expected = [
+        (sender, path, len(sent), sum(has_value(order, path) for _, order in sent))
+        for sender, sent in grouped(warehouse.sound("order"), lambda r: r[0].sender).items()
+        for path in ORDER_LAYOUT.leaves()
+    ]
+    assert_rows(run(quality.field_fill_by_sender), expected)
+
+
 def test_find_hot_keys(run, warehouse):
     found = {(name, value): counts for name, value, *counts in rows_of(run(quality.find_hot_keys))}
     examined = ["orders.customer_id", "orders.shipping_state", "items.item_id", "items.parent_id"]

@@ -15,6 +15,17 @@ def test_infer_record_schema(run, warehouse):
     assert_rows(run(schemas.infer_record_schema), expected)
 
 
+def test_drafted_mapping_covers_every_value_once(run, warehouse):
+    expected = [
+        (path + "._VALUE" * seen.is_nested, model.type_of(seen.values) or "string", len(seen.rows))
+        for path, seen in paths_of(warehouse.sound("catalog")).items()
+        if (seen.values or not seen.is_nested) and path != "record_id"
+    ]
+    drafted = run(schemas.draft_mapping_file)
+    assert_rows(drafted.select("source_path", "value_type", "record_count"), expected)
+    assert drafted.select("table_name", "column_name").distinct().count() == len(expected)
+
+
 def test_infer_schema_sampled(run, warehouse):
     paths = paths_of(warehouse.sound("order"))
     estimates = {row.field_path: row for row in run(schemas.infer_schema_sampled).collect()}

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from treemill.functions.sql import literal
+from treemill.functions.sql import literal, matches
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
@@ -15,9 +15,10 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 
 # The characters that XML 1.0 allows nowhere, as a class for regular expressions.
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
-_UNLESS_BLANK = r"(?s)\A[ \t\r\n]*+.+"
+_FORBIDDEN_OR_ALL_BLANK = rf"\A[\x00-\x20\ufffe\uffff]++\z|{FORBIDDEN_CHARACTERS}"
+_NEEDS_CARE = r"""[\x00-\x1f&<>"'\ufffe\uffff]"""
 
 
 def escape(text: str) -> Column:
@@ -45,10 +46,11 @@ def escape_sql(text: str) -> str:
     return text
 
 
-def content_sql(value: str) -> str:
-    """Return a value as escaped text, less forbidden characters; null if that leaves it blank."""
-    allowed = f"regexp_replace(string({value}), {literal(FORBIDDEN_CHARACTERS)}, '')"
-    return escape_sql(f"regexp_substr({allowed}, {literal(_UNLESS_BLANK)})")
+def content_sql(text: str) -> str:
+    """Return a text escaped and less forbidden characters; null if that leaves it blank."""
+    is_ordinary = f"{text} >= '!' AND NOT {matches(text, _NEEDS_CARE)}"
+    allowed = f"nullif(regexp_replace({text}, {literal(_FORBIDDEN_OR_ALL_BLANK)}, ''), '')"
+    return f"if({is_ordinary}, {text}, {escape_sql(allowed)})"
 
 
 def element_sql(name: str, attributes: Mapping[str, str], children: Sequence[str]) -> str:

@@ -31,7 +31,7 @@ _UP_TO_NEXT_TAG = r">(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)*+"
 _NAME_END = r"[ \t\r\n/>=]"
 
 # Characters that XML forbids but the parser lets through.
-_NON_CHARACTERS = "￾￿"
+_NON_CHARACTERS = "\ufffe\uffff"
 
 
 def is_sound(xml: str, row_tag: str) -> Column:

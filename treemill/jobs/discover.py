@@ -14,9 +14,10 @@ from treemill.functions.sql import quoted
 from treemill.jobs.ingest import with_record_ids
 from treemill.operators.inference import infer_layout
 from treemill.operators.parse import CORRUPT_RECORD, parse_records
-from treemill.operators.reshape import distinct_names, flatten_structs
+from treemill.operators.reshape import flatten_structs
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import AUDIT_SOURCES, MAIN_TABLE
+from treemill.plans.names import distinct_names
 from treemill.session import CASE_SENSITIVE, scoped_settings
 from treemill.sinks.parquet import (
     WriteOutcome,

@@ -15,7 +15,7 @@ from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
 from treemill.session import USE_ALL_CORES, scoped_settings
 from treemill.sinks.parquet import write_table
-from treemill.sinks.xml_files import write_chunks
+from treemill.sinks.xml_files import chunk_name_in_task, write_chunks
 from treemill.sources.spans import plan_spans
 
 
@@ -36,11 +36,8 @@ def export_tables(
     composed = compose_records(layout, specs, tables)
     with scoped_settings(composed.sparkSession, USE_ALL_CORES):
         records = write_table(composed, f"{output_folder}/_records")
-    task = F.spark_partition_id().cast("bigint")
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-    file_no = F.floor(row_in_task / records_per_file) + 1
     lines = records.rows.select(
-        F.format_string("part-%05d-%05d.xml", task + 1, file_no).alias("file_name"),
+        chunk_name_in_task(records_per_file).alias("file_name"),
         "record_xml",
         F.lit(start_tag(root_tag, root_attributes)).alias("root_start_tag"),
     )

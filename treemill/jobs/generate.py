@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.functions.markup import start_tag
 from treemill.jobs.split import RECORDS_PER_CHUNK
-from treemill.sinks.xml_files import chunk_name, gather_chunks, write_chunks
-from treemill.sources.files import Listing
+from treemill.plans.feeds import MONEY, ORDER_ROOT, ORDERS
+from treemill.sinks.xml_files import chunk_name_in_task, write_chunks
+from treemill.sources.files import Listing, task_count
+
+log = logging.getLogger(__name__)
 
 # Made-up values to choose from.
 _STATUSES = ("Processing", "Shipped", "Delivered", "Cancelled")
@@ -16,18 +23,39 @@ _CATEGORIES = ("Garden", "Kitchen", "Office", "Toys & Games")
 _STATES = ("NOR", "EAS", "SOU", "WES")
 _DISCOUNT_TYPES = ("Fixed", "Percentage")
 
-_MONEY = "decimal(18,2)"
+# About how long the text of an order, an item and a tag is.
+_ORDER_BYTES, _ITEM_BYTES, _TAG_BYTES = 700, 170, 20
+
+
+def write_generated_orders(
+    spark: SparkSession,
+    output_folder: str,
+    orders: int,
+    items_per_order: int,
+    tags_per_order: int,
+    records_per_file: int = RECORDS_PER_CHUNK,
+    seed: int = 0,
+) -> Listing:
+    """Write invented orders into XML files of at most ``records_per_file``, and list those."""
+    order_bytes = _ORDER_BYTES + items_per_order * _ITEM_BYTES + tags_per_order * _TAG_BYTES
+    files = math.ceil(orders / records_per_file)
+    tasks = max(1, min(files, task_count(spark, files, orders * order_bytes)))
+    lines = spark.range(orders, numPartitions=tasks).select(
+        chunk_name_in_task(records_per_file).alias("file_name"),
+        invented_order(F.col("id"), items_per_order, tags_per_order, seed).alias("record_xml"),
+        F.lit(start_tag(ORDER_ROOT)).alias("root_start_tag"),
+    )
+    written = write_chunks(lines, output_folder)
+    log.info("%d orders in %d files of %d bytes in all", orders, written.count, written.total_bytes)
+    return written
 
 
-def generate_orders(
-    spark: SparkSession, orders: int, items_per_order: int, tags_per_order: int, seed: int = 0
-) -> DataFrame:
-    """Return ``record_id`` and ``record_xml`` of orders that fill the whole order layout.
+def invented_order(order: Column, items_per_order: int, tags_per_order: int, seed: int) -> Column:
+    """Return the text of the order with a number, filling the whole order layout.
 
     Every value is a hash of the seed and its place, so the same arguments give the same text on any
     cluster and after any retry.
     """
-    order = F.col("id")
 
     def draw(what: str, bound: int, *place: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(what), order, *place), F.lit(bound)).cast("int")
@@ -38,7 +66,7 @@ def generate_orders(
     def day(what: str, first: str, days: int) -> Column:
         return F.date_add(F.lit(first), draw(what, days)).cast("string")
 
-    def repeated(count: int, build) -> Column:
+    def repeated(count: int, build: Callable[[Column], Column]) -> Column:
         return F.transform(F.array_repeat(F.lit(0), count), lambda _, index: build(index))
 
     def item(index: Column) -> Column:
@@ -48,11 +76,11 @@ def generate_orders(
             _ProductName=F.format_string("Product %d", draw("product", 500, index)),
             _Category=pick("category", _CATEGORIES, index),
             _Quantity=quantity,
-            _UnitPrice=price.cast(_MONEY),
+            _UnitPrice=price.cast(MONEY),
             Discount=_record(
                 _Type=pick("discount", _DISCOUNT_TYPES, index), _VALUE=draw("rebate", 20, index)
             ),
-            Tax=(price * quantity / 10).cast(_MONEY),
+            Tax=(price * quantity / 10).cast(MONEY),
         )
 
     customer = draw("customer", max(1, min(orders // 4, 2**31 - 1)))
@@ -80,26 +108,12 @@ def generate_orders(
             _PaymentMethod=F.lit("Card"),
             _CardType=F.lit("Testcard"),
             _LastFourDigits=F.format_string("%04d", draw("card", 10_000)),
-            _Amount=(draw("amount", 100_000) / 100 + 1).cast(_MONEY),
+            _Amount=(draw("amount", 100_000) / 100 + 1).cast(MONEY),
         ),
         Notes=F.lit("load test"),
         Tags=_record(Tag=repeated(tags_per_order, lambda n: F.format_string("label-%d", n))),
     )
-    xml = F.to_xml(record, {"rowTag": "Order", "indent": ""})
-    return spark.range(orders).select(order.alias("record_id"), xml.alias("record_xml"))
-
-
-def write_generated(
-    records: DataFrame, output_folder: str, records_per_file: int = RECORDS_PER_CHUNK
-) -> DataFrame:
-    """Write the rows of :func:`generate_orders` as XML files, and return their manifest."""
-    lines = records.select(
-        chunk_name(F.expr(f"record_id div {int(records_per_file)} + 1")).alias("file_name"),
-        F.col("record_id").alias("position"),
-        "record_xml",
-        F.lit(start_tag("Orders")).alias("root_start_tag"),
-    )
-    return write_chunks(lines, output_folder)
+    return F.to_xml(record, {"rowTag": ORDERS.row_tag, "indent": ""})
 
 
 def _record(**fields: Column) -> Column:

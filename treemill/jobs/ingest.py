@@ -50,18 +50,21 @@ def ingest_files(
     *,
     layout: Layout | None = None,
     pattern: str = "*.xml",
+    own_encodings: bool = False,
+    keep_corrupt: bool = False,
 ) -> LoadReport:
-    """Load a folder of XML files, of any sizes, into one Parquet folder per table of a mapping file.
+    """Load XML files of any size into one Parquet folder per table of a mapping file.
 
     Records are read by ``layout``, else by the built-in layout of the row tag, else by one inferred
     from all of them. An unusable table raises ``MappingError`` before anything is written. Damaged
     files are loaded too, and a corrupt record becomes a row of nulls.
     """
     mapping_json = storage.read_text(mapping_path)
-    records = read_xml_records(spark, input_path, row_tag, pattern)
+    records = read_xml_records(spark, input_path, row_tag, pattern, own_encodings)
     layout = layout or LAYOUTS.get(row_tag) or infer_layout(records, row_tag)
     tables = parse_mapping(mapping_json, layout)
-    return load_records(with_record_ids(records), layout, tables, output_folder, files)
+    numbered = with_record_ids(records)
+    return load_records(numbered, layout, tables, output_folder, files, keep_corrupt=keep_corrupt)
 
 
 def with_record_ids(records: DataFrame, first_id: int = 0) -> DataFrame:

@@ -16,8 +16,8 @@ from treemill.frames import local_frame
 from treemill.functions.sql import literal, quoted
 from treemill.operators.inference import collect_fields, infer_fields
 from treemill.operators.nodes import explode_nodes, read_nodes
-from treemill.operators.reshape import distinct_names
 from treemill.plans.layout import VALUE_FIELD
+from treemill.plans.names import distinct_names
 from treemill.sinks.parquet import WriteOutcome, WrittenTable, attempt_writes, write_table
 from treemill.staging import scratch_folder
 

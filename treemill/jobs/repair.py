@@ -1,4 +1,4 @@
-"""Rewriting malformed XML files so that their records can be loaded."""
+"""Rewriting malformed XML files and corrupt records so that they can be loaded."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treemill.functions.markup import start_tag
 from treemill.functions.repair import mend_record
+from treemill.functions.tree import record_fault
 from treemill.jobs.split import (
     RECORDS_PER_CHUNK,
     chunk_folder,
@@ -23,6 +24,25 @@ from treemill.sources.spans import plan_spans
 from treemill.staging import checkpoint
 
 
+def repair_records(records: DataFrame, row_tag: str) -> DataFrame:
+    """Keep the corrupt records, and add the ``reason`` and the sound ``repaired_xml`` of each.
+
+    A record that had swallowed others gives a row for each, numbered from 1 in ``piece_no``. One of
+    which nothing could be saved gives a single row, numbered 0.
+    """
+    judged = records.withColumn("reason", record_fault("record_xml", row_tag))
+    mended = F.posexplode_outer(mend_record("record_xml", row_tag)).alias("place", "piece")
+    return (
+        judged.dropna(subset="reason")
+        .select("*", mended)
+        .selectExpr(
+            "* EXCEPT (place, piece)",
+            "zeroifnull(place + 1) AS piece_no",
+            "piece.record_xml AS repaired_xml",
+        )
+    )
+
+
 def repair_files(
     spark: SparkSession,
     input_path: str,

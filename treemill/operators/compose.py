@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampType
 
 from treemill.functions.markup import content_sql, element_sql
 from treemill.functions.sql import literal, quoted
@@ -21,6 +21,8 @@ from treemill.plans.layout import (
 )
 from treemill.plans.mapping import MappingError, TableSpec
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def compose_records(
     layout: Layout, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]
@@ -33,9 +35,9 @@ def compose_records(
     main, *children = specs
     fields = {field.names: field for field in fields_of(layout.schema)}
     records = tables[main.name].dropDuplicates(["id"])
-    texts = _texts(layout, main)
+    texts = _texts(layout, main, records)
     for spec in children:
-        values = _texts(layout, spec)
+        values = _texts(layout, spec, tables[spec.name])
         lists = deepest_lists(fields[names] for names in values)
         if len(lists or ()) != 1:
             raise MappingError(f"{spec.name}: only a table of one top-level list can be exported")
@@ -47,10 +49,19 @@ def compose_records(
     return records.selectExpr("id", f"coalesce({record}, {empty_record}) AS record_xml")
 
 
-def _texts(layout: Layout, spec: TableSpec) -> dict[Names, str]:
+def _texts(layout: Layout, spec: TableSpec, rows: DataFrame) -> dict[Names, str]:
+    """Return each mapped column as XML text, by path; numbers and dates need no escaping."""
+
+    def text(name: str) -> str:
+        match rows.schema[name].dataType:
+            case StringType():
+                return content_sql(quoted(name))
+            case TimestampType():
+                return f"date_format({quoted(name)}, {literal(_TIME_FORMAT)})"
+        return f"string({quoted(name)})"
+
     leaves = layout.leaves()
-    mapped = {name: leaves[source] for name, source in spec.columns.items() if source in leaves}
-    return {leaf.names: content_sql(quoted(name)) for name, leaf in mapped.items()}
+    return {leaves[path].names: text(name) for name, path in spec.paths().items()}
 
 
 def _element(names: Names, data_type: DataType, texts: Mapping[Names, str], tag: str = "") -> str:

@@ -6,38 +6,26 @@ however many records it read, and the result doesn't depend on their order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    TimestampType,
-)
 
 from treemill.frames import spread
-from treemill.functions.convert import convert
+from treemill.functions.convert import convert_sql
 from treemill.operators.nodes import explode_nodes, explode_paths, field_path, read_nodes
 from treemill.operators.parse import RECORD_XML
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout
+from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, type_named
+
+log = logging.getLogger(__name__)
 
 # A path gets the first of these types to which all its values convert.
-VALUE_TYPES = {
-    data_type.simpleString(): data_type
-    for data_type in (
-        BooleanType(),
-        LongType(),
-        DoubleType(),
-        DateType(),
-        TimestampType(),
-        StringType(),
-    )
-}
+VALUE_TYPES = ("boolean", "bigint", "double", "date", "timestamp", "string")
 
 # More paths than this mean that names carry data; no table could have a column for each.
 MAX_PATHS = 20_000
+# Spark cannot plan schemas that nest much deeper than this.
+MAX_LAYOUT_DEPTH = 64
 
 
 def infer_fields(parsed: DataFrame, *group_by: str) -> DataFrame:
@@ -75,11 +63,18 @@ def collect_fields(fields: DataFrame) -> list[Row]:
 
 
 def layout_of(fields: list[Row], row_tag: str) -> Layout:
-    """Build the layout that reads everything :func:`collect_fields` found."""
+    """Build the layout that reads what :func:`collect_fields` found.
+
+    A feed that nests beyond :data:`MAX_LAYOUT_DEPTH` has no complete layout. That is logged, and
+    :mod:`treemill.jobs.normalize` loads it whole.
+    """
+    reachable = [field for field in fields if field.xpath.count("/") <= MAX_LAYOUT_DEPTH]
+    if len(reachable) < len(fields):
+        log.warning("%d paths lie too deep for a layout", len(fields) - len(reachable))
     shapes: dict[str, dict] = {"": {}}
-    for field in fields:
+    for field in reachable:
         parent, _, name = field.xpath.rpartition("/")
-        shape = VALUE_TYPES[field.value_type or "string"]
+        shape = field.value_type or "string"
         if field.is_nested:
             shape = shapes[field.xpath] = {VALUE_FIELD: shape} if field.value_type else {}
         shapes[parent][name.replace("@", ATTRIBUTE_PREFIX)] = [shape] if field.is_list else shape
@@ -151,8 +146,8 @@ def field_history(records: DataFrame, row_tag: str) -> DataFrame:
 def _fitting_types(value: str) -> Column:
     """Return one bit for each of :data:`VALUE_TYPES` to which a value converts."""
     bit = {name: 1 << n for n, name in enumerate(VALUE_TYPES)}
-    fitting = F.when(F.isnull(value), None)
-    for name, data_type in VALUE_TYPES.items():
-        wider = bit["string"] | (bit["double"] if name == "bigint" else 0)
-        fitting = fitting.when(convert(value, data_type).isNotNull(), bit[name] | wider)
-    return fitting
+    branches = []
+    for name in VALUE_TYPES:
+        fitting = bit[name] | bit["string"] | (bit["double"] if name == "bigint" else 0)
+        branches.append(f"WHEN {convert_sql(value, type_named(name))} IS NOT NULL THEN {fitting}")
+    return F.expr(f"CASE {' '.join(branches)} END")

@@ -11,8 +11,8 @@ from pyspark.sql.types import StringType
 
 from treemill.frames import union_all
 from treemill.functions.convert import fails_to_convert_sql
-from treemill.functions.sql import literal, quoted
-from treemill.operators.parse import parse_sound_records
+from treemill.functions.sql import expressions, literal, quoted
+from treemill.operators.parse import RECORD_XML, parse_sound_records
 from treemill.plans.layout import Field, Layout
 from treemill.storage import MB
 
@@ -137,6 +137,26 @@ def conversion_failures(records: DataFrame, layout: Layout, position: str) -> Da
     return texts.selectExpr("record_id", f"inline(array_compact(concat({found})))")
 
 
+def field_fill(records: DataFrame, layout: Layout, group_by: str) -> DataFrame:
+    """Per group and leaf of the layout, count the sound records and those with a value there."""
+    filled = ", ".join(
+        f"{literal(path)}, count_if({_has_value(leaf)})" for path, leaf in layout.leaves().items()
+    )
+    return (
+        parse_sound_records(records.select(group_by, RECORD_XML), layout.as_text())
+        .groupBy(group_by)
+        .agg(*expressions("count(*) AS record_count", f"map({filled}) AS filled"))
+        .selectExpr("*", "explode(filled) AS (field_path, filled_records)")
+        .select(group_by, "field_path", "record_count", "filled_records")
+    )
+
+
+def _has_value(field: Field) -> str:
+    if not field.lists:
+        return f"{quoted(*field.names)} IS NOT NULL"
+    return f"exists({_occurrences(field)}, text -> text IS NOT NULL)"
+
+
 def _occurrences(field: Field) -> str:
     """Return a field's values in one record as a flat array."""
     values = f"array({quoted(field.names[0])})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from treemill.functions.sql import quoted
 from treemill.operators.parse import CORRUPT_RECORD
 from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Names
+from treemill.plans.names import distinct_names
 
 
 def flatten_structs(nested: DataFrame, separator: str = "_") -> DataFrame:
@@ -38,18 +39,3 @@ def strip_attribute_prefix(rows: DataFrame, suffix: str = "_attr") -> DataFrame:
     stripped = (name.removeprefix(ATTRIBUTE_PREFIX) for name in attributes)
     names = [*distinct_names(stripped, others, suffix), *others]
     return rows.selectExpr(*map(quoted, [*attributes, *others])).toDF(*names)
-
-
-def distinct_names(
-    names: Iterable[str], taken: Iterable[str] = (), suffix: str = "_", exact: bool = False
-) -> list[str]:
-    """Append ``suffix`` to each name until it is new; unless ``exact``, case makes no difference."""
-    key = str if exact else str.lower
-    used = set(map(key, taken))
-    chosen = []
-    for name in names:
-        while key(name) in used:
-            name += suffix
-        used.add(key(name))
-        chosen.append(name)
-    return chosen

@@ -3,22 +3,63 @@
 A layout is an ordinary Spark schema with the naming rules of Spark's XML source: ``_a`` is the
 attribute ``a``, ``_VALUE`` is an element's own text, and an array is a repeated element. A *path*
 joins field names with dots, as in ``OrderItems.Item._Quantity``.
+
+In a layout file, an object is a structure, a list of one item a repeated element, and a string a
+type: ``{"row_tag": "Order", "fields": {"_OrderID": "bigint", "Tags": {"Tag": ["string"]}}}``.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 ATTRIBUTE_PREFIX = "_"
 VALUE_FIELD = "_VALUE"
 
 Names = tuple[str, ...]
 
+# The types that a value may have, besides decimal(precision,scale).
+_TYPES = {
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+_MAX_DECIMAL_DIGITS = 38
+
+
+class LayoutError(ValueError):
+    """A layout is missing or cannot be understood."""
+
+
+def type_named(name: str) -> DataType | None:
+    """Return the type with a name such as ``date`` or ``decimal(18,2)``, if values may have it."""
+    if decimal := re.fullmatch(r"decimal\(([1-9][0-9]?), ?([0-9]+)\)", name):
+        precision, scale = map(int, decimal.groups())
+        return DecimalType(precision, scale) if scale <= precision <= _MAX_DECIMAL_DIGITS else None
+    return _TYPES.get(name)
+
 
 class Field(NamedTuple):
     """One field of a nested schema."""
@@ -73,13 +114,17 @@ class Layout:
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
-        """Read what :meth:`to_json` wrote."""
-        saved = json.loads(text)
-        return cls(saved["row_tag"], StructType.fromJson(saved["schema"]))
+        """Read a layout file."""
+        try:
+            saved = json.loads(text)
+            return cls.of(saved["row_tag"], {**saved["fields"]})
+        except (json.JSONDecodeError, KeyError, TypeError) as error:
+            raise LayoutError("a layout is a JSON object with row_tag and fields") from error
 
     def to_json(self) -> str:
-        """Return the row tag and the schema, the latter in Spark's own JSON form."""
-        return json.dumps({"row_tag": self.row_tag, "schema": self.schema.jsonValue()}, indent=2)
+        """Return the text of a layout file."""
+        saved = {"row_tag": self.row_tag, "fields": _declaration(self.schema)}
+        return json.dumps(saved, indent=2, ensure_ascii=False)
 
     def leaves(self) -> dict[str, Field]:
         """Return the fields that hold values, by path."""
@@ -98,12 +143,25 @@ class Layout:
         return Layout(self.row_tag, _as_text(self.schema))
 
 
-def _declared_type(shape: dict | list | DataType) -> DataType:
-    if isinstance(shape, dict):
-        return StructType([StructField(name, _declared_type(sub)) for name, sub in shape.items()])
-    if isinstance(shape, list):
-        return ArrayType(_declared_type(shape[0]))
-    return shape
+def _declared_type(shape: dict | list | str | DataType) -> DataType:
+    match shape:
+        case dict():
+            return StructType([StructField(name, _declared_type(shape[name])) for name in shape])
+        case [element] if not isinstance(element, list):
+            return ArrayType(_declared_type(element))
+        case str() if type_named(shape):
+            return type_named(shape)
+        case DataType():
+            return shape
+    raise LayoutError(f"{shape!r} is no type, structure or list of one of those")
+
+
+def _declaration(data_type: DataType) -> dict | list | str:
+    if isinstance(data_type, StructType):
+        return {field.name: _declaration(field.dataType) for field in data_type}
+    if isinstance(data_type, ArrayType):
+        return [_declaration(data_type.elementType)]
+    return data_type.simpleString()
 
 
 def _pruned(data_type: DataType, prefix: str, paths: set[str]) -> DataType:

@@ -11,41 +11,18 @@ missing or don't convert, and ``"required": true`` to leave out the rows in whic
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType
 
-from treemill.plans.layout import Layout, deepest_lists
+from treemill.plans.layout import Layout, deepest_lists, type_named
 
 MAIN_TABLE = "main_table"
 AUDIT_SOURCES = ("record_id", "source_file", "ingestion_timestamp")
 OK = "ok"
 
-# The types that an entry may name, besides decimal(precision,scale).
-_TYPES = {
-    "string": StringType(),
-    "boolean": BooleanType(),
-    "int": IntegerType(),
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "date": DateType(),
-    "timestamp": TimestampType(),
-}
-_MAX_DECIMAL_DIGITS = 38
-
 
 class MappingError(ValueError):
     """A mapping, or one of its tables, cannot be loaded."""
@@ -85,9 +62,13 @@ class TableSpec:
     def typed_by(self, layout: Layout) -> TableSpec:
         """Give the layout's types to the columns that have none of their own."""
         leaves = layout.leaves()
-        declared = {n: leaves[path].data_type for n, path in self.columns.items() if path in leaves}
+        declared = {n: leaves[path].data_type for n, path in self.paths().items() if path in leaves}
         return replace(self, types=declared | self.types)
 
+    def paths(self) -> dict[str, str]:
+        """Return the columns with other than audit sources, which hide elements of their names."""
+        return {name: path for name, path in self.columns.items() if path not in AUDIT_SOURCES}
+
 
 class Verdict(NamedTuple):
     """What a check found for one table, or for the whole mapping if ``table_name`` is None."""
@@ -100,7 +81,7 @@ class Verdict(NamedTuple):
 
 def text_layout(layout: Layout, tables: Iterable[TableSpec]) -> Layout:
     """Return the part of a layout that some tables read, with its values left as text."""
-    return layout.select(*(path for table in tables for path in table.columns.values())).as_text()
+    return layout.select(*(path for table in tables for path in table.paths().values())).as_text()
 
 
 def check_mapping(mapping_json: str, layout: Layout | None) -> list[Verdict]:
@@ -182,7 +163,7 @@ def _with_options(table: TableSpec, entries: list[dict]) -> TableSpec:
     def option(key: str) -> dict[str, Any]:
         return {entry["column"]: entry[key] for entry in entries if entry.get(key) is not None}
 
-    types = {name: _type_named(str(text)) for name, text in option("type").items()}
+    types = {name: type_named(str(text)) for name, text in option("type").items()}
     for name, data_type in types.items():
         if data_type is None or table.columns[name] in AUDIT_SOURCES:
             raise MappingError(f"{table.name}: {name} cannot have the type {option('type')[name]}")
@@ -192,10 +173,3 @@ def _with_options(table: TableSpec, entries: list[dict]) -> TableSpec:
     }
     required = tuple(name for name, value in option("required").items() if value is True)
     return replace(table, types=types, defaults=defaults, required=required)
-
-
-def _type_named(text: str) -> DataType | None:
-    if decimal := re.fullmatch(r"decimal\(([1-9][0-9]?), ?([0-9]+)\)", text):
-        precision, scale = map(int, decimal.groups())
-        return DecimalType(precision, scale) if scale <= precision <= _MAX_DECIMAL_DIGITS else None
-    return _TYPES.get(text)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill import storage
-from treemill.frames import local_frame
+from treemill.frames import local_frame, union_all
 from treemill.jobs.discover import ingest_unknown_files
 from treemill.jobs.end_to_end import PARENT_RULE, split_load_and_validate
 from treemill.jobs.ingest import CORRUPT_TABLE, ingest_files, load_records, stage_records
 from treemill.jobs.mappings import MappedTable, check_mappings, usable_tables, write_mapped_tables
 from treemill.jobs.quarantine import load_strictly, quarantine
+from treemill.jobs.repair import repair_records
 from treemill.operators.family import with_child_counts
 from treemill.plans import feeds
 from treemill.plans.feeds import FEEDS, LAYOUTS, ORDER_LAYOUT, ORDER_TABLES, ORDERS
@@ -126,6 +127,16 @@ def quarantine_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repair_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mend the corrupt records of all feeds, so that they need not stay in quarantine."""
+    return union_all(
+        repair_records(read_records(spark, sf_dir, feed), feed.row_tag).select(
+            F.lit(feed.name).alias("feed"), "record_id", "piece_no", "reason", "repaired_xml"
+        )
+        for feed in FEEDS
+    )
+
+
 def drop_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load only the transactions that are sound and whose time and amount, if given, convert."""
     names = ("record_id", "transaction_id", "transaction_time", "amount", "currency", "account_number")

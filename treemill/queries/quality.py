@@ -11,11 +11,11 @@ from treemill.frames import spread, union_all
 from treemill.jobs.validate import write_quality_report
 from treemill.operators import family, profile
 from treemill.operators.parse import parse_records
-from treemill.plans.feeds import FEEDS, TEXT, Feed
+from treemill.plans.feeds import FEEDS, ORDER_LAYOUT, ORDERS, TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.rules import order_rules
 from treemill.queries.inputs import STORED_TABLES, stored_tables
-from treemill.sources.tables import read_intake, read_table, without_copies
+from treemill.sources.tables import read_intake, read_records, read_table, without_copies
 from treemill.staging import new_folder
 
 TOP_COUNT = 10
@@ -106,6 +106,11 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def field_fill_by_sender(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count per sender how many orders fill each declared field, to trace nulls to their origin."""
+    return profile.field_fill(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, "sender")
+
+
 def orphan_children(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the parents that stored items or tags point at but the main table lacks."""
     return _for_each_child_table(spark, sf_dir, family.orphans)

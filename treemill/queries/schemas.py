@@ -6,25 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from treemill import storage
+from treemill.frames import local_frame
 from treemill.functions.sql import literal, quoted
 from treemill.jobs import normalize
+from treemill.jobs.freeze import freeze_schema
 from treemill.operators import inference, nodes, reshape
 from treemill.operators.parse import parse_sound_records
 from treemill.plans.feeds import CATALOG, ORDER_LAYOUT, ORDERS, TEXT
-from treemill.plans.layout import Layout
+from treemill.plans.layout import VALUE_FIELD, Layout
 from treemill.sources.tables import read_intake, read_records
-from treemill.staging import checkpoint, new_folder
+from treemill.staging import new_folder
 
 SAMPLING_RATIO = 0.1
 
 
 def infer_record_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe every path of the catalog feed, and save the layout for later loads to declare."""
-    fields = checkpoint(inference.infer_fields(_catalog_nodes(spark, sf_dir)))
-    layout = inference.layout_of(inference.collect_fields(fields), CATALOG.row_tag)
-    storage.write_text(f"{new_folder(spark, 'schema')}/layout.json", layout.to_json())
-    return fields.drop("xpath")
+    frozen = freeze_schema(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "schema"))
+    return frozen.fields.drop("xpath")
+
+
+def draft_mapping_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save a mapping that covers the whole catalog feed; one row per column, with how common it is.
+
+    People start from the draft instead of spelling out paths, and strike the columns not needed.
+    """
+    frozen = freeze_schema(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "draft"))
+    columns = [
+        (table.name, name, path, table.types[name].simpleString())
+        for table in frozen.tables
+        for name, path in table.paths().items()
+    ]
+    schema = "table_name string, column_name string, source_path string, value_type string"
+    drafted = local_frame(spark, columns, schema)
+    source = F.concat_ws(".", "field_path", F.when(F.col("is_nested"), VALUE_FIELD))
+    counts = frozen.fields.groupBy(source.alias("source_path")).agg(
+        F.max("record_count").alias("record_count")
+    )
+    return drafted.join(counts, "source_path").select(*drafted.columns, "record_count")
 
 
 def infer_schema_sampled(

@@ -27,6 +27,17 @@ def chunk_name(chunk_no: Column) -> Column:
     return F.format_string("part-%05d.xml", chunk_no)
 
 
+def chunk_name_in_task(records_per_chunk: int) -> Column:
+    """Cut each task's rows into chunks named ``part-<task>-<chunk>.xml``, which needs no shuffle.
+
+    The rows must come in a fixed order, so that a task that runs twice writes the same files.
+    """
+    task = F.spark_partition_id().cast("bigint")
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
+    chunk_no = F.floor(row_in_task / records_per_chunk) + 1
+    return F.format_string("part-%05d-%05d.xml", task + 1, chunk_no)
+
+
 def gather_chunks(records: DataFrame, tasks: int, *order_by: str) -> DataFrame:
     """Bring the rows of each ``file_name`` together, in order; bounded files make this even."""
     return records.repartition(tasks, "file_name").sortWithinPartitions("file_name", *order_by)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from treemill.frames import Record, map_file_rows
-from treemill.sources.files import list_files
+from treemill.sources.files import detect_encodings, list_files
 from treemill.sources.row_tags import find_records
 from treemill.sources.spans import Spans, plan_spans, read_span
 from treemill.storage import MB
@@ -23,10 +23,18 @@ def read_xml_records(
     path: str,
     row_tag: str,
     pattern: str = "*.xml",
+    own_encodings: bool = False,
     block_bytes: int | None = None,
 ) -> DataFrame:
-    """Read a UTF-8 file or folder as ``source_file, record_no, record_xml``."""
-    return frame_spans(plan_spans(list_files(spark, path, pattern), row_tag, block_bytes))
+    """Read a file or folder as ``source_file, record_no, record_xml``.
+
+    Files are read as UTF-8 whatever they declare. With ``own_encodings``, a file that names another
+    supported encoding is read in that.
+    """
+    files = list_files(spark, path, pattern)
+    if own_encodings:
+        files = detect_encodings(files)
+    return frame_spans(plan_spans(files, row_tag, block_bytes))
 
 
 def frame_spans(

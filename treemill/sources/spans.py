@@ -79,8 +79,8 @@ class Spans:
 def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) -> Spans:
     """Divide listed files into spans; files are read as UTF-8 unless they have a ``codec``."""
     spark = files.rows.sparkSession
-    codec = "codec" if "codec" in files.rows.columns else "'utf-8' AS codec"
-    rows = files.rows.selectExpr("source_file", "path", "size", codec)
+    codec = "coalesce(codec, 'utf-8')" if "codec" in files.rows.columns else "'utf-8'"
+    rows = files.rows.selectExpr("source_file", "path", "size", f"{codec} AS codec")
     fair_share = files.total_bytes // (4 * spark.sparkContext.defaultParallelism)
     block_bytes = block_bytes or min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_share))
     # No block may begin in the middle of a UTF-16 code unit.

@@ -42,9 +42,7 @@ _clients: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def qualify(path: str) -> str:
-    """Return ``path`` as a URI, placing one without a scheme on Spark's default file system."""
-    if _URI.fullmatch(path):
-        return path.rstrip("/")
+    """Return ``path`` as the URI that Spark would spell it with, on its default file system."""
     context = SparkSession.active().sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
     system = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
@@ -53,7 +51,7 @@ def qualify(path: str) -> str:
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Return the file system that holds ``path``, and the path within it."""
-    uri = _URI.fullmatch(qualify(path))
+    uri = _URI.fullmatch(path) or _URI.fullmatch(qualify(path))
     scheme, authority = uri["scheme"].lower(), uri["authority"] or ""
     if scheme == "file":
         return fs.LocalFileSystem(), os.path.normpath(uri["path"])

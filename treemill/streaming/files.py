@@ -18,11 +18,13 @@ def load_arriving_files(
     tables: IncrementalTables,
     pattern: str = "*.xml",
     max_files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> None:
     """Load every file that has landed since the last run, exactly once, into all tables.
 
     The stream carries only names and sizes. Each batch is an incremental load, which reads even one
-    huge file in parallel and commits its tables together.
+    huge file in parallel and commits its tables together. With ``poll_seconds`` the job keeps
+    watching the folder.
     """
     folder = storage.qualify(input_folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -33,4 +35,6 @@ def load_arriving_files(
         "path",
         F.col("length").alias("size"),
     )
-    process_available(files, tables.folder, lambda batch, _: tables.load_new(batch))
+    process_available(
+        files, tables.folder, lambda batch, _: tables.load_new(batch), poll_seconds=poll_seconds
+    )

@@ -22,17 +22,23 @@ def process_available(
     folder: str,
     on_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    poll_seconds: int | None = None,
 ) -> None:
     """Go on from the progress saved in ``folder``, and return when all available input is done.
 
+    With ``poll_seconds`` it instead looks for more that often, until the query is stopped.
     After a failure Spark passes the last batch to ``on_batch`` again, under the same number.
     """
     spark = stream.sparkSession
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    with scoped_settings(spark, {**_STATE_ON_DISK, **listing}):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/_progress")
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    with scoped_settings(spark, _STATE_ON_DISK | listing):
+        query = writer.start(checkpointLocation=f"{folder}/_progress")
         try:
             query.awaitTermination()
         finally:
