@@ -18,7 +18,9 @@ NAME = r"(?:[^\W\d]|:)[\w.:-]*"
 ATTRIBUTE = rf"""{S}+({NAME}){S}*={S}*("[^"<]*"|'[^'<]*')"""
 START_TAG = re.compile(rf"<({NAME})((?:{ATTRIBUTE})*){S}*(?P<empty>/?)>")
 END_TAG = re.compile(rf"</({NAME}){S}*>")
-IGNORED = rf"<!--(?:[^-]|-[^-])*-->|<\?(?![xX][mM][lL](?:{S}|\?))(?:{NAME})(?:{S}(?:(?!\?>)[\s\S])*)?\?>"
+IGNORED = (
+    rf"<!--(?:[^-]|-[^-])*-->|<\?(?![xX][mM][lL](?:{S}|\?))(?:{NAME})(?:{S}(?:(?!\?>)[\s\S])*)?\?>"
+)
 DECLARATION = re.compile(
     rf"""<\?xml{S}+version{S}*={S}*(["'])1\.\d+\1({S}+encoding{S}*={S}*(["'])[A-Za-z][\w.-]*\3)?"""
     rf"""({S}+standalone{S}*={S}*(["'])(yes|no)\5)?{S}*\?>"""
@@ -68,7 +70,8 @@ class Element:
             yield from child.walk((*above, self))
 
     def start_tag(self) -> str:
-        return f"<{self.name}" + "".join(f' {k}="{escape(v)}"' for k, v in self.attributes.items()) + ">"
+        pairs = "".join(f' {key}="{escape(text)}"' for key, text in self.attributes.items())
+        return f"<{self.name}{pairs}>"
 
     def compact(self) -> str:
         inside = (escape(c) if isinstance(c, str) else c.compact() for c in self.content)
@@ -80,7 +83,12 @@ def escape(text: str) -> str:
 
 
 def is_allowed(code: int) -> bool:
-    return code in (9, 10, 13) or 32 <= code < 0xD800 or 0xE000 <= code < 0xFFFE or 0xFFFF < code < 0x110000
+    return (
+        code in (9, 10, 13)
+        or 32 <= code < 0xD800
+        or 0xE000 <= code < 0xFFFE
+        or 0xFFFF < code < 0x110000
+    )
 
 
 def _decode(text: str) -> str:
@@ -89,7 +97,9 @@ def _decode(text: str) -> str:
         found = re.match(r"(?:#([0-9]+)|#x([0-9a-fA-F]+)|(amp|lt|gt|quot|apos));", part)
         if not found:
             raise Malformed
-        code = int(found[1]) if found[1] else int(found[2], 16) if found[2] else ord(NAMED[found[3]])
+        code = (
+            int(found[1]) if found[1] else int(found[2], 16) if found[2] else ord(NAMED[found[3]])
+        )
         if not is_allowed(code):
             raise Malformed
         first += chr(code) + part[found.end() :]
@@ -153,7 +163,9 @@ def parse_file(text: str) -> Element:
 
 def markup(text: str, row_tag: str) -> Iterator[tuple[str, int, int]]:
     """Yield the kind, start and end of each section and row tag."""
-    tag = re.compile(rf"""</{row_tag}{S}*>|<{row_tag}(/|{S}([^<>"']|"[^">]*[^"<]*"|'[^'>]*[^'<]*')*+)?>""")
+    tag = re.compile(
+        rf"""</{row_tag}{S}*>|<{row_tag}(/|{S}([^<>"']|"[^">]*[^"<]*"|'[^'>]*[^'<]*')*+)?>"""
+    )
     at = 0
     while (at := text.find("<", at)) >= 0:
         end = at + 1
@@ -164,7 +176,11 @@ def markup(text: str, row_tag: str) -> Iterator[tuple[str, int, int]]:
                 yield "section", at, end
         if found := tag.match(text, at):
             end = found.end()
-            yield "end" if text[at + 1] == "/" else "empty" if text[end - 2] == "/" else "start", at, end
+            yield (
+                "end" if text[at + 1] == "/" else "empty" if text[end - 2] == "/" else "start",
+                at,
+                end,
+            )
         at = end
 
 
@@ -222,4 +238,5 @@ def convert(text: str | None, kind: str):
 
 def type_of(values: list[str]) -> str | None:
     kinds = ("boolean", "bigint", "double", "date", "timestamp", "string")
-    return next(k for k in kinds if all(convert(v, k) is not None for v in values)) if values else None
+    fitting = (kind for kind in kinds if all(convert(v, kind) is not None for v in values))
+    return next(fitting) if values else None

@@ -1,4 +1,4 @@
-"""A small warehouse of awkward rows. Everything in it, the damage included, is made up for the tests."""
+"""A small warehouse of awkward rows. All of it, the damage included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -33,19 +33,28 @@ SOUND_ORDERS = [
     "<Order/>",
     '<Order OrderID="+02" Status="Cancelled" />',
     '<Order\nOrderID = " 2 "\tStatus=" "></Order >',
-    '<Order Note=\' OrderID="9"\' OrderID="3" Status="a>b"><Order OrderID="4"><Order/></Order></Order>',
-    '<Order OrderID="5" orderid="6" STATUS="x"><notes>no</notes><Notes>yes<![CDATA[ notes <tags>]]></Notes>'
-    '<NOTES>no</NOTES><tags><Tag>no</Tag></tags><Tags><tag>no</tag><Tag value="v">b</Tag></Tags></Order>',
+    '<Order Note=\' OrderID="9"\' OrderID="3" Status="a>b">'
+    '<Order OrderID="4"><Order/></Order></Order>',
+    '<Order OrderID="5" orderid="6" STATUS="x"><notes>no</notes>'
+    '<Notes>yes<![CDATA[ notes <tags>]]></Notes>'
+    '<NOTES>no</NOTES><tags><Tag>no</Tag></tags><Tags>'
+    '<tag>no</tag><Tag value="v">b</Tag></Tags></Order>',
     '<Order OrderID="7"><Notes>first</Notes><Tags><Tag>x</Tag></Tags><Notes/><Tags/></Order>',
     '<Order OrderID="8" Status="New"><Notes VALUE="v"> a <b>bold</b> <i/>c</Notes>'
     '<Customer CustomerID="u1"/></Order>',
-    '<Order OrderID="9223372036854775808" OrderDate="2024-02-30"><Payment Amount="$1,204.50"/><OrderItems>'
-    '<Item Quantity="1.0" UnitPrice="1e16"><Tax>N/A</Tax><Tax>NaN</Tax></Item></OrderItems></Order>',
+    '<Order OrderID="9223372036854775808" OrderDate="2024-02-30">'
+    '<Payment Amount="$1,204.50"/><OrderItems>'
+    '<Item Quantity="1.0" UnitPrice="1e16"><Tax>N/A</Tax>'
+    '<Tax>NaN</Tax></Item></OrderItems></Order>',
     '<Order OrderID="10"><Status>Open</Status><OrderItems><Item Category=""><Category>A</Category>'
-    '<Category>B</Category></Item><Item ProductName="p"><ProductName>q</ProductName></Item></OrderItems></Order>',
-    '<Order OrderID="11" Status="Open" xmlns="urn:a" p:x="1"><!-- </Order> --><![CDATA[<Order>]]><p:Notes>n</p:Notes>'
-    '<Customer CustomerID="U1"/><OrderItems><Item Quantity="-3" UnitPrice="-0.005"/></OrderItems></Order>',
-    '<Order OrderID="12" Status="a&#10;b\tc"><Notes>\N{NO-BREAK SPACE}</Notes><Tags><Tag>null</Tag></Tags></Order>',
+    '<Category>B</Category></Item><Item ProductName="p">'
+    '<ProductName>q</ProductName></Item></OrderItems></Order>',
+    '<Order OrderID="11" Status="Open" xmlns="urn:a" p:x="1">'
+    '<!-- </Order> --><![CDATA[<Order>]]><p:Notes>n</p:Notes>'
+    '<Customer CustomerID="U1"/><OrderItems>'
+    '<Item Quantity="-3" UnitPrice="-0.005"/></OrderItems></Order>',
+    '<Order OrderID="12" Status="a&#10;b\tc"><Notes>\N{NO-BREAK SPACE}</Notes>'
+    '<Tags><Tag>null</Tag></Tags></Order>',
     '<Order OrderID="100" Status="Open"><OrderItems><Item/></OrderItems></Order>',
 ]
 CORRUPT_ORDERS = [
@@ -77,7 +86,8 @@ NOT_ONE_ORDER = [
 
 ORDER_FILES = [
     f'{HEAD}<Orders a=\'1 "x"\' b="">' + "\n".join(SOUND_ORDERS) + "</Orders>\n",
-    f"{BOM}{HEAD}<!-- <Order> --><Orders><G>{FULL_ORDER}</G><?p </Order> ?><G><Order/></G></Orders><!-- z -->",
+    f"{BOM}{HEAD}<!-- <Order> --><Orders><G>{FULL_ORDER}</G>"
+    "<?p </Order> ?><G><Order/></G></Orders><!-- z -->",
     "<Orders>" + "".join(f'<Order OrderID="{n}"></Order>' for n in range(1201)) + "</Orders>",
     HEAD + FULL_ORDER,
     HEAD + FULL_ORDER,
@@ -95,7 +105,8 @@ ORDER_FILES = [
     f'<Orders>{FULL_ORDER}<Order OrderID="2"><OrderItems><Item ItemID="K9"/><Item Quan',
     '<Orders><Order/><Order OrderID="3',
     "<Orders><Order/><!-- <Order/>",
-    '<Orders><Order OrderID="1"><Notes>a</Notes><Order OrderID="2"></Order><Order OrderID="3"/></Orders>',
+    '<Orders><Order OrderID="1"><Notes>a</Notes><Order OrderID="2">'
+    '</Order><Order OrderID="3"/></Orders>',
 ]
 
 
@@ -106,17 +117,23 @@ def _nested(depth: int) -> str:
 
 CATALOG = [
     '<Record ID="007" Name="attr" Rev="x"><Name>a</Name><Alias>1</Alias><Code>01</Code><Alias/>'
-    '<Price Currency="EUR">1</Price><Price>2.5</Price><IsActive>true</IsActive><Stock> 4 </Stock></Record>',
-    '<Record ID=" " xmlns:ext="urn:e"><ext:Grade>A</ext:Grade><Grade>B</Grade><aux:Grade/><x:grade>c</x:grade>'
-    "<IsActive> TRUE </IsActive><Listed>2024-01-01</Listed><Seen>2024-01-01T00:00:00+01:00</Seen></Record>",
+    '<Price Currency="EUR">1</Price><Price>2.5</Price>'
+    '<IsActive>true</IsActive><Stock> 4 </Stock></Record>',
+    '<Record ID=" " xmlns:ext="urn:e"><ext:Grade>A</ext:Grade>'
+    '<Grade>B</Grade><aux:Grade/><x:grade>c</x:grade>'
+    "<IsActive> TRUE </IsActive><Listed>2024-01-01</Listed>"
+    "<Seen>2024-01-01T00:00:00+01:00</Seen></Record>",
     '<Record><Package><Size><Width Unit="cm">3</Width><Height/></Size></Package>'
     '<Links><Link Href="h"/><Link/></Links><Blurb>a <Em>b</Em> c</Blurb><Empty/></Record>',
-    '<Record><Depot Kind="k"><Town>t</Town><Shelf>1</Shelf><Shelf>2</Shelf><Geo><Lat>1</Lat></Geo></Depot>'
+    '<Record><Depot Kind="k"><Town>t</Town><Shelf>1</Shelf>'
+    '<Shelf>2</Shelf><Geo><Lat>1</Lat></Geo></Depot>'
     "<Origin> </Origin><Depot><Shelf>x</Shelf></Depot><Links/><Code>N/A</Code></Record>",
     '<Record><Components><Record ID="1"/></Components><Other><Record ID="no"/></Other>'
-    '<Components><Record ID="1"><Name>p</Name><Name/></Record><Name>no</Name></Components></Record>',
+    '<Components><Record ID="1"><Name>p</Name><Name/>'
+    '</Record><Name>no</Name></Components></Record>',
     '<Record id="lower"><name>lower</name><a.b>dotted</a.b><record_id>5</record_id><Größe>1</Größe>'
-    "<Part><value>v</value><parent_id>p</parent_id></Part><Part>own</Part><A_b>1</A_b><A><b>2</b></A></Record>",
+    "<Part><value>v</value><parent_id>p</parent_id></Part>"
+    "<Part>own</Part><A_b>1</A_b><A><b>2</b></A></Record>",
     _nested(3),
     "<Record/>",
     "<Record>own text</Record>",
@@ -147,23 +164,32 @@ CATALOG_FILES = [
 
 TRANSACTIONS = [
     '<Transaction TransactionID="T1" Timestamp="2024-03-10T02:30:00"><Account AccountNumber="001" '
-    'AccountType="A"/><Amount Currency="EUR">1.50</Amount><TransactionType>FEE</TransactionType><Merchant>'
-    "<Name>n</Name><MerchantID>m</MerchantID><Category>c</Category></Merchant><Tags><Tag>x</Tag><Tag/></Tags>"
+    'AccountType="A"/><Amount Currency="EUR">1.50</Amount>'
+    '<TransactionType>FEE</TransactionType><Merchant>'
+    "<Name>n</Name><MerchantID>m</MerchantID><Category>c</Category>"
+    "</Merchant><Tags><Tag>x</Tag><Tag/></Tags>"
     "<OptionalField>o</OptionalField></Transaction>",
-    '<Transaction TransactionID="T1" Timestamp="2024-03-10T03:30:00.000+01:00"><Account AccountNumber="001"/>'
+    '<Transaction TransactionID="T1" Timestamp="2024-03-10T03:30:00.000+01:00">'
+    '<Account AccountNumber="001"/>'
     '<Amount Currency="EUR">1.5</Amount><TransactionType>FEE</TransactionType></Transaction>',
-    '<Transaction TransactionID="T1" Timestamp="2024-03-10 02:30:00"><Amount>2</Amount><Tags/></Transaction>',
-    '<Transaction TransactionID="T2" Timestamp=" "><Amount Currency="EUR">N/A</Amount></Transaction>',
+    '<Transaction TransactionID="T1" Timestamp="2024-03-10 02:30:00">'
+    '<Amount>2</Amount><Tags/></Transaction>',
+    '<Transaction TransactionID="T2" Timestamp=" ">'
+    '<Amount Currency="EUR">N/A</Amount></Transaction>',
     '<Transaction TransactionID="T2" Timestamp=""><Amount Currency="EUR"/></Transaction>',
     '<Transaction Timestamp="2024-03-10T02:30:00.123456Z"><Tags><Tag>y</Tag></Tags></Transaction>',
     '<Transaction TransactionID="T3"><Tags>',
 ]
 
 PATIENTS = [
-    '<Patient PatientID="H1" DateOfBirth="1929-04-05"><PersonalInfo><FirstName>F</FirstName><LastName>L</LastName>'
-    '<Gender>X</Gender></PersonalInfo><Visits><Visit VisitID="E1"><Diagnosis>text only</Diagnosis><Prescriptions/>'
-    '</Visit><Visit VisitID="E1" VisitDate="2024-01-02"><Diagnosis Code="D"/><Prescriptions><Prescription '
-    'DrugName="d" Dosage="1" Frequency="f"/><Prescription/></Prescriptions></Visit><Visit/></Visits></Patient>',
+    '<Patient PatientID="H1" DateOfBirth="1929-04-05"><PersonalInfo>'
+    '<FirstName>F</FirstName><LastName>L</LastName>'
+    '<Gender>X</Gender></PersonalInfo><Visits><Visit VisitID="E1">'
+    '<Diagnosis>text only</Diagnosis><Prescriptions/>'
+    '</Visit><Visit VisitID="E1" VisitDate="2024-01-02">'
+    '<Diagnosis Code="D"/><Prescriptions><Prescription '
+    'DrugName="d" Dosage="1" Frequency="f"/><Prescription/>'
+    '</Prescriptions></Visit><Visit/></Visits></Patient>',
     '<Patient PatientID="H1" DateOfBirth="1500-01-01"><Visits/></Patient>',
     '<Patient DateOfBirth="0000-00-00"/>',
     "<Patient><Visits><Visit></Visits></Patient>",
@@ -175,11 +201,16 @@ def _table(**columns: str) -> list[dict]:
 
 
 MAPPINGS = {
-    "plain": ("Order", {"main_table": _table(id="record_id", day="_OrderDate"), "t": _table(t="Tags.Tag")}),
+    "plain": (
+        "Order",
+        {"main_table": _table(id="record_id", day="_OrderDate"), "t": _table(t="Tags.Tag")},
+    ),
     "../odd name": (
         "Order",
         {
-            "main_table": _table(**{"Order_ID": "Notes", "a.b `c`": "_Status", "A": "Notes", "a": "source_file"}),
+            "main_table": _table(
+                **{"Order_ID": "Notes", "a.b `c`": "_Status", "A": "Notes", "a": "source_file"}
+            ),
             "_x/*": _table(at="ingestion_timestamp"),
         },
     ),
@@ -199,9 +230,16 @@ MAPPINGS = {
     ),
     "deep": (
         "Patient",
-        {"m": _table(d="Visits.Visit.Prescriptions.Prescription._DrugName", v="Visits.Visit._VisitID")},
+        {
+            "m": _table(
+                d="Visits.Visit.Prescriptions.Prescription._DrugName", v="Visits.Visit._VisitID"
+            )
+        },
+    ),
+    "bank": (
+        "Transaction",
+        '{"t": [], "t": [{"column": "a", "source": "Amount._VALUE", "extra": 1}]}',
     ),
-    "bank": ("Transaction", '{"t": [], "t": [{"column": "a", "source": "Amount._VALUE", "extra": 1}]}'),
     "nothing": ("Order", {}),
     "no layout": ("Record", {}),
     "list": ("Record", []),
@@ -210,7 +248,20 @@ MAPPINGS = {
 }
 
 _FEBRUARY, _MARCH = datetime(2024, 2, 20, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC)
-_AMOUNTS = ["1.005", "-5.00", "$1,204.50", "12e1", "N/A", None, "", " 7 ", "1d", "NaN", "1e400", "1.2.3"]
+_AMOUNTS = [
+    "1.005",
+    "-5.00",
+    "$1,204.50",
+    "12e1",
+    "N/A",
+    None,
+    "",
+    " 7 ",
+    "1d",
+    "NaN",
+    "1e400",
+    "1.2.3",
+]
 
 
 def _stored_orders() -> list[dict]:
@@ -229,12 +280,22 @@ def _stored_orders() -> list[dict]:
         }
         for n, amount in enumerate(_AMOUNTS)
     ]
-    late = {"id": 99, "ingestion_timestamp": _MARCH + timedelta(days=60), "source_file": "f", "order_id": 100}
+    late = {
+        "id": 99,
+        "ingestion_timestamp": _MARCH + timedelta(days=60),
+        "source_file": "f",
+        "order_id": 100,
+    }
     return [*rows, rows[0], rows[0], rows[2], late, {**late, "id": 98, "order_id": None}]
 
 
 def _stored_items() -> list[dict]:
-    full = {"item_id": "K", "quantity": 2**31 - 1, "unit_price": Decimal("9" * 16 + ".99"), "tax": Decimal("1.00")}
+    full = {
+        "item_id": "K",
+        "quantity": 2**31 - 1,
+        "unit_price": Decimal("9" * 16 + ".99"),
+        "tax": Decimal("1.00"),
+    }
     rows = [
         {"child_id": 3, "parent_id": 0, **full},
         {"child_id": 2, "parent_id": 0, **full, "discount_value": Decimal("0.00")},
@@ -248,18 +309,41 @@ def _stored_items() -> list[dict]:
 
 
 def _stored_tags() -> list[dict]:
-    rows = [(2, 0, "b"), (1, 0, "b"), (1, 0, "b"), (3, 4, None), (4, 78, None), (5, 99, ""), (6, 5, "<t>")]
+    rows = [
+        (2, 0, "b"),
+        (1, 0, "b"),
+        (1, 0, "b"),
+        (3, 4, None),
+        (4, 78, None),
+        (5, 99, ""),
+        (6, 5, "<t>"),
+    ]
     return [dict(zip(("child_id", "parent_id", "tag"), row)) for row in rows]
 
 
 def _received(n: int) -> dict:
-    return {"sender": [None, "s", "S"][n % 3], "received_at": _MARCH + timedelta(hours=n // 2 * 173 % 700)}
+    return {
+        "sender": [None, "s", "S"][n % 3],
+        "received_at": _MARCH + timedelta(hours=n // 2 * 173 % 700),
+    }
 
 
 def _records(texts: list[str]) -> list[dict]:
-    names = ["d/part-00001.xml", "d/part-00006.xml", "part-00005.xml", "d/xpart-00002.xml", "d/part-00002.xml\n"]
+    names = [
+        "d/part-00001.xml",
+        "d/part-00006.xml",
+        "part-00005.xml",
+        "d/xpart-00002.xml",
+        "d/part-00002.xml\n",
+    ]
     return [
-        {"record_id": n, "source_file": names[n % 5], "record_no": n % 2 + 1, "record_xml": text, **_received(n)}
+        {
+            "record_id": n,
+            "source_file": names[n % 5],
+            "record_no": n % 2 + 1,
+            "record_xml": text,
+            **_received(n),
+        }
         for n, text in enumerate(texts)
     ]
 
@@ -269,9 +353,15 @@ def odd_rows() -> dict[str, list[dict]]:
     transactions = _records(TRANSACTIONS)
     regions = {"NOR": "North / East", "SOU": None, "WES": "", "EAS": "007"}
     return {
-        "order_files": [{"file_id": n, "file_text": t, **_received(n)} for n, t in enumerate(ORDER_FILES)],
-        "catalog_files": [{"file_id": n, "file_bytes": b, **_received(n)} for n, b in enumerate(CATALOG_FILES)],
-        "order_records": _records([*SOUND_ORDERS, f"\n {FULL_ORDER}\t", *CORRUPT_ORDERS, *NOT_ONE_ORDER]),
+        "order_files": [
+            {"file_id": n, "file_text": t, **_received(n)} for n, t in enumerate(ORDER_FILES)
+        ],
+        "catalog_files": [
+            {"file_id": n, "file_bytes": b, **_received(n)} for n, b in enumerate(CATALOG_FILES)
+        ],
+        "order_records": _records(
+            [*SOUND_ORDERS, f"\n {FULL_ORDER}\t", *CORRUPT_ORDERS, *NOT_ONE_ORDER]
+        ),
         "transaction_records": [*transactions, transactions[0], transactions[-1]],
         "patient_records": _records(PATIENTS),
         "catalog_records": _records(CATALOG),
@@ -279,10 +369,18 @@ def odd_rows() -> dict[str, list[dict]]:
         "stored_items": _stored_items(),
         "stored_tags": _stored_tags(),
         "customer_accounts": [{"customer_id": "U1"}, {"customer_id": "U2", "segment": "s"}],
-        "state_regions": [{"state_code": k, "state_name": k.title(), "region_name": v} for k, v in regions.items()],
+        "state_regions": [
+            {"state_code": k, "state_name": k.title(), "region_name": v} for k, v in regions.items()
+        ],
         "mapping_files": [
-            {"mapping_name": name, "row_tag": tag, "mapping_json": m if isinstance(m, str) else json.dumps(m)}
+            {
+                "mapping_name": name,
+                "row_tag": tag,
+                "mapping_json": m if isinstance(m, str) else json.dumps(m),
+            }
             for name, (tag, m) in MAPPINGS.items()
         ],
-        "documents": [{"doc_id": n, "text": t} for n, t in enumerate([None, "", "&amp; <a b=\"'\">\x00"])],
+        "documents": [
+            {"doc_id": n, "text": t} for n, t in enumerate([None, "", "&amp; <a b=\"'\">\x00"])
+        ],
     }

@@ -6,7 +6,9 @@ def test_flags_and_defaults(run, warehouse):
     expected = [
         (
             *(row.record_id, e.value("IsActive") == "true"),
-            *(e.value("Name") or "UNKNOWN", e.value("Origin") or "UNKNOWN", e.value("Stock", "int") or 0),
+            e.value("Name") or "UNKNOWN",
+            e.value("Origin") or "UNKNOWN",
+            e.value("Stock", "int") or 0,
         )
         for row, e in warehouse.sound("catalog")
     ]
@@ -20,7 +22,12 @@ def test_conversion_failures(run, warehouse):
         "Customer._MemberSince": "date",
         "Payment._Amount": "decimal",
     }
-    of_item = {"_Quantity": "int", "_UnitPrice": "decimal", "Discount._VALUE": "decimal", "Tax": "decimal"}
+    of_item = {
+        "_Quantity": "int",
+        "_UnitPrice": "decimal",
+        "Discount._VALUE": "decimal",
+        "Tax": "decimal",
+    }
     expected = [
         (row.record_id, n, f"OrderItems.Item.{path}" if n else path, kind, element.value(path))
         for row, order in warehouse.sound("order")
@@ -33,7 +40,12 @@ def test_conversion_failures(run, warehouse):
 
 def test_compact_records(run, warehouse):
     expected = [
-        (row.record_id, order.compact(), len(row.record_xml.encode()), len(order.compact().encode()))
+        (
+            row.record_id,
+            order.compact(),
+            len(row.record_xml.encode()),
+            len(order.compact().encode()),
+        )
         for row, order in warehouse.sound("order")
     ]
     assert_rows(run(cleaning.compact_records), expected)

@@ -69,7 +69,11 @@ def test_visit_prescriptions_table(run, warehouse):
 def test_prescription_details(run, warehouse):
     expected = [
         (
-            *(row.record_id, n, m, patient.value("_PatientID"), patient.value("_DateOfBirth", "date")),
+            row.record_id,
+            n,
+            m,
+            patient.value("_PatientID"),
+            patient.value("_DateOfBirth", "date"),
             *(visit.value("_VisitDate", "date"), visit.value("Diagnosis._Code")),
             *map(prescription.value, ("_DrugName", "_Dosage")),
         )

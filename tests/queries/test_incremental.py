@@ -33,7 +33,12 @@ def test_stream_order_files(run, warehouse):
 def test_resume_file_load(run, warehouse):
     second_load = datetime(2024, 3, 16, tzinfo=UTC)
     expected = [
-        (file.file_id, 1 + (file.received_at >= second_load), len(file.orders), *child_rows(file.orders))
+        (
+            file.file_id,
+            1 + (file.received_at >= second_load),
+            len(file.orders),
+            *child_rows(file.orders),
+        )
         for file in warehouse.order_files()
     ]
     assert_rows(run(incremental.resume_file_load), expected)
@@ -42,7 +47,9 @@ def test_resume_file_load(run, warehouse):
 def test_upsert_new_orders(run, warehouse):
     items, tags = real_children(warehouse, "stored_items"), real_children(warehouse, "stored_tags")
     expected, loaded_at = {}, {}
-    for o in sorted(warehouse.distinct("stored_orders"), key=lambda o: (o.ingestion_timestamp, o.id)):
+    for o in sorted(
+        warehouse.distinct("stored_orders"), key=lambda o: (o.ingestion_timestamp, o.id)
+    ):
         values = (o.order_date, o.status, o.customer_id, model.convert(o.payment_amount, "decimal"))
         expected[o.order_id] = ("stored", o.id, "kept", *values, len(items[o.id]), len(tags[o.id]))
         loaded_at[o.order_id] = o.ingestion_timestamp

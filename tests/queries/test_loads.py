@@ -29,8 +29,10 @@ def test_ingest_orders_by_mapping(run, warehouse):
 
 
 def _shapes(parents):
-    """For each child name of some elements: its occurrences, whether it repeats, whether it is plain."""
-    children = grouped((child for parent in parents for child in parent.children()), lambda c: c.name)
+    """For each child name of some elements: its occurrences, if it repeats, if it is plain."""
+    children = grouped(
+        (child for parent in parents for child in parent.children()), lambda c: c.name
+    )
     for name, found in children.items():
         repeats = any(len(parent.children(name)) > 1 for parent in parents)
         yield name, found, repeats, not any(e.attributes or e.children() for e in found)
@@ -50,8 +52,12 @@ def _attribute_fills(elements):
 
 
 def test_ingest_by_discovered_schema(run, warehouse):
-    texts = (model.decode_file(file.file_bytes)[1] or "" for file in warehouse.rows("catalog_files"))
-    records = [model.parse_record(r, "Record") for text in texts for r in model.frame(text, "Record")]
+    texts = (
+        model.decode_file(file.file_bytes)[1] or "" for file in warehouse.rows("catalog_files")
+    )
+    records = [
+        model.parse_record(r, "Record") for text in texts for r in model.frame(text, "Record")
+    ]
     tables = {"main_table": (len(records), _attribute_fills(records))}
     for name, found, repeats, plain in _shapes(records):
         if plain and not repeats:
@@ -64,7 +70,9 @@ def test_ingest_by_discovered_schema(run, warehouse):
             if plain or _filled(found, model.Element.value):
                 columns["value" if plain else "_VALUE"] = _filled(found, model.Element.value)
             tables[f"{name}_table"] = sum(len(numbered(r.children(name))) for r in records), columns
-    expected = [(t, c, rows, filled) for t, (rows, fills) in tables.items() for c, filled in fills.items()]
+    expected = [
+        (t, c, rows, filled) for t, (rows, fills) in tables.items() for c, filled in fills.items()
+    ]
     assert_rows(run(loads.ingest_by_discovered_schema), expected)
 
 
@@ -120,7 +128,7 @@ def _nested(element, path, data_type):
         return [_nested(e, "", data_type.elementType) for e in element.all(path)] or None
     if data_type.typeName() == "struct":
         inner = element.last(path)
-        return [_nested(inner, field.name, field.dataType) for field in data_type] if inner else None
+        return [_nested(inner, f.name, f.dataType) for f in data_type] if inner else None
     return element.value(path or "_VALUE", data_type.simpleString().partition("(")[0])
 
 
@@ -167,13 +175,17 @@ def test_drop_malformed_records(run, warehouse):
             *map(e.value, ("Amount._Currency", "Account._AccountNumber")),
         )
         for row, e in warehouse.sound("transaction")
-        if all(e.value(path) is None or e.value(path, kind) is not None for path, kind in typed.items())
+        if all(
+            e.value(path) is None or e.value(path, kind) is not None for path, kind in typed.items()
+        )
     ]
     assert_rows(run(loads.drop_malformed_records), expected)
 
 
 def _lists_of(sources):
-    return [path for path in LISTS if any(f"{source}.".startswith(f"{path}.") for source in sources)]
+    return [
+        path for path in LISTS if any(f"{source}.".startswith(f"{path}.") for source in sources)
+    ]
 
 
 def _verdict(entries, row_tag):
@@ -182,7 +194,8 @@ def _verdict(entries, row_tag):
     if not entries:
         return "empty"
     for entry in entries:
-        if not isinstance(entry, dict) or {type(entry.get("column")), type(entry.get("source"))} != {str}:
+        parts = entry if isinstance(entry, dict) else {}
+        if {type(parts.get("column")), type(parts.get("source"))} != {str}:
             return "bad_entry"
     if len({entry["column"] for entry in entries}) < len(entries):
         return "duplicate_column"
@@ -246,9 +259,14 @@ def test_run_mapping_files(run, warehouse):
 def test_add_missing_business_key(run, warehouse):
     expected = []
     for mapping, name, verdict, given in _judged_tables(warehouse):
-        if (mapping.row_tag, name, verdict) == ("Order", "main_table", "ok") and not _lists_of(given.values()):
+        if (
+            (mapping.row_tag, name, verdict) == ("Order", "main_table", "ok")
+            and not _lists_of(given.values())
+        ):
             columns = {**given, "order_id": given.get("order_id", "_OrderID")}
             _, fills = _table_fills(warehouse, "Order", columns.values())
             for n, (column, source) in enumerate(columns.items(), 1):
-                expected.append((mapping.mapping_name, n, column, source, column not in given, fills[source]))
+                expected.append(
+                    (mapping.mapping_name, n, column, source, column not in given, fills[source])
+                )
     assert_rows(run(loads.add_missing_business_key), expected)

@@ -53,11 +53,19 @@ def _element(name, *content, **attributes):
 
     attributes = {key: text(value) for key, value in attributes.items() if text(value)}
     content = [part for c in content if (part := c if isinstance(c, model.Element) else text(c))]
-    return model.Element(name if attributes or content or name == "Order" else "", attributes, content)
+    return model.Element(
+        name if attributes or content or name == "Order" else "", attributes, content
+    )
 
 
 def _address(order, kind):
-    names = {"Street": "street", "City": "city", "State": "state", "ZipCode": "zip", "Country": "country"}
+    names = {
+        "Street": "street",
+        "City": "city",
+        "State": "state",
+        "ZipCode": "zip",
+        "Country": "country",
+    }
     parts = (_element(tag, getattr(order, f"{kind.lower()}_{name}")) for tag, name in names.items())
     return _element(f"{kind}Address", *parts)
 

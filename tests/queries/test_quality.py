@@ -55,9 +55,16 @@ def test_record_size_quantiles(run, warehouse):
 
 
 def test_estimate_distinct_keys(run, warehouse):
-    paths = {"order": "_OrderID", "transaction": "_TransactionID", "patient": "_PatientID", "catalog": "_ID"}
+    paths = {
+        "order": "_OrderID",
+        "transaction": "_TransactionID",
+        "patient": "_PatientID",
+        "catalog": "_ID",
+    }
     for feed, (rows, keyed, estimate) in _by_feed(run(quality.estimate_distinct_keys), warehouse):
-        key_of = {row.record_id: element.value(paths[feed]) for row, element in warehouse.records(feed)}
+        key_of = {
+            row.record_id: element.value(paths[feed]) for row, element in warehouse.records(feed)
+        }
         keys = [key_of[row.record_id] for row in warehouse.rows(f"{feed}_records")]
         distinct = len(set(keys) - {None})
         assert (rows, keyed) == (len(keys), len(keys) - keys.count(None))

@@ -6,7 +6,9 @@ from treemill.queries import reports
 
 
 def test_join_skewed_customers(run, warehouse):
-    accounts = {a.customer_id: (a.segment, a.opened_on, True) for a in warehouse.rows("customer_accounts")}
+    accounts = {
+        a.customer_id: (a.segment, a.opened_on, True) for a in warehouse.rows("customer_accounts")
+    }
     expected = []
     for row, order in warehouse.sound("order"):
         customer = order.value("Customer._CustomerID")
@@ -17,12 +19,17 @@ def test_join_skewed_customers(run, warehouse):
 
 def test_salt_skewed_keys(run, warehouse):
     result = run(reports.salt_skewed_keys)
-    assert_rows(result.drop("salted_key"), [(o.id, o.customer_id) for o in warehouse.distinct("stored_orders")])
+    assert_rows(
+        result.drop("salted_key"),
+        [(o.id, o.customer_id) for o in warehouse.distinct("stored_orders")],
+    )
     for customer, rows in grouped(rows_of(result), lambda row: row[1]).items():
         counts = Counter(key for _, _, key in rows)
         keys = [None] if customer is None else [f"{customer}_{digit}" for digit in range(10)]
         assert set(counts) <= set(keys)
-        assert all(abs(counts[key] - len(rows) / len(keys)) <= 2 * math.sqrt(len(rows)) + 3 for key in keys)
+        assert all(
+            abs(counts[key] - len(rows) / len(keys)) <= 2 * math.sqrt(len(rows)) + 3 for key in keys
+        )
 
 
 def test_revenue_by_region_and_category(run, warehouse):
@@ -32,7 +39,10 @@ def test_revenue_by_region_and_category(run, warehouse):
         if order.value("_Status") not in (None, "Cancelled"):
             region = regions.get(order.value("ShippingAddress.State"))
             for item in order.all("OrderItems.Item"):
-                key = ("UNKNOWN" if region is None else region, item.value("_Category") or "UNKNOWN")
+                key = (
+                    "UNKNOWN" if region is None else region,
+                    item.value("_Category") or "UNKNOWN",
+                )
                 lines.append((key, order_id, line_total(item)))
     expected = [
         (*key, len({line[1] for line in group}), len(group), total(line[2] for line in group))

@@ -29,7 +29,8 @@ def test_drafted_mapping_covers_every_value_once(run, warehouse):
 def test_infer_schema_sampled(run, warehouse):
     paths = paths_of(warehouse.sound("order"))
     estimates = {row.field_path: row for row in run(schemas.infer_schema_sampled).collect()}
-    assert {path for path, seen in paths.items() if len(seen.rows) >= 200} <= set(estimates) <= set(paths)
+    common = {path for path, seen in paths.items() if len(seen.rows) >= 200}
+    assert common <= set(estimates) <= set(paths)
     for path, estimate in estimates.items():
         records, lists = len(paths[path].rows), len(paths[path].list_rows)
         assert abs(estimate.estimated_records - records) <= 20 * math.sqrt(records) + 10
@@ -83,7 +84,10 @@ def test_auto_main_table(run, warehouse):
             if path in lists or in_lists.intersection(ancestors):
                 in_lists.add(element)
                 continue
-            cells = {f"{path}._{name}".lstrip("."): element.value(f"_{name}") for name in element.attributes}
+            cells = {
+                f"{path}._{name}".lstrip("."): element.value(f"_{name}")
+                for name in element.attributes
+            }
             for field, value in {**cells, path: element.value()}.items():
                 if field and value is not None:
                     column = field.replace(".", "_") + "__VALUE" * paths[field].is_nested
@@ -93,9 +97,14 @@ def test_auto_main_table(run, warehouse):
 
 def test_unnest_nested_records(run, warehouse):
     def entries(entry, trail, parent):
-        inner = [e for container in entry.children("Components") for e in container.children("Record")]
+        inner = [
+            e for container in entry.children("Components") for e in container.children("Record")
+        ]
         below = [row for n, e in enumerate(inner, 1) for row in entries(e, f"{trail}.{n}", trail)]
-        return [(trail, parent, trail.count("."), entry.value("_ID"), entry.value("Name"), len(below)), *below]
+        return [
+            (trail, parent, trail.count("."), entry.value("_ID"), entry.value("Name"), len(below)),
+            *below,
+        ]
 
     expected = [
         (row.record_id, *entry)

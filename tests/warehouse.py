@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 
 from tests import model
 
-ROW_TAGS = {"order": "Order", "transaction": "Transaction", "patient": "Patient", "catalog": "Record"}
+ROW_TAGS = {
+    "order": "Order",
+    "transaction": "Transaction",
+    "patient": "Patient",
+    "catalog": "Record",
+}
 
 
 class Warehouse:
@@ -105,10 +110,17 @@ def order_values(order: model.Element) -> tuple:
         order.value("_Status"),
         *(order.value(f"Customer._{name}") for name in ("CustomerID", "Name", "Email")),
         order.value("Customer._MemberSince", "date"),
-        *(order.value(f"Payment._{name}") for name in ("PaymentMethod", "CardType", "LastFourDigits")),
+        *(
+            order.value(f"Payment._{name}")
+            for name in ("PaymentMethod", "CardType", "LastFourDigits")
+        ),
         order.value("Payment._Amount", "decimal"),
         order.value("Notes"),
-        *(order.value(f"{kind}Address.{name}") for kind in ("Shipping", "Billing") for name in address),
+        *(
+            order.value(f"{kind}Address.{name}")
+            for kind in ("Shipping", "Billing")
+            for name in address
+        ),
     )
 
 

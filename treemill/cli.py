@@ -10,7 +10,6 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from treemill import storage
 from treemill.jobs.discover import ingest_unknown_files
@@ -23,17 +22,13 @@ from treemill.jobs.maintenance import compact_table
 from treemill.jobs.repair import repair_files
 from treemill.jobs.split import RECORDS_PER_CHUNK, split_files
 from treemill.jobs.transcode import transcode
-from treemill.jobs.validate import ValidationError, write_quality_report
+from treemill.jobs.validate import ValidationError, write_lint_report, write_quality_report
 from treemill.plans.feeds import LAYOUTS
 from treemill.plans.layout import Layout, LayoutError
 from treemill.plans.mapping import MappingError, TableSpec, parse_mapping
 from treemill.plans.rules import parse_rules
 from treemill.session import build_session
-from treemill.sinks.parquet import write_table
-from treemill.sources.files import list_files
 from treemill.sources.framing import read_xml_records
-from treemill.sources.lint import lint_files
-from treemill.sources.spans import plan_spans
 from treemill.streaming.files import load_arriving_files
 
 log = logging.getLogger(__name__)
@@ -109,10 +104,8 @@ def _infer(spark: SparkSession, args: Namespace) -> None:
 
 def _lint(spark: SparkSession, args: Namespace) -> bool:
     """write a table that says which files are well-formed and where records are corrupt"""
-    verdicts = lint_files(plan_spans(list_files(spark, args.input, args.pattern), args.row_tag))
-    report = write_table(verdicts, args.output, metrics={"bad": F.count_if(~F.col("well_formed"))})
-    log.info("%d of %d files are not well-formed", report.metrics["bad"], report.row_count)
-    return report.metrics["bad"] > 0
+    _, malformed = write_lint_report(spark, args.input, args.output, args.row_tag, args.pattern)
+    return malformed > 0
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +170,9 @@ _ARGUMENTS = {
     "--layout": dict(help="a JSON file with the records' schema"),
     "--pattern": dict(default="*.xml", help="which file names to read (default: %(default)s)"),
     "--files": dict(type=_count, help="files for the main table; child tables get half as many"),
-    "--records-per-chunk": dict(type=_count, default=RECORDS_PER_CHUNK, help="default: %(default)s"),
+    "--records-per-chunk": dict(
+        type=_count, default=RECORDS_PER_CHUNK, help="at most this many (default: %(default)s)"
+    ),
     "--required": dict(nargs="+", default=(), help="main table columns that must be filled"),
     "--own-encodings": dict(action="store_true", help="read each file in the encoding it names"),
     "--keep-corrupt": dict(action="store_true", help="write the text of corrupt records as well"),

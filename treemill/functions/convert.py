@@ -33,7 +33,8 @@ _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _LOCAL_TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_ZONED_TIME = _LOCAL_TIME + r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_UTC_TIME = _LOCAL_TIME + "Z?"
+_OFFSET_TIME = _LOCAL_TIME + r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
 
 def convert(text: str, data_type: DataType) -> Column:
@@ -67,10 +68,10 @@ def convert_sql(text: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return text
     branches = (
-        f"WHEN {_has_form(text, form)} THEN {castable}"
+        f"WHEN {_has_form(text, form)} THEN try_cast({castable} AS {target})"
         for form, castable in _castable_forms(text, data_type).items()
     )
-    return f"try_cast(CASE {' '.join(branches)} END AS {target})"
+    return f"CASE {' '.join(branches)} END"
 
 
 def is_positive_number_sql(text: str) -> str:
@@ -111,6 +112,9 @@ def _castable_forms(text: str, data_type: DataType) -> dict[str, str]:
         case DateType():
             return {_DATE: text}
         case TimestampType():
-            in_utc = f"concat(btrim({text}, {literal(WHITE_SPACE)}), 'Z')"
-            return {_ZONED_TIME: text, _LOCAL_TIME: in_utc}
+            # The cast refuses offsets beyond 18 hours, so they are subtracted here.
+            bare = f"btrim({text}, {literal(WHITE_SPACE + 'Z')})"
+            local = f"try_cast(concat(left({bare}, length({bare}) - 6), 'Z') AS timestamp_ltz)"
+            offset = f"try_cast(right({bare}, 6) AS INTERVAL HOUR TO MINUTE)"
+            return {_UTC_TIME: f"concat({bare}, 'Z')", _OFFSET_TIME: f"{local} - {offset}"}
     raise TypeError(f"text cannot be converted to {data_type.simpleString()}")

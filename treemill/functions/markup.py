@@ -17,6 +17,10 @@ ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"
 # The characters that XML 1.0 allows nowhere, as a class for regular expressions.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
+# An attribute's value in a tag that may be damaged. It may hold a stray "<", but none after a ">",
+# since that looks more like a lost quote followed by the next tag.
+QUOTED_VALUE = r""""[^">]*+[^"<]*+"|'[^'>]*+[^'<]*+'"""
+
 _FORBIDDEN_OR_ALL_BLANK = rf"\A[\x00-\x20\ufffe\uffff]++\z|{FORBIDDEN_CHARACTERS}"
 _NEEDS_CARE = r"""[\x00-\x1f&<>"'\ufffe\uffff]"""
 

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import Column
 
-from treemill.functions.markup import FORBIDDEN_CHARACTERS, escape_string, start_tag
+from treemill.functions.markup import FORBIDDEN_CHARACTERS, QUOTED_VALUE, escape_string, start_tag
 from treemill.functions.tree import find_fault, per_record
 
 _MENDED = "array<struct<record_xml: string, is_repaired: boolean>>"
@@ -16,7 +16,7 @@ _NAME = r"(?:[^\W\d]|:)[\w.:-]*+"
 _TOKEN = re.compile(
     rf"""(?sx) <!--.*?(?:-->|\Z) | <\?.*?(?:\?>|\Z) | <!\[CDATA\[ (?P<cdata> .*? ) (?:]]>|\Z)
     | </ (?P<closes> {_NAME} ) \s*+ >
-    | < (?P<opens> {_NAME} ) (?P<rest> (?: \s (?: "[^">]*+[^"<]*+" | '[^'>]*+[^'<]*+' | [^<>] )*+ | / )? ) >
+    | < (?P<opens> {_NAME} ) (?P<rest> (?: \s (?: {QUOTED_VALUE} | [^<>] )*+ | / )? ) >
     | (?: </? (?: {_NAME} (?: \s [^<]*+ | / )? )? | <![^<>]*+ ) \Z
     | (?P<text> <?[^<]*+ )"""
 )

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.functions.markup import start_tag
@@ -83,7 +83,7 @@ def invented_order(order: Column, items_per_order: int, tags_per_order: int, see
             Tax=(price * quantity / 10).cast(MONEY),
         )
 
-    customer = draw("customer", max(1, min(orders // 4, 2**31 - 1)))
+    customer = draw("customer", 1_000_000)
     address = _record(
         Street=F.format_string("%d Mill Lane", draw("street", 999) + 1),
         City=F.lit("Sampleton"),

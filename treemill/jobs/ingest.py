@@ -68,12 +68,12 @@ def ingest_files(
 
 
 def with_record_ids(records: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give each record a unique ``record_id``; stage the result before deriving two tables from it."""
+    """Give each record a unique ``record_id``; stage the result before two tables use it."""
     return records.withColumn("record_id", F.monotonically_increasing_id() + first_id)
 
 
 def stage_records(records: DataFrame, layout: Layout, path: str) -> WrittenTable:
-    """Parse records once into a nested Parquet table, from which extractions read only their part."""
+    """Parse records once into nested Parquet, from which extractions read only their part."""
     metrics = {"corrupt": F.count(CORRUPT_RECORD), "last_id": F.max("record_id")}
     with scoped_settings(records.sparkSession, CASE_SENSITIVE):
         staged = write_table(parse_records(records, layout), path, metrics=metrics)
@@ -117,4 +117,5 @@ def load_records(
         written = write_tables(flat, output_folder, files, partition)
     for name, table in written.items():
         log.info("%s: %d rows in %s", name, table.row_count, table.path)
-    return LoadReport(staged.row_count, staged.metrics["corrupt"], staged.metrics["last_id"], written)
+    corrupt_records, last_record_id = staged.metrics["corrupt"], staged.metrics["last_id"]
+    return LoadReport(staged.row_count, corrupt_records, last_record_id, written)

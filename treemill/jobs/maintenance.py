@@ -69,7 +69,7 @@ def remove_copies(rows: DataFrame, key: str, target: str) -> tuple[WrittenTable,
 
 
 def reload_partitions(path: str, arrivals: DataFrame, partition_by: str, key: str) -> None:
-    """Merge late rows into a partitioned table, reading and replacing only the partitions they touch.
+    """Merge late rows into a table, reading and replacing only the partitions that they touch.
 
     Rows that share ``key`` are kept once, so the same arrivals may be applied again. Replacing a
     folder is no atomic step, so the merged partitions are first stored in ``_reload``; a run that

@@ -50,17 +50,18 @@ def check_mappings(mappings: DataFrame, layouts: Mapping[str, Layout]) -> DataFr
 
 def usable_tables(mappings: DataFrame, layouts: Mapping[str, Layout]) -> list[MappedTable]:
     """Return the tables that can be loaded, and log every other one with its reason."""
-    rows = mappings.orderBy("mapping_name").limit(MAX_MAPPINGS + 1).collect()
+    by_name = mappings.select("mapping_name", "row_tag", "mapping_json").orderBy("mapping_name")
+    rows = by_name.limit(MAX_MAPPINGS + 1).collect()
     if len(rows) > MAX_MAPPINGS:
         raise ValueError(f"more than {MAX_MAPPINGS} mappings; run them in several jobs")
     usable = []
-    for row in rows:
-        for found in check_mapping(row.mapping_json, layouts.get(row.row_tag)):
+    for name, row_tag, mapping_json in rows:
+        for found in check_mapping(mapping_json, layouts.get(row_tag)):
             if found.verdict == OK:
-                usable.append(MappedTable(row.mapping_name, row.row_tag, found.table, found.list_path))
+                usable.append(MappedTable(name, row_tag, found.table, found.list_path))
             else:
                 what = "all tables" if found.table_name is None else found.table_name
-                log.warning("%s: skipping %s (%s)", row.mapping_name, what, found.verdict)
+                log.warning("%s: skipping %s (%s)", name, what, found.verdict)
     return usable
 
 

@@ -40,11 +40,6 @@ class SplitReport:
     record_count: int
     chunk_count: int
 
-    @property
-    def rejected(self) -> DataFrame:
-        """The input files that are not well-formed."""
-        return self.inputs.filter(~F.col("well_formed"))
-
     @property
     def records_per_chunk(self) -> float | None:
         return self.record_count / self.chunk_count if self.chunk_count else None

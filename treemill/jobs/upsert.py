@@ -13,13 +13,13 @@ from pyspark.sql.types import LongType
 from treemill.commits import CommitLog
 from treemill.frames import union_all
 from treemill.functions.convert import convert
-from treemill.jobs.ingest import stage_records
 from treemill.operators.extract import extract_table
 from treemill.operators.family import is_placeholder
 from treemill.operators.joins import join_skewed
-from treemill.operators.parse import CORRUPT_RECORD
+from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import ORDER_ITEMS, ORDER_LAYOUT, ORDER_MAIN, ORDER_TABLES, ORDER_TAGS
-from treemill.plans.mapping import AUDIT_SOURCES, MAIN_TABLE, TableSpec
+from treemill.plans.mapping import MAIN_TABLE, TableSpec
+from treemill.session import CASE_SENSITIVE, scoped_settings
 from treemill.sinks.parquet import write_table, write_tables
 from treemill.staging import scratch_folder
 
@@ -28,19 +28,21 @@ log = logging.getLogger(__name__)
 Tables = Mapping[str, DataFrame]
 
 _CHILDREN = (ORDER_ITEMS, ORDER_TAGS)
+_HISTORY_COLUMNS = ("origin", "origin_id", "change_kind")
 
 
 class OrderStore:
     """The main, item and tag tables with one version of each order.
 
-    Every merge writes a new generation of all three and commits it last, so readers see either all
-    of a merge or none of it. What a merge could not use lies beside its tables as ``set_aside_*``.
+    The first merge starts from the ``initial`` tables of plain loads, copies and all. Every merge
+    writes a new generation of all three and commits it last, so readers see either all of a merge
+    or none of it. What a merge could not use lies beside its tables as ``set_aside_*``.
+
     Main rows say where they came from (``origin``, ``origin_id``) and what the merge did with them
     (``change_kind``); child rows say whether they are placeholders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: Tables) -> None:
-        """``initial`` are the tables of plain loads, copies and all, that the first merge starts from."""
         self._spark, self._folder, self._initial = spark, folder, initial
         self._commits = CommitLog(folder)
 
@@ -53,11 +55,10 @@ class OrderStore:
         """Read a table of the latest generation."""
         if self.generation:
             return self._spark.read.parquet(f"{self._folder}/generation-{self.generation}/{name}")
-        rows = self._initial[name]
+        rows = self._initial[name].distinct()
         if name == MAIN_TABLE:
-            origin = {"origin": F.lit("stored"), "origin_id": F.col("id")}
-            return rows.dropDuplicates(["id"]).withColumns(origin)
-        return rows.dropDuplicates(["child_id"]).withColumn("is_placeholder", is_placeholder(rows))
+            return rows.selectExpr("*", "'stored' AS origin", "id AS origin_id")
+        return rows.withColumn("is_placeholder", is_placeholder(rows))
 
     def merge(self, records: DataFrame) -> bool:
         """Replace each order whole, children included, by its latest version; tell if any changed.
@@ -66,71 +67,81 @@ class OrderStore:
         stored row, then the higher id. Records that were merged before change nothing. Winners are
         chosen from keys alone, so only their rows are moved.
         """
+        generation = self.generation
         current = {table.name: self.read(table.name) for table in ORDER_TABLES}
-        target = f"{self._folder}/generation-{self.generation + 1}"
-        received = records.select(
-            "record_id", "source_file", F.col("received_at").alias("ingestion_timestamp"), "record_xml"
-        )
+        free_id = _first_free_id(current if generation else self._initial)
         with scratch_folder(self._spark) as scratch:
-            feed = stage_records(received, ORDER_LAYOUT.as_text(), f"{scratch}/feed").rows
-            feed = feed.withColumn("order_id", convert("_OrderID", LongType()))
-            free_id = _first_free_id(current)
+            feed = _stage_feed(records, f"{scratch}/feed")
             winners = write_table(
                 _winners(current[MAIN_TABLE], feed, free_id),
                 f"{scratch}/winners",
                 metrics={"changed": F.count_if(F.col("change_kind") != "kept")},
             )
-            log.info("%d of %d orders are new or updated", winners.metrics["changed"], winners.row_count)
+            changed = winners.metrics["changed"]
+            log.info("%d of %d orders are new or updated", changed, winners.row_count)
 
-            output = {"set_aside_records": _unusable_records(records, feed)}
-            is_change = bool(winners.metrics["changed"]) or not self.generation
-            if is_change:
+            output = {"set_aside_records": _unusable_records(feed)}
+            is_new_generation = changed > 0 or not generation
+            if is_new_generation:
                 output |= _merged(current, feed, winners.rows, free_id)
-            if not self.generation:
+            if not generation:
                 output |= _unusable_rows(current)
-            write_tables(output, target)
-        if is_change:
-            self._commits.commit(self.generation + 1, orders=winners.row_count, **winners.metrics)
-        return is_change
+            write_tables(output, f"{self._folder}/generation-{generation + 1}")
+        if is_new_generation:
+            self._commits.commit(generation + 1, orders=winners.row_count, changed=changed)
+        return is_new_generation
 
 
 def _first_free_id(tables: Tables) -> int:
     ids = union_all(
-        rows.select(F.col("id" if name == MAIN_TABLE else "child_id").alias("id"))
+        rows.selectExpr("id" if name == MAIN_TABLE else "child_id AS id")
         for name, rows in tables.items()
     )
-    return max(ids.agg(F.max("id")).first()[0] or 0, 0) + 1
+    return ids.selectExpr("greatest(max(id), 0) + 1").first()[0]
+
+
+def _stage_feed(records: DataFrame, path: str) -> DataFrame:
+    """Parse the records once; those without an ``order_id`` keep their ``text``."""
+    received = records.selectExpr(
+        "record_id",
+        "source_file",
+        "received_at AS ingestion_timestamp",
+        "record_xml",
+        "record_xml AS text",
+    )
+    with scoped_settings(records.sparkSession, CASE_SENSITIVE):
+        feed = (
+            parse_records(received, ORDER_LAYOUT.as_text())
+            .withColumn("order_id", convert("_OrderID", LongType()))
+            .withColumn("text", F.when(F.isnull("order_id"), F.col("text")))
+        )
+        return write_table(feed, path).rows
 
 
 def _winners(main: DataFrame, feed: DataFrame, free_id: int) -> DataFrame:
     """Return each order's ``id`` from now on, its ``origin_id`` and its ``change_kind``."""
-    stored = main.selectExpr(
-        "order_id", "ingestion_timestamp", "origin = 'feed' AS from_feed", "origin_id", "id"
-    )
-    received = feed.selectExpr(
-        "order_id", "ingestion_timestamp", "true AS from_feed", "record_id AS origin_id", "null AS id"
-    )
+    shared = ("order_id", "ingestion_timestamp")
+    stored = main.selectExpr(*shared, "origin = 'feed' AS from_feed", "origin_id", "id")
+    received = feed.selectExpr(*shared, "true AS from_feed", "record_id AS origin_id", "NULL AS id")
     # A record that meets its own stored row ties with it up to the id, which only that row has.
     precedence = F.struct("ingestion_timestamp", "from_feed", "origin_id", "id")
-    best = (
+    return (
         stored.unionByName(received)
         .dropna(subset="order_id")
         .groupBy("order_id")
         .agg(F.max(precedence).alias("winner"), F.count("id").alias("stored_rows"))
-    )
-    change_kind = (
-        F.when(F.col("winner.id").isNotNull(), "kept")
-        .when(F.col("stored_rows") > 0, "updated")
-        .otherwise("inserted")
-    )
-    return best.select(
-        F.coalesce("winner.id", F.monotonically_increasing_id() + free_id).alias("id"),
-        "winner.origin_id",
-        change_kind.alias("change_kind"),
+        .selectExpr(
+            f"coalesce(winner.id, monotonically_increasing_id() + {free_id}) AS id",
+            "winner.origin_id",
+            """CASE WHEN winner.id IS NOT NULL THEN 'kept'
+                    WHEN stored_rows > 0 THEN 'updated'
+                    ELSE 'inserted' END AS change_kind""",
+        )
     )
 
 
-def _merged(current: Tables, feed: DataFrame, winners: DataFrame, free_id: int) -> dict:
+def _merged(current: Tables, feed: DataFrame, winners: DataFrame, free_id: int) -> Tables:
+    """Return the three tables, made of the stored rows and the records that won."""
     is_kept = F.col("change_kind") == "kept"
     kept = winners.filter(is_kept).select("id", "change_kind")
     arrived = (
@@ -139,35 +150,39 @@ def _merged(current: Tables, feed: DataFrame, winners: DataFrame, free_id: int)
         .withColumns({"record_id": F.col("id"), "origin": F.lit("feed")})
     )
 
-    def new_rows(spec: TableSpec, like: TableSpec) -> DataFrame:
-        types = current[like.name].schema
-        mapped = [name for name, source in like.columns.items() if source not in AUDIT_SOURCES]
-        typed = {name: convert(name, types[name].dataType) for name in mapped}
-        return extract_table(arrived, spec).withColumns(typed)
+    def new_rows(spec: TableSpec) -> DataFrame:
+        stored_types = {field.name: field.dataType for field in current[spec.name].schema}
+        return extract_table(arrived, replace(spec, types=stored_types))
+
+    main_columns = ORDER_MAIN.columns | {name: name for name in _HISTORY_COLUMNS}
+    kept_main = current[MAIN_TABLE].drop("change_kind").join(kept, "id")
+    merged = {MAIN_TABLE: kept_main.unionByName(new_rows(TableSpec(MAIN_TABLE, main_columns)))}
 
-    lineage = {name: name for name in ("origin", "origin_id", "change_kind")}
-    new_main = new_rows(replace(ORDER_MAIN, columns=ORDER_MAIN.columns | lineage), ORDER_MAIN)
-    merged = {MAIN_TABLE: current[MAIN_TABLE].drop("change_kind").join(kept, "id").unionByName(new_main)}
-    kept_parents = kept.select(F.col("id").alias("parent_id"))
+    kept_parents = kept.selectExpr("id AS parent_id")
     for spec in _CHILDREN:
-        old = join_skewed(current[spec.name], kept_parents, ["parent_id"], "child_id", "semi")
-        new = new_rows(replace(spec, positions=("position",), row_id="child_id"), spec).withColumns(
+        stored = current[spec.name]
+        old = join_skewed(stored, kept_parents, ["parent_id"], "child_id", "semi")
+        new = new_rows(replace(spec, positions=("position",), row_id="child_id")).withColumns(
             {"child_id": F.col("child_id") + free_id, "is_placeholder": F.col("position") == 0}
         )
-        merged[spec.name] = old.unionByName(new.drop("position")).select(current[spec.name].columns)
+        merged[spec.name] = old.unionByName(new.drop("position")).select(stored.columns)
     return merged
 
 
-def _unusable_records(records: DataFrame, feed: DataFrame) -> DataFrame:
-    reason = F.nvl2(CORRUPT_RECORD, F.lit("corrupt"), F.lit("no_order_id")).alias("reason")
-    return records.join(feed.filter(F.isnull("order_id")).select("record_id", reason), "record_id")
+def _unusable_records(feed: DataFrame) -> DataFrame:
+    return feed.filter("order_id IS NULL").selectExpr(
+        "record_id",
+        "source_file",
+        "text AS record_xml",
+        f"nvl2({CORRUPT_RECORD}, 'corrupt', 'no_order_id') AS reason",
+    )
 
 
-def _unusable_rows(current: Tables) -> dict:
-    """Stored orders without an order id, their children, and children without any parent."""
+def _unusable_rows(current: Tables) -> Tables:
+    """Return stored orders without an order id, their children, and children without a parent."""
     main = current[MAIN_TABLE]
-    keyed = main.dropna(subset="order_id").select(F.col("id").alias("parent_id"))
-    unusable = {f"set_aside_{MAIN_TABLE}": main.filter(F.isnull("order_id"))}
+    keyed = main.dropna(subset="order_id").selectExpr("id AS parent_id")
+    unusable = {f"set_aside_{MAIN_TABLE}": main.filter("order_id IS NULL")}
     for spec in _CHILDREN:
         strays = join_skewed(current[spec.name], keyed, ["parent_id"], "child_id", "anti")
         unusable[f"set_aside_{spec.name}"] = strays

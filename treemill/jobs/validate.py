@@ -1,4 +1,4 @@
-"""Checks that jobs run on their own output, and the scheduled quality report."""
+"""Checks of input files, of a job's own output, and of loaded tables."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.operators.quality import check_rules
 from treemill.plans.rules import Rule
 from treemill.sinks.parquet import write_table
+from treemill.sources.files import list_files
 from treemill.sources.lint import lint_files
-from treemill.sources.spans import Spans
+from treemill.sources.spans import Spans, plan_spans
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,16 @@ def require_equal(what: str, found: int, expected: int) -> None:
         raise ValidationError(f"{what}: expected {expected}, found {found}")
 
 
+def write_lint_report(
+    spark: SparkSession, input_path: str, path: str, row_tag: str, pattern: str = "*.xml"
+) -> tuple[DataFrame, int]:
+    """Store the rows of :func:`lint_files`; return them and the number of malformed files."""
+    verdicts = lint_files(plan_spans(list_files(spark, input_path, pattern), row_tag))
+    report = write_table(verdicts, path, metrics={"malformed": F.count_if(~F.col("well_formed"))})
+    log.info("%d of %d files are not well-formed", report.metrics["malformed"], report.row_count)
+    return report.rows, report.metrics["malformed"]
+
+
 def verify_chunks(chunks: Spans, expected_records: int) -> None:
     """Read written chunks back, and require that all are well-formed and no record is missing."""
     malformed, records = (

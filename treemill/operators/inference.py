@@ -55,7 +55,7 @@ def infer_fields(parsed: DataFrame, *group_by: str) -> DataFrame:
 
 
 def collect_fields(fields: DataFrame) -> list[Row]:
-    """Fetch the rows of :func:`infer_fields`, each after its parent, to define columns from them."""
+    """Fetch the rows of :func:`infer_fields`, each after its parent, to define columns by."""
     rows = fields.orderBy("xpath").limit(MAX_PATHS + 1).collect()
     if len(rows) > MAX_PATHS:
         raise ValueError(f"the feed has over {MAX_PATHS} paths; declare a layout for those needed")

@@ -5,16 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treemill.frames import estimated_bytes
 from treemill.functions.keys import salt
 from treemill.staging import checkpoint, stage
 
-# A key is hot if it would fill more than this part of an average shuffle partition by itself,
-# and has more rows than any task gets through in a moment.
-HOT_SHARE_OF_PARTITION = 0.25
+# A key is cut into pieces of this part of an average shuffle partition. Pieces land at random, so
+# it takes many small ones to fill the partitions evenly.
+HOT_SHARE_OF_PARTITION = 0.05
 MIN_ROWS_PER_SALT = 500
 
 _BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
@@ -72,8 +72,11 @@ def _join_salted(
     # The shares add up to one, so there are at most partitions / HOT_SHARE_OF_PARTITION hot keys.
     hot = F.broadcast(checkpoint(hot.filter(F.col("salts") > 1)))
 
-    left, right = (side.select("*", key_hash).join(hot, "key_hash", "left") for side in (rows, other))
+    def salted(side: DataFrame, its_salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(hot, "key_hash", "left")
+        return marked.select(*side.columns, its_salt.alias("salt"))
+
     salts = F.coalesce("salts", F.lit(1))
-    left = left.select(*rows.columns, salt(row_id, salts).alias("salt"))
-    right = right.select(*other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    left = salted(rows, salt(row_id, salts))
+    right = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "salt"], how).drop("salt")

@@ -98,8 +98,8 @@ def unnest_records(
             "ancestors_parent": F.expr("substring_index(entry, '/', greatest(2 * level - 1, 0))"),
         }
     )
-    in_document_order = F.substring_index("ancestor", "/", -1).try_cast("int")
-    siblings = Window.partitionBy("record_id", "level", "ancestors_parent").orderBy(in_document_order)
+    path_no = F.substring_index("ancestor", "/", -1).try_cast("int")
+    siblings = Window.partitionBy("record_id", "level", "ancestors_parent").orderBy(path_no)
     steps = steps.withColumns(
         {
             "place": F.dense_rank().over(siblings),

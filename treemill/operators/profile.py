@@ -77,7 +77,7 @@ def size_quantiles(sizes: DataFrame, group_by: str, size: str) -> DataFrame:
 
 
 def estimate_distinct(rows: DataFrame, group_by: str, key: str) -> DataFrame:
-    """Per group, count rows and keyed rows, and estimate the distinct keys without shuffling them."""
+    """Per group, count rows and keyed rows, and estimate the distinct keys with a sketch."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_LOG_BUCKETS))
     return rows.groupBy(group_by).agg(
         F.count("*").alias("row_count"),

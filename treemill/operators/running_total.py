@@ -15,7 +15,8 @@ def with_total_before(rows: DataFrame, order_by: str, amount: str, name: str) ->
     of the ranges before it; that broadcast has one row per shuffle partition. ``rows`` is read
     twice, to find the ranges and to fill them.
     """
-    ranged = checkpoint(rows.repartitionByRange(order_by).withColumn("range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(order_by)
+    ranged = checkpoint(in_ranges.withColumn("range", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.orderBy("range").rowsBetween(*before)
     earlier_rows = Window.partitionBy("range").orderBy(order_by).rowsBetween(*before)

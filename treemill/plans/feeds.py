@@ -19,6 +19,10 @@ from treemill.plans.mapping import MAIN_TABLE, TableSpec
 TEXT = StringType()
 MONEY = DecimalType(18, 2)
 
+ORDER_ROOT = "Orders"
+CANCELLED = "Cancelled"
+UNKNOWN = "UNKNOWN"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -43,8 +47,6 @@ _ITEM = {
     "Tax": MONEY,
 }
 ITEM_LAYOUT = Layout.of("Item", _ITEM)
-ORDER_ROOT = "Orders"
-CANCELLED = "Cancelled"
 ORDER_LAYOUT = Layout.of(
     "Order",
     {

@@ -13,16 +13,17 @@ from treemill.jobs.maintenance import remove_copies
 from treemill.operators import profile
 from treemill.operators.parse import parse_sound_records
 from treemill.operators.versions import classify_repeats, keep_first
-from treemill.plans.feeds import CATALOG, MONEY, ORDER_LAYOUT, ORDERS, TEXT
+from treemill.plans.feeds import CATALOG, MONEY, ORDER_LAYOUT, ORDERS, TEXT, UNKNOWN
 from treemill.plans.layout import Layout
 from treemill.sources.tables import read_records, read_table
 from treemill.staging import new_folder
 
-UNKNOWN = "UNKNOWN"
+# In compact form the first tag ends at the first ">" and no value holds a quote.
+_COMPACT_ORDER_ID = r'\A<Order(?: [^=>]++="[^"]*+")*? OrderID="([^"]*)"'
 
 
 def clean_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read each stored payment amount four ways: safely, with a default, stripped, and as a flag."""
+    """Read each stored payment amount safely, with a default, stripped, and as a flag."""
     amount = "payment_amount"
     orders = read_table(spark, sf_dir, "stored_orders").select("id", amount).distinct()
     return orders.select(
@@ -96,8 +97,7 @@ def compact_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def find_resent_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say for each later record of an order whether it repeats an earlier one or revises it."""
-    # In compact form the first tag ends at the first ">" and no value holds a quote.
-    order_id = F.regexp_extract("compact_xml", r'\A<Order(?: [^=>]++="[^"]*+")*? OrderID="([^"]*)"', 1)
+    order_id = F.regexp_extract("compact_xml", _COMPACT_ORDER_ID, 1)
     compact = _with_compact_form(read_records(spark, sf_dir, ORDERS))
     records = compact.withColumn("order_id", order_id).select(
         "record_id",

@@ -78,7 +78,7 @@ def stable_row_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per real order item, with the exact product of its quantity and unit price."""
-    columns = {name: feeds.ORDER_ITEMS.columns[name] for name in ("item_id", "quantity", "unit_price")}
+    columns = feeds.ORDER_ITEMS.select("item_id", "quantity", "unit_price")
     table = TableSpec("lines", {"record_id": "record_id", **columns}, positions=("item_no",))
     lines = shred_sound(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, table)
     return lines.withColumn("line_total", F.col("quantity") * F.col("unit_price"))
@@ -86,17 +86,18 @@ def line_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_loadable_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders that have an id, a customer and a status other than ``Cancelled``."""
-    names = ("order_id", "order_date", "customer_id", "status")
-    columns = {"record_id": "record_id", **{name: feeds.ORDER_MAIN.columns[name] for name in names}}
-    orders = shred_sound(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, TableSpec("orders", columns))
-    return orders.dropna(subset=["order_id", "customer_id"]).filter(F.col("status") != feeds.CANCELLED)
+    columns = feeds.ORDER_MAIN.select("order_id", "order_date", "customer_id", "status")
+    required = ("order_id", "customer_id")
+    table = TableSpec("orders", {"record_id": "record_id", **columns}, required=required)
+    orders = shred_sound(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, table)
+    return orders.filter(F.col("status") != feeds.CANCELLED)
 
 
 def unify_order_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order items whose status, product and category may each be an attribute or an element."""
     item = {"_ProductName": TEXT, "ProductName": TEXT, "_Category": TEXT, "Category": TEXT}
-    order = {"_OrderID": LongType(), "_Status": TEXT, "Status": TEXT, "OrderItems": {"Item": [item]}}
-    layout = Layout.of(ORDERS.row_tag, order)
+    order = {"_OrderID": LongType(), "_Status": TEXT, "Status": TEXT}
+    layout = Layout.of(ORDERS.row_tag, {**order, "OrderItems": {"Item": [item]}})
     columns = {path.rpartition(".")[2]: path for path in ("record_id", *layout.leaves())}
     table = TableSpec("either_layout", columns, positions=("item_no",))
     return shred_sound(read_records(spark, sf_dir, ORDERS), layout, table, outer=True).select(

@@ -40,7 +40,7 @@ def stream_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the order files in three runs, the second of which first stops halfway; a row per file."""
+    """Load the order files in three runs, the second of which stops once; one row per file."""
     folder = new_folder(spark, "resumed")
     tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, feeds.ORDER_TABLES)
     first, second = _deliveries(spark, sf_dir)

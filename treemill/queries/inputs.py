@@ -27,8 +27,8 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     """Write each row of a file archive as ``<file_id>.xml``, and return the folder."""
     folder = folder or new_folder(archive.sparkSession, "files")
     content = "file_text" if "file_text" in archive.columns else "file_bytes"
-    name = F.concat(F.col("file_id").cast("string"), F.lit(".xml"))
-    write_whole_files(archive.select(name.alias("file_name"), F.col(content).alias("content")), folder)
+    files = archive.selectExpr("concat(file_id, '.xml') AS file_name", f"{content} AS content")
+    write_whole_files(files, folder)
     return folder
 
 

@@ -42,7 +42,8 @@ def ingest_orders_by_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_by_discovered_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the catalog files without a mapping; one row per written column, with its fill."""
     inputs = restore_files(read_table(spark, sf_dir, "catalog_files"))
-    report = ingest_unknown_files(spark, inputs, new_folder(spark, "catalog"), feeds.CATALOG.row_tag)
+    output = new_folder(spark, "catalog")
+    report = ingest_unknown_files(spark, inputs, output, feeds.CATALOG.row_tag)
     columns = [
         (table_name, column_name, table.row_count, filled)
         for table_name, table in report.tables.written.items()
@@ -114,7 +115,7 @@ def trial_run_on_first_chunks(
 
 
 def stage_nested_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse the order feed once into a nested, typed table that keeps the text of corrupt records."""
+    """Parse the order feed once into a nested, typed table that keeps corrupt records' text."""
     records = read_records(spark, sf_dir, ORDERS).select("record_id", "record_xml")
     return stage_records(records, ORDER_LAYOUT, new_folder(spark, "nested-orders")).rows
 
@@ -139,10 +140,12 @@ def repair_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load only the transactions that are sound and whose time and amount, if given, convert."""
-    names = ("record_id", "transaction_id", "transaction_time", "amount", "currency", "account_number")
-    table = TableSpec("transactions", {name: feeds.TRANSACTION_MAIN.columns[name] for name in names})
-    records = read_records(spark, sf_dir, feeds.TRANSACTIONS)
-    written, _ = load_strictly(records, feeds.TRANSACTION_LAYOUT, table, new_folder(spark, "strict"))
+    columns = feeds.TRANSACTION_MAIN.select(
+        "record_id", "transaction_id", "transaction_time", "amount", "currency", "account_number"
+    )
+    table = TableSpec("transactions", columns)
+    records, output = read_records(spark, sf_dir, feeds.TRANSACTIONS), new_folder(spark, "strict")
+    written, _ = load_strictly(records, feeds.TRANSACTION_LAYOUT, table, output)
     return written.rows
 
 
@@ -194,7 +197,9 @@ def count_order_rows(tables: Mapping[str, DataFrame], group: Column, *more: Colu
     )
 
 
-def _write_mapped(spark: SparkSession, sf_dir: str, tables: list[MappedTable]) -> list[WrittenTable]:
+def _write_mapped(
+    spark: SparkSession, sf_dir: str, tables: list[MappedTable]
+) -> list[WrittenTable]:
     needed = {table.row_tag for table in tables}
     records = {f.row_tag: read_records(spark, sf_dir, f) for f in FEEDS if f.row_tag in needed}
     return write_mapped_tables(spark, tables, LAYOUTS, records, new_folder(spark, "mapped"))

@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treemill.functions.sql import expressions
 from treemill.jobs.export import export_tables
 from treemill.jobs.maintenance import compact_table, reload_partitions
-from treemill.plans.feeds import ORDER_LAYOUT, ORDER_ROOT, ORDER_TABLES
-from treemill.queries.cleaning import UNKNOWN
+from treemill.plans.feeds import ORDER_LAYOUT, ORDER_ROOT, ORDER_TABLES, UNKNOWN
 from treemill.queries.inputs import standard_tables
 from treemill.queries.reports import with_region
 from treemill.sinks.catalog import preview_folder, register_external_table
@@ -59,14 +59,15 @@ def reload_late_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ORDERS_PER_RELOADED_DATE_SQL = """
 SELECT order_date, count(*) AS row_count,
-       count(*) FILTER (ingestion_timestamp >= TIMESTAMPTZ '2024-02-22 00:00:00+00') AS arrived_rows,
+       count(*) FILTER (ingestion_timestamp >= TIMESTAMPTZ '2024-02-22 00:00:00+00')
+           AS arrived_rows,
        arrived_rows > 0 AS rewritten, min(id) AS min_id, max(id) AS max_id
 FROM (SELECT DISTINCT * FROM stored_orders) GROUP BY order_date
 """
 
 
 def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compact the items from the many files of a wide load; return the rows with their new files."""
+    """Compact the items from the many files of a wide load; return them with their new files."""
     folder, items = new_folder(spark, "compaction"), read_table(spark, sf_dir, "stored_items")
     scattered = write_table(items, f"{folder}/scattered", files=SMALL_FILES)
     compacted = compact_table(spark, scattered.path, f"{folder}/compacted").table
@@ -130,8 +131,9 @@ def preview_table_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_orders_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the three stored tables back out as order XML; return each order's record."""
     tables, folder = standard_tables(spark, sf_dir), new_folder(spark, "export")
-    return export_tables(ORDER_LAYOUT, ORDER_TABLES, tables, folder, ORDER_ROOT, {"Source": "treemill"})
+    attributes = {"Source": "treemill"}
+    return export_tables(ORDER_LAYOUT, ORDER_TABLES, tables, folder, ORDER_ROOT, attributes)
 
 
 def _partition_figures() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")]
+    return expressions("count(*) AS row_count", "min(id) AS min_id", "max(id) AS max_id")

@@ -38,7 +38,8 @@ WITH orders_checked AS (
            count(*) - count(*) FILTER (amount > 0 AND isfinite(amount)) AS amount_valid,
            count(*) FILTER (id NOT IN (SELECT parent_id FROM stored_items)) AS has_item_row
     FROM (SELECT *, TRY_CAST(regexp_extract(payment_amount,
-              '^[ \t\r\n]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t\r\n]*$', 1) AS DOUBLE) AS amount
+              '^[ \t\r\n]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t\r\n]*$', 1
+          ) AS DOUBLE) AS amount
           FROM stored_orders)
 ),
 children_checked AS (
@@ -184,7 +185,7 @@ _KEY_COLUMNS = {
 
 
 def find_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the values of the usual join and partition keys that are frequent enough to cause skew."""
+    """List the values of the usual join and partition keys that are frequent enough to skew."""
     keys = {name: read_table(spark, sf_dir, name).select(c) for name, c in _KEY_COLUMNS.items()}
     return profile.frequent_values(keys, HOT_KEY_SHARE)
 
@@ -210,7 +211,8 @@ _RECORD_SIZES_SQL = " UNION ALL ".join(
 
 LARGEST_RECORDS_SQL = f"""
 SELECT feed,
-       (row_number() OVER (PARTITION BY feed ORDER BY byte_count DESC, record_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY feed ORDER BY byte_count DESC, record_id))::INTEGER
+           AS place,
        record_id, source_file, record_no, byte_count
 FROM ({_RECORD_SIZES_SQL}) QUALIFY place <= 10
 """

@@ -11,9 +11,8 @@ from treemill.operators.family import nest_children, payload_columns, per_parent
 from treemill.operators.joins import join_lookup
 from treemill.operators.parse import parse_sound_records
 from treemill.operators.versions import keep_latest
-from treemill.plans.feeds import CANCELLED, ORDER_LAYOUT, ORDER_MAIN, ORDERS
+from treemill.plans.feeds import CANCELLED, ORDER_LAYOUT, ORDER_MAIN, ORDERS, UNKNOWN
 from treemill.plans.mapping import TableSpec
-from treemill.queries.cleaning import UNKNOWN
 from treemill.queries.inputs import stored_tables
 from treemill.sources.tables import read_records, read_table
 
@@ -50,7 +49,7 @@ def join_skewed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def salt_skewed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each stored order one of ten sub-keys of its customer, for jobs that group by customer."""
+    """Give each stored order one of ten sub-keys of its customer, to spread later groupings."""
     orders = read_table(spark, sf_dir, "stored_orders").select("id", "customer_id").distinct()
     return orders.withColumn("salted_key", salted_key("customer_id", "id"))
 
@@ -58,8 +57,9 @@ def salt_skewed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each stored order the number of its items and tags, and its goods and tax totals."""
     orders, items, tags = stored_tables(spark, sf_dir).values()
+    amounts = real_children(items).select("child_id", "parent_id", "quantity", "unit_price", "tax")
     item_totals = per_parent(
-        real_children(items).select("child_id", "parent_id", "quantity", "unit_price", "tax").distinct(),
+        amounts.distinct(),
         item_count=F.count("*"),
         goods_total=F.sum(F.col("quantity") * F.col("unit_price")),
         tax_total=F.sum("tax").cast("decimal(38,2)"),

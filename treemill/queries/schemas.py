@@ -59,7 +59,7 @@ def detect_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def schema_conflicts_between_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the catalog paths that are a list in only some chunks, or differ in type between them."""
+    """List the catalog paths that are a list in only some chunks, or have several types."""
     return inference.conflicting_fields(read_records(spark, sf_dir, CATALOG), CATALOG.row_tag)
 
 
@@ -120,7 +120,7 @@ def flatten_nested_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def strip_attribute_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the catalog's attributes plain names, although one is called ``Name`` like an element."""
+    """Give the catalog's attributes plain names, although one is named like an element."""
     fields = {"Name": TEXT, "Code": TEXT, "_ID": LongType(), "_Name": TEXT, "_Rev": IntegerType()}
     nested = parse_sound_records(_catalog(spark, sf_dir), Layout.of(CATALOG.row_tag, fields))
     return reshape.strip_attribute_prefix(nested.select(*fields, "record_id"))

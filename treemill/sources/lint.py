@@ -75,6 +75,7 @@ def _join_up(findings: DataFrame) -> DataFrame:
     in_order = "ORDER BY span_no, pos"
     level = f"sum(step) OVER (PARTITION BY source_file {in_order}) + int(step < 0)"
     on_level = f"PARTITION BY source_file, level, step = 0 {in_order}"
+    opened = f"lag(if(step > 0, name, NULL)) OVER ({on_level})"
     steps = (
         findings.selectExpr("* EXCEPT (outline)", "posexplode_outer(outline) AS (pos, tag)")
         .selectExpr("* EXCEPT (tag)", "tag.*")
@@ -83,7 +84,7 @@ def _join_up(findings: DataFrame) -> DataFrame:
             "*",
             "step > 0 AND level = 1 AS is_root",
             "step = 0 AND level < 1 AS is_outside",
-            f"step < 0 AND NOT name <=> lag(if(step > 0, name, NULL)) OVER ({on_level}) AS is_stray",
+            f"step < 0 AND NOT name <=> {opened} AS is_stray",
         )
     )
     verdict = expressions(

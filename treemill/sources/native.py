@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from treemill.functions.convert import convert, fails_to_convert_sql
+from treemill.functions.sql import quoted
+from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD
+
+_DEFAULTS = {"nullValue": "", "ignoreSurroundingSpaces": "false", "recursiveFileLookup": "true"}
 
 
 def scan_chunks(
@@ -12,15 +18,26 @@ def scan_chunks(
     row_tag: str,
     schema: StructType | None = None,
     pattern: str = "*.xml",
+    mode: str = "PERMISSIVE",
     **options: str,
 ) -> DataFrame:
     """Read chunk files as nested rows, with attributes as ``_name`` and empty values as null.
 
     This suits a quick look at chunks: without a schema it infers one, and ``options`` such as
-    ``samplingRatio``, ``mode``, ``excludeAttribute`` and ``ignoreNamespace`` go straight to the
-    source. It reads each file in one task and loses the rest of a file after a corrupt record, so
-    raw deliveries should go through :func:`treemill.sources.framing.read_xml_records`.
+    ``samplingRatio``, ``excludeAttribute`` and ``ignoreNamespace`` go straight to the source. It
+    knows no manifest, reads each file in one task and loses the rest of a file after a corrupt
+    record, so loads should go through :func:`treemill.sources.framing.read_xml_records`.
     """
-    defaults = {"nullValue": "", "ignoreSurroundingSpaces": "false", "recursiveFileLookup": "true"}
-    reader = spark.read.options(rowTag=row_tag, pathGlobFilter=pattern, **{**defaults, **options})
-    return reader.load(path, format="xml", schema=schema)
+    settings = {**_DEFAULTS, **options, "rowTag": row_tag, "pathGlobFilter": pattern, "mode": mode}
+    reader = spark.read.format("xml").options(**settings)
+    if schema is None or mode.upper() == "FAILFAST":
+        return reader.load(path, schema=schema)
+
+    # In every mode, the source fails on a record's own attribute that doesn't fit its type.
+    own = [f for f in schema if f.name.startswith(ATTRIBUTE_PREFIX) and f.name != VALUE_FIELD]
+    lenient = StructType([StructField(f.name, StringType()) if f in own else f for f in schema])
+    rows = reader.load(path, schema=lenient)
+    if mode.upper() == "DROPMALFORMED":
+        for field in own:
+            rows = rows.filter(f"NOT {fails_to_convert_sql(quoted(field.name), field.dataType)}")
+    return rows.withColumns({f.name: convert(quoted(f.name), f.dataType) for f in own})

@@ -10,15 +10,16 @@ import re
 from collections.abc import Iterator
 
 from treemill.functions.convert import SPACE
+from treemill.functions.markup import QUOTED_VALUE
 
 # The sections in which markup doesn't count: how each opens and how it closes.
 SECTIONS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
 
 # A ``<`` that follows a ``>`` with no quote between them. It never lies inside a row tag, because
-# a quoted value below may not hold one, and so text can be cut in front of it.
+# a quoted value may not hold one, and so text can be cut in front of it.
 TAG_BORDER = re.compile(r"""(?<=>)[^<>"']*+(?=<)""")
 
-_ATTRIBUTES = rf"""(?:{SPACE}(?:[^<>"'/]++|/(?!>)|"[^">]*+[^"<]*+"|'[^'>]*+[^'<]*+')*+)?"""
+_ATTRIBUTES = rf"""(?:{SPACE}(?:[^<>"'/]++|/(?!>)|{QUOTED_VALUE})*+)?"""
 
 
 def find_tokens(text: str, row_tag: str, position: int = 0) -> Iterator[re.Match]:

@@ -93,7 +93,8 @@ def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) ->
         return Spans(whole, row_tag, files.tasks, 0)
     large = Listing.of(rows.filter(f"size > {block_bytes}"))
     divided = _divide(large, row_tag, block_bytes).selectExpr("*", "false is_whole")
-    whole_tasks = task_count(spark, files.count - large.count, files.total_bytes - large.total_bytes)
+    whole_bytes = files.total_bytes - large.total_bytes
+    whole_tasks = task_count(spark, files.count - large.count, whole_bytes)
     return Spans(whole.unionByName(divided), row_tag, whole_tasks, large.tasks)
 
 

@@ -42,7 +42,8 @@ class KeyedTable:
         last = self._commits.latest()
         if last is None:
             raise FileNotFoundError(f"no batch has been written to {self.folder}")
-        return self._latest(self._read(spark, self._commits.details(last)["parts"])).drop("batch_no")
+        parts = self._commits.details(last)["parts"]
+        return self._latest(self._read(spark, parts)).drop("batch_no")
 
     def _read(self, spark: SparkSession, parts: list[int]) -> DataFrame:
         return spark.read.parquet(*(f"{self.folder}/batch-{number}" for number in parts))
