@@ -47,11 +47,16 @@ class IncrementalTables:
         self.folder, self.layout, self.tables = folder, layout, tables
         self._commits = CommitLog(folder)
 
+    @property
+    def load_count(self) -> int:
+        """The number of committed loads."""
+        return self._commits.latest() or 0
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read the committed loads of a table or of the ledger, with their ``load_no``."""
         reader = spark.read.schema(f"{FILES_SCHEMA}, load_no int") if name == LEDGER else spark.read
         rows = reader.parquet(f"{self.folder}/{folder_name(name)}")
-        return rows.filter(f"load_no <= {self._commits.latest() or 0}")
+        return rows.filter(f"load_no <= {self.load_count}")
 
     def load_new(self, files: DataFrame) -> LoadReport | None:
         """Load those rows of a listing whose names are new; if there are none, change nothing."""
@@ -65,7 +70,7 @@ class IncrementalTables:
 
     def begin(self, files: DataFrame) -> PendingLoad | None:
         """Note the new files in the ledger; the first load goes ahead even without any."""
-        last, first_id = self._commits.latest() or 0, 0
+        last, first_id = self.load_count, 0
         if last:
             files = files.join(self.read(files.sparkSession, LEDGER), "source_file", "anti")
             first_id = self._commits.details(last)["next_id"]

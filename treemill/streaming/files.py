@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from treemill import storage
+from treemill.frames import local_frame
 from treemill.jobs.incremental import IncrementalTables
+from treemill.sources.files import FILES_SCHEMA
 from treemill.streaming.runner import process_available
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -38,3 +40,6 @@ def load_arriving_files(
     process_available(
         files, tables.folder, lambda batch, _: tables.load_new(batch), poll_seconds=poll_seconds
     )
+    if not tables.load_count:
+        # Nothing has landed yet; an empty load creates the tables for their readers.
+        tables.load_new(local_frame(spark, [], FILES_SCHEMA))
