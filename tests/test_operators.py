@@ -9,7 +9,7 @@ from tests.warehouse import assert_rows, rows_of
 from treemill.frames import local_frame, spread
 from treemill.operators.extract import shred
 from treemill.operators.inference import MAX_LAYOUT_DEPTH, infer_layout
-from treemill.operators.joins import fits_broadcast, join_skewed
+from treemill.operators.joins import fits_broadcast, join_lookup, join_skewed
 from treemill.operators.nodes import unnest_records
 from treemill.operators.profile import frequent_values
 from treemill.operators.quality import check_rules
@@ -56,6 +56,12 @@ def test_a_salted_join_gives_no_task_a_hot_key_whole(spark, as_if_large):
     assert max(rows for _, rows, _ in rows_of(per_task)) < 30_000 / 4
 
 
+@pytest.mark.parametrize(("keys", "is_salted"), [(50, False), (10**7, True)])
+def test_only_a_small_lookup_is_broadcast(spark, as_if_large, capsys, keys, is_salted):
+    join_lookup(skewed_rows(spark), spark.range(keys).toDF("key"), "key", "id").explain()
+    assert ("salt" in capsys.readouterr().out) == is_salted
+
+
 @pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("7k", False), ("1MB", True)])
 def test_the_session_decides_what_may_be_broadcast(spark, limit, fits):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):

@@ -20,6 +20,7 @@ from treemill.sources.files import Listing, list_files, task_count
 from treemill.sources.framing import frame_spans
 from treemill.sources.lint import lint_files
 from treemill.sources.spans import Spans, plan_spans
+from treemill.staging import stage
 from treemill.storage import MB
 
 log = logging.getLogger(__name__)
@@ -149,7 +150,7 @@ def repack_by_size(
 
     offsets = with_total_before(sizes.rows.filter("is_sound"), "record_id", "record_bytes", "start")
     chunk_no = f"start div {target_bytes} + 1 AS chunk_no"
-    placed = offsets.selectExpr("record_id", "record_bytes", chunk_no)
+    placed = stage(offsets.selectExpr("record_id", "record_bytes", chunk_no))
     root = F.lit(start_tag(root_tag))
     lines = records.join(placed, "record_id").withColumns(
         {"file_name": chunk_name(F.col("chunk_no")), "root_start_tag": root}

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from treemill.frames import estimated_bytes
 from treemill.functions.keys import salt
 from treemill.staging import checkpoint, stage
+from treemill.storage import MB
+
+MAX_LOOKUP_BYTES = 4 * MB
 
 # A key is cut into pieces of this part of an average shuffle partition. Pieces land at random, so
 # it takes many small ones to fill the partitions evenly.
@@ -20,12 +23,14 @@ MIN_ROWS_PER_SALT = 500
 _BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, costly: bool = False
-) -> DataFrame:
-    """Left-join a table of any size that has one row per key; ``matched`` says if it had one."""
-    marked = lookup.withColumn("matched", F.lit(True))
-    return join_skewed(rows, marked, [key], row_id, "left", costly).fillna({"matched": False})
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a stored lookup by broadcasting it, even if automatic broadcasts are turned off.
+
+    One that has outgrown :data:`MAX_LOOKUP_BYTES` is joined by :func:`join_skewed` instead.
+    """
+    if estimated_bytes(lookup) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return join_skewed(rows, lookup, [key], row_id, costly=True)
 
 
 def join_skewed(

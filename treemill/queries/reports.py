@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from treemill.functions.keys import salted_key
 from treemill.operators.extract import shred_sound
 from treemill.operators.family import nest_children, payload_columns, per_parent, real_children
-from treemill.operators.joins import join_lookup
+from treemill.operators.joins import join_lookup, join_skewed
 from treemill.operators.parse import parse_sound_records
 from treemill.operators.versions import keep_latest
 from treemill.plans.feeds import CANCELLED, ORDER_LAYOUT, ORDER_MAIN, ORDERS, UNKNOWN
@@ -20,8 +20,10 @@ from treemill.sources.tables import read_records, read_table
 def with_region(orders: DataFrame, warehouse: str, row_id: str = "id") -> DataFrame:
     """Add ``state_name``, ``region_name`` and ``matched`` by an order's ``shipping_state``."""
     states = read_table(orders.sparkSession, warehouse, "state_regions")
-    lookup = states.withColumnRenamed("state_code", "shipping_state")
-    return join_lookup(orders, lookup, "shipping_state", row_id)
+    lookup = states.selectExpr(
+        "state_code AS shipping_state", "state_name", "region_name", "true AS matched"
+    )
+    return join_lookup(orders, lookup, "shipping_state", row_id).fillna({"matched": False})
 
 
 def enrich_with_region(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,9 +45,9 @@ def join_skewed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns = {"record_id": "record_id", **ORDER_MAIN.select("order_id", "customer_id")}
     records = read_records(spark, sf_dir, ORDERS)
     orders = shred_sound(records, ORDER_LAYOUT, TableSpec("orders", columns))
-    accounts = read_table(spark, sf_dir, "customer_accounts")
-    joined = join_lookup(orders, accounts, "customer_id", "record_id", costly=True)
-    return joined.select(*columns, "segment", "opened_on", "matched")
+    accounts = read_table(spark, sf_dir, "customer_accounts").withColumn("matched", F.lit(True))
+    joined = join_skewed(orders, accounts, ["customer_id"], "record_id", costly=True)
+    return joined.select(*columns, "segment", "opened_on", "matched").fillna({"matched": False})
 
 
 def salt_skewed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from treemill.streaming.records import read_record_stream
 Result = TypeVar("Result")
 
 # Every state partition commits files in every batch, so each should stand for this much input.
-_MIN_STATE_PARTITION_BYTES = 4 * MB
+_MIN_STATE_PARTITION_BYTES = 1 * MB
 _MAX_STATE_PARTITION_BYTES = 1024 * MB
 
 
