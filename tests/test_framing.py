@@ -84,6 +84,13 @@ def test_an_invalid_byte_costs_only_its_record(spark, tmp_path):
     assert (verdict.record_count, verdict.corrupt_count, verdict.first_corrupt_no) == (3, 1, 2)
 
 
+def test_linting_does_not_read_what_an_unclosed_record_swallowed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spans, "MAX_SPAN_BYTES", 50_000)
+    (tmp_path / "a.xml").write_text("<Rows><Row/><Row>" + "<Row>x</Row>" * 20_000 + "</Rows>")
+    verdict = lint_files(plan_spans(list_files(spark, str(tmp_path)), "Row", 10_000)).first()
+    assert (verdict.well_formed, verdict.record_count, verdict.first_corrupt_no) == (False, 2, 2)
+
+
 def test_a_record_too_long_for_a_row_is_an_error(tmp_path, monkeypatch):
     monkeypatch.setattr(spans, "MAX_SPAN_BYTES", 10)
     with pytest.raises(ValueError, match="deeper row tag"):

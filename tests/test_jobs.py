@@ -68,6 +68,13 @@ def test_an_unusable_mapping_writes_nothing(spark, inbox, output, mapping):
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("target", ["", "/a.xml", "/.."])
+def test_nothing_but_a_table_is_overwritten(spark, inbox, target):
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), inbox + target)
+    assert Path(inbox, "a.xml").read_text() == THREE_ORDERS
+
+
 def test_a_mapping_needs_no_declared_layout(spark, inbox, output, mapping):
     Path(mapping).write_text(json.dumps({"tags": [{"column": "tag", "source": "Tag"}]}))
     assert_rows(ingest_files(spark, inbox, output, "Tags", mapping).frames()["tags"], zip("ab"))

@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ValidationError as error:
         log.error("%s", error)
         return 1
-    except (LayoutError, MappingError, FileNotFoundError) as error:
+    except (LayoutError, MappingError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 2
 

@@ -28,6 +28,9 @@ _XPATH, _LINEAGE, _IS_NESTED, _VALUE = 0, 3, 5, 6
 
 _PATHS = "array<struct<field_path: string, is_list: boolean>>"
 
+# As Python objects, results take many times their text's memory, so they move to Arrow this often.
+_TEXT_PER_PART = 256 * 1024
+
 _FIRST_NAME = re.compile(r"<([^\s/>]*)")
 
 
@@ -70,7 +73,14 @@ def per_record(function: Callable[[str], Any], result_ddl: str) -> Callable[...,
     arrow_type = to_arrow_type(result_type)
 
     def read_records(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text or "") for text in texts.to_pylist()], arrow_type)
+        parts, results, size = [], [], 0
+        for text in texts.fill_null("").to_pylist():
+            results.append(function(text))
+            size += len(text)
+            if size >= _TEXT_PER_PART:
+                parts.append(pa.array(results, arrow_type))
+                results, size = [], 0
+        return pa.concat_arrays([*parts, pa.array(results, arrow_type)])
 
     return F.arrow_udf(read_records, result_type).asNondeterministic()
 

@@ -79,7 +79,8 @@ def ingest_unknown_files(
 
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
         parsed = parse_records(audited, Layout(row_tag, StructType(fields)))
-        staged = write_table(parsed, f"{scratch}/nested", metrics={"bad": F.count(CORRUPT_RECORD)})
+        metrics = {"corrupt": F.count(CORRUPT_RECORD)}
+        staged = write_table(parsed, f"{scratch}/nested", large_rows=True, metrics=metrics)
         writes = {MAIN_TABLE: partial(_write_main, staged.rows, singles, files)}
         names = distinct_names((f"{field.name}_table" for field in lists), writes, exact=True)
         for name, field in zip(names, lists):
@@ -88,9 +89,9 @@ def ingest_unknown_files(
     if MAIN_TABLE in tables.failed:
         raise tables.failed[MAIN_TABLE]
 
-    figures = staged.row_count, staged.metrics["bad"], skipped.row_count
+    figures = staged.row_count, staged.metrics["corrupt"], skipped.row_count
     log.info("%d records read, %d of them corrupt; %d files skipped", *figures)
-    return DiscoveryReport(tables, layout, staged.metrics["bad"], skipped)
+    return DiscoveryReport(tables, layout, staged.metrics["corrupt"], skipped)
 
 
 def _write_main(nested: DataFrame, names: list[str], files: int | None, path: str) -> WrittenTable:

@@ -51,7 +51,7 @@ def split_load_and_validate(
 ) -> RunReport:
     """Write ``chunks``, ``tables`` and ``checks`` from the well-formed files of the input.
 
-    The first of ``tables`` is the main table. A malformed chunk, a lost record or a child without
+    The first of ``tables`` is the main table. A malformed chunk, a lost row or a child without
     its parent is the run's own fault and raises ``ValidationError``. Nulls in the main table's
     ``required`` columns are the senders', so they are only reported.
     """
@@ -64,12 +64,14 @@ def split_load_and_validate(
     records = with_record_ids(frame_spans(chunks))
     load = load_records(records, layout, tables, f"{output_folder}/tables", files)
     main = tables[0].name
-    require_equal(f"rows of {main}", load.tables[main].row_count, split.record_count)
+    require_equal("records loaded", load.records_read, split.record_count)
+    if tables[0].keeps_all_records:
+        require_equal(f"rows of {main}", load.tables[main].row_count, split.record_count)
 
-    rules = [*(Rule(main, f"{name}_filled", "filled", name) for name in required), *_links(tables)]
-    checks = write_quality_report(load.frames(), rules, f"{output_folder}/checks")
-    if orphaned := [rule.table for rule in checks.failed if rule.name == PARENT_RULE]:
-        raise ValidationError(f"rows without a parent in {', '.join(orphaned)}")
+    filled, links = [Rule(main, f"{c}_filled", "filled", c) for c in required], _links(tables)
+    checks = write_quality_report(load.frames(), [*filled, *links], f"{output_folder}/checks")
+    if broken := [f"{rule.table}.{rule.name}" for rule in checks.failed if rule in links]:
+        raise ValidationError(f"the tables don't link up: {', '.join(broken)}")
 
     table_bytes = {}
     for name, table in load.tables.items():
@@ -80,11 +82,17 @@ def split_load_and_validate(
 
 
 def _links(tables: Sequence[TableSpec]) -> list[Rule]:
-    """Every column that holds the record's id must point at the main table's."""
+    """Return what must hold between the columns that carry the record's id."""
     main, *children = tables
     main_id = main.column_of("record_id")
-    return [
-        Rule(child.name, PARENT_RULE, "found_in", parent_id, main.name, main_id)
-        for child in children
-        if main_id and (parent_id := child.column_of("record_id"))
-    ]
+    if not main_id:
+        return []
+    rules = [Rule(main.name, "unique_key", "unique", main_id)]
+    for child in children:
+        parent_id = child.column_of("record_id")
+        if parent_id and main.keeps_all_records:
+            rules.append(Rule(child.name, PARENT_RULE, "found_in", parent_id, main.name, main_id))
+        if parent_id and child.keeps_all_records:
+            name = f"has_row_in_{child.name}"
+            rules.append(Rule(main.name, name, "found_in", main_id, child.name, parent_id))
+    return rules

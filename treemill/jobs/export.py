@@ -35,7 +35,7 @@ def export_tables(
     """
     composed = compose_records(layout, specs, tables)
     with scoped_settings(composed.sparkSession, USE_ALL_CORES):
-        records = write_table(composed, f"{output_folder}/_records")
+        records = write_table(composed, f"{output_folder}/_records", large_rows=True)
     lines = records.rows.select(
         chunk_name_in_task(records_per_file).alias("file_name"),
         "record_xml",

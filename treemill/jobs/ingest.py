@@ -76,7 +76,7 @@ def stage_records(records: DataFrame, layout: Layout, path: str) -> WrittenTable
     """Parse records once into nested Parquet, from which extractions read only their part."""
     metrics = {"corrupt": F.count(CORRUPT_RECORD), "last_id": F.max("record_id")}
     with scoped_settings(records.sparkSession, CASE_SENSITIVE):
-        staged = write_table(parse_records(records, layout), path, metrics=metrics)
+        staged = write_table(parse_records(records, layout), path, large_rows=True, metrics=metrics)
     log.info("%d records read, %d of them corrupt", staged.row_count, staged.metrics["corrupt"])
     return staged
 

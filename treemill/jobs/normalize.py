@@ -47,8 +47,7 @@ def write_wide_table(
         single = [field for field in fields if field.value_type and not owners[field.xpath]]
         columns = dict(zip(distinct_names(map(flat_name, single), ["record_id"]), single))
 
-        wanted = ", ".join(literal(field.xpath) for field in single) or "NULL"
-        nodes = f"filter(nodes, node -> node.xpath IN ({wanted}))"
+        nodes = "filter(nodes, node -> node.path_no = 1 AND node.value IS NOT NULL)"
         cells = f"map_from_entries(transform({nodes}, node -> (node.xpath, node.value))) AS cells"
         wide = parsed.selectExpr("record_id", cells).selectExpr("record_id", *_cells(columns))
         return write_table(wide, path), columns
@@ -93,7 +92,7 @@ def flat_name(field: Row, below_xpath: str = "") -> str:
 
 def _parse_and_infer(records: DataFrame, row_tag: str, scratch: str) -> tuple[DataFrame, list[Row]]:
     nodes = read_nodes(records.select("record_id", "record_xml"), row_tag)
-    parsed = write_table(nodes, f"{scratch}/nodes").rows
+    parsed = write_table(nodes, f"{scratch}/nodes", large_rows=True).rows
     return parsed, collect_fields(infer_fields(parsed))
 
 

@@ -16,7 +16,7 @@ from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
-from treemill.sinks.parquet import WrittenTable, write_table
+from treemill.sinks.parquet import SMALL_ROW_GROUPS, WrittenTable, require_replaceable, write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,10 @@ def quarantine(feeds: Mapping[Feed, DataFrame], output_folder: str) -> Quarantin
 
     A quarantined record keeps its origin and text, and ``reason`` says what is wrong and where.
     """
+    require_replaceable(output_folder)
     judged = union_all(
         records.withColumns(
-            {"reason": record_fault(F.col("record_xml"), feed.row_tag), "feed": F.lit(feed.name)}
+            {"reason": record_fault("record_xml", feed.row_tag), "feed": F.lit(feed.name)}
         )
         for feed, records in feeds.items()
     ).withColumn("verdict", F.nvl2("reason", F.lit("quarantined"), F.lit("passed")))
@@ -45,7 +46,8 @@ def quarantine(feeds: Mapping[Feed, DataFrame], output_folder: str) -> Quarantin
     is_corrupt = F.col("verdict") == "quarantined"
     counts = Observation()
     per_feed = (F.count_if(is_corrupt & (F.col("feed") == f.name)).alias(f.name) for f in feeds)
-    writer = judged.observe(counts, *per_feed).write.option("partitionOverwriteMode", "static")
+    writer = judged.observe(counts, *per_feed).write
+    writer = writer.options(partitionOverwriteMode="static", **SMALL_ROW_GROUPS)
     writer.parquet(output_folder, mode="overwrite", partitionBy=["verdict", "feed"])
     log.info("corrupt records per feed: %s", counts.get)
 

@@ -74,7 +74,7 @@ def repair_files(
         "piece.*",
         "if(piece.is_repaired AND piece_no = 0, record_xml, NULL) AS original",
     )
-    records = write_table(pieces, f"{output_folder}/_records").rows
+    records = write_table(pieces, f"{output_folder}/_records", large_rows=True).rows
     lines = records.withColumn("file_name", chunk_of(records_per_chunk))
     chunks = write_chunks(gather_chunks(lines, files.tasks, "record_no", "piece_no"), output_folder)
 

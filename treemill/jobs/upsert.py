@@ -55,10 +55,11 @@ class OrderStore:
         """Read a table of the latest generation."""
         if self.generation:
             return self._spark.read.parquet(f"{self._folder}/generation-{self.generation}/{name}")
-        rows = self._initial[name].distinct()
+        rows = self._initial[name]
         if name == MAIN_TABLE:
-            return rows.selectExpr("*", "'stored' AS origin", "id AS origin_id")
-        return rows.withColumn("is_placeholder", is_placeholder(rows))
+            origin = ("'stored' AS origin", "id AS origin_id")
+            return rows.dropDuplicates(["id"]).selectExpr("*", *origin)
+        return rows.distinct().withColumn("is_placeholder", is_placeholder(rows))
 
     def merge(self, records: DataFrame) -> bool:
         """Replace each order whole, children included, by its latest version; tell if any changed.
@@ -85,7 +86,7 @@ class OrderStore:
             if is_new_generation:
                 output |= _merged(current, feed, winners.rows, free_id)
             if not generation:
-                output |= _unusable_rows(current)
+                output |= _unusable_rows(self._initial)
             write_tables(output, f"{self._folder}/generation-{generation + 1}")
         if is_new_generation:
             self._commits.commit(generation + 1, orders=winners.row_count, changed=changed)
@@ -115,7 +116,7 @@ def _stage_feed(records: DataFrame, path: str) -> DataFrame:
             .withColumn("order_id", convert("_OrderID", LongType()))
             .withColumn("text", F.when(F.isnull("order_id"), F.col("text")))
         )
-        return write_table(feed, path).rows
+        return write_table(feed, path, large_rows=True).rows
 
 
 def _winners(main: DataFrame, feed: DataFrame, free_id: int) -> DataFrame:
@@ -178,12 +179,13 @@ def _unusable_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def _unusable_rows(current: Tables) -> Tables:
+def _unusable_rows(initial: Tables) -> Tables:
     """Return stored orders without an order id, their children, and children without a parent."""
-    main = current[MAIN_TABLE]
-    keyed = main.dropna(subset="order_id").selectExpr("id AS parent_id")
-    unusable = {f"set_aside_{MAIN_TABLE}": main.filter("order_id IS NULL")}
+    main = initial[MAIN_TABLE]
+    keyed = main.dropna(subset="order_id").selectExpr("id AS parent_id").distinct()
+    unusable = {f"set_aside_{MAIN_TABLE}": main.filter("order_id IS NULL").distinct()}
     for spec in _CHILDREN:
-        strays = join_skewed(current[spec.name], keyed, ["parent_id"], "child_id", "anti")
+        children = initial[spec.name].distinct()
+        strays = join_skewed(children, keyed, ["parent_id"], "child_id", "anti")
         unusable[f"set_aside_{spec.name}"] = strays
     return unusable

@@ -37,6 +37,8 @@ def extract_table(nested: DataFrame, table: TableSpec, outer: bool = True) -> Da
     if table.row_id:
         keys.append((table.row_id, "monotonically_increasing_id()"))
     output = dict([first, *keys, *others])
+    if table.container:
+        nested = nested.filter(f"{quoted(*known[table.container].names)} IS NOT NULL")
     rows = _explode(nested, fields, lists, outer)
     for name in table.required:
         rows = rows.filter(f"{output[name]} IS NOT NULL")

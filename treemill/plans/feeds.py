@@ -184,6 +184,7 @@ TRANSACTION_TAGS = TableSpec(
     {"parent_id": "record_id", "transaction_id": "_TransactionID", "tag_value": "Tags.Tag"},
     positions=("tag_no",),
     row_id="child_id",
+    container="Tags",
 )
 TRANSACTION_TABLES = (TRANSACTION_MAIN, TRANSACTION_TAGS)
 

@@ -44,6 +44,13 @@ class TableSpec:
     """The texts that stand in for columns' nulls; they are converted like any other."""
     required: tuple[str, ...] = ()
     """Rows that are null in one of these columns are left out."""
+    container: str | None = None
+    """The path of a structure around some sources; records that lack it give no row."""
+
+    @property
+    def keeps_all_records(self) -> bool:
+        """Whether every record gives at least one row."""
+        return not (self.required or self.container)
 
     def select(self, *names: str) -> dict[str, str]:
         """Return some columns with their sources, to declare another table from them."""

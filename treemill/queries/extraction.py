@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from treemill.operators.extract import extract_table, shred, shred_sound, with_stable_keys
-from treemill.operators.parse import parse_records, parse_sound_records
+from treemill.operators.extract import shred, shred_sound, with_stable_keys
+from treemill.operators.parse import parse_records
 from treemill.plans import feeds
 from treemill.plans.feeds import ORDER_LAYOUT, ORDERS, PATIENT_LAYOUT, PATIENTS, TEXT
 from treemill.plans.layout import Layout
@@ -32,9 +32,8 @@ def order_tags_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def transaction_tags_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per transaction tag, and one for an empty ``Tags``; none where that is missing."""
-    layout = feeds.TRANSACTION_LAYOUT.select("_TransactionID", "Tags")
-    nested = parse_sound_records(read_records(spark, sf_dir, feeds.TRANSACTIONS), layout)
-    return extract_table(nested.filter(F.isnotnull("Tags")), feeds.TRANSACTION_TAGS)
+    records = read_records(spark, sf_dir, feeds.TRANSACTIONS)
+    return shred(records, feeds.TRANSACTION_LAYOUT, feeds.TRANSACTION_TAGS)
 
 
 def patient_visits_table(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from treemill import storage
 from treemill.frames import column, union_all
 from treemill.functions.sql import literal
 from treemill.session import USE_ALL_CORES, run_concurrently, scoped_settings
@@ -23,6 +25,12 @@ log = logging.getLogger(__name__)
 MIN_FILE_BYTES = 128 * MB
 MAX_FILE_BYTES = 512 * MB
 
+# Readers unpack thousands of rows at once, but never more than a row group. Where a row may take
+# megabytes, only small groups keep that within memory.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * MB, "parquet.page.size.row.check.min": 10}
+
+_DATA_FILE = re.compile(r"part-.*\.parquet")
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -49,13 +57,16 @@ def write_table(
     files: int | None = None,
     compression: str = "snappy",
     max_rows_per_file: int | None = None,
+    large_rows: bool = False,
     metrics: Mapping[str, Column] | None = None,
 ) -> WrittenTable:
     """Write a table in place of an earlier one.
 
     ``files`` spreads the rows evenly over that many files, at the price of a shuffle; without it
-    each task writes its own. ``metrics`` are aggregates to compute on the way, with no extra scan.
+    each task writes its own. ``large_rows`` is for rows that each hold a whole record. ``metrics``
+    are aggregates to compute on the way, with no extra scan.
     """
+    require_replaceable(path)
     metrics = metrics or {}
     observation = Observation()
     aggregates = [F.count("*"), *metrics.values()]
@@ -65,6 +76,8 @@ def write_table(
     writer = observed.write.mode("overwrite").option("compression", compression)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    if large_rows:
+        writer = writer.options(**SMALL_ROW_GROUPS)
     writer.parquet(path)
     measured = observation.get
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -116,6 +129,7 @@ def write_partitioned(
 
     Rebalancing gives a small partition one file and splits a large one over several tasks.
     """
+    require_replaceable(path)
     mode = "dynamic" if keep_other_partitions else "static"
     with scoped_settings(rows.sparkSession, USE_ALL_CORES):
         writer = rows.hint("rebalance", *map(column, partition_by)).write.mode("overwrite")
@@ -124,6 +138,18 @@ def write_partitioned(
         )
 
 
+def require_replaceable(path: str) -> None:
+    """Refuse an output path that holds anything but a table, since overwriting would delete it."""
+    if not storage.exists(path):
+        return
+    if storage.file_size(path) is not None:
+        raise FileExistsError(f"{path} is a file")
+    for name, size in storage.list_folder(path).items():
+        is_partition, is_data = size is None and "=" in name, _DATA_FILE.fullmatch(name)
+        if not (is_partition or is_data):
+            raise FileExistsError(f"{path} holds {name}, which is no part of a table")
+
+
 def file_report(
     tables: Mapping[str, DataFrame],
     min_bytes: int = MIN_FILE_BYTES,

@@ -47,8 +47,8 @@ def lint_files(spans: Spans) -> DataFrame:
     """Return one row per file.
 
     It has ``source_file``; ``well_formed``; ``record_count``, ``corrupt_count`` and
-    ``first_corrupt_no``; the root's ``root_name`` and compact ``root_start_tag``; and the counts
-    of :data:`HAZARDS`, which would mislead a plain text split at the row tag.
+    ``first_corrupt_no``; the root's ``root_name`` and compact ``root_start_tag``; and, exact
+    for well-formed files, the counts of :data:`HAZARDS`, which would mislead a plain text split.
     """
     root = "get(filter(outline, tag -> tag.step > 0), 0)"
     verdicts = _findings(spans.whole_files()).selectExpr(
@@ -99,7 +99,8 @@ def _join_up(findings: DataFrame) -> DataFrame:
 
 
 def _inspect(span: Record, row_tag: str) -> Record:
-    text, _ = read_span(span)
+    # What is never closed is corrupt whatever else it holds, and may be too long for any task.
+    text, _ = read_span({**span, "end": span["swallowed_from"] or span["end"]})
     position = _FILE_START.match(text).end() if span["start"] == 0 else 0
     gaps, corrupt = [], []
     for record_no, (start, end) in enumerate(find_records(text, row_tag), 1):

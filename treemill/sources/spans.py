@@ -37,8 +37,9 @@ MAX_SPAN_BYTES = 1024 * MB
 
 _BORDER_SEARCH_BYTES = 16 * 1024
 
-_SPANS_SCHEMA = f"{FILES_SCHEMA}, codec string, span_no bigint, start bigint, end bigint"
-_SCANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, block_no bigint, scans array<struct<
+_SPANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, span_no bigint, start bigint, end bigint,
+    records_before bigint, swallowed_from bigint"""
+_SCANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, block_no bigint, end bigint, scans array<struct<
     entry: string, exit: string, depth: bigint, records: bigint,
     landings: array<struct<offset: bigint, records: bigint>>>>"""
 
@@ -52,7 +53,11 @@ class Spans:
     """
 
     rows: DataFrame
-    """``source_file, path, size, codec, span_no, start, end, records_before, is_whole``"""
+    """``source_file, path, size, codec, span_no, start, end, records_before, is_whole``
+
+    If a divided file ends in a record or section that is never closed, its last span also has an
+    offset ``swallowed_from``, after which all text is known to lie in that.
+    """
     row_tag: str
     whole_tasks: int
     divided_tasks: int
@@ -87,12 +92,18 @@ def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) ->
     block_bytes += block_bytes % 2
 
     whole = rows.filter(f"size <= {block_bytes}").selectExpr(
-        "*", "0L span_no", "0L start", "size AS end", "0L records_before", "true is_whole"
+        "*",
+        "0L AS span_no",
+        "0L AS start",
+        "size AS end",
+        "0L AS records_before",
+        "bigint(NULL) AS swallowed_from",
+        "true AS is_whole",
     )
     if files.largest_bytes <= block_bytes:
         return Spans(whole, row_tag, files.tasks, 0)
     large = Listing.of(rows.filter(f"size > {block_bytes}"))
-    divided = _divide(large, row_tag, block_bytes).selectExpr("*", "false is_whole")
+    divided = _divide(large, row_tag, block_bytes).selectExpr("*", "false AS is_whole")
     whole_bytes = files.total_bytes - large.total_bytes
     whole_tasks = task_count(spark, files.count - large.count, whole_bytes)
     return Spans(whole.unionByName(divided), row_tag, whole_tasks, large.tasks)
@@ -123,7 +134,7 @@ def _divide(files: Listing, row_tag: str, block_bytes: int) -> DataFrame:
         _SCANS_SCHEMA,
     )
     in_order = scans.repartition("source_file").sortWithinPartitions("source_file", "block_no")
-    return checkpoint(map_file_rows(in_order, _chain, f"{_SPANS_SCHEMA}, records_before bigint"))
+    return checkpoint(map_file_rows(in_order, _chain, _SPANS_SCHEMA))
 
 
 def _read(file: Record, start: int, end: int) -> bytes:
@@ -190,7 +201,8 @@ def _scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
                 depth += (kind == "start") - (kind == "end")
         return dict(entry=entry, exit=awaited, depth=depth, records=records, landings=landings)
 
-    return {**block, "block_no": block_no, "scans": [scan(e) for e in ("", *SECTIONS.values())]}
+    scans = [scan(entry) for entry in ("", *SECTIONS.values())]
+    return {**block, "block_no": block_no, "end": end, "scans": scans}
 
 
 def _chain(blocks: Iterator[Record]) -> Iterator[Record]:
@@ -207,6 +219,8 @@ def _chain(blocks: Iterator[Record]) -> Iterator[Record]:
                     yield {**block, **span, "end": offset}
                     span = dict(span_no=span["span_no"] + 1, start=offset, records_before=records)
                 records += scan["records"] - landings[depth]["records"]
+                last_outside = block
             closed = max(len(landings) - 1, 0)
             awaited, depth = scan["exit"], max(depth - closed, 0) + scan["depth"]
-        yield {**block, **span, "end": block["size"]}
+        swallowed_from = last_outside["end"] if depth or awaited else None
+        yield {**block, **span, "end": block["size"], "swallowed_from": swallowed_from}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from treemill import storage
 from treemill.frames import estimated_bytes, spread
 from treemill.session import scoped_settings
+from treemill.sinks.parquet import SMALL_ROW_GROUPS
 from treemill.storage import MB
 from treemill.streaming.records import read_record_stream
 
@@ -32,7 +33,7 @@ def replay(records: DataFrame, inbox: str, job: Callable[[DataFrame], Result]) -
 
     def deliver(some: DataFrame, batches: int) -> Result:
         earlier_files = len(storage.visible_files(inbox))
-        spread(some, min_tasks=batches).write.mode("append").parquet(inbox)
+        spread(some, min_tasks=batches).write.options(**SMALL_ROW_GROUPS).parquet(inbox, "append")
         files = len(storage.visible_files(inbox)) - earlier_files
         return job(read_record_stream(spark, inbox, math.ceil(files / batches)))
 
