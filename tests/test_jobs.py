@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import model
@@ -25,6 +27,7 @@ from treemill.plans.feeds import ORDER_LAYOUT, ORDER_TABLES, TRANSACTION_LAYOUT
 from treemill.plans.mapping import MappingError, TableSpec, mapping_to_json
 from treemill.sinks.catalog import register_external_table
 from treemill.sinks.parquet import attempt_writes, write_partitioned, write_table
+from treemill.sinks.xml_files import write_chunks
 from treemill.sources.framing import read_xml_records
 from treemill.sources.native import scan_chunks
 
@@ -87,6 +90,19 @@ def test_chunks_of_an_earlier_split_are_not_read_again(spark, inbox, output):
     assert read_xml_records(spark, output, "Order").count() == 3
 
 
+def test_chunks_of_an_unfinished_run_are_refused(spark, inbox, output):
+    split_files(spark, inbox, output, "Order")
+    failing = spark.range(1).selectExpr(
+        "'a' AS file_name",
+        "'<R>' AS root_start_tag",
+        "string(raise_error('made up')) AS record_xml",
+    )
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_chunks(failing, output)
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_xml_records(spark, output, "Order")
+
+
 def test_spark_reads_chunks_with_its_own_options(spark, inbox, output):
     split_files(spark, inbox, output, "Order", records_per_chunk=2)
     inferred = scan_chunks(spark, output, "Order").select("_OrderID", "Notes")

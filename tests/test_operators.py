@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.warehouse import assert_rows, rows_of
 from treemill.frames import local_frame, spread
+from treemill.functions.keys import interleaved_id
 from treemill.operators.extract import shred
 from treemill.operators.inference import MAX_LAYOUT_DEPTH, infer_layout
 from treemill.operators.joins import fits_broadcast, join_lookup, join_skewed
@@ -80,6 +81,10 @@ def test_resends_of_a_hot_order_are_classified(spark, as_if_large):
     assert_rows(classify_repeats(records, "order_id"), revised + resent)
 
 
+def test_interleaved_ids_leave_no_large_gaps(spark):
+    assert_rows(spark.range(100, numPartitions=4).select(interleaved_id(4)), zip(range(100)))
+
+
 def test_a_running_total_crosses_partitions(spark, as_if_large):
     rows = spark.range(5000).selectExpr("id * id AS key", "id % 7 AS amount").repartition(5)
     totals = accumulate((n % 7 for n in range(5000)), initial=0)

@@ -1,18 +1,34 @@
-"""Keys that depend only on a row's own values, so retries and reruns reproduce them."""
+"""Keys, salts and row numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def row_in_task() -> Column:
+    """Number each task's rows from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
+def interleaved_id(tasks: int) -> Column:
+    """Return a unique id for rows that lie in at most ``tasks`` partitions.
+
+    Spark's own ids skip billions per task, so a long series of loads would run out of them.
+    """
+    return row_in_task() * tasks + F.spark_partition_id()
+
 
 def stable_key(*parts: Column | str) -> Column:
-    """Return the hex SHA-256 of non-null parts joined by ``|``."""
+    """Return the hex SHA-256 of non-null parts joined by ``|``, which any rerun reproduces."""
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
 def salt(row_id: Column | str, ways: Column | int) -> Column:
-    """Spread rows evenly over ``0 .. ways - 1``."""
+    """Spread rows evenly over ``0 .. ways - 1``; unlike a random number, a retry repeats it."""
     return F.pmod(F.xxhash64(row_id), F.lit(ways))
 
 

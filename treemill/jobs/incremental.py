@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from treemill.commits import CommitLog
-from treemill.jobs.ingest import LoadReport, load_records, with_record_ids
+from treemill.functions.keys import interleaved_id
+from treemill.jobs.ingest import LoadReport, load_records
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
 from treemill.sinks.parquet import write_table
@@ -82,8 +83,9 @@ class IncrementalTables:
 
     def write(self, load: PendingLoad, tables: Sequence[TableSpec]) -> LoadReport:
         """Write a load's partition of the given tables."""
-        records = frame_spans(plan_spans(load.files, self.layout.row_tag))
-        records = with_record_ids(records, load.first_id)
+        spans = plan_spans(load.files, self.layout.row_tag)
+        record_id = interleaved_id(spans.tasks) + load.first_id
+        records = frame_spans(spans).withColumn("record_id", record_id)
         partition = f"load_no={load.number}"
         return load_records(records, self.layout, tables, self.folder, partition=partition)
 

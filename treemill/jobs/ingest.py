@@ -67,9 +67,9 @@ def ingest_files(
     return load_records(numbered, layout, tables, output_folder, files, keep_corrupt=keep_corrupt)
 
 
-def with_record_ids(records: DataFrame, first_id: int = 0) -> DataFrame:
+def with_record_ids(records: DataFrame) -> DataFrame:
     """Give each record a unique ``record_id``; stage the result before two tables use it."""
-    return records.withColumn("record_id", F.monotonically_increasing_id() + first_id)
+    return records.withColumn("record_id", F.monotonically_increasing_id())
 
 
 def stage_records(records: DataFrame, layout: Layout, path: str) -> WrittenTable:

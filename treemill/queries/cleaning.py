@@ -23,7 +23,10 @@ _COMPACT_ORDER_ID = r'\A<Order(?: [^=>]++="[^"]*+")*? OrderID="([^"]*)"'
 
 
 def clean_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read each stored payment amount safely, with a default, stripped, and as a flag."""
+    """Read each stored payment amount safely, with a default, stripped, and as a flag.
+
+    Stripping rescues amounts such as ``$1,204.50`` but loses signs, so both readings are kept.
+    """
     amount = "payment_amount"
     orders = read_table(spark, sf_dir, "stored_orders").select("id", amount).distinct()
     return orders.select(
@@ -54,7 +57,10 @@ FROM texts
 
 
 def flags_and_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Derive a flag from the catalog's ``IsActive``, and fill missing names, origins and stock."""
+    """Derive a flag from the catalog's ``IsActive``, and fill missing names, origins and stock.
+
+    No result is null. Only the exact text ``true`` counts as active.
+    """
     fields = {"Name": TEXT, "Origin": TEXT, "IsActive": TEXT, "Stock": IntegerType()}
     records = read_records(spark, sf_dir, CATALOG)
     return parse_sound_records(records, Layout.of(CATALOG.row_tag, fields)).select(
@@ -67,12 +73,18 @@ def flags_and_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conversion_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every value of the order feed that a typed load would silently turn into null."""
+    """List every value of the order feed that a typed load would silently turn into null.
+
+    Each comes with its place and raw text, which is what its sender needs to correct it.
+    """
     return profile.conversion_failures(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, "item_no")
 
 
 def escape_xml_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Escape each document's text so that it can stand in an element or attribute."""
+    """Escape each document's text so that it can stand in an element or attribute.
+
+    Ampersands that already begin an entity are escaped too, so unescaping restores any text.
+    """
     documents = read_table(spark, sf_dir, "documents")
     return documents.select("doc_id", escape("text").alias("escaped"))
 
@@ -86,7 +98,10 @@ FROM documents
 
 
 def compact_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite each sound order record in compact form, with its size before and after."""
+    """Rewrite each sound order record in compact form, with its size before and after.
+
+    Chunks hold this form, in which records that differ only in formatting are equal.
+    """
     return _with_compact_form(read_records(spark, sf_dir, ORDERS)).select(
         "record_id",
         "compact_xml",
@@ -96,7 +111,10 @@ def compact_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_resent_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Say for each later record of an order whether it repeats an earlier one or revises it."""
+    """Say for each later record of an order whether it repeats an earlier one or revises it.
+
+    Records are compared in compact form, so new indentation or comments are no revision.
+    """
     order_id = F.regexp_extract("compact_xml", _COMPACT_ORDER_ID, 1)
     compact = _with_compact_form(read_records(spark, sf_dir, ORDERS))
     records = compact.withColumn("order_id", order_id).select(
@@ -109,7 +127,10 @@ def find_resent_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_first_per_order(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reduce the stored orders to the first loaded row of each, with its number of versions."""
+    """Reduce the stored orders to the first loaded row of each, with its number of versions.
+
+    The row is kept whole: its nulls are not filled from later versions.
+    """
     orders = read_table(spark, sf_dir, "stored_orders")
     return keep_first(orders, "order_id", "ingestion_timestamp", "id")
 
@@ -123,7 +144,10 @@ QUALIFY row_number() OVER (versions ORDER BY ingestion_timestamp, id) = 1
 
 
 def drop_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite the stored items without the copies that retried writes left."""
+    """Rewrite the stored items without the copies that retried writes left.
+
+    Equal items with different ``child_id`` values are real repeats, and stay.
+    """
     items = read_table(spark, sf_dir, "stored_items")
     cleaned, _ = remove_copies(items, "child_id", new_folder(spark, "items"))
     return cleaned.rows

@@ -18,36 +18,55 @@ from treemill.sources.tables import read_records
 
 
 def order_items_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One typed row per order item with its order's keys; an order without items keeps one row."""
+    """One typed row per order item with its order's keys; an order without items keeps one row.
+
+    That row has ``item_no`` 0, so an inner join with the main table loses no order.
+    """
     columns = {"parent_id": "record_id", "order_id": "_OrderID", **feeds.ORDER_ITEMS.columns}
     table = TableSpec("order_items", columns, positions=("item_no",), row_id="child_id")
     return shred(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, table)
 
 
 def order_tags_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per order tag; an order without tags keeps one row."""
+    """One row per order tag; an order without tags keeps one row.
+
+    That row has ``tag_no`` 0, which tells it from a tag that is present but empty.
+    """
     table = replace(feeds.ORDER_TAGS, positions=("tag_no",))
     return shred(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, table)
 
 
 def transaction_tags_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per transaction tag, and one for an empty ``Tags``; none where that is missing."""
+    """One row per transaction tag, and one for an empty ``Tags``; none where that is missing.
+
+    Leaving out the transactions that have no container keeps the table free of filler rows.
+    """
     records = read_records(spark, sf_dir, feeds.TRANSACTIONS)
     return shred(records, feeds.TRANSACTION_LAYOUT, feeds.TRANSACTION_TAGS)
 
 
 def patient_visits_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per visit, with the diagnosis' code and text; a patient without visits keeps one."""
+    """One row per visit, with the diagnosis' code and text; a patient without visits keeps one.
+
+    Visit ids repeat even within a patient, so ``visit_no``, the place in the record, identifies a
+    row.
+    """
     return shred(read_records(spark, sf_dir, PATIENTS), PATIENT_LAYOUT, feeds.PATIENT_VISITS)
 
 
 def visit_prescriptions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per prescription; visits and patients with nothing below them keep one."""
+    """One row per prescription; visits and patients with nothing below them keep one.
+
+    ``record_id`` and ``visit_no`` lead to the visit's row; the number of a missing level is 0.
+    """
     return shred(read_records(spark, sf_dir, PATIENTS), PATIENT_LAYOUT, feeds.PATIENT_PRESCRIPTIONS)
 
 
 def prescription_details(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One wide row per real prescription, with fields of its visit and its patient."""
+    """One wide row per real prescription, with fields of its visit and its patient.
+
+    Analysts can use it without joins and without filtering out filler rows.
+    """
     columns = {
         "record_id": "record_id",
         "patient_id": "_PatientID",
@@ -62,7 +81,10 @@ def prescription_details(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stable_row_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keys for each order record and each of its items that are the same in every run."""
+    """Keys for each order record and each of its items that are the same in every run.
+
+    They are hashes of a row's place in its chunk, so tables from different runs still link.
+    """
     layout = ORDER_LAYOUT.select("OrderItems.Item._ItemID")
     nested = parse_records(read_records(spark, sf_dir, ORDERS), layout)
     return with_stable_keys(nested, "OrderItems.Item", "item_no").select(
@@ -76,7 +98,10 @@ def stable_row_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per real order item, with the exact product of its quantity and unit price."""
+    """One row per real order item, with the exact product of its quantity and unit price.
+
+    Discount and tax don't enter, and the total is null unless both factors convert.
+    """
     columns = feeds.ORDER_ITEMS.select("item_id", "quantity", "unit_price")
     table = TableSpec("lines", {"record_id": "record_id", **columns}, positions=("item_no",))
     lines = shred_sound(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT, table)
@@ -84,7 +109,10 @@ def line_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_loadable_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The orders that have an id, a customer and a status other than ``Cancelled``."""
+    """The orders that have an id, a customer and a status other than ``Cancelled``.
+
+    Each record is taken by itself, and the status is compared exactly as it was sent.
+    """
     columns = feeds.ORDER_MAIN.select("order_id", "order_date", "customer_id", "status")
     required = ("order_id", "customer_id")
     table = TableSpec("orders", {"record_id": "record_id", **columns}, required=required)
@@ -93,7 +121,10 @@ def filter_loadable_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unify_order_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order items whose status, product and category may each be an attribute or an element."""
+    """Order items whose status, product and category may each be an attribute or an element.
+
+    Senders differ in this. The attribute wins, and the element fills in where that has no value.
+    """
     item = {"_ProductName": TEXT, "ProductName": TEXT, "_Category": TEXT, "Category": TEXT}
     order = {"_OrderID": LongType(), "_Status": TEXT, "Status": TEXT}
     layout = Layout.of(ORDERS.row_tag, {**order, "OrderItems": {"Item": [item]}})

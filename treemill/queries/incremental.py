@@ -28,7 +28,10 @@ SECOND_DELIVERY_FROM = datetime(2024, 3, 16, tzinfo=UTC)
 
 
 def stream_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the order files into three tables in two runs; return the items with their orders."""
+    """Stream the order files into three tables in two runs; return the items with their orders.
+
+    The second run goes on from the first one's progress, and the result equals one batch load.
+    """
     items = replace(ORDER_ITEMS, positions=("item_no",))
     folder = new_folder(spark, "file-stream")
     tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, (ORDER_MAIN, items, ORDER_TAGS))
@@ -40,7 +43,10 @@ def stream_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the order files in three runs, the second of which stops once; one row per file."""
+    """Load the order files in three runs, the second of which stops once; one row per file.
+
+    The half-written load must leave no trace, and the third run finds nothing to do.
+    """
     folder = new_folder(spark, "resumed")
     tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, feeds.ORDER_TABLES)
     first, second = _deliveries(spark, sf_dir)
@@ -58,7 +64,10 @@ def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_new_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the order feed into the stored tables; one row per order, from the merged tables."""
+    """Merge the order feed into the stored tables; one row per order, from the merged tables.
+
+    ``change_kind`` says whether an order was ``kept``, ``updated`` or ``inserted``.
+    """
     store = OrderStore(spark, new_folder(spark, "merged"), standard_tables(spark, sf_dir))
     store.merge(read_records(spark, sf_dir, ORDERS))
     children = {
@@ -73,14 +82,20 @@ def upsert_new_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_latest_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the order feed into a table of each order's latest version."""
+    """Stream the order feed into a table of each order's latest version.
+
+    The time of receipt decides, not the order of arrival, so late records cannot undo newer ones.
+    """
     folder = new_folder(spark, "latest-orders")
     job = partial(streams.update_latest_orders, folder=f"{folder}/table")
     return replay(read_intake(spark, sf_dir, ORDERS), f"{folder}/inbox", job).read(spark)
 
 
 def stream_unique_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the transaction feed, copies and all, into a table that has each version once."""
+    """Stream the transaction feed, copies and all, into a table that has each version once.
+
+    A resend adds nothing however it is formatted, while a changed amount or time adds a row.
+    """
     folder = new_folder(spark, "unique-transactions")
     job = partial(streams.append_unique_transactions, folder=f"{folder}/tables")
     replay(read_intake(spark, sf_dir, feeds.TRANSACTIONS), f"{folder}/inbox", job)
@@ -88,14 +103,20 @@ def stream_unique_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the order feed into running counts of faulty records per day and sender."""
+    """Stream the order feed into running counts of faulty records per day and sender.
+
+    A sender whose export has broken shows here while its records are still coming in.
+    """
     folder = new_folder(spark, "feed-quality")
     job = partial(streams.update_feed_quality, folder=f"{folder}/table")
     return replay(read_intake(spark, sf_dir, ORDERS), f"{folder}/inbox", job).read(spark)
 
 
 def stream_evolving_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the catalog feed into a table of its paths, with when each came and became a list."""
+    """Stream the catalog feed into a table of its paths, with when each came and became a list.
+
+    That says from which day on a frozen layout has been losing values.
+    """
     folder, catalog = new_folder(spark, "field-history"), feeds.CATALOG
     job = partial(streams.update_field_history, folder=f"{folder}/table", row_tag=catalog.row_tag)
     return replay(read_intake(spark, sf_dir, catalog), f"{folder}/inbox", job).read(spark)

@@ -31,7 +31,11 @@ REQUIRED_ORDER_COLUMNS = ("order_id", "order_date", "customer_id")
 
 
 def ingest_orders_by_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all order files into three tables by the standard mapping; return the main table."""
+    """Load all order files into three tables by the standard mapping; return the main table.
+
+    Every record of every file gets a row with a new ``id``, a corrupt one a row of nulls, so that
+    counts always reconcile with the input.
+    """
     inputs = restore_files(read_table(spark, sf_dir, "order_files"))
     output = new_folder(spark, "orders")
     mapping_path = f"{output}/_mapping.json"
@@ -40,7 +44,11 @@ def ingest_orders_by_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_by_discovered_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the catalog files without a mapping; one row per written column, with its fill."""
+    """Load the catalog files without a mapping; one row per written column, with its fill.
+
+    This is the first look at a new feed. ``filled_count`` is null for a column that is still
+    nested.
+    """
     inputs = restore_files(read_table(spark, sf_dir, "catalog_files"))
     output = new_folder(spark, "catalog")
     report = ingest_unknown_files(spark, inputs, output, feeds.CATALOG.row_tag)
@@ -54,7 +62,10 @@ def ingest_by_discovered_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_ingest_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split, load and validate the order files; one row per input file, counted from the output."""
+    """Split, load and validate the order files; one row per input file, counted from the output.
+
+    Only well-formed files are ``accepted``; the others load nothing and show zeros.
+    """
     inputs = restore_files(read_table(spark, sf_dir, "order_files"))
     run = split_load_and_validate(
         spark, inputs, new_folder(spark, "run"), ORDER_LAYOUT, ORDER_TABLES, REQUIRED_ORDER_COLUMNS
@@ -80,14 +91,20 @@ def split_ingest_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the transaction feed into a typed table and its tag table; return the former."""
+    """Load the transaction feed into a typed table and its tag table; return the former.
+
+    Rows that the intake stored twice load once, and a corrupt record keeps a row of nulls.
+    """
     records, output = read_records(spark, sf_dir, feeds.TRANSACTIONS), new_folder(spark, "bank")
     report = load_records(records, feeds.TRANSACTION_LAYOUT, feeds.TRANSACTION_TABLES, output)
     return report.tables[feeds.TRANSACTION_MAIN.name].rows
 
 
 def ingest_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load patients, visits and prescriptions; return the patients with their children's counts."""
+    """Load patients, visits and prescriptions; return the patients with their children's counts.
+
+    The counts come from the written child tables, in which an empty list has one row of nulls.
+    """
     records, output = read_records(spark, sf_dir, feeds.PATIENTS), new_folder(spark, "patients")
     report = load_records(records, feeds.PATIENT_LAYOUT, feeds.PATIENT_TABLES, output)
     patients, visits, prescriptions = report.frames().values()
@@ -101,7 +118,11 @@ def ingest_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trial_run_on_first_chunks(
     spark: SparkSession, sf_dir: str, pattern: str = FIRST_CHUNKS
 ) -> DataFrame:
-    """Load only the chunks whose names match, into a folder of their own; one row per chunk."""
+    """Load only the chunks whose names match, into a folder of their own; one row per chunk.
+
+    A cheap rehearsal before the full load: the chosen chunks get just the rows they would get
+    there.
+    """
     records = read_records(spark, sf_dir, ORDERS).filter(name_matches("source_file", pattern))
     output = new_folder(spark, "trial")
     tables = load_records(records, ORDER_LAYOUT, ORDER_TABLES, output, keep_corrupt=True).frames()
@@ -115,13 +136,19 @@ def trial_run_on_first_chunks(
 
 
 def stage_nested_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse the order feed once into a nested, typed table that keeps corrupt records' text."""
+    """Parse the order feed once into a nested, typed table that keeps corrupt records' text.
+
+    Later extractions read single columns of it instead of parsing the XML again.
+    """
     records = read_records(spark, sf_dir, ORDERS).select("record_id", "record_xml")
     return stage_records(records, ORDER_LAYOUT, new_folder(spark, "nested-orders")).rows
 
 
 def quarantine_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Separate the corrupt records of all feeds from the sound ones; return the corrupt ones."""
+    """Separate the corrupt records of all feeds from the sound ones; return the corrupt ones.
+
+    Only faults of markup count. A value of the wrong type doesn't put a record into quarantine.
+    """
     records = {feed: read_records(spark, sf_dir, feed) for feed in FEEDS}
     return quarantine(records, new_folder(spark, "quarantine")).quarantined.select(
         "feed", "record_id", "source_file", "record_no", "record_xml", "reason"
@@ -129,7 +156,10 @@ def quarantine_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repair_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mend the corrupt records of all feeds, so that they need not stay in quarantine."""
+    """Mend the corrupt records of all feeds, so that they need not stay in quarantine.
+
+    ``piece_no`` is 0, with no ``repaired_xml``, where nothing could be saved.
+    """
     return union_all(
         repair_records(read_records(spark, sf_dir, feed), feed.row_tag).select(
             F.lit(feed.name).alias("feed"), "record_id", "piece_no", "reason", "repaired_xml"
@@ -139,7 +169,11 @@ def repair_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load only the transactions that are sound and whose time and amount, if given, convert."""
+    """Load only the transactions that are sound and whose time and amount, if given, convert.
+
+    This is for readers who would rather miss a row than take an unreadable amount for a missing
+    one.
+    """
     columns = feeds.TRANSACTION_MAIN.select(
         "record_id", "transaction_id", "transaction_time", "amount", "currency", "account_number"
     )
@@ -150,12 +184,18 @@ def drop_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_mapping_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Say for each table of every user's mapping whether it can be loaded, and if not, why."""
+    """Say for each table of every user's mapping whether it can be loaded, and if not, why.
+
+    No record is read, so a typing error shows before the cluster has done any work.
+    """
     return check_mappings(read_table(spark, sf_dir, "mapping_files"), LAYOUTS)
 
 
 def run_mapping_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write every usable table of the users' mappings; one row per column, with its fill."""
+    """Write every usable table of the users' mappings; one row per column, with its fill.
+
+    Unusable tables are logged and skipped, so one user's mistake holds up nobody else.
+    """
     tables = usable_tables(read_table(spark, sf_dir, "mapping_files"), LAYOUTS)
     columns = [
         (table.mapping_name, table.spec.name, name, column_no, written.row_count, filled)
@@ -168,7 +208,11 @@ def run_mapping_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def add_missing_business_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the users' main tables of orders, each with ``order_id``; one row per column."""
+    """Write the users' main tables of orders, each with ``order_id``; one row per column.
+
+    Without that column a table cannot be matched with other systems, so it is appended where
+    missing.
+    """
     given = [
         table
         for table in usable_tables(read_table(spark, sf_dir, "mapping_files"), LAYOUTS)

@@ -26,7 +26,10 @@ MAX_ROWS_PER_FILE = 5000
 
 
 def write_partitioned_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the stored orders partitioned by date and region; one row per written partition."""
+    """Write the stored orders partitioned by date and region; one row per written partition.
+
+    Readers who filter on either then skip all other folders. Unknown states go to ``UNKNOWN``.
+    """
     orders = read_table(spark, sf_dir, "stored_orders")
     regional = with_region(orders, sf_dir).select(*orders.columns, "region_name")
     keys, path = ["order_date", "region_name"], new_folder(spark, "partitioned")
@@ -44,7 +47,10 @@ FROM stored_orders LEFT JOIN state_regions ON state_code = shipping_state GROUP
 
 
 def reload_late_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the earlier loads by date, then merge the later ones in; one row per final date."""
+    """Write the earlier loads by date, then merge the later ones in; one row per final date.
+
+    Only the dates that late rows touch are ``rewritten``; the files of all others stay as they are.
+    """
     orders, path = read_table(spark, sf_dir, "stored_orders"), new_folder(spark, "by-date")
     is_late = F.col("ingestion_timestamp") >= LATE_FROM
     write_partitioned(orders.filter(~is_late).dropDuplicates(["id"]), path, ["order_date"])
@@ -67,7 +73,10 @@ FROM (SELECT DISTINCT * FROM stored_orders) GROUP BY order_date
 
 
 def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compact the items from the many files of a wide load; return them with their new files."""
+    """Compact the items from the many files of a wide load; return them with their new files.
+
+    Opening a small file costs readers more than reading it. The rows themselves don't change.
+    """
     folder, items = new_folder(spark, "compaction"), read_table(spark, sf_dir, "stored_items")
     scattered = write_table(items, f"{folder}/scattered", files=SMALL_FILES)
     compacted = compact_table(spark, scattered.path, f"{folder}/compacted").table
@@ -75,21 +84,30 @@ def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_with_row_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the tags as gzip Parquet with a cap on rows per file; return them with their files."""
+    """Write the tags as gzip Parquet with a cap on rows per file; return them with their files.
+
+    This is for handing a table to systems that take a whole file into memory.
+    """
     tags, path = read_table(spark, sf_dir, "stored_tags"), new_folder(spark, "tags")
     written = write_table(tags, path, compression="gzip", max_rows_per_file=MAX_ROWS_PER_FILE)
     return written.rows.select("*", "_metadata.file_name")
 
 
 def output_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the three tables in a set number of files, and report on the files written."""
+    """Write the three tables in a set number of files, and report on the files written.
+
+    ``files_out_of_range`` counts those outside 128 to 512 MB, and so says if that number fits.
+    """
     tables, folder = standard_tables(spark, sf_dir), new_folder(spark, "tables")
     written = write_tables(tables, folder, files=MAIN_TABLE_FILES)
     return file_report({name: table.rows for name, table in written.items()})
 
 
 def register_external_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Register the three tables' folders in the catalog, and count their rows per status in SQL."""
+    """Register the three tables' folders in the catalog, and count their rows per status in SQL.
+
+    No data is copied. The names end in a suffix of this run, so that they replace nobody's tables.
+    """
     written = write_tables(standard_tables(spark, sf_dir), new_folder(spark, "external"))
     run = uuid.uuid4().hex[:8]
     names = {name: f"{name}_{run}" for name in written}
@@ -123,13 +141,19 @@ FROM (SELECT DISTINCT id, status FROM stored_orders) GROUP BY status
 
 
 def preview_table_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the stored orders to a folder, and look at ten of them by that path in SQL."""
+    """Write the stored orders to a folder, and look at ten of them by that path in SQL.
+
+    This is the quickest check that a write can be read, and needs no catalog.
+    """
     written = write_table(read_table(spark, sf_dir, "stored_orders"), new_folder(spark, "preview"))
     return preview_folder(spark, written.path)
 
 
 def export_orders_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the three stored tables back out as order XML; return each order's record."""
+    """Write the three stored tables back out as order XML; return each order's record.
+
+    The files load again by the standard mapping. Blank values and empty elements are left out.
+    """
     tables, folder = standard_tables(spark, sf_dir), new_folder(spark, "export")
     attributes = {"Source": "treemill"}
     return export_tables(ORDER_LAYOUT, ORDER_TABLES, tables, folder, ORDER_ROOT, attributes)

@@ -23,7 +23,10 @@ HOT_KEY_SHARE = 0.015
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the checklist of keys, links and required fields; one stored verdict per rule."""
+    """Run the checklist of keys, links and required fields; one stored verdict per rule.
+
+    Meant to run after each load. Every stored row counts, so copies show as broken keys.
+    """
     tables, rules = stored_tables(spark, sf_dir), order_rules(*STORED_TABLES)
     return write_quality_report(tables, rules, new_folder(spark, "quality")).rows
 
@@ -59,7 +62,10 @@ FROM (UNPIVOT (FROM orders_checked UNION ALL BY NAME FROM children_checked)
 
 
 def load_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the files and rows that each earlier load left in the three tables."""
+    """Count the files and rows that each earlier load left in the three tables.
+
+    ``main_rows`` above ``distinct_ids`` means that a load wrote rows twice.
+    """
     orders, items, tags = stored_tables(spark, sf_dir).values()
     ids = orders.groupBy("id").agg(
         F.any_value("ingestion_timestamp").alias("ingestion_timestamp"),
@@ -92,7 +98,10 @@ FROM stored_orders GROUP BY ingestion_timestamp
 
 
 def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count all, filled and null values of every column of the three stored tables."""
+    """Count all, filled and null values of every column of the three stored tables.
+
+    A column that is nearly all null usually has the wrong source in its mapping.
+    """
     return profile.count_nulls(stored_tables(spark, sf_dir))
 
 
@@ -113,7 +122,10 @@ def field_fill_by_sender(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orphan_children(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the parents that stored items or tags point at but the main table lacks."""
+    """List the parents that stored items or tags point at but the main table lacks.
+
+    Such children vanish from every join without notice. Intact tables give no row.
+    """
     return _for_each_child_table(spark, sf_dir, family.orphans)
 
 
@@ -128,7 +140,10 @@ MISSING_PARENTS_SQL = " UNION ALL ".join(
 
 
 def children_per_parent(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the stored orders by their number of items, and by their number of tags."""
+    """Count the stored orders by their number of items, and by their number of tags.
+
+    ``parents_without_rows`` lack even a placeholder, which means that their child rows were lost.
+    """
     return _for_each_child_table(spark, sf_dir, family.fan_out)
 
 
@@ -150,7 +165,10 @@ CHILDREN_PER_PARENT_SQL = " UNION ALL ".join(
 
 
 def top_parents_by_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the ten parents with the most rows in the stored items."""
+    """List the ten parents with the most rows in the stored items.
+
+    An implausible count is the first sign of a wrong explode or of repeated writes.
+    """
     items = read_table(spark, sf_dir, "stored_items")
     counts = items.groupBy("parent_id").agg(F.count("*").alias("item_count"))
     return profile.top_rows(counts, [F.desc("item_count"), F.col("parent_id")], TOP_COUNT)
@@ -164,7 +182,10 @@ FROM stored_items GROUP BY parent_id QUALIFY place <= 10
 
 
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the ids and order ids that occur in more than one row of the stored orders."""
+    """List the ids and order ids that occur in more than one row of the stored orders.
+
+    ``distinct_ids`` is 1 where a write was retried, and higher where an order was loaded again.
+    """
     return family.repeated_keys(read_table(spark, sf_dir, "stored_orders"), "order_id")
 
 
@@ -185,13 +206,19 @@ _KEY_COLUMNS = {
 
 
 def find_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the values of the usual join and partition keys that are frequent enough to skew."""
+    """List the values of the usual join and partition keys that are frequent enough to skew.
+
+    The counts are close estimates, and null is a value like any other.
+    """
     keys = {name: read_table(spark, sf_dir, name).select(c) for name, c in _KEY_COLUMNS.items()}
     return profile.frequent_values(keys, HOT_KEY_SHARE)
 
 
 def largest_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the ten largest records of each feed, which are the ones that threaten memory."""
+    """List the ten largest records of each feed, which are the ones that threaten memory.
+
+    A record is parsed by one task as a whole; ``source_file`` and ``record_no`` say where it is.
+    """
     order = [F.desc("byte_count"), F.col("record_id")]
     largest = union_all(
         profile.top_rows(_sizes(spark, sf_dir, feed, "source_file", "record_no"), order, TOP_COUNT)
@@ -219,13 +246,19 @@ FROM ({_RECORD_SIZES_SQL}) QUALIFY place <= 10
 
 
 def record_size_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile each feed's record sizes, as a basis for choosing chunk sizes and memory."""
+    """Profile each feed's record sizes, as a basis for choosing chunk sizes and memory.
+
+    Counts, totals and maxima are exact, and the quantiles approximate.
+    """
     sizes = union_all(_sizes(spark, sf_dir, feed) for feed in FEEDS)
     return profile.size_quantiles(sizes, "feed", "byte_count")
 
 
 def estimate_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate how many different business keys each feed's rows hold."""
+    """Estimate how many different business keys each feed's rows hold.
+
+    Far fewer keys than rows means that senders resend or revise a lot.
+    """
 
     def keys(feed: Feed) -> DataFrame:
         records = spread(read_intake(spark, sf_dir, feed))

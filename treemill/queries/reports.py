@@ -27,7 +27,10 @@ def with_region(orders: DataFrame, warehouse: str, row_id: str = "id") -> DataFr
 
 
 def enrich_with_region(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add the name and region of its shipping state to every stored order."""
+    """Add the name and region of its shipping state to every stored order.
+
+    ``matched`` tells an unknown state from a known one that has no region.
+    """
     columns = ("id", "order_id", "shipping_state")
     orders = read_table(spark, sf_dir, "stored_orders").select(*columns).distinct()
     return with_region(orders, sf_dir).select(*columns, "state_name", "region_name", "matched")
@@ -41,7 +44,10 @@ FROM stored_orders LEFT JOIN state_regions ON state_code = shipping_state
 
 
 def join_skewed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Join every sound order to its customer's account, however many orders one customer has."""
+    """Join every sound order to its customer's account, however many orders one customer has.
+
+    Orders without an account stay, with ``matched`` false.
+    """
     columns = {"record_id": "record_id", **ORDER_MAIN.select("order_id", "customer_id")}
     records = read_records(spark, sf_dir, ORDERS)
     orders = shred_sound(records, ORDER_LAYOUT, TableSpec("orders", columns))
@@ -51,13 +57,20 @@ def join_skewed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def salt_skewed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each stored order one of ten sub-keys of its customer, to spread later groupings."""
+    """Give each stored order one of ten sub-keys of its customer, to spread later groupings.
+
+    The digit is a hash of the id, so every run gives a row the same key.
+    """
     orders = read_table(spark, sf_dir, "stored_orders").select("id", "customer_id").distinct()
     return orders.withColumn("salted_key", salted_key("customer_id", "id"))
 
 
 def order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each stored order the number of its items and tags, and its goods and tax totals."""
+    """Give each stored order the number of its items and tags, and its goods and tax totals.
+
+    Copies and placeholders don't count. Each child table is summed by itself, so that neither
+    multiplies the other.
+    """
     orders, items, tags = stored_tables(spark, sf_dir).values()
     amounts = real_children(items).select("child_id", "parent_id", "quantity", "unit_price", "tax")
     item_totals = per_parent(
@@ -99,7 +112,10 @@ FROM (SELECT DISTINCT id, order_id FROM stored_orders)
 
 
 def renest_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild one nested row per stored order, with its customer, items and tags."""
+    """Rebuild one nested row per stored order, with its customer, items and tags.
+
+    The lists are in the order of the original record, without copies and placeholders.
+    """
     orders, items, tags = stored_tables(spark, sf_dir).values()
     customer = F.struct("customer_id", "customer_name", "customer_email").alias("customer")
     nested = orders.dropDuplicates(["id"]).select("id", "order_id", "status", customer)
@@ -120,7 +136,10 @@ FROM (SELECT DISTINCT * FROM stored_orders)
 
 
 def revenue_by_region_and_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From raw XML to revenue: the items of each order's latest version, unless it is cancelled."""
+    """From raw XML to revenue: the items of each order's latest version, unless it is cancelled.
+
+    The latest version is chosen first, so a cancellation also removes the versions before it.
+    """
     item_paths = (f"OrderItems.Item.{name}" for name in ("_Category", "_Quantity", "_UnitPrice"))
     layout = ORDER_LAYOUT.select("_OrderID", "_Status", "ShippingAddress.State", *item_paths)
     versions = parse_sound_records(read_records(spark, sf_dir, ORDERS), layout).selectExpr(

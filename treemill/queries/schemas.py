@@ -21,7 +21,10 @@ SAMPLING_RATIO = 0.1
 
 
 def infer_record_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Describe every path of the catalog feed, and save the layout for later loads to declare."""
+    """Describe every path of the catalog feed, and save the layout for later loads to declare.
+
+    All records are read, since a single one can turn a number into text or a field into a list.
+    """
     frozen = freeze_schema(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "schema"))
     return frozen.fields.drop("xpath")
 
@@ -49,29 +52,44 @@ def draft_mapping_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 def infer_schema_sampled(
     spark: SparkSession, sf_dir: str, ratio: float = SAMPLING_RATIO
 ) -> DataFrame:
-    """Estimate the order feed's paths, and the records that hold each, from a sample."""
+    """Estimate the order feed's paths, and the records that hold each, from a sample.
+
+    That is enough for a first look at a large feed, but may miss paths that few records hold.
+    """
     return inference.sample_fields(read_intake(spark, sf_dir, ORDERS), ORDERS.row_tag, ratio)
 
 
 def detect_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the paths that senders use but the order layout lacks, and that loads therefore lose."""
+    """List the paths that senders use but the order layout lacks, and that loads therefore lose.
+
+    Who sends a path, and since when, tells a new field from one sender's mistake.
+    """
     return inference.unknown_fields(read_records(spark, sf_dir, ORDERS), ORDER_LAYOUT)
 
 
 def schema_conflicts_between_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the catalog paths that are a list in only some chunks, or have several types."""
+    """List the catalog paths that are a list in only some chunks, or have several types.
+
+    These are the fields that break any load which infers its schema from one delivery alone.
+    """
     return inference.conflicting_fields(read_records(spark, sf_dir, CATALOG), CATALOG.row_tag)
 
 
 def discover_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a table for each repeated catalog element; return all their rows' links and values."""
+    """Write a table for each repeated catalog element; return all their rows' links and values.
+
+    Lists are found at any depth. An element links to the nearest list element around it, if any.
+    """
     records, output = _catalog(spark, sf_dir), new_folder(spark, "lists")
     tables = normalize.write_list_tables(records, CATALOG.row_tag, output)
     return normalize.read_list_elements(spark, tables)
 
 
 def auto_main_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the catalog's wide main table; as its columns depend on the data, return its cells."""
+    """Write the catalog's wide main table; as its columns depend on the data, return its cells.
+
+    The table has every value that lies in no list, with structures flattened.
+    """
     records, output = _catalog(spark, sf_dir), new_folder(spark, "main")
     table, fields = normalize.write_wide_table(records, CATALOG.row_tag, output)
     cells = ", ".join(
@@ -84,18 +102,28 @@ def auto_main_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unnest_nested_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten catalog records and their components, to any depth, into one self-linked table."""
+    """Flatten catalog records and their components, to any depth, into one self-linked table.
+
+    Entries link by ``trail``, their place in the nesting, because their ids may be missing or
+    repeat.
+    """
     fields = {"entry_id": "@ID", "entry_name": "Name"}
     return nodes.unnest_records(_catalog(spark, sf_dir), CATALOG.row_tag, "Components", fields)
 
 
 def capture_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every attribute of every catalog element in one narrow table."""
+    """List every attribute of every catalog element in one narrow table.
+
+    It needs no schema, so it can be searched for values before anyone knows the feed's shape.
+    """
     return nodes.list_attributes(_catalog(spark, sf_dir), CATALOG.row_tag)
 
 
 def read_prefixed_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read each catalog record's ``Grade`` by its literal prefixed names, and ignoring prefixes."""
+    """Read each catalog record's ``Grade`` by its literal prefixed names, and ignoring prefixes.
+
+    Senders use prefixes without declaring them, so namespaces play no part. The last match counts.
+    """
     names = {"grade": "Grade", "ext_grade": "ext:Grade", "aux_grade": "aux:Grade"}
     grades = {alias: nodes.child_values(F.col("nodes"), name) for alias, name in names.items()}
     grades["any_grade"] = nodes.child_values(F.col("nodes"), "Grade", ignore_prefix=True)
@@ -107,7 +135,10 @@ def read_prefixed_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flatten_nested_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten the catalog's package sizes into plain columns, leaving its links a list."""
+    """Flatten the catalog's package sizes into plain columns, leaving its links a list.
+
+    This is for tools that cannot read structures. Each name is the path, with ``_`` for its dots.
+    """
     length = {"_Unit": TEXT, "_VALUE": IntegerType()}
     fields = {
         "_ID": LongType(),
@@ -120,7 +151,10 @@ def flatten_nested_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def strip_attribute_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the catalog's attributes plain names, although one is named like an element."""
+    """Give the catalog's attributes plain names, although one is named like an element.
+
+    That one becomes ``Name_attr``, so that neither column hides the other.
+    """
     fields = {"Name": TEXT, "Code": TEXT, "_ID": LongType(), "_Name": TEXT, "_Rev": IntegerType()}
     nested = parse_sound_records(_catalog(spark, sf_dir), Layout.of(CATALOG.row_tag, fields))
     return reshape.strip_attribute_prefix(nested.select(*fields, "record_id"))

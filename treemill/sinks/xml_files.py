@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from treemill import storage
 from treemill.frames import Record, map_file_rows, spread
+from treemill.functions.keys import row_in_task
 from treemill.functions.markup import DECLARATION
 from treemill.sinks.parquet import write_table
 from treemill.sources.files import MANIFEST, MANIFEST_SCHEMA, Listing, read_manifest
@@ -32,10 +33,8 @@ def chunk_name_in_task(records_per_chunk: int) -> Column:
 
     The rows must come in a fixed order, so that a task that runs twice writes the same files.
     """
-    task = F.spark_partition_id().cast("bigint")
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-    chunk_no = F.floor(row_in_task / records_per_chunk) + 1
-    return F.format_string("part-%05d-%05d.xml", task + 1, chunk_no)
+    chunk_no = F.floor(row_in_task() / records_per_chunk) + 1
+    return F.format_string("part-%05d-%05d.xml", F.spark_partition_id() + 1, chunk_no)
 
 
 def gather_chunks(records: DataFrame, tasks: int, *order_by: str) -> DataFrame:

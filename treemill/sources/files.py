@@ -22,7 +22,8 @@ FILES_SCHEMA = "source_file string, path string, size bigint"
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "source_file string, size bigint, record_count bigint, sha256 string"
 
-_TASK_BYTES = 128 * MB
+_MIN_TASK_BYTES = 256 * 1024
+_MAX_TASK_BYTES = 128 * MB
 _OPEN_COST_BYTES = 32 * 1024
 # Where a level of the input has more folders than this, tasks list them.
 _MAX_FOLDERS_IN_TURN = 32
@@ -78,7 +79,8 @@ def task_count(spark: SparkSession, files: int, total_bytes: int) -> int:
     """Return enough tasks to keep each short, in whole waves over the cores."""
     cores = spark.sparkContext.defaultParallelism
     work = total_bytes + files * _OPEN_COST_BYTES
-    return cores * max(1, math.ceil(work / (_TASK_BYTES * cores)))
+    waves = math.ceil(work / (_MAX_TASK_BYTES * cores))
+    return max(1, min(waves * cores, work // _MIN_TASK_BYTES))
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listing:
@@ -124,6 +126,8 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listin
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Return the files that Treemill wrote to a folder, with ``record_count`` and ``sha256``."""
+    if not storage.visible_files(f"{folder}/{MANIFEST}"):
+        raise FileNotFoundError(f"the run that wrote {folder} did not finish")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
     prefix = F.lit(f"{storage.qualify(folder)}/")
     return manifest.withColumn("path", F.concat(prefix, "source_file"))

@@ -62,6 +62,11 @@ class Spans:
     whole_tasks: int
     divided_tasks: int
 
+    @property
+    def tasks(self) -> int:
+        """The number of partitions of :meth:`dealt`."""
+        return self.whole_tasks + self.divided_tasks
+
     def whole_files(self) -> Spans:
         """Return the spans of the files that have only one."""
         return replace(self, rows=self.rows.filter("is_whole"), divided_tasks=0)
@@ -74,7 +79,7 @@ class Spans:
 
     def dealt(self) -> DataFrame:
         """Return the rows partitioned for reading, with a file's spans in different tasks."""
-        return _deal(self.rows, self.whole_tasks + self.divided_tasks)
+        return _deal(self.rows, self.tasks)
 
     def join_files(self, files: DataFrame, how: str = "inner") -> Spans:
         """Keep, drop or add columns to spans by joining them with one row per ``source_file``."""
@@ -103,10 +108,12 @@ def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) ->
     if files.largest_bytes <= block_bytes:
         return Spans(whole, row_tag, files.tasks, 0)
     large = Listing.of(rows.filter(f"size > {block_bytes}"))
-    divided = _divide(large, row_tag, block_bytes).selectExpr("*", "false AS is_whole")
     whole_bytes = files.total_bytes - large.total_bytes
     whole_tasks = task_count(spark, files.count - large.count, whole_bytes)
-    return Spans(whole.unionByName(divided), row_tag, whole_tasks, large.tasks)
+    divided_tasks = task_count(spark, large.total_bytes // block_bytes, large.total_bytes)
+    divided = _divide(large.rows, row_tag, block_bytes, divided_tasks)
+    spans = whole.unionByName(divided.selectExpr("*", "false AS is_whole"))
+    return Spans(spans, row_tag, whole_tasks, divided_tasks)
 
 
 def read_span(span: Record) -> tuple[str, bool]:
@@ -126,10 +133,10 @@ def _deal(spans: DataFrame, tasks: int) -> DataFrame:
     return spans.repartitionById(tasks, F.expr(f"int(pmod(hash(source_file) + span_no, {tasks}))"))
 
 
-def _divide(files: Listing, row_tag: str, block_bytes: int) -> DataFrame:
+def _divide(files: DataFrame, row_tag: str, block_bytes: int, tasks: int) -> DataFrame:
     block_numbers = f"explode(sequence(0, (size - 1) div {block_bytes})) AS span_no"
     scans = map_file_rows(
-        _deal(files.rows.selectExpr("*", block_numbers), files.tasks),
+        _deal(files.selectExpr("*", block_numbers), tasks),
         lambda rows: (_scan_block(block, row_tag, block_bytes) for block in rows),
         _SCANS_SCHEMA,
     )
