@@ -31,8 +31,13 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that no result may depend on the time zone."""
+    """A session far from UTC, so that no result may depend on the time zone.
+
+    It runs a failed task once more, and ``viewfs://cluster/data`` stands in for cluster storage.
+    """
+    cluster_storage = tmp_path_factory.mktemp("cluster").as_uri()
     settings = {
+        "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": cluster_storage,
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,7 +46,7 @@ def spark(tmp_path_factory):
         # The tables are tiny, so quick compilation and few tasks beat fast code and many.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,16 +3,20 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.warehouse import assert_rows, rows_of, without_key
 from treemill.commits import CommitLog
 from treemill.frames import local_frame
 from treemill.jobs.incremental import IncrementalTables
+from treemill.jobs.split import split_files
 from treemill.jobs.upsert import OrderStore
 from treemill.plans.feeds import ORDER_LAYOUT
 from treemill.plans.mapping import TableSpec
+from treemill.sources import framing, spans
 from treemill.sources.files import list_files
+from treemill.sources.spans import read_span
 from treemill.sources.tables import RECORDS_SCHEMA, SCHEMAS
 from treemill.streaming.files import load_arriving_files
 from treemill.streaming.keyed_table import KeyedTable
@@ -50,6 +54,26 @@ def inbox(tmp_path):
     return tmp_path / "in box"
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch):
+    def fail_at_first(span):
+        if span["span_no"] > 8 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("made up for the test")
+        return read_span(span)
+
+    records = "".join(order(n, f"tag {n}") for n in range(3000))
+    (tmp_path / "a.xml").write_text(f"<Orders>{records}</Orders>")
+    monkeypatch.setattr(framing, "read_span", fail_at_first)
+    monkeypatch.setattr(framing, "_BATCH_BYTES", 1000)
+    monkeypatch.setattr(spans, "MAX_BLOCK_BYTES", 10_000)
+    split = split_files(spark, f"{tmp_path}/a.xml", f"{tmp_path}/chunks", "Order", 700)
+    assert_rows(split.chunks.rows.select("record_count"), zip([700, 700, 700, 700, 200]))
+    tables = IncrementalTables(str(tmp_path / "tables"), ORDER_LAYOUT, TABLES)
+    assert tables.load_new(list_files(spark, f"{tmp_path}/a.xml").rows).records_read == 3000
+    assert_loaded(spark, tables, [(1, n, f"tag {n}") for n in range(3000)])
+    assert (tmp_path / "failed").exists()
+
+
 def test_an_unfinished_load_is_invisible_and_is_written_over(spark, inbox, tmp_path):
     tables = IncrementalTables(str(tmp_path / "tables"), ORDER_LAYOUT, TABLES)
     tables.load_new(list_files(spark, str(inbox)).rows)
@@ -105,6 +129,21 @@ def test_a_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
     assert_rows(table.read(spark), [(None, 2), (1, 1), (2, 1), (3, 3)])
 
 
+def test_a_batch_that_reached_the_table_but_not_the_stream_counts_once(spark, tmp_path):
+    def deliver(table):
+        spark.range(2).write.parquet(str(tmp_path / "in"), "append")
+        stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
+        return table.follow(stream.groupBy("id").count())
+
+    class Stopping(KeyedTable):
+        def upsert(self, changes, batch_no):
+            stop(super().upsert(changes, batch_no))
+
+    with pytest.raises(StreamingQueryException):
+        deliver(Stopping(str(tmp_path), ["id"]))
+    assert_rows(deliver(KeyedTable(str(tmp_path), ["id"])).read(spark), [(0, 2), (1, 2)])
+
+
 def test_merges_are_all_or_nothing_and_may_be_repeated(spark, tmp_path, monkeypatch):
     def received(*texts, first_id=0):
         rows = [(n, "s", "f", 1, MARCH, text) for n, text in enumerate(texts, first_id)]

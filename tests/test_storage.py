@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.warehouse import assert_rows
-from treemill import storage
+from tests.warehouse import assert_rows, paths_of
+from treemill import raw_files, storage
 from treemill.commits import CommitLog
+from treemill.queries.incremental import stream_evolving_schema
+from treemill.queries.loads import ingest_patients
 from treemill.session import run_concurrently, scoped_settings
 from treemill.sources.files import list_files
-from treemill.staging import scratch_folder, shared_folder
+from treemill.staging import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
 
 @pytest.mark.parametrize("folders", [3, 40])
@@ -39,18 +41,40 @@ def test_names_from_data_become_distinct_plain_folders():
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     path = str(tmp_path / "a.txt")
     storage.write_text(path, "earlier")
-    with pytest.raises(RuntimeError), storage.create_file(path) as stream:
+    with pytest.raises(RuntimeError), raw_files.create_file(storage.qualify(path)) as stream:
         stream.write(b"half")
         raise RuntimeError
     assert (storage.read_text(path), len(list(tmp_path.iterdir()))) == ("earlier", 1)
 
 
-def test_commits_are_ordered_by_number(spark, tmp_path):
-    commits = CommitLog(str(tmp_path))
-    assert commits.latest() is None
-    for number in (9, 10, 2):
-        commits.commit(number, rows=number)
-    assert (commits.numbers(), commits.details(commits.latest())) == ([2, 9, 10], {"rows": 10})
+def test_the_last_commit_counts(spark, tmp_path):
+    commits = CommitLog(str(tmp_path / "odd [name]"))
+    assert (commits.count(), commits.latest()) == (0, {})
+    for rows in range(11):
+        commits.commit(rows=rows)
+    assert (commits.count(), commits.latest()) == (11, {"rows": 10})
+
+
+def test_a_published_file_is_never_replaced(spark, tmp_path):
+    storage.publish_text(f"{tmp_path}/a", "first")
+    with pytest.raises(FileExistsError):
+        storage.publish_text(f"{tmp_path}/a", "second")
+
+
+def test_a_saved_file_may_be_edited_by_hand(spark, tmp_path):
+    storage.write_text(f"{tmp_path}/mapping.json", "drafted")
+    (tmp_path / "mapping.json").write_bytes("édited".encode())
+    assert storage.read_text(f"{tmp_path}/mapping.json") == "édited"
+
+
+def test_tables_work_on_a_file_system_that_only_hadoop_knows(spark, warehouse):
+    with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with scoped_settings(spark, {CHECKPOINT_SETTING: "viewfs://cluster/data"}):
+            patients = ingest_patients(spark, warehouse.path)
+            paths = stream_evolving_schema(spark, warehouse.path)
+    assert all(file.startswith("viewfs:") for file in patients.inputFiles() + paths.inputFiles())
+    assert patients.count() == len(warehouse.records("patient"))
+    assert paths.count() == len(paths_of(warehouse.sound("catalog")))
 
 
 def test_scratch_space_is_shared_and_is_given_back(spark):

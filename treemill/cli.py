@@ -123,10 +123,11 @@ def _transcode(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """evaluate quality rules over a folder of tables"""
     rules = parse_rules(storage.read_text(args.rules))
-    folders = [name for name, size in storage.list_folder(args.input).items() if size is None]
-    if not folders:
-        raise FileNotFoundError(f"{args.input} holds no tables")
-    tables = {name: spark.read.parquet(f"{args.input}/{name}") for name in folders}
+    names = {name for rule in rules for name in (rule.table, rule.other_table) if name}
+    paths = {name: f"{args.input}/{storage.folder_name(name)}" for name in names}
+    tables = {name: spark.read.parquet(at) for name, at in paths.items() if storage.exists(at)}
+    if not tables:
+        raise FileNotFoundError(f"{args.input} holds none of the tables that the rules name")
     return bool(write_quality_report(tables, rules, args.output).failed)
 
 

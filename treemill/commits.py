@@ -1,4 +1,4 @@
-"""A numbered log that says which writes to a folder were completed."""
+"""A log that says which writes to a folder were completed."""
 
 from __future__ import annotations
 
@@ -9,28 +9,24 @@ from treemill import storage
 
 
 class CommitLog:
-    """One small JSON file per finished step, written after all data of that step.
+    """One small JSON file per finished step, numbered from 1 and written after the step's data.
 
     Readers trust only committed steps, so a run that stops halfway is invisible to them, and the
     next run writes over what it left.
     """
 
     def __init__(self, folder: str) -> None:
-        self._folder = f"{storage.qualify(folder)}/_commits"
+        self._folder = f"{folder}/_commits"
 
-    def numbers(self) -> list[int]:
-        """Return the committed numbers in rising order."""
-        files = storage.visible_files(self._folder)
-        return sorted(int(name.removesuffix(".json")) for name in files)
+    def count(self) -> int:
+        """Return the number of finished steps."""
+        return storage.count_entries(self._folder, "[0-9]*.json")
 
-    def latest(self) -> int | None:
-        """Return the highest committed number, if there is one."""
-        return max(self.numbers(), default=None)
+    def latest(self) -> dict[str, Any]:
+        """Return what was noted with the last finished step; nothing if there is none."""
+        count = self.count()
+        return json.loads(storage.read_text(f"{self._folder}/{count}.json")) if count else {}
 
-    def details(self, number: int) -> dict[str, Any]:
-        """Return what was noted with a commit."""
-        return json.loads(storage.read_text(f"{self._folder}/{number}.json"))
-
-    def commit(self, number: int, **details: Any) -> None:
-        """Mark a step as complete."""
-        storage.write_text(f"{self._folder}/{number}.json", json.dumps(details))
+    def commit(self, **details: Any) -> None:
+        """Mark the next step as finished."""
+        storage.publish_text(f"{self._folder}/{self.count() + 1}.json", json.dumps(details))

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from treemill import storage
 from treemill.jobs.ingest import LoadReport, load_records, with_record_ids
 from treemill.jobs.split import RECORDS_PER_CHUNK, SplitReport, split_files
 from treemill.jobs.validate import (
@@ -73,11 +72,8 @@ def split_load_and_validate(
     if broken := [f"{rule.table}.{rule.name}" for rule in checks.failed if rule in links]:
         raise ValidationError(f"the tables don't link up: {', '.join(broken)}")
 
-    table_bytes = {}
-    for name, table in load.tables.items():
-        sizes = storage.visible_files(table.path).values()
-        table_bytes[name] = sum(sizes)
-        log.info("%s: %d bytes in %d files", name, sum(sizes), len(sizes))
+    table_bytes = {name: table.total_bytes for name, table in load.tables.items()}
+    log.info("bytes per table: %s", table_bytes)
     return RunReport(split, load, checks, table_bytes)
 
 

@@ -51,7 +51,7 @@ class IncrementalTables:
     @property
     def load_count(self) -> int:
         """The number of committed loads."""
-        return self._commits.latest() or 0
+        return self._commits.count()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read the committed loads of a table or of the ledger, with their ``load_no``."""
@@ -74,7 +74,7 @@ class IncrementalTables:
         last, first_id = self.load_count, 0
         if last:
             files = files.join(self.read(files.sparkSession, LEDGER), "source_file", "anti")
-            first_id = self._commits.details(last)["next_id"]
+            first_id = self._commits.latest()["next_id"]
             if files.isEmpty():
                 return None
         path = f"{self.folder}/{LEDGER}/load_no={last + 1}"
@@ -91,6 +91,7 @@ class IncrementalTables:
 
     def commit(self, load: PendingLoad, report: LoadReport) -> None:
         """Make a load visible in all tables at once."""
+        if load.number != self.load_count + 1:
+            raise RuntimeError(f"another run has committed load {load.number}")
         next_id = load.first_id if report.last_record_id is None else report.last_record_id + 1
-        figures = {"files": load.files.count, "records": report.records_read}
-        self._commits.commit(load.number, next_id=next_id, **figures)
+        self._commits.commit(next_id=next_id, files=load.files.count, records=report.records_read)

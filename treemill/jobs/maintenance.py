@@ -13,7 +13,14 @@ from treemill import storage
 from treemill.commits import CommitLog
 from treemill.jobs.validate import require_equal
 from treemill.session import scoped_settings
-from treemill.sinks.parquet import MIN_FILE_BYTES, WrittenTable, write_partitioned, write_table
+from treemill.sinks.parquet import (
+    DATA_FILE,
+    MIN_FILE_BYTES,
+    WrittenTable,
+    file_report,
+    write_partitioned,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +49,19 @@ def compact_table(
     """
     if f"{storage.qualify(source)}/".startswith(f"{storage.qualify(target)}/"):
         raise ValueError("the compacted table needs a folder of its own")
-    before = storage.visible_files(source).values()
     packing = {
         "spark.sql.files.maxPartitionBytes": str(2 * min_file_bytes),
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.files.minPartitionNum": "1",
     }
     rows = spark.read.parquet(source)
-    expected = rows.count()
+    before = file_report({source: rows}).first()
     with scoped_settings(spark, packing):
-        most_files = max(1, math.ceil(sum(before) / min_file_bytes))
+        most_files = max(1, math.ceil(before.total_bytes / min_file_bytes))
         table = write_table(rows.coalesce(most_files), target)
-    require_equal("rows after compaction", table.row_count, expected)
-    after = storage.visible_files(target).values()
-    figures = len(before), sum(before), len(after), sum(after)
+    require_equal("rows after compaction", table.row_count, before.row_count)
+    files_after = storage.count_entries(target, DATA_FILE)
+    figures = before.file_count, before.total_bytes, files_after, table.total_bytes
     log.info("compacted %d files of %d bytes into %d files of %d bytes", *figures)
     return CompactionReport(table, *figures)
 
@@ -81,14 +87,12 @@ def reload_partitions(path: str, arrivals: DataFrame, partition_by: str, key: st
     def read(folder: str) -> DataFrame:
         return spark.read.schema(arrivals.schema).parquet(folder)
 
-    def apply(step: int) -> None:
+    def apply() -> None:
         write_partitioned(read(merged_path), path, [partition_by], keep_other_partitions=True)
-        journal.commit(step, applied=True)
+        journal.commit(is_pending=False)
 
-    last = journal.latest() or 0
-    if last and not journal.details(last)["applied"]:
-        last += 1
-        apply(last)
+    if journal.latest().get("is_pending"):
+        apply()
 
     found = arrivals.select(partition_by).distinct().limit(MAX_RELOADED_PARTITIONS + 1).collect()
     if len(found) > MAX_RELOADED_PARTITIONS:
@@ -99,6 +103,6 @@ def reload_partitions(path: str, arrivals: DataFrame, partition_by: str, key: st
         is_touched |= F.col(partition_by).isNull()
     merged = arrivals.unionByName(read(path).filter(is_touched)).dropDuplicates([key])
     write_table(merged, merged_path)
-    journal.commit(last + 1, applied=False)
-    apply(last + 2)
+    journal.commit(is_pending=True)
+    apply()
     log.info("%d partitions replaced", len(values))

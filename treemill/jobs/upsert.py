@@ -49,7 +49,7 @@ class OrderStore:
     @property
     def generation(self) -> int:
         """The number of merges that changed the tables."""
-        return self._commits.latest() or 0
+        return self._commits.count()
 
     def read(self, name: str) -> DataFrame:
         """Read a table of the latest generation."""
@@ -89,7 +89,7 @@ class OrderStore:
                 output |= _unusable_rows(self._initial)
             write_tables(output, f"{self._folder}/generation-{generation + 1}")
         if is_new_generation:
-            self._commits.commit(generation + 1, orders=winners.row_count, changed=changed)
+            self._commits.commit(orders=winners.row_count, changed=changed)
         return is_new_generation
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treemill import storage
+from treemill.functions.sql import quoted
+from treemill.sinks.parquet import PARTITION
 
 
 def register_external_table(spark: SparkSession, name: str, path: str) -> None:
@@ -17,16 +19,11 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> None:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    table = spark.catalog.createTable(name, path=storage.qualify(path), source="parquet")
-    if _is_partitioned(path, table):
+    spark.catalog.createTable(name, path=storage.qualify(path), source="parquet")
+    if storage.count_entries(path, PARTITION):
         spark.catalog.recoverPartitions(name)
 
 
 def preview_folder(spark: SparkSession, path: str, rows: int = 10) -> DataFrame:
     """Return a few rows of a Parquet folder, queried by its path."""
-    quoted = path.replace("`", "``")
-    return spark.sql(f"SELECT * FROM parquet.`{quoted}` LIMIT {int(rows)}")
-
-
-def _is_partitioned(path: str, table: DataFrame) -> bool:
-    return any(f"{table.columns[-1]}=" in name for name in storage.visible_files(path))
+    return spark.sql(f"SELECT * FROM parquet.{quoted(path)} LIMIT {int(rows)}")

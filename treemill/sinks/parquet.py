@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treemill import storage
-from treemill.frames import column, union_all
+from treemill.frames import column, estimated_bytes, union_all
 from treemill.functions.sql import literal
 from treemill.session import USE_ALL_CORES, run_concurrently, scoped_settings
 from treemill.storage import MB, folder_name
@@ -29,7 +28,10 @@ MAX_FILE_BYTES = 512 * MB
 # megabytes, only small groups keep that within memory.
 SMALL_ROW_GROUPS = {"parquet.block.size": 4 * MB, "parquet.page.size.row.check.min": 10}
 
-_DATA_FILE = re.compile(r"part-.*\.parquet")
+# Globs for what a table's folder holds.
+DATA_FILE = "part-*.parquet"
+PARTITION = "[^._]*=*"
+_DATA_OR_PARTITION = f"{{{DATA_FILE},{PARTITION}}}"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,11 @@ class WrittenTable:
     row_count: int
     metrics: dict[str, Any]
 
+    @property
+    def total_bytes(self) -> int:
+        """The size of the table's files."""
+        return estimated_bytes(self.rows)
+
 
 @dataclass(frozen=True)
 class WriteOutcome:
@@ -142,12 +149,9 @@ def require_replaceable(path: str) -> None:
     """Refuse an output path that holds anything but a table, since overwriting would delete it."""
     if not storage.exists(path):
         return
-    if storage.file_size(path) is not None:
-        raise FileExistsError(f"{path} is a file")
-    for name, size in storage.list_folder(path).items():
-        is_partition, is_data = size is None and "=" in name, _DATA_FILE.fullmatch(name)
-        if not (is_partition or is_data):
-            raise FileExistsError(f"{path} holds {name}, which is no part of a table")
+    visible, of_table = (storage.count_entries(path, p) for p in ("[^._]*", _DATA_OR_PARTITION))
+    if visible > of_table or storage.is_file(path):
+        raise FileExistsError(f"{path} holds something other than a table")
 
 
 def file_report(

@@ -15,7 +15,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treemill import storage
+from treemill import raw_files, storage
 from treemill.frames import Record, map_file_rows, spread
 from treemill.functions.keys import row_in_task
 from treemill.functions.markup import DECLARATION
@@ -78,7 +78,7 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
 def write_file(path: str, pieces: Iterable[bytes]) -> Record:
     """Write one file from inside a task, and return its ``size`` and ``sha256``."""
     digest = hashlib.sha256()
-    with storage.create_file(path) as stream:
+    with raw_files.create_file(path) as stream:
         for piece in pieces:
             stream.write(piece)
             digest.update(piece)

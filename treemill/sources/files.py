@@ -13,7 +13,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treemill import storage
+from treemill import raw_files, storage
 from treemill.frames import Record, local_frame, map_file_rows
 from treemill.staging import checkpoint
 from treemill.storage import MB
@@ -90,13 +90,13 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listin
     of the latest complete run and no leftovers of earlier ones.
     """
     folder = storage.qualify(path)
-    if (size := storage.file_size(folder)) is not None:
+    if (size := raw_files.file_size(folder)) is not None:
         return _known_files(spark, [(posixpath.basename(folder), folder, size)])
     if storage.exists(f"{folder}/{MANIFEST}"):
         return Listing.of(read_manifest(spark, folder).filter(name_matches("source_file", pattern)))
 
     def entries_of(prefix: str, recursive: bool = False) -> list[tuple[str, int | None]]:
-        entries = storage.list_folder(f"{folder}/{prefix}", recursive)
+        entries = raw_files.list_folder(f"{folder}/{prefix}", recursive)
         return [(prefix + name, size) for name, size in entries.items()]
 
     def matching(entries: Iterable[tuple[str, int | None]]) -> list[tuple[str, str, int]]:
@@ -126,7 +126,7 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listin
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Return the files that Treemill wrote to a folder, with ``record_count`` and ``sha256``."""
-    if not storage.visible_files(f"{folder}/{MANIFEST}"):
+    if not storage.count_entries(f"{folder}/{MANIFEST}", "*.parquet"):
         raise FileNotFoundError(f"the run that wrote {folder} did not finish")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
     prefix = F.lit(f"{storage.qualify(folder)}/")
@@ -161,7 +161,7 @@ def encoding_of(path: str) -> tuple[str, str | None]:
 
     A byte order mark decides, else the XML declaration, else the encoding is UTF-8.
     """
-    with storage.open_file(path) as stream:
+    with raw_files.open_file(path) as stream:
         head = stream.read(_HEAD_BYTES)
     for mark, encoding in _MARKS.items():
         if head.startswith(mark):

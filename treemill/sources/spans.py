@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treemill import storage
+from treemill import raw_files
 from treemill.frames import Record, map_file_rows
 from treemill.sources.files import FILES_SCHEMA, Listing, task_count
 from treemill.sources.row_tags import SECTIONS, TAG_BORDER, find_tokens
@@ -150,7 +150,7 @@ def _read(file: Record, start: int, end: int) -> bytes:
             f"{file['path']}: a record or section near byte {start} is too long for one row;"
             " close it, or choose a deeper row tag"
         )
-    with storage.open_file(file["path"]) as stream:
+    with raw_files.open_file(file["path"]) as stream:
         return stream.read_at(end - start, start)
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,16 +31,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/treemill/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Lend a new folder for the length of a ``with`` block, and remove it afterwards."""
-    folder = new_folder(spark, "scratch")
-    system, inner = storage.resolve(folder)
-    system.create_dir(inner)
-    try:
-        yield folder
-    finally:
-        system.delete_dir(inner)
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Lend a new folder in the shared one for the length of a ``with`` block."""
+    return storage.temporary_folder(f"{shared_folder(spark)}/treemill")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,74 +1,36 @@
-"""File access by URI, for what Spark's own readers and writers don't offer.
+"""Folders and small files, on any file system that Spark itself can reach.
 
-That is byte ranges, files with chosen names, listings that include empty files, and small
-configuration files. Paths mean what they mean to Spark. Tasks must be given qualified paths.
+These functions go through the session's Hadoop configuration, so they cannot run inside tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-import pyarrow as pa
-from pyarrow import fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
 
-_URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.S)
-
-# Hadoop's URI schemes for which Arrow has a client of its own, and Arrow's names for them.
-_ARROW_SCHEMES = {
-    "s3": "s3",
-    "s3a": "s3",
-    "s3n": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-}
-
-# As in Spark, names that begin with an underscore or a dot are hidden.
-_HIDDEN = re.compile(r"(?:\A|/)[._]")
-
 _MAX_FOLDER_NAME = 200
-_WRITE_BUFFER_BYTES = 64 * 1024
-
-_clients: dict[str, tuple[fs.FileSystem, str]] = {}
+_UNSAFE_IN_NAME = re.compile(rb"^[._]|[^A-Za-z0-9._-]")
+_SPECIAL_IN_PATTERN = re.compile(r"[\\*?\[\]{}]")
 
 
 def qualify(path: str) -> str:
     """Return ``path`` as the URI that Spark would spell it with, on its default file system."""
-    context = SparkSession.active().sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    system = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
-    return system.makeQualified(hadoop_path).toString()
-
-
-def resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Return the file system that holds ``path``, and the path within it."""
-    uri = _URI.fullmatch(path) or _URI.fullmatch(qualify(path))
-    scheme, authority = uri["scheme"].lower(), uri["authority"] or ""
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(uri["path"])
-    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
-    if root not in _clients:
-        if scheme in _ARROW_SCHEMES:
-            _clients[root] = fs.FileSystem.from_uri(root)
-        else:
-            _clients[root] = fs.HadoopFileSystem(root, port=0), ""
-    system, bucket = _clients[root]
-    return system, bucket + uri["path"]
+    system, located = _locate(path)
+    return system.makeQualified(located).toString()
 
 
 def folder_name(name: str) -> str:
     """Turn a name that comes from users or data into one visible folder name, one to one."""
-    unsafe = re.compile(rb"^[._]|[^A-Za-z0-9._-]")
-    escaped = unsafe.sub(lambda byte: b"~%02x" % byte[0][0], name.encode()).decode() or "~"
+    escaped = _UNSAFE_IN_NAME.sub(lambda byte: b"~%02x" % byte[0][0], name.encode()).decode() or "~"
     if len(escaped) <= _MAX_FOLDER_NAME:
         return escaped
     return f"{escaped[:_MAX_FOLDER_NAME]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}"
@@ -76,71 +38,73 @@ def folder_name(name: str) -> str:
 
 def exists(path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
-    system, inner = resolve(path)
-    return system.get_file_info(inner).type != fs.FileType.NotFound
+    system, located = _locate(path)
+    return system.exists(located)
+
+
+def is_file(path: str) -> bool:
+    """Tell whether there is a file at ``path``."""
+    system, located = _locate(path)
+    return system.isFile(located)
 
 
 def create_folder(path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, inner = resolve(path)
-    system.create_dir(inner)
+    system, located = _locate(path)
+    system.mkdirs(located)
 
 
-def file_size(path: str) -> int | None:
-    """Return the size of a file; None if ``path`` is a folder or doesn't exist."""
-    system, inner = resolve(path)
-    found = system.get_file_info(inner)
-    return found.size if found.is_file else None
+def count_entries(folder: str, pattern: str) -> int:
+    """Count a folder's files and subfolders that match a glob; the folder need not exist."""
+    escaped = _SPECIAL_IN_PATTERN.sub(r"\\\g<0>", folder)
+    system, located = _locate(f"{escaped}/{pattern}")
+    return len(system.globStatus(located) or ())
 
 
-def list_folder(path: str, recursive: bool = False) -> dict[str, int | None]:
-    """Return the visible entries of a folder by relative name: a file's size, None for a folder."""
-    system, inner = resolve(path)
-    prefix = len(inner.rstrip("/")) + 1
-    entries = system.get_file_info(fs.FileSelector(inner, recursive=recursive))
-    sizes = {entry.path[prefix:]: entry.size if entry.is_file else None for entry in entries}
-    return {name: sizes[name] for name in sorted(sizes) if not _HIDDEN.search(name)}
+def read_text(path: str) -> str:
+    """Read a small UTF-8 file, such as a mapping."""
+    system, located = _locate(path)
+    if not system.isFile(located):
+        raise FileNotFoundError(f"there is no file {path}")
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def visible_files(path: str) -> dict[str, int]:
-    """Return the sizes of the files at any depth of a folder, which need not exist."""
-    entries = list_folder(path, recursive=True) if exists(path) else {}
-    return {name: size for name, size in entries.items() if size is not None}
+def write_text(path: str, text: str) -> None:
+    """Write a small UTF-8 file, in place of any earlier one."""
+    system, located = _locate(path)
+    with closing(system.create(located)) as stream:
+        stream.write(text.encode())
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    system, inner = resolve(path)
-    return system.open_input_file(inner)
+def publish_text(path: str, text: str) -> None:
+    """Write a new small file that readers see either whole or not at all."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    write_text(draft, text)
+    system, located = _locate(path)
+    if system.exists(located) or not system.rename(_locate(draft)[1], located):
+        raise FileExistsError(f"another run has written {path}")
 
 
 @contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and give it its real name once it is complete.
-
-    Readers never see half a file, and a task that is run twice leaves one copy.
-    """
-    system, inner = resolve(path)
-    folder = posixpath.dirname(inner)
-    system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    stream = system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+def temporary_folder(parent: str) -> Iterator[str]:
+    """Make a new folder for the length of a ``with`` block, and remove it afterwards."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, located = _locate(folder)
+    system.mkdirs(located)
     try:
-        with stream:
-            yield stream
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, inner)
-
+        yield folder
+    finally:
+        system.delete(located, True)
 
-def read_text(path: str) -> str:
-    """Read a small UTF-8 file, such as a mapping."""
-    with open_file(path) as stream:
-        return stream.read().decode()
 
-
-def write_text(path: str, text: str) -> None:
-    """Write a small UTF-8 file in one step."""
-    with create_file(path) as stream:
-        stream.write(text.encode())
+def _locate(path: str) -> tuple[JavaObject, JavaObject]:
+    """Return Hadoop's file system and path objects."""
+    context = SparkSession.active().sparkContext
+    jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
+    located = getattr(jvm, "org.apache.hadoop.fs.Path")(path)
+    system = located.getFileSystem(settings)
+    if system.getUri().getScheme() == "file":
+        # The checksum files of the usual local system would break a mapping that is edited by hand.
+        system = getattr(jvm, "org.apache.hadoop.fs.FileSystem").getLocal(settings).getRaw()
+    return system, located

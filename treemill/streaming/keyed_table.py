@@ -29,20 +29,22 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Replace the rows with these keys and add the others; repeating a batch is harmless."""
-        earlier = [number for number in self._commits.numbers() if number < batch_no]
-        parts = self._commits.details(earlier[-1])["parts"] if earlier else []
+        parts = self._commits.latest().get("parts", [])
+        if batch_no in parts:
+            # The table has this batch already, but the stream's state has yet to take it in.
+            changes.write.save(format="noop", mode="append")
+            return
         rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if len(parts) >= self.snapshot_every:
             rows, parts = self._latest(self._read(rows.sparkSession, parts).unionByName(rows)), []
         rows.write.mode("overwrite").parquet(f"{self.folder}/batch-{batch_no}")
-        self._commits.commit(batch_no, parts=[*parts, batch_no])
+        self._commits.commit(parts=[*parts, batch_no])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return one row per key, as of the last complete batch."""
-        last = self._commits.latest()
-        if last is None:
+        parts = self._commits.latest().get("parts")
+        if not parts:
             raise FileNotFoundError(f"no batch has been written to {self.folder}")
-        parts = self._commits.details(last)["parts"]
         return self._latest(self._read(spark, parts)).drop("batch_no")
 
     def _read(self, spark: SparkSession, parts: list[int]) -> DataFrame:

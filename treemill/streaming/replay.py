@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from treemill import storage
 from treemill.frames import estimated_bytes, spread
 from treemill.session import scoped_settings
-from treemill.sinks.parquet import SMALL_ROW_GROUPS
+from treemill.sinks.parquet import DATA_FILE, SMALL_ROW_GROUPS
 from treemill.storage import MB
 from treemill.streaming.records import read_record_stream
 
@@ -32,9 +32,9 @@ def replay(records: DataFrame, inbox: str, job: Callable[[DataFrame], Result]) -
     spark = records.sparkSession
 
     def deliver(some: DataFrame, batches: int) -> Result:
-        earlier_files = len(storage.visible_files(inbox))
+        earlier_files = storage.count_entries(inbox, DATA_FILE)
         spread(some, min_tasks=batches).write.options(**SMALL_ROW_GROUPS).parquet(inbox, "append")
-        files = len(storage.visible_files(inbox)) - earlier_files
+        files = storage.count_entries(inbox, DATA_FILE) - earlier_files
         return job(read_record_stream(spark, inbox, math.ceil(files / batches)))
 
     comes_late = F.hash("record_id") > 2**31 // 3
