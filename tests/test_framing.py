@@ -7,11 +7,11 @@ import pytest
 from tests import model, random_xml
 from tests.warehouse import assert_rows
 from treemill.jobs.split import split_files
-from treemill.sources import spans
+from treemill.sources import blocks
 from treemill.sources.files import list_files
 from treemill.sources.framing import read_xml_records
 from treemill.sources.lint import lint_files
-from treemill.sources.spans import plan_spans
+from treemill.sources.spans import plan_spans, read_span
 
 TEXTS = {f"{n}.xml": random_xml.document(Random(n)) for n in range(300)}
 
@@ -85,13 +85,13 @@ def test_an_invalid_byte_costs_only_its_record(spark, tmp_path):
 
 
 def test_linting_does_not_read_what_an_unclosed_record_swallowed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spans, "MAX_SPAN_BYTES", 50_000)
+    monkeypatch.setattr(blocks, "MAX_RANGE_BYTES", 50_000)
     (tmp_path / "a.xml").write_text("<Rows><Row/><Row>" + "<Row>x</Row>" * 20_000 + "</Rows>")
     verdict = lint_files(plan_spans(list_files(spark, str(tmp_path)), "Row", 10_000)).first()
     assert (verdict.well_formed, verdict.record_count, verdict.first_corrupt_no) == (False, 2, 2)
 
 
 def test_a_record_too_long_for_a_row_is_an_error(tmp_path, monkeypatch):
-    monkeypatch.setattr(spans, "MAX_SPAN_BYTES", 10)
+    monkeypatch.setattr(blocks, "MAX_RANGE_BYTES", 10)
     with pytest.raises(ValueError, match="deeper row tag"):
-        spans.read_span({"path": tmp_path.as_uri(), "start": 0, "end": 11, "codec": "utf-8"})
+        read_span({"path": tmp_path.as_uri(), "start": 0, "end": 11, "codec": "utf-8"})

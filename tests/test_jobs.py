@@ -18,12 +18,13 @@ from treemill.jobs.export import export_tables
 from treemill.jobs.generate import write_generated_orders
 from treemill.jobs.ingest import ingest_files
 from treemill.jobs.normalize import write_list_tables
+from treemill.jobs.quarantine import load_strictly, quarantine
 from treemill.jobs.split import split_files
 from treemill.jobs.transcode import transcode
 from treemill.jobs.validate import ValidationError
 from treemill.operators.extract import shred
 from treemill.operators.inference import unknown_fields
-from treemill.plans.feeds import ORDER_LAYOUT, ORDER_TABLES, TRANSACTION_LAYOUT
+from treemill.plans.feeds import ORDER_LAYOUT, ORDER_TABLES, TRANSACTION_LAYOUT, TRANSACTIONS
 from treemill.plans.mapping import MappingError, TableSpec, mapping_to_json
 from treemill.sinks.catalog import register_external_table
 from treemill.sinks.parquet import attempt_writes, write_partitioned, write_table
@@ -130,6 +131,20 @@ def test_a_feed_without_top_level_lists_gives_only_a_main_table(spark, inbox, ou
     assert "Tags_Tag" in report.tables.written["main_table"].rows.columns
 
 
+def test_bad_records_are_counted_where_they_are_set_aside(spark, tmp_path):
+    # The damage is made up for the test.
+    texts = ["<Transaction/>", "<Transaction>", '<Transaction Timestamp="soon"/>']
+    records = local_frame(spark, enumerate(texts), "record_id bigint, record_xml string")
+    for _ in range(2):
+        report = quarantine({TRANSACTIONS: records}, f"{tmp_path}/sorted")
+    assert report.corrupt_counts == {"transaction": 1}
+    assert_rows(report.passed.select("record_id"), [(0,), (2,)])
+
+    table = TableSpec("t", {"record_id": "record_id"})
+    loaded, dropped = load_strictly(records, TRANSACTION_LAYOUT, table, f"{tmp_path}/strict")
+    assert (rows_of(loaded.rows), dropped) == ([(0,)], 2)
+
+
 def test_a_failing_table_does_not_stop_the_others(spark, output):
     broken = spark.range(1).select(F.raise_error("made up for the test").cast("int").alias("a"))
     writes = {

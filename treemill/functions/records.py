@@ -24,7 +24,8 @@ from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, fields_
 
 _ENVELOPE = "treemill.record-envelope"
 _FAULT = "#fault"
-_OPTIONS = f"map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '{_FAULT}')"
+_OPTIONS = f"""map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '{_FAULT}',
+    'wildcardColName', '#none')"""
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _UP_TO_NEXT_TAG = r">(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)*+"
@@ -110,7 +111,11 @@ def _is_plausible(xml: str, row_tag: str) -> str:
 
 
 def _rename_lookalikes(xml: str, layout: Layout, case_sensitive: bool) -> str:
-    """Append a dot to all unknown names if one of them could be taken for a field of the layout."""
+    """Append a dot to all unknown names if one of them could be taken for a field of the layout.
+
+    That is ``<notes>`` for ``Notes``, the element ``<_ID>`` for the attribute ``ID``, and the
+    attribute ``VALUE`` for an element's text. Renaming changes nothing about well-formedness.
+    """
     fields = {field.names[-1] for field in fields_of(layout.schema)} - {VALUE_FIELD}
     names = sorted({name.removeprefix(ATTRIBUTE_PREFIX) for name in fields})
     exact = "|".join(map(re.escape, names))
@@ -124,6 +129,7 @@ def _rename_lookalikes(xml: str, layout: Layout, case_sensitive: bool) -> str:
             rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}|VALUE){_NAME_END}"
         )
         is_suspect += f" OR {matches(xml, in_other_case)}"
+    # Each match skips punctuation, quoted values, content and known names, and ends with a name.
     known = rf"(?:{re.escape(layout.row_tag)}|{exact})(?={_NAME_END})"
     next_unknown = rf"(?s)\G(?:[\s</=]++|{_QUOTED}|{_UP_TO_NEXT_TAG}|{known})*+[^\s</>=\"']++"
     return f"if({is_suspect}, regexp_replace({xml}, {literal(next_unknown)}, '$0.'), {xml})"

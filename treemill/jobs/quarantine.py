@@ -16,10 +16,14 @@ from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
+from treemill.session import scoped_settings
 from treemill.sinks.parquet import SMALL_ROW_GROUPS, WrittenTable, require_replaceable, write_table
 
 log = logging.getLogger(__name__)
 
+# A task holds one feed and so fills two files, which it can keep open instead of sorting its rows.
+_NO_SORT_BY_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class QuarantineReport:
@@ -48,7 +52,8 @@ def quarantine(feeds: Mapping[Feed, DataFrame], output_folder: str) -> Quarantin
     per_feed = (F.count_if(is_corrupt & (F.col("feed") == f.name)).alias(f.name) for f in feeds)
     writer = judged.observe(counts, *per_feed).write
     writer = writer.options(partitionOverwriteMode="static", **SMALL_ROW_GROUPS)
-    writer.parquet(output_folder, mode="overwrite", partitionBy=["verdict", "feed"])
+    with scoped_settings(judged.sparkSession, _NO_SORT_BY_PARTITION):
+        writer.parquet(output_folder, mode="overwrite", partitionBy=["verdict", "feed"])
     log.info("corrupt records per feed: %s", counts.get)
 
     written = judged.sparkSession.read.schema(judged.schema).parquet(output_folder)
@@ -68,7 +73,9 @@ def load_strictly(
     """
     typed = [source for source, leaf in layout.leaves().items() if leaf.data_type != TEXT]
     nested = parse_records(records, layout.select(*typed, *table.columns.values()), strict=True)
-    written = write_table(extract_table(nested.filter(F.isnull(CORRUPT_RECORD)), table), path)
-    dropped = records.count() - written.row_count
+    misfits = Observation()
+    counted = nested.observe(misfits, F.count(CORRUPT_RECORD).alias("count"))
+    written = write_table(extract_table(counted.filter(F.isnull(CORRUPT_RECORD)), table), path)
+    dropped = misfits.get["count"]
     log.info("%d records loaded, %d dropped", written.row_count, dropped)
     return written, dropped

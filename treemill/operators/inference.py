@@ -75,7 +75,7 @@ def layout_of(fields: list[Row], row_tag: str) -> Layout:
     for field in reachable:
         parent, _, name = field.xpath.rpartition("/")
         shape = field.value_type or "string"
-        if field.is_nested:
+        if field.is_nested and field.xpath.count("/") < MAX_LAYOUT_DEPTH:
             shape = shapes[field.xpath] = {VALUE_FIELD: shape} if field.value_type else {}
         shapes[parent][name.replace("@", ATTRIBUTE_PREFIX)] = [shape] if field.is_list else shape
     return Layout.of(row_tag, shapes[""])

@@ -1,14 +1,7 @@
 """Dividing XML files into *spans*: byte ranges that can be read independently of each other.
 
-Spark's XML source gives each file to one task. Cutting a file blindly is wrong, though, because
-the text at an offset may belong to a record, a comment or a CDATA section that began any distance
-earlier. Large files therefore get a quick pass of their own:
-
-1. Every block is scanned in parallel, once for each kind of section it might begin in. A scan
-   notes where the text would be outside all records, for any nesting depth at the block's start.
-2. These notes, a few numbers per block, are chained in file order. That tells which scan was the
-   true one, and so gives the first offset in each block that is outside all records and sections.
-
+Spark's XML source gives each file to one task. Here a large file first gets a quick parallel pass,
+described in :mod:`treemill.sources.blocks`, that finds an offset outside all records in each block.
 Spans run from one such offset to the next. No XML is shuffled, and the records found don't depend
 on the block size.
 """
@@ -16,32 +9,19 @@ on the block size.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treemill import raw_files
 from treemill.frames import Record, map_file_rows
-from treemill.sources.files import FILES_SCHEMA, Listing, task_count
-from treemill.sources.row_tags import SECTIONS, TAG_BORDER, find_tokens
+from treemill.sources.blocks import SCANS_SCHEMA, SPANS_SCHEMA, chain_blocks, read_range, scan_block
+from treemill.sources.files import Listing, task_count
 from treemill.staging import checkpoint
 from treemill.storage import MB
 
 MIN_BLOCK_BYTES = 4 * MB
 MAX_BLOCK_BYTES = 32 * MB
-MAX_SPAN_BYTES = 1024 * MB
-
-_BORDER_SEARCH_BYTES = 16 * 1024
-
-_SPANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, span_no bigint, start bigint, end bigint,
-    records_before bigint, swallowed_from bigint"""
-_SCANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, block_no bigint, end bigint, scans array<struct<
-    entry: string, exit: string, depth: bigint, records: bigint,
-    landings: array<struct<offset: bigint, records: bigint>>>>"""
 
 
 @dataclass(frozen=True)
@@ -79,7 +59,7 @@ class Spans:
 
     def dealt(self) -> DataFrame:
         """Return the rows partitioned for reading, with a file's spans in different tasks."""
-        return _deal(self.rows, self.tasks)
+        return _deal(self.rows, "span_no", self.tasks)
 
     def join_files(self, files: DataFrame, how: str = "inner") -> Spans:
         """Keep, drop or add columns to spans by joining them with one row per ``source_file``."""
@@ -121,7 +101,7 @@ def read_span(span: Record) -> tuple[str, bool]:
 
     Invalid bytes become U+001A, which XML forbids, so only the record that holds them is corrupt.
     """
-    data = _read(span, span["start"], span["end"])
+    data = read_range(span, span["start"], span["end"])
     try:
         return data.decode(span["codec"]), True
     except UnicodeDecodeError:
@@ -129,105 +109,18 @@ def read_span(span: Record) -> tuple[str, bool]:
         return data.decode(span["codec"], "treemill.substitute"), False
 
 
-def _deal(spans: DataFrame, tasks: int) -> DataFrame:
-    return spans.repartitionById(tasks, F.expr(f"int(pmod(hash(source_file) + span_no, {tasks}))"))
+def _deal(pieces: DataFrame, number: str, tasks: int) -> DataFrame:
+    task = F.expr(f"int(pmod(hash(source_file) + {number}, {tasks}))")
+    return pieces.repartitionById(tasks, task)
 
 
 def _divide(files: DataFrame, row_tag: str, block_bytes: int, tasks: int) -> DataFrame:
-    block_numbers = f"explode(sequence(0, (size - 1) div {block_bytes})) AS span_no"
+    block_numbers = f"explode(sequence(0, (size - 1) div {block_bytes})) AS block_no"
     scans = map_file_rows(
-        _deal(files.selectExpr("*", block_numbers), tasks),
-        lambda rows: (_scan_block(block, row_tag, block_bytes) for block in rows),
-        _SCANS_SCHEMA,
+        _deal(files.selectExpr("*", block_numbers), "block_no", tasks),
+        lambda rows: (scan_block(block, row_tag, block_bytes) for block in rows),
+        SCANS_SCHEMA,
     )
+    # A file's scans meet in one task, but they are some 30,000 short rows per terabyte.
     in_order = scans.repartition("source_file").sortWithinPartitions("source_file", "block_no")
-    return checkpoint(map_file_rows(in_order, _chain, _SPANS_SCHEMA))
-
-
-def _read(file: Record, start: int, end: int) -> bytes:
-    if end - start > MAX_SPAN_BYTES:
-        raise ValueError(
-            f"{file['path']}: a record or section near byte {start} is too long for one row;"
-            " close it, or choose a deeper row tag"
-        )
-    with raw_files.open_file(file["path"]) as stream:
-        return stream.read_at(end - start, start)
-
-
-def _unit_bytes(codec: str) -> int:
-    return len("<".encode(codec))
-
-
-def _code_units(data: bytes, codec: str) -> str:
-    """View bytes as one character per code unit, so that positions translate to offsets."""
-    if _unit_bytes(codec) == 1:
-        return data.decode("latin-1")
-    units = np.frombuffer(data, "<u2" if codec.endswith("le") else ">u2", len(data) // 2)
-    return units.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-
-
-def _next_border(file: Record, offset: int) -> int:
-    """Move an offset forward until it splits no tag; both neighbouring blocks find the same one."""
-    if not 0 < offset < file["size"]:
-        return min(offset, file["size"])
-    end = offset
-    while end < file["size"]:
-        end = min(file["size"], offset + max(_BORDER_SEARCH_BYTES, 4 * (end - offset)))
-        border = TAG_BORDER.search(_code_units(_read(file, offset, end), file["codec"]))
-        if border:
-            return offset + border.end() * _unit_bytes(file["codec"])
-    return end
-
-
-def _scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
-    """Scan a block once per ``entry``: the closer it waits for at its start, or "" for none.
-
-    ``landings[d]`` is where the scan is first outside all records if ``d`` were open at the start,
-    with the number of records that it has wrongly counted by then.
-    """
-    block_no, codec = block["span_no"], block["codec"]
-    start, end = (_next_border(block, number * block_bytes) for number in (block_no, block_no + 1))
-    text = _code_units(_read(block, start, end), codec)
-    tag = _code_units(row_tag.encode(codec, "xmlcharrefreplace"), codec)
-    unit = _unit_bytes(codec)
-
-    def scan(entry: str) -> Record:
-        if entry not in text:
-            return {"entry": entry, "exit": entry, "depth": 0, "records": 0, "landings": []}
-        position = text.index(entry) + len(entry)
-        landings = [(start + position * unit, 0)]
-        awaited, depth, records = "", 0, 0
-        for token in find_tokens(text, tag, position):
-            kind = token.lastgroup
-            if kind == "unclosed":
-                awaited = SECTIONS["<" + token[kind]]
-            elif kind == "end" and not depth:
-                landings.append((start + token.end() * unit, records))
-            elif kind != "section":
-                records += not depth
-                depth += (kind == "start") - (kind == "end")
-        return dict(entry=entry, exit=awaited, depth=depth, records=records, landings=landings)
-
-    scans = [scan(entry) for entry in ("", *SECTIONS.values())]
-    return {**block, "block_no": block_no, "end": end, "scans": scans}
-
-
-def _chain(blocks: Iterator[Record]) -> Iterator[Record]:
-    """Follow each file's true state through its blocks' scans, in constant memory."""
-    for _, file_blocks in groupby(blocks, lambda block: block["source_file"]):
-        awaited, depth, records = "", 0, 0
-        span = {"span_no": 0, "start": 0, "records_before": 0}
-        for block in file_blocks:
-            scan = next(scan for scan in block["scans"] if scan["entry"] == awaited)
-            landings = scan["landings"]
-            if depth < len(landings):
-                offset = landings[depth]["offset"]
-                if span["start"] < offset < block["size"]:
-                    yield {**block, **span, "end": offset}
-                    span = dict(span_no=span["span_no"] + 1, start=offset, records_before=records)
-                records += scan["records"] - landings[depth]["records"]
-                last_outside = block
-            closed = max(len(landings) - 1, 0)
-            awaited, depth = scan["exit"], max(depth - closed, 0) + scan["depth"]
-        swallowed_from = last_outside["end"] if depth or awaited else None
-        yield {**block, **span, "end": block["size"], "swallowed_from": swallowed_from}
+    return checkpoint(map_file_rows(in_order, chain_blocks, SPANS_SCHEMA))
