@@ -21,6 +21,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="what to run the queries on: awkward, empty, or folders in TEST_DATA_DIR",
     )
+    parser.addoption("--conf", action="append", default=[], help="a Spark setting, as key=value")
 
 
 def pytest_generate_tests(metafunc):
@@ -30,14 +31,15 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    """A session far from UTC, so that no result may depend on the time zone.
+def spark(tmp_path_factory, pytestconfig):
+    """A session that ignores case and is far from UTC, so that no result may depend on either.
 
     It runs a failed task once more, and ``viewfs://cluster/data`` stands in for cluster storage.
     """
     cluster_storage = tmp_path_factory.mktemp("cluster").as_uri()
     settings = {
         "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": cluster_storage,
+        "spark.sql.caseSensitive": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -46,6 +48,7 @@ def spark(tmp_path_factory):
         # The tables are tiny, so quick compilation and few tasks beat fast code and many.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
+    settings.update(setting.split("=", 1) for setting in pytestconfig.getoption("conf"))
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

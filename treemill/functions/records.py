@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from treemill.functions.convert import SPACE, blank_to_null_sql, convert_sql, fails_to_convert_sql
 from treemill.functions.sql import literal, matches, quoted
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, fields_of
+from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, LayoutError, fields_of
 
 _ENVELOPE = "treemill.record-envelope"
 _FAULT = "#fault"
@@ -119,16 +119,16 @@ def _rename_lookalikes(xml: str, layout: Layout, case_sensitive: bool) -> str:
     fields = {field.names[-1] for field in fields_of(layout.schema)} - {VALUE_FIELD}
     names = sorted({name.removeprefix(ATTRIBUTE_PREFIX) for name in fields})
     exact = "|".join(map(re.escape, names))
-    is_suspect = _contains_any(xml, f"<{ATTRIBUTE_PREFIX}", "VALUE")
-    if not case_sensitive:
-        if len({name.lower() for name in names}) < len(names):
-            raise ValueError("names that differ only in case need spark.sql.caseSensitive")
-        initials = re.escape("".join(sorted({"V", *(name[0] for name in names)})))
-        in_other_case = (
-            rf"[< \t\r\n](?=[{initials}{initials.swapcase()}])"
-            rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}|VALUE){_NAME_END}"
-        )
-        is_suspect += f" OR {matches(xml, in_other_case)}"
+    if case_sensitive:
+        is_suspect = _contains_any(xml, f"<{ATTRIBUTE_PREFIX}", "VALUE")
+    elif len({name.lower() for name in names}) < len(names):
+        raise LayoutError("names that differ only in case need spark.sql.caseSensitive")
+    else:
+        # Looking at the first letter spares most words the comparison with every name.
+        initials = re.escape("".join(sorted({ATTRIBUTE_PREFIX, "V", *(n[0] for n in names)})))
+        word_start = rf"[< \t\r\n](?=[{initials}{initials.swapcase()}])"
+        in_other_case = rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}|VALUE){_NAME_END}"
+        is_suspect = matches(xml, f"{word_start}(?:{ATTRIBUTE_PREFIX}|{in_other_case})")
     # Each match skips punctuation, quoted values, content and known names, and ends with a name.
     known = rf"(?:{re.escape(layout.row_tag)}|{exact})(?={_NAME_END})"
     next_unknown = rf"(?s)\G(?:[\s</=]++|{_QUOTED}|{_UP_TO_NEXT_TAG}|{known})*+[^\s</>=\"']++"

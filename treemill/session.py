@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
-# XML names and mapped column names may differ only in case.
+# XML names and mapped column names may differ only in case. Parsing is exact without this setting
+# too, but must then search every record for such names first.
 CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 # Adaptive execution sizes tasks by their bytes. Where a row is costly to build or to write, few
@@ -23,6 +24,7 @@ USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 MAX_CONCURRENT_JOBS = 8
 
 _DEFAULTS = {
+    **CASE_SENSITIVE,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Noting the Python line behind every expression doubles the time it takes to build a plan.
@@ -33,7 +35,7 @@ _DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session in UTC; ``master=None`` leaves the choice to ``spark-submit``."""
+    """Return a case-sensitive session in UTC; without ``master``, ``spark-submit`` chooses it."""
     builder = SparkSession.builder.appName("treemill").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -99,11 +99,13 @@ def write_tables(
 
     With ``files``, the first table gets that many files and the others, its children, half as many.
     """
-    writes = {}
+    if not tables:
+        return {}
+    spark, writes = next(iter(tables.values())).sparkSession, {}
     for n, (name, rows) in enumerate(tables.items()):
         path = f"{folder}/{folder_name(name)}/{partition}".rstrip("/")
         writes[name] = partial(write_table, rows, path, files=child_files(files) if n else files)
-    return run_concurrently(rows.sparkSession, writes) if writes else {}
+    return run_concurrently(spark, writes)
 
 
 def attempt_writes(

@@ -71,7 +71,10 @@ def _findings(spans: Spans) -> DataFrame:
 
 
 def _join_up(findings: DataFrame) -> DataFrame:
-    """Pair each end tag with the tag before it on its level, and add up the spans' counts."""
+    """Pair each end tag with the tag before it on its level, and add up the spans' counts.
+
+    The windows hold a few short rows per span, however many records the spans have.
+    """
     in_order = "ORDER BY span_no, pos"
     level = f"sum(step) OVER (PARTITION BY source_file {in_order}) + int(step < 0)"
     on_level = f"PARTITION BY source_file, level, step = 0 {in_order}"
