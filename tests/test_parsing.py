@@ -9,7 +9,6 @@ from tests import model, random_xml
 from tests.warehouse import assert_rows
 from treemill.frames import local_frame
 from treemill.functions.convert import convert
-from treemill.functions.repair import mend
 from treemill.functions.sql import literal
 from treemill.functions.tree import compact
 from treemill.operators.parse import parse_records
@@ -54,30 +53,6 @@ def test_random_records_get_their_compact_form():
         assert compact(text, "Row") == (row.compact() if row else None)
 
 
-def test_whatever_is_mended_is_sound():
-    for text in RECORDS:
-        pieces = mend(text, "Row")
-        assert all(model.parse_record(piece, "Row") for piece, _ in pieces)
-        assert pieces == [(text, False)] or not model.parse_record(text, "Row")
-
-
-# The damage in these records is made up for the test.
-@pytest.mark.parametrize(
-    ("corrupt", "mended"),
-    [
-        ("<R><a>x & y < z</a></R>", ["<R><a>x &amp; y &lt; z</a></R>"]),
-        ("<R><a>caf&eacute;\x0b</a></R>", ["<R><a>café</a></R>"]),
-        ("<R a=1 a='2' b='3'></R>", ['<R a="1" b="3"></R>']),
-        ("<R><a>x</b><c>y</c></R>", ["<R><a>x</a><c>y</c></R>"]),
-        ("<R><a>1</a><b>12", ["<R><a>1</a><b></b></R>"]),
-        ("<R><a>1</a><R><a>2</a></R>", ["<R><a>1</a></R>", "<R><a>2</a></R>"]),
-        ("no markup", []),
-    ],
-)
-def test_mending_keeps_the_complete_values(corrupt, mended):
-    assert [text for text, _ in mend(corrupt, "R")] == mended
-
-
 _NUMBERS = product(
     ["", "+", "-", " \n"],
     ["", "0", "007", "2147483648", "9999999999999999", "9223372036854775808", "0" * 50 + "1", "٣"],

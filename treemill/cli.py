@@ -111,7 +111,8 @@ def _lint(spark: SparkSession, args: Namespace) -> bool:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """rewrite malformed XML files as well-formed chunks"""
-    report = repair_files(spark, args.input, args.output, args.row_tag, args.root_tag)
+    layout = _layout(args) if args.layout else LAYOUTS.get(args.row_tag)
+    report = repair_files(spark, args.input, args.output, args.row_tag, args.root_tag, layout)
     write_table(report, f"{args.output}/_report")
 
 
@@ -195,7 +196,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load-new": (_load_new, [*_MAPPED, "--pattern", "--poll-seconds"]),
     "infer": (_infer, [*_XML, "--pattern", "--own-encodings", "--sampling-ratio"]),
     "lint": (_lint, [*_XML, "--pattern"]),
-    "repair": (_repair, [*_XML, "root_tag"]),
+    "repair": (_repair, [*_XML, "root_tag", "--layout"]),
     "transcode": (_transcode, ["input", "output"]),
     "check": (_check, ["input", "output", "rules"]),
     "compact": (_compact, ["input", "output"]),

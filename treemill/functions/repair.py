@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import html.entities
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 
+from treemill.functions.convert import WHITE_SPACE
 from treemill.functions.markup import FORBIDDEN_CHARACTERS, QUOTED_VALUE, escape_string, start_tag
 from treemill.functions.tree import find_fault, per_record
+from treemill.plans.layout import Layout
+
+Nesting = frozenset[tuple[str, str]]
+Content = list[tuple[str | None, str]]
 
 _MENDED = "array<struct<record_xml: string, is_repaired: boolean>>"
 
@@ -21,26 +28,60 @@ _TOKEN = re.compile(
     | (?P<text> <?[^<]*+ )"""
 )
 _ATTRIBUTE = re.compile(rf"""({_NAME})\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*))""")
+_LAST_LINE_BREAK = re.compile(r"\r?\n[ \t]*\Z")
 _ENTITY = re.compile(r"&(?:#([0-9]{1,7})|#x([0-9A-Fa-f]{1,6})|(\w+));")
 
 
-def mend_record(xml: Column | str, row_tag: str) -> Column:
+@dataclass
+class _OpenElement:
+    name: str
+    start_tag: str
+    content: Content = field(default_factory=list)
+    """The name and markup of each finished child; before each comes text, which has no name."""
+
+    def end_early(self, parent: str, nesting: Nesting) -> Content:
+        """Guess where a lost end tag stood, and give up the content behind that place.
+
+        It stood in front of the first child that follows the element's value or that the layout
+        puts only into the parent, and in front of the line break before that child.
+        """
+        end, has_value = len(self.content), False
+        for n, (name, markup) in enumerate(self.content):
+            if name is None:
+                has_value |= bool(markup)
+            elif (self.name, name) not in nesting and (has_value or (parent, name) in nesting):
+                end = n
+                break
+        (last_name, last_markup), siblings = self.content[end - 1], self.content[end:]
+        self.content[end - 1 :] = [(last_name, _LAST_LINE_BREAK.sub("", last_markup))]
+        return siblings
+
+    def finished(self) -> tuple[str, str]:
+        inside = "".join(markup for _, markup in self.content)
+        return self.name, f"{self.start_tag}{inside}</{self.name}>"
+
+
+def mend_record(xml: Column | str, row_tag: str, layout: Layout | None = None) -> Column:
     """Return the sound records that a framed text holds, each with whether it ``is_repaired``.
 
     A sound record is returned unchanged. In a corrupt one, bare ``&`` and ``<`` are escaped, HTML
     entities decoded, forbidden characters and repeated attributes dropped, attributes quoted, and
-    tags balanced. A value that the end of the text cuts short is dropped rather than guessed. A
-    record that was never closed has swallowed those after it, and they are returned as well.
+    tags balanced; a ``layout`` helps to find where a lost tag stood. A value that the end of the
+    text cuts short is dropped rather than guessed. A record that was never closed has swallowed
+    those after it, and they are returned as well.
     """
-    return per_record(lambda text: mend(text, row_tag), _MENDED)(xml)
+    nesting = layout.nesting() if layout else frozenset()
+    return per_record(lambda text: mend(text, row_tag, nesting), _MENDED)(xml)
 
 
-def mend(xml: str, row_tag: str) -> list[tuple[str, bool]]:
+def mend(xml: str, row_tag: str, nesting: Nesting = frozenset()) -> list[tuple[str, bool]]:
     """Do what :func:`mend_record` does to a Python string."""
     if not find_fault(xml, row_tag):
         return [(xml, False)]
-    pieces = _separate(xml, row_tag)
-    mended = [(_rebuild(p), True) if find_fault(p, row_tag) else (p, False) for p in pieces]
+    mended = [
+        (_rebuild(piece, nesting), True) if find_fault(piece, row_tag) else (piece, False)
+        for piece in _separate(xml, row_tag)
+    ]
     return [(text, repaired) for text, repaired in mended if not find_fault(text, row_tag)]
 
 
@@ -62,31 +103,53 @@ def _separate(xml: str, row_tag: str) -> list[str]:
     return [xml[start : ends.get(start, end)] for start, end in zip(starts, [*starts[1:], None])]
 
 
-def _rebuild(xml: str) -> str:
-    parts: list[str] = []
-    open_names: list[str] = []
-    pending = ""
+def _rebuild(xml: str, nesting: Nesting) -> str:
+    stack = [_OpenElement("", "")]
+
+    def close(end_tag_lost: bool = False) -> None:
+        element, parent = stack.pop(), stack[-1]
+        siblings = element.end_early(parent.name, nesting) if end_tag_lost else []
+        parent.content += [element.finished(), *siblings]
+
+    for text, token in _tags(xml):
+        opens, closes = token["opens"], token["closes"]
+        if closes and text and all(element.name != closes for element in stack):
+            # A stray end tag behind a value has either lost its start tag or is misspelt.
+            if (stack[-1].name, closes) in nesting:
+                stack.append(_OpenElement(closes, start_tag(closes)))
+            elif len(stack) > 2:
+                closes = stack[-1].name
+        stack[-1].content.append((None, escape_string(text)))
+        if opens:
+            stack.append(_OpenElement(opens, start_tag(opens, _attributes(token["rest"]))))
+            closes = opens if token[0].endswith("/>") else None
+        if any(element.name == closes for element in stack):
+            while stack[-1].name != closes:
+                close(end_tag_lost=True)
+            close()
+    while len(stack) > 1:
+        close()
+    return re.sub(FORBIDDEN_CHARACTERS, "", "".join(markup for _, markup in stack[0].content))
+
+
+def _tags(xml: str) -> Iterator[tuple[str, re.Match]]:
+    """Yield each tag with the text in front of it, less the runs that are only white space."""
+    runs = [""]
     for token in _TOKEN.finditer(xml):
-        if token["opens"]:
-            attributes: dict[str, str] = {}
-            for key, *values in _ATTRIBUTE.findall(token["rest"].removesuffix("/")):
-                attributes.setdefault(key, _decode("".join(values)))
-            parts += [escape_string(pending), start_tag(token["opens"], attributes)]
-            open_names.append(token["opens"])
-            pending = ""
-        closes = token["opens"] if token[0].endswith("/>") else token["closes"]
-        # A misspelt end tag still ends the text in front of it; any other stray one is dropped.
-        if closes and closes not in open_names and pending.strip() and len(open_names) > 1:
-            closes = open_names[-1]
-        if closes in open_names:
-            parts.append(escape_string(pending))
-            pending = ""
-            while (name := open_names.pop()) != closes:
-                parts.append(f"</{name}>")
-            parts.append(f"</{closes}>")
-        pending += token["cdata"] or _decode(token["text"] or "")
-    parts += (f"</{name}>" for name in reversed(open_names))
-    return re.sub(FORBIDDEN_CHARACTERS, "", "".join(parts))
+        if token["opens"] or token["closes"]:
+            yield "".join(run for run in runs if run.strip(WHITE_SPACE)), token
+            runs = [""]
+        elif token["text"] or token["cdata"] is not None:
+            runs[-1] += _decode(token["text"]) if token["text"] else token["cdata"]
+        else:
+            runs.append("")
+
+
+def _attributes(text: str) -> dict[str, str]:
+    attributes: dict[str, str] = {}
+    for key, *values in _ATTRIBUTE.findall(text.removesuffix("/")):
+        attributes.setdefault(key, _decode("".join(values)))
+    return attributes
 
 
 def _decode(text: str) -> str:

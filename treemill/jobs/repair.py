@@ -15,6 +15,7 @@ from treemill.jobs.split import (
     enclosing_root,
     folder_of_chunk,
 )
+from treemill.plans.layout import Layout
 from treemill.sinks.parquet import write_table
 from treemill.sinks.xml_files import gather_chunks, write_chunks
 from treemill.sources.files import list_files
@@ -24,14 +25,14 @@ from treemill.sources.spans import plan_spans
 from treemill.staging import checkpoint
 
 
-def repair_records(records: DataFrame, row_tag: str) -> DataFrame:
+def repair_records(records: DataFrame, row_tag: str, layout: Layout | None = None) -> DataFrame:
     """Keep the corrupt records, and add the ``reason`` and the sound ``repaired_xml`` of each.
 
     A record that had swallowed others gives a row for each, numbered from 1 in ``piece_no``. One of
     which nothing could be saved gives a single row, numbered 0.
     """
     judged = records.withColumn("reason", record_fault("record_xml", row_tag))
-    mended = F.posexplode_outer(mend_record("record_xml", row_tag)).alias("place", "piece")
+    mended = F.posexplode_outer(mend_record("record_xml", row_tag, layout)).alias("place", "piece")
     return (
         judged.dropna(subset="reason")
         .select("*", mended)
@@ -49,6 +50,7 @@ def repair_files(
     output_folder: str,
     row_tag: str,
     root_tag: str,
+    layout: Layout | None = None,
     records_per_chunk: int = RECORDS_PER_CHUNK,
 ) -> DataFrame:
     """Write the records of each malformed file as well-formed chunks; leave other files alone.
@@ -58,8 +60,9 @@ def repair_files(
     keeps the original of every mended record, so that people can check the changes.
 
     Returns per input file ``was_well_formed``, ``record_count`` and ``corrupt_count``, then
-    ``repaired_records``; ``loadable_records``, counted by checking the written chunks afresh; and
-    the ``outcome``: ``intact``, ``repaired`` or, if no record could be saved, ``unrecoverable``.
+    ``repaired_records``; ``loadable_records``, counted by checking the written chunks afresh; the
+    ``outcome``: ``intact``, ``repaired`` or, if no record could be saved, ``unrecoverable``; and
+    the ``repaired_folder`` that holds the chunks, if there are any.
     """
     files = list_files(spark, input_path)
     spans = plan_spans(files, row_tag)
@@ -68,7 +71,7 @@ def repair_files(
     broken = spans.join_files(before.filter("NOT well_formed").select("source_file", root))
 
     framed = frame_spans(broken, ["source_file", "root_start_tag"])
-    mended = F.posexplode(mend_record("record_xml", row_tag)).alias("piece_no", "piece")
+    mended = F.posexplode(mend_record("record_xml", row_tag, layout)).alias("piece_no", "piece")
     pieces = framed.select("*", mended).selectExpr(
         "* EXCEPT (record_xml, piece)",
         "piece.*",
@@ -98,5 +101,6 @@ def repair_files(
             F.zeroifnull("repaired").alias("repaired_records"),
             F.when(intact, F.col("record_count")).otherwise(saved).alias("loadable_records"),
             outcome.alias("outcome"),
+            F.concat(F.lit(f"{output_folder}/"), "folder").alias("repaired_folder"),
         )
     )

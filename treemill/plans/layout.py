@@ -134,6 +134,10 @@ class Layout:
         """Return the paths of all elements and attributes; an element's text is not one."""
         return [field.path for field in fields_of(self.schema) if field.names[-1] != VALUE_FIELD]
 
+    def nesting(self) -> frozenset[tuple[str, str]]:
+        """Return each field's name after that of the element it lies in."""
+        return frozenset((self.row_tag, *field.names)[-2:] for field in fields_of(self.schema))
+
     def select(self, *paths: str) -> Layout:
         """Keep only these paths and what is below them; the parser skips the rest much faster."""
         return Layout(self.row_tag, _pruned(self.schema, "", set(paths)))

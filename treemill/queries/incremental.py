@@ -13,6 +13,7 @@ from treemill.functions.convert import convert
 from treemill.jobs.incremental import LEDGER, IncrementalTables
 from treemill.jobs.upsert import OrderStore
 from treemill.operators.family import with_child_counts
+from treemill.operators.joins import join_skewed
 from treemill.plans import feeds
 from treemill.plans.feeds import ORDER_ITEMS, ORDER_LAYOUT, ORDER_MAIN, ORDER_TAGS, ORDERS
 from treemill.queries.inputs import file_id, restore_files, standard_tables
@@ -37,9 +38,10 @@ def stream_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, (ORDER_MAIN, items, ORDER_TAGS))
     for delivery in _deliveries(spark, sf_dir):
         load_arriving_files(spark, restore_files(delivery, f"{folder}/inbox"), tables)
-    orders = tables.read(spark, ORDER_MAIN.name).select("id", "source_file", "order_id")
-    joined = orders.join(tables.read(spark, items.name), F.col("id") == F.col("parent_id"))
-    return joined.drop("id", "parent_id", "load_no")
+    main, item_rows = tables.read(spark, ORDER_MAIN.name), tables.read(spark, items.name)
+    orders = main.selectExpr("id AS parent_id", "source_file", "order_id")
+    joined = join_skewed(item_rows, orders, ["parent_id"], "item_no", "inner")
+    return joined.select("source_file", "order_id", "item_no", *items.paths())
 
 
 def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:

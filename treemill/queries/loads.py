@@ -161,7 +161,7 @@ def repair_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``piece_no`` is 0, with no ``repaired_xml``, where nothing could be saved.
     """
     return union_all(
-        repair_records(read_records(spark, sf_dir, feed), feed.row_tag).select(
+        repair_records(read_records(spark, sf_dir, feed), feed.row_tag, feed.layout).select(
             F.lit(feed.name).alias("feed"), "record_id", "piece_no", "reason", "repaired_xml"
         )
         for feed in FEEDS
