@@ -12,6 +12,7 @@ earlier. Two steps get around that:
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -57,7 +58,7 @@ def scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
     start, end = (_next_border(block, number * block_bytes) for number in (block_no, block_no + 1))
     text = _code_units(read_range(block, start, end), codec)
     tag = _code_units(row_tag.encode(codec, "xmlcharrefreplace"), codec)
-    unit = _unit_bytes(codec)
+    tokens, unit = _Tokens(text, tag), _unit_bytes(codec)
 
     def scan(entry: str) -> Record:
         if entry not in text:
@@ -65,12 +66,11 @@ def scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
         position = text.index(entry) + len(entry)
         landings = [(start + position * unit, 0)]
         awaited, depth, records = "", 0, 0
-        for token in find_tokens(text, tag, position):
-            kind = token.lastgroup
-            if kind == "unclosed":
-                awaited = SECTIONS["<" + token[kind]]
+        for kind, token_end in tokens.after(position):
+            if kind in SECTIONS:
+                awaited = SECTIONS[kind]
             elif kind == "end" and not depth:
-                landings.append((start + token.end() * unit, records))
+                landings.append((start + token_end * unit, records))
             elif kind != "section":
                 records += not depth
                 depth += (kind == "start") - (kind == "end")
@@ -100,6 +100,34 @@ def chain_blocks(blocks: Iterator[Record]) -> Iterator[Record]:
         yield {**block, **span, "end": block["size"], "swallowed_from": swallowed_from}
 
 
+class _Tokens:
+    """The kind and end of a block's tokens; an unclosed section's kind is its opener.
+
+    Scans that begin at different places agree from their first common token on, so the block is
+    searched in full only once.
+    """
+
+    def __init__(self, text: str, row_tag: str) -> None:
+        self._text, self._row_tag = text, row_tag
+        self._kinds, self._ends = [], []
+        for kind, end in self._search(0):
+            self._kinds.append(kind)
+            self._ends.append(end)
+
+    def after(self, position: int) -> Iterator[tuple[str, int]]:
+        for kind, end in self._search(position):
+            yield kind, end
+            following = bisect_right(self._ends, end)
+            if following and self._ends[following - 1] == end:
+                yield from zip(self._kinds[following:], self._ends[following:])
+                return
+
+    def _search(self, position: int) -> Iterator[tuple[str, int]]:
+        for token in find_tokens(self._text, self._row_tag, position):
+            kind = token.lastgroup
+            yield f"<{token[kind]}" if kind == "unclosed" else kind, token.end()
+
+
 def _next_border(file: Record, offset: int) -> int:
     """Move an offset forward until it splits no tag; both neighbouring blocks find the same one."""
     if not 0 < offset < file["size"]:
