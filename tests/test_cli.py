@@ -54,6 +54,15 @@ def test_infer_then_load_by_the_saved_files(spark, tmp_path):
     assert_rows(copies.select("barcode", "fee"), [("B-11", 0.5), ("B-12", None), ("B-31", 2.0)])
 
 
+def test_orders_of_another_shape_load_by_inference(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("<Order><Total>5</Total></Order>")
+    (tmp_path / "mapping.json").write_text('{"t": [{"column": "total", "source": "Total"}]}')
+    command = ["ingest", str(tmp_path), f"{tmp_path}/out", "Order", f"{tmp_path}/mapping.json"]
+    assert (main(command), main([*command, "--infer", "--compression", "gzip"])) == (2, 0)
+    [written] = tmp_path.glob("out/t/*.gz.parquet")
+    assert_rows(spark.read.parquet(str(written)), [(5,)])
+
+
 def test_lint_then_repair(tmp_path):
     assert main(["lint", LOANS, f"{tmp_path}/before", "Loan"]) == 1
     assert main(["repair", LOANS, f"{tmp_path}/repaired", "Loan", "Loans"]) == 0

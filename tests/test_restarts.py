@@ -1,5 +1,7 @@
 """Incremental and streaming jobs that are stopped at bad moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -101,6 +103,29 @@ def test_a_file_batch_that_is_run_again_loads_nothing_twice(spark, inbox, tmp_pa
     assert tables.load_new(list_files(spark, str(inbox)).rows) is None
 
 
+def test_a_polling_load_takes_files_as_they_land(spark, inbox, tmp_path):
+    def await_load(number):
+        deadline = time.monotonic() + 120
+        while tables.load_count < number:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    tables = IncrementalTables(str(tmp_path / "tables"), ORDER_LAYOUT, TABLES)
+    with ThreadPoolExecutor() as background:
+        job = background.submit(load_arriving_files, spark, str(inbox), tables, poll_seconds=1)
+        try:
+            await_load(1)
+            (tmp_path / "b.xml").write_text(order(2, "b"))
+            (tmp_path / "b.xml").rename(inbox / "b.xml")
+            await_load(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()
+    assert_loaded(spark, tables, [(1, 1, "a"), (2, 2, "b")])
+
+
 def test_a_row_passes_once_even_if_its_batch_is_run_again(spark, tmp_path):
     passed = {}
 

@@ -28,7 +28,7 @@ from treemill.plans.layout import Layout, LayoutError
 from treemill.plans.mapping import MappingError, TableSpec, parse_mapping
 from treemill.plans.rules import parse_rules
 from treemill.session import build_session
-from treemill.sinks.parquet import write_table
+from treemill.sinks.parquet import DEFAULT_COMPRESSION, write_table
 from treemill.sources.framing import read_xml_records
 from treemill.streaming.files import load_arriving_files
 
@@ -69,9 +69,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         args.mapping,
         args.files,
         layout=_layout(args) if args.layout else None,
+        infer=args.infer,
         pattern=args.pattern,
         own_encodings=args.own_encodings,
         keep_corrupt=args.keep_corrupt,
+        compression=args.compression,
     )
 
 
@@ -171,6 +173,8 @@ _ARGUMENTS = {
     "rules": dict(help="a JSON file of quality rules"),
     "orders": dict(type=_count, help="how many orders to invent"),
     "--layout": dict(help="a JSON file with the records' schema"),
+    "--infer": dict(action="store_true", help="infer the layout even if there is a built-in one"),
+    "--compression": dict(default=DEFAULT_COMPRESSION, help="such as gzip (default: %(default)s)"),
     "--pattern": dict(default="*.xml", help="which file names to read (default: %(default)s)"),
     "--files": dict(type=_count, help="files for the main table; child tables get half as many"),
     "--records-per-chunk": dict(
@@ -188,13 +192,17 @@ _ARGUMENTS = {
 
 _XML = ("input", "output", "row_tag")
 _MAPPED = (*_XML, "mapping", "--layout")
+_READ = ("--pattern", "--own-encodings")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "split": (_split, [*_XML, "--records-per-chunk"]),
-    "ingest": (_ingest, [*_MAPPED, "--files", "--pattern", "--own-encodings", "--keep-corrupt"]),
+    "ingest": (
+        _ingest,
+        [*_MAPPED, "--infer", *_READ, "--files", "--compression", "--keep-corrupt"],
+    ),
     "discover": (_discover, [*_XML, "--files", "--keep-structs"]),
     "run": (_run, [*_MAPPED, "--files", "--records-per-chunk", "--required"]),
     "load-new": (_load_new, [*_MAPPED, "--pattern", "--poll-seconds"]),
-    "infer": (_infer, [*_XML, "--pattern", "--own-encodings", "--sampling-ratio"]),
+    "infer": (_infer, [*_XML, *_READ, "--sampling-ratio"]),
     "lint": (_lint, [*_XML, "--pattern"]),
     "repair": (_repair, [*_XML, "root_tag", "--layout"]),
     "transcode": (_transcode, ["input", "output"]),

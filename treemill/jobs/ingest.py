@@ -17,7 +17,7 @@ from treemill.plans.feeds import LAYOUTS
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec, parse_mapping, text_layout
 from treemill.session import CASE_SENSITIVE, scoped_settings
-from treemill.sinks.parquet import WrittenTable, write_table, write_tables
+from treemill.sinks.parquet import DEFAULT_COMPRESSION, WrittenTable, write_table, write_tables
 from treemill.sources.framing import read_xml_records
 from treemill.staging import scratch_folder
 
@@ -49,22 +49,33 @@ def ingest_files(
     files: int | None = None,
     *,
     layout: Layout | None = None,
+    infer: bool = False,
     pattern: str = "*.xml",
     own_encodings: bool = False,
     keep_corrupt: bool = False,
+    compression: str = DEFAULT_COMPRESSION,
 ) -> LoadReport:
     """Load XML files of any size into one Parquet folder per table of a mapping file.
 
-    Records are read by ``layout``, else by the built-in layout of the row tag, else by one inferred
-    from all of them. An unusable table raises ``MappingError`` before anything is written. Damaged
-    files are loaded too, and a corrupt record becomes a row of nulls.
+    Records are read by ``layout``, else by the built-in layout of the row tag. If there is neither,
+    or with ``infer``, a first pass infers one from all of them. An unusable table raises
+    ``MappingError`` before anything is written. Damaged files are loaded too, and a corrupt record
+    becomes a row of nulls.
     """
     mapping_json = storage.read_text(mapping_path)
     records = read_xml_records(spark, input_path, row_tag, pattern, own_encodings)
-    layout = layout or LAYOUTS.get(row_tag) or infer_layout(records, row_tag)
-    tables = parse_mapping(mapping_json, layout)
-    numbered = with_record_ids(records)
-    return load_records(numbered, layout, tables, output_folder, files, keep_corrupt=keep_corrupt)
+    layout = layout or LAYOUTS.get(row_tag)
+    if infer or layout is None:
+        layout = infer_layout(records, row_tag)
+    return load_records(
+        with_record_ids(records),
+        layout,
+        parse_mapping(mapping_json, layout),
+        output_folder,
+        files,
+        keep_corrupt=keep_corrupt,
+        compression=compression,
+    )
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:
@@ -100,6 +111,7 @@ def load_records(
     *,
     partition: str = "",
     keep_corrupt: bool = False,
+    compression: str = DEFAULT_COMPRESSION,
 ) -> LoadReport:
     """Write tables from rows of ``record_id, source_file, record_xml``, replacing earlier ones.
 
@@ -114,7 +126,7 @@ def load_records(
         if keep_corrupt:
             corrupt = staged.rows.select("record_id", "source_file", CORRUPT_RECORD)
             flat[CORRUPT_TABLE] = corrupt.dropna(subset=CORRUPT_RECORD)
-        written = write_tables(flat, output_folder, files, partition)
+        written = write_tables(flat, output_folder, files, partition, compression)
     for name, table in written.items():
         log.info("%s: %d rows in %s", name, table.row_count, table.path)
     corrupt_records, last_record_id = staged.metrics["corrupt"], staged.metrics["last_id"]

@@ -21,6 +21,7 @@ from treemill.storage import MB, folder_name
 
 log = logging.getLogger(__name__)
 
+DEFAULT_COMPRESSION = "snappy"
 MIN_FILE_BYTES = 128 * MB
 MAX_FILE_BYTES = 512 * MB
 
@@ -62,7 +63,7 @@ def write_table(
     path: str,
     *,
     files: int | None = None,
-    compression: str = "snappy",
+    compression: str = DEFAULT_COMPRESSION,
     max_rows_per_file: int | None = None,
     large_rows: bool = False,
     metrics: Mapping[str, Column] | None = None,
@@ -93,7 +94,11 @@ def write_table(
 
 
 def write_tables(
-    tables: Mapping[str, DataFrame], folder: str, files: int | None = None, partition: str = ""
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    files: int | None = None,
+    partition: str = "",
+    compression: str = DEFAULT_COMPRESSION,
 ) -> dict[str, WrittenTable]:
     """Write tables side by side, each to its own subfolder or to one ``partition`` of it.
 
@@ -104,7 +109,8 @@ def write_tables(
     spark, writes = next(iter(tables.values())).sparkSession, {}
     for n, (name, rows) in enumerate(tables.items()):
         path = f"{folder}/{folder_name(name)}/{partition}".rstrip("/")
-        writes[name] = partial(write_table, rows, path, files=child_files(files) if n else files)
+        its_files = child_files(files) if n else files
+        writes[name] = partial(write_table, rows, path, files=its_files, compression=compression)
     return run_concurrently(spark, writes)
 
 
@@ -142,7 +148,7 @@ def write_partitioned(
     mode = "dynamic" if keep_other_partitions else "static"
     with scoped_settings(rows.sparkSession, USE_ALL_CORES):
         writer = rows.hint("rebalance", *map(column, partition_by)).write.mode("overwrite")
-        writer.options(compression="snappy", partitionOverwriteMode=mode).parquet(
+        writer.options(compression=DEFAULT_COMPRESSION, partitionOverwriteMode=mode).parquet(
             path, partitionBy=list(partition_by)
         )
 
