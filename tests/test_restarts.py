@@ -1,5 +1,6 @@
 """Incremental and streaming jobs that are stopped at bad moments."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -103,6 +104,15 @@ def test_a_file_batch_that_is_run_again_loads_nothing_twice(spark, inbox, tmp_pa
     assert tables.load_new(list_files(spark, str(inbox)).rows) is None
 
 
+def test_files_that_were_written_long_before_they_land_are_not_skipped(spark, inbox, tmp_path):
+    tables = IncrementalTables(str(tmp_path / "tables"), ORDER_LAYOUT, TABLES)
+    load_arriving_files(spark, str(inbox), tables)
+    (inbox / "b.xml").write_text(order(2, "b"))
+    os.utime(inbox / "b.xml", (1, 1))
+    load_arriving_files(spark, str(inbox), tables)
+    assert_loaded(spark, tables, [(1, 1, "a"), (2, 2, "b")])
+
+
 def test_a_polling_load_takes_files_as_they_land(spark, inbox, tmp_path):
     def await_load(number):
         deadline = time.monotonic() + 120

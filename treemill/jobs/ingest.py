@@ -15,7 +15,7 @@ from treemill.operators.inference import infer_layout
 from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import LAYOUTS
 from treemill.plans.layout import Layout
-from treemill.plans.mapping import TableSpec, parse_mapping, text_layout
+from treemill.plans.mapping import MappingError, TableSpec, parse_mapping, text_layout
 from treemill.session import CASE_SENSITIVE, scoped_settings
 from treemill.sinks.parquet import DEFAULT_COMPRESSION, WrittenTable, write_table, write_tables
 from treemill.sources.framing import read_xml_records
@@ -119,6 +119,8 @@ def load_records(
     the load, so the tables agree even if tasks are run again. With ``keep_corrupt``, the text of
     corrupt records goes to one more table, :data:`CORRUPT_TABLE`.
     """
+    if keep_corrupt and any(table.name == CORRUPT_TABLE for table in tables):
+        raise MappingError(f"the table name {CORRUPT_TABLE} is reserved")
     spark = records.sparkSession
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
         staged = stage_for_tables(records, layout, tables, f"{scratch}/nested")

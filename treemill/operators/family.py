@@ -55,7 +55,9 @@ def nest_children(parents: DataFrame, children: DataFrame, value: Column, name:
     """
     ordered = F.sort_array(F.collect_set(F.struct("child_id", value.alias("value"))))
     lists = per_parent(real_children(children), **{name: ordered["value"]})
-    return parents.join(lists, "id", "left").withColumn(name, F.coalesce(column(name), F.array()))
+    # Spark takes every list for one element long, and so would broadcast far too much.
+    nested = parents.join(lists.hint("merge"), "id", "left")
+    return nested.withColumn(name, F.coalesce(column(name), F.array()))
 
 
 def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:

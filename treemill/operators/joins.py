@@ -18,7 +18,7 @@ MAX_LOOKUP_BYTES = 4 * MB
 # A key is cut into pieces of this part of an average shuffle partition. Pieces land at random, so
 # it takes many small ones to fill the partitions evenly.
 HOT_SHARE_OF_PARTITION = 0.05
-MIN_ROWS_PER_SALT = 500
+MIN_SALT_ROWS = 500
 
 _BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
 
@@ -72,7 +72,8 @@ def _join_salted(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("key_hash")
     counts = rows.groupBy(key_hash).count()
-    rows_per_salt = max(MIN_ROWS_PER_SALT, rows.count() / partitions * HOT_SHARE_OF_PARTITION)
+    rows_per_partition = counts.agg(F.sum("count")).scalar() / partitions
+    rows_per_salt = F.greatest(rows_per_partition * HOT_SHARE_OF_PARTITION, F.lit(MIN_SALT_ROWS))
     hot = counts.select("key_hash", F.ceil(F.col("count") / rows_per_salt).alias("salts"))
     # The shares add up to one, so there are at most partitions / HOT_SHARE_OF_PARTITION hot keys.
     hot = F.broadcast(checkpoint(hot.filter(F.col("salts") > 1)))

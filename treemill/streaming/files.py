@@ -9,9 +9,9 @@ from treemill import storage
 from treemill.frames import local_frame
 from treemill.jobs.incremental import IncrementalTables
 from treemill.sources.files import FILES_SCHEMA
-from treemill.streaming.runner import process_available
+from treemill.streaming.runner import landing_reader, process_available
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def load_arriving_files(
@@ -29,9 +29,7 @@ def load_arriving_files(
     watching the folder.
     """
     folder = storage.qualify(input_folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = landing_reader(spark, max_files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(folder) + 2)).alias("source_file"),
         "path",

@@ -17,7 +17,7 @@ from treemill.plans.feeds import ORDER_LAYOUT, TRANSACTION_LAYOUT
 from treemill.plans.mapping import TableSpec
 from treemill.sources.tables import RECORDS_SCHEMA
 from treemill.streaming.keyed_table import KeyedTable
-from treemill.streaming.runner import process_available
+from treemill.streaming.runner import landing_reader, process_available
 
 TRANSACTIONS = "transactions"
 SET_ASIDE = "set_aside"
@@ -48,10 +48,7 @@ def read_record_stream(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the intake's Parquet files as they appear in a folder."""
-    reader = spark.readStream.schema(RECORDS_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return landing_reader(spark, max_files_per_batch).schema(RECORDS_SCHEMA).parquet(folder)
 
 
 def update_latest_orders(records: DataFrame, folder: str) -> KeyedTable:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from treemill.session import scoped_settings
 
@@ -17,6 +18,15 @@ _STATE_ON_DISK = {
 }
 
 
+def landing_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a reader for a folder into which complete files are moved, in any order."""
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def process_available(
     stream: DataFrame,
     folder: str,
