@@ -32,10 +32,14 @@ def real_children(children: DataFrame) -> DataFrame:
     return children.filter(~is_placeholder(children))
 
 
-def per_parent(children: DataFrame, **aggregates: Column) -> DataFrame:
-    """Aggregate children to one row per parent, with the parent's key as ``id``."""
+def per_parent(children: DataFrame, key: str = "id", **aggregates: Column) -> DataFrame:
+    """Aggregate children to one row per parent, with the parent's id as ``key``.
+
+    The result grows with the main table and is already partitioned for joining it, so it is marked
+    never to be broadcast. Spark's own estimate, which takes any list for one element, is too low.
+    """
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return children.groupBy(F.col("parent_id").alias("id")).agg(*named)
+    return children.groupBy(F.col("parent_id").alias(key)).agg(*named).hint("merge")
 
 
 def with_child_counts(
@@ -43,8 +47,7 @@ def with_child_counts(
 ) -> DataFrame:
     """Add to each parent the number of its rows in each child table, under the given names."""
     for name, rows in children.items():
-        counts = rows.groupBy(F.col("parent_id").alias(key)).agg(F.count("*").alias(name))
-        parents = parents.join(counts, key, "left")
+        parents = parents.join(per_parent(rows, key, **{name: F.count("*")}), key, "left")
     return parents.fillna(0, list(children))
 
 
@@ -55,9 +58,7 @@ def nest_children(parents: DataFrame, children: DataFrame, value: Column, name:
     """
     ordered = F.sort_array(F.collect_set(F.struct("child_id", value.alias("value"))))
     lists = per_parent(real_children(children), **{name: ordered["value"]})
-    # Spark takes every list for one element long, and so would broadcast far too much.
-    nested = parents.join(lists.hint("merge"), "id", "left")
-    return nested.withColumn(name, F.coalesce(column(name), F.array()))
+    return parents.join(lists, "id", "left").withColumn(name, F.coalesce(column(name), F.array()))
 
 
 def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:

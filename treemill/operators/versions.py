@@ -35,7 +35,7 @@ def keep_first(rows: DataFrame, key: str, loaded_at: str, row_id: str) -> DataFr
     has_key = F.col(key).isNotNull()
     groups = rows.groupBy(has_key.alias("has_key"), F.coalesce(key, row_id).alias("group"))
     firsts = groups.agg(F.min_by(F.struct("*"), F.struct(loaded_at, row_id)).alias("version"))
-    counts = groups.agg(F.count_distinct(row_id).alias("version_count"))
+    counts = groups.agg(F.count_distinct(row_id).alias("version_count")).hint("merge")
     return firsts.join(counts, ["has_key", "group"]).select("version.*", "version_count")
 
 

@@ -121,7 +121,7 @@ def register_external_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
                        FROM IDENTIFIER(:order_item_table) GROUP BY parent_id),
              tags AS (SELECT parent_id AS id, count(DISTINCT child_id) AS tag_count
                       FROM IDENTIFIER(:tags_table) GROUP BY parent_id)
-        SELECT status, count(*) AS order_count,
+        SELECT /*+ MERGE(items, tags) */ status, count(*) AS order_count,
                coalesce(sum(item_count), 0) AS item_count, coalesce(sum(tag_count), 0) AS tag_count
         FROM statuses LEFT JOIN items USING (id) LEFT JOIN tags USING (id)
         GROUP BY status
