@@ -29,12 +29,15 @@ _SEQUENCES_PER_CALL = 256
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for each row, and with ``offsets`` also ``starts`` and ``ends``.
 
     Token i comes from the code points ``starts[i]`` up to ``ends[i]``. Tokens that share the bytes
-    of one character each cover that character. A null or empty text has no tokens. Repeated rows
-    and null ids give a row each, and other columns are ignored.
+    of one character each cover that character. ``round_trip`` adds the ``decoded_bytes`` of
+    :func:`decode` while the ids are at hand. A null or empty text has no tokens. Repeated rows and
+    null ids give a row each, and other columns are ignored.
     """
     encoders = share_encoder(docs.sparkSession, vocabulary)
 
@@ -44,10 +47,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
         columns = {"ids": ids}
         if offsets:
             columns["starts"], columns["ends"] = encoder.offsets(ids, bounds)
-        return {name: arrays.list_array(values, bounds) for name, values in columns.items()}
+        columns = {name: arrays.list_array(values, bounds) for name, values in columns.items()}
+        if round_trip:
+            columns["decoded_bytes"] = _spell(columns["ids"], encoder.spellings)
+        return columns
 
-    names = ("ids", "starts", "ends") if offsets else ("ids",)
-    return map_texts(docs, encode_texts, ", ".join(f"{name} array<int>" for name in names))
+    fields = "ids array<int>"
+    fields += ", starts array<int>, ends array<int>" if offsets else ""
+    fields += ", decoded_bytes binary" if round_trip else ""
+    return map_texts(docs, encode_texts, fields)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,7 +99,8 @@ class Encoder:
 
     def __init__(self, definition: str, token_bytes: list[bytes | None]):
         self._tokenizer = Tokenizer.from_str(definition)
-        data, bounds = arrays.flat_bytes(pa.array([token or b"?" for token in token_bytes]))
+        self.spellings = pa.array(token_bytes, pa.binary())
+        data, bounds = arrays.flat_bytes(self.spellings.fill_null(b"?"))
         begins_character = (data & 0xC0) != 0x80
         self._byte_counts = np.diff(bounds)
         self._character_counts = arrays.row_sums(begins_character.astype(np.int32), bounds)
@@ -181,7 +190,10 @@ def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     ids, bounds = arrays.flat_values(lists)
     in_range = (ids >= 0) & (ids < len(spellings))
     tokens = spellings.take(pa.array(np.where(in_range, ids, 0).astype(np.int32), mask=~in_range))
-    unknown = tokens.is_null().to_numpy(zero_copy_only=False).astype(np.int32)
-    is_valid = pc.and_(lists.is_valid(), pa.array(arrays.row_sums(unknown, bounds) == 0))
-    data, token_bounds = arrays.flat_bytes(tokens.fill_null(b""))
+    is_valid = lists.is_valid()
+    if tokens.null_count:
+        unknown = tokens.is_null().to_numpy(zero_copy_only=False).astype(np.int32)
+        is_valid = pc.and_(is_valid, pa.array(arrays.row_sums(unknown, bounds) == 0))
+        tokens = tokens.fill_null(b"")
+    data, token_bounds = arrays.flat_bytes(tokens)
     return pc.if_else(is_valid, arrays.binary_array(data, token_bounds[bounds]), None)

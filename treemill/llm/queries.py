@@ -38,14 +38,12 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token ids and the bytes that they decode to, as digests."""
     vocabulary = load_vocabulary(RANKS_FILE)
-    encoded = byte_bpe.encode(_documents(spark, sf_dir), vocabulary)
-    covered = F.zeroifnull(F.array_max("ends")).cast("long").alias("chars_covered")
-    return byte_bpe.decode(encoded.select("doc_id", "ids", covered), vocabulary).select(
+    return byte_bpe.encode(_documents(spark, sf_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "chars_covered",
+        F.zeroifnull(F.array_max("ends")).cast("long").alias("chars_covered"),
     )
 
 
