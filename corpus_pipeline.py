@@ -45,7 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids and a digest of what they decode to; a null text has no tokens."""
     vocabulary = load_vocabulary(RANKS_FILE)
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary, offsets=False), vocabulary).select(
+    return byte_bpe.encode(docs, vocabulary, offsets=False, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
