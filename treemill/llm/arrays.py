@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 4 * 1024 * 1024
+BYTES_AT_ONCE = 2 * 1024 * 1024
 
 # The constants of the SplitMix64 generator.
 _MIX_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -65,9 +65,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_portions(texts: pa.Array, limit: int = BYTES_AT_ONCE) -> Iterator[slice]:
-    """Cut texts, none of them null, into stretches of about ``limit`` bytes."""
-    return portions(pc.binary_length(texts).to_numpy(), limit)
+def text_portions(texts: pa.Array) -> Iterator[slice]:
+    """Cut texts, none of them null, into stretches of about :data:`BYTES_AT_ONCE`."""
+    return portions(pc.binary_length(texts).to_numpy(), BYTES_AT_ONCE)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,12 +39,13 @@ def compress(ids: np.ndarray) -> bytes:
     """Code ids below ``2 ** ID_BITS`` as a block that needs no other to be read."""
     if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << ID_BITS:
         raise ValueError(f"token ids must lie between 0 and 2 ** {ID_BITS}")
-    occurs = np.bincount(ids) > 0
+    occurs = np.zeros(int(ids.max(initial=0)) + 1, bool)
+    occurs[ids] = True
     bitmap = zlib.compress(np.packbits(occurs).tobytes())
     checksum = zlib.crc32(ids.astype("<u4"))
     body = struct.pack(_HEADER, _FORMAT, len(ids), checksum, len(bitmap)) + bitmap
     if len(ids):
-        symbols = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
+        symbols = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(len(occurs)))[ids]
         body += _encode(symbols, int(occurs.sum())).astype("<u4").tobytes()
     return zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -172,7 +173,7 @@ def _encode(symbols: np.ndarray, alphabet_size: int) -> np.ndarray:
     lanes, steps = _lanes_and_steps(len(symbols))
     grid = np.pad(symbols, (0, lanes * steps - len(symbols))).reshape(lanes, steps).T.copy()
     model = _Mixture(alphabet_size, lanes)
-    digits, higher_places = np.zeros((2, lanes * (steps + 1)), np.int64)
+    digits, higher_places = np.empty((2, lanes * (steps + 1)), np.int64)
     places, used = np.arange(lanes), lanes
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _DIGIT_BITS, np.int64)
     for row in grid:
@@ -202,7 +203,7 @@ def _encode(symbols: np.ndarray, alphabet_size: int) -> np.ndarray:
 def _decode(digits: np.ndarray, count: int, alphabet_size: int) -> np.ndarray:
     """Follow the encoder; ``code`` is how far each lane's number lies above its lower end."""
     lanes, steps = _lanes_and_steps(count)
-    grid = np.empty((steps, lanes), np.int32)
+    grid = np.empty((steps, lanes), np.min_scalar_type(alphabet_size))
     model = _Mixture(alphabet_size, lanes)
     code, used = digits[:lanes].copy(), lanes
     width = np.full(lanes, 1 << _DIGIT_BITS, np.int64)

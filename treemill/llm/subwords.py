@@ -22,7 +22,6 @@ from treemill.llm import arrays, corpus
 from treemill.llm.words import hash_words, split_words
 from treemill.staging import stage
 
-_BYTES_AT_ONCE = 2 * 1024 * 1024
 _FEATURES_AT_ONCE = 2**20
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -72,7 +71,7 @@ class Classifier:
 
         @F.arrow_udf("array<double>")
         def classify(texts: pa.Array) -> pa.Array:
-            parts = arrays.text_portions(texts, _BYTES_AT_ONCE)
+            parts = arrays.text_portions(texts)
             means = [_Features(texts[part], training).mean(shared.value) for part in parts]
             logits = np.concatenate(means) @ output
             logits -= np.logaddexp.reduce(logits, axis=1, keepdims=True)
@@ -122,7 +121,7 @@ def fit(sample: pa.Table, labels: list, training: Training) -> Classifier:
     texts, targets = sample["text"].combine_chunks(), sample["label"].to_pylist()
     bags = [
         bag
-        for part in arrays.text_portions(texts, _BYTES_AT_ONCE)
+        for part in arrays.text_portions(texts)
         for bag in _Features(texts[part], training).bags()
     ]
     # Seen as one item per bucket, rows are gathered and put back several times faster.
