@@ -8,9 +8,10 @@ import pytest
 from tests import model, random_xml
 from tests.warehouse import assert_rows
 from treemill.frames import local_frame
+from treemill.functions import parser_limits, records
 from treemill.functions.convert import convert
 from treemill.functions.sql import literal
-from treemill.functions.tree import compact
+from treemill.functions.tree import compact, record_fault
 from treemill.operators.parse import parse_records
 from treemill.plans.layout import Layout, type_named
 from treemill.session import scoped_settings
@@ -30,21 +31,51 @@ LAYOUT = Layout.of(
 )
 
 
+def fields(text):
+    row = model.parse_record(text, "Row")
+    entries = [[entry.value(name) for name in ENTRY] for entry in row.all("List.Entry")]
+    return (
+        *(row.value("_Id", "int"), row.value("_Note"), row.value("Note")),
+        [note.value() for note in row.all("p:Note")] or None,
+        [entries or None] if row.last("List") else None,
+        None if row else text,
+    )
+
+
 @pytest.mark.parametrize("case_sensitive", ["false", "true"])
 def test_random_records_are_read_by_their_layout(spark, case_sensitive):
-    def fields(text):
-        row = model.parse_record(text, "Row")
-        entries = [[entry.value(name) for name in ENTRY] for entry in row.all("List.Entry")]
-        return (
-            *(row.value("_Id", "int"), row.value("_Note"), row.value("Note")),
-            [note.value() for note in row.all("p:Note")] or None,
-            [entries or None] if row.last("List") else None,
-            None if row else text,
-        )
-
-    records = local_frame(spark, zip(RECORDS, RECORDS), "text string, record_xml string")
+    texts = local_frame(spark, zip(RECORDS, RECORDS), "text string, record_xml string")
     with scoped_settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
-        assert_rows(parse_records(records, LAYOUT), [(text, *fields(text)) for text in RECORDS])
+        assert_rows(parse_records(texts, LAYOUT), [(text, *fields(text)) for text in RECORDS])
+
+
+def test_the_second_try_lets_no_corrupt_record_through(spark, monkeypatch):
+    for module in (parser_limits, records):
+        monkeypatch.setattr(module, "MIN_REFUSED_BYTES", 0)
+    monkeypatch.setattr(parser_limits, "MAX_DEPTH", 1)
+    texts = local_frame(spark, zip(RECORDS, RECORDS), "text string, record_xml string")
+    assert_rows(parse_records(texts, LAYOUT), [(text, *fields(text)) for text in RECORDS])
+
+
+def test_very_wide_and_deep_records_load_unless_they_are_corrupt(spark):
+    wide, long = "".join(f' a{n}="{n}"' for n in range(1100)), "é" * 600_000
+    deep = "<d>" * 1100 + "core" + "</d>" * 1100
+    sound = {
+        f"""<Row{wide} Id='1' Note="a&#10;b\r\n]]>&lt;"><Note>n</Note></Row>""": "a\nb ]]><",
+        f'<Row Id="1" Note=" "><Other{wide}/>{deep}<Note>n</Note></Row>': None,
+        f'<Row Id="1" Note="{long}"><Note{wide}>n</Note></Row>': long,
+    }
+    # The damage and the forged tags of the parser's envelope are made up for the test.
+    corrupt = [f'<Row{wide} a7=""/>', f"<Row>{deep.replace('core</d>', '</e>')}</Row>"]
+    corrupt += [f"<Row>{deep.replace('core', '&')}</Row>", '<Row Id="4"/></_.-><Row></Row>']
+    texts = local_frame(spark, zip([*sound, *corrupt]), "record_xml string")
+    judged = texts.withColumn("passes", record_fault("record_xml", "Row").isNull())
+    parsed = parse_records(judged, LAYOUT)
+    assert_rows(
+        parsed.selectExpr("passes", "_corrupt_record IS NULL", "_Id", "_Note", "Note"),
+        [(True, True, 1, note, "n") for note in sound.values()]
+        + [(False, False, None, None, None)] * len(corrupt),
+    )
 
 
 def test_random_records_get_their_compact_form():

@@ -2,12 +2,13 @@
 
 A record is *sound* if it is one well-formed element named by the row tag, with at most white
 space around it. A *value* is an attribute's text or an element's own text, untrimmed, and null if
-absent or blank. ``from_xml`` alone is looser than that, in three ways that are closed here:
+absent or blank. ``from_xml`` alone differs from that, in four ways that are closed here:
 
 * It stops at the first element's end. Parsing inside an envelope makes it read everything.
 * It returns an element's inner markup as its text. Asking for ``_VALUE`` gives the text alone.
 * It matches names regardless of case. In the rare record where that could matter, every name
   that the layout lacks is renamed first.
+* It refuses very wide or deep records. A long record gets a second try in a rewritten form.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from treemill.functions.convert import SPACE, blank_to_null_sql, convert_sql, fails_to_convert_sql
+from treemill.functions.parser_limits import MIN_REFUSED_BYTES, within_parser_limits_sql
 from treemill.functions.sql import literal, matches, quoted
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, LayoutError, fields_of
+from treemill.plans.layout import OWN_TEXT, Layout, LayoutError, step_of
 
-_ENVELOPE = "treemill.record-envelope"
+# The name of the envelope and the prefix of attribute fields. Records that use it are renamed too.
+_RESERVED = "_.-"
 _FAULT = "#fault"
 _OPTIONS = f"""map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '{_FAULT}',
-    'wildcardColName', '#none')"""
+    'wildcardColName', '#none', 'attributePrefix', '{_RESERVED}', 'valueTag', '{OWN_TEXT}')"""
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _UP_TO_NEXT_TAG = r">(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>)*+"
@@ -46,57 +49,65 @@ def sound_records_sql(xml: str, layout: Layout, case_sensitive: bool = False) ->
     ``case_sensitive`` is the session's ``spark.sql.caseSensitive``. Pass the array's element to
     :func:`field_sql`.
     """
-    tag = layout.row_tag
-    schema = StructType().add(tag, ArrayType(_raw_type(layout.schema, tag))).add(_FAULT, "string")
-    body = _rename_lookalikes(xml, layout, case_sensitive) if len(layout.schema) else xml
-    enveloped = f"concat('<{_ENVELOPE}>', {body}, '</{_ENVELOPE}>')"
-    candidate = f"if({_is_plausible(xml, tag)}, {enveloped}, NULL)"
-    parsed = f"from_xml({candidate}, {literal(schema.json())}, {_OPTIONS})"
+    tag, records_type = layout.row_tag, f"array<{_raw_type(layout.schema)}>"
+    text = f"if(attempt = 1, body, {within_parser_limits_sql('body', _RESERVED)})"
+    enveloped = f"concat('<{_RESERVED}>', {text}, '</{_RESERVED}>')"
+    schema = f"{quoted(tag)} {records_type}, {quoted(_FAULT)} string"
+    parsed = f"from_xml({enveloped}, {literal(schema)}, {_OPTIONS})"
     holds_one_record = f"envelope.{quoted(_FAULT)} IS NULL AND size(envelope.{quoted(tag)}) = 1"
-    return f"flatten(filter(array({parsed}), envelope -> {holds_one_record}).{quoted(tag)})"
+    records = f"flatten(filter(array({parsed}), envelope -> {holds_one_record}).{quoted(tag)})"
+    attempts = f"if(octet_length(body) < {MIN_REFUSED_BYTES}, array(1), array(1, 2))"
+    first_found = f"""aggregate({attempts}, cast(array() AS {records_type}),
+        (found, attempt) -> if(size(found) = 0, {records}, found))"""
+    body = _rename_lookalikes(xml, layout, case_sensitive)
+    candidates = f"if({_is_plausible(xml, tag)}, array({body}), array())"
+    return f"flatten(transform({candidates}, body -> {first_found}))"
 
 
 def field_sql(parent: str, field: StructField) -> str:
     """Turn a field of an unconverted record or structure into its declared type, at any depth."""
-    return _value(f"{parent}.{quoted(field.name)}", field.name, field.dataType)
+    return _value(f"{parent}.{_raw_name(field)}", step_of(field), field.dataType)
 
 
-def has_misfit_sql(raw: str, data_type: DataType, name: str = "") -> str:
+def has_misfit_sql(raw: str, data_type: DataType, step: str = "") -> str:
     """Tell whether any value of an unconverted record fails to convert to its declared type."""
     if isinstance(data_type, ArrayType):
-        in_element = has_misfit_sql("element", data_type.elementType, name)
+        in_element = has_misfit_sql("element", data_type.elementType, step)
         return f"coalesce(exists({raw}, element -> {in_element}), false)"
     if isinstance(data_type, StructType):
         typed = [field for field in data_type if field.dataType != StringType()]
-        checks = (has_misfit_sql(f"{raw}.{quoted(f.name)}", f.dataType, f.name) for f in typed)
+        checks = (has_misfit_sql(f"{raw}.{_raw_name(f)}", f.dataType, step_of(f)) for f in typed)
         return f"({' OR '.join(checks) or 'false'})"
-    return fails_to_convert_sql(_value(raw, name, StringType()), data_type)
+    return fails_to_convert_sql(_value(raw, step, StringType()), data_type)
 
 
-def _value(raw: str, name: str, data_type: DataType) -> str:
+def _value(raw: str, step: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
-        return f"transform({raw}, element -> {_value('element', name, data_type.elementType)})"
+        return f"transform({raw}, element -> {_value('element', step, data_type.elementType)})"
     if isinstance(data_type, StructType):
         parts = ", ".join(f"{literal(field.name)}, {field_sql(raw, field)}" for field in data_type)
         return f"if({raw} IS NULL, NULL, named_struct({parts}))"
-    if name == VALUE_FIELD:
+    if step == OWN_TEXT:
         return convert_sql(f"array_join({raw}, '')", data_type)
-    if name.startswith(ATTRIBUTE_PREFIX):
+    if step.startswith("@"):
         return convert_sql(blank_to_null_sql(raw) if data_type == StringType() else raw, data_type)
-    return _value(f"{raw}.{VALUE_FIELD}", VALUE_FIELD, data_type)
+    return _value(f"{raw}.{quoted(OWN_TEXT)}", OWN_TEXT, data_type)
 
 
-def _raw_type(data_type: DataType, name: str) -> DataType:
+def _raw_name(field: StructField) -> str:
+    return quoted(step_of(field).replace("@", _RESERVED))
+
+
+def _raw_type(data_type: DataType, step: str = "") -> str:
     """Attributes are read as text, and an element's text as the list of its non-blank runs."""
     if isinstance(data_type, ArrayType):
-        return ArrayType(_raw_type(data_type.elementType, name))
+        return f"array<{_raw_type(data_type.elementType, step)}>"
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _raw_type(f.dataType, f.name)) for f in data_type])
-    if name == VALUE_FIELD:
-        return ArrayType(StringType())
-    if name.startswith(ATTRIBUTE_PREFIX):
-        return StringType()
-    return StructType().add(VALUE_FIELD, ArrayType(StringType()))
+        fields = (f"{_raw_name(f)}: {_raw_type(f.dataType, step_of(f))}" for f in data_type)
+        return f"struct<{', '.join(fields)}>"
+    if step == OWN_TEXT:
+        return "array<string>"
+    return "string" if step.startswith("@") else f"struct<{quoted(OWN_TEXT)}: array<string>>"
 
 
 def _is_plausible(xml: str, row_tag: str) -> str:
@@ -113,24 +124,22 @@ def _is_plausible(xml: str, row_tag: str) -> str:
 def _rename_lookalikes(xml: str, layout: Layout, case_sensitive: bool) -> str:
     """Append a dot to all unknown names if one of them could be taken for a field of the layout.
 
-    That is ``<notes>`` for ``Notes``, the element ``<_ID>`` for the attribute ``ID``, and the
-    attribute ``VALUE`` for an element's text. Renaming changes nothing about well-formedness.
+    That is ``<notes>`` for ``Notes``, or a name with the reserved prefix. Renaming changes nothing
+    about well-formedness.
     """
-    fields = {field.names[-1] for field in fields_of(layout.schema)} - {VALUE_FIELD}
-    names = sorted({name.removeprefix(ATTRIBUTE_PREFIX) for name in fields})
-    exact = "|".join(map(re.escape, names))
-    if case_sensitive:
-        is_suspect = _contains_any(xml, f"<{ATTRIBUTE_PREFIX}", "VALUE")
-    elif len({name.lower() for name in names}) < len(names):
-        raise LayoutError("names that differ only in case need spark.sql.caseSensitive")
-    else:
+    names = sorted({xpath.rpartition("/")[2].removeprefix("@") for xpath in layout.xpaths()})
+    exact = "|".join(map(re.escape, [layout.row_tag, *names]))
+    is_suspect = _contains_any(xml, _RESERVED)
+    if names and not case_sensitive:
+        if len({name.lower() for name in names}) < len(names):
+            raise LayoutError("names that differ only in case need spark.sql.caseSensitive")
         # Looking at the first letter spares most words the comparison with every name.
-        initials = re.escape("".join(sorted({ATTRIBUTE_PREFIX, "V", *(n[0] for n in names)})))
+        initials = re.escape("".join(sorted({name[0] for name in names})))
         word_start = rf"[< \t\r\n](?=[{initials}{initials.swapcase()}])"
-        in_other_case = rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}|VALUE){_NAME_END}"
-        is_suspect = matches(xml, f"{word_start}(?:{ATTRIBUTE_PREFIX}|{in_other_case})")
+        in_other_case = rf"(?!(?:{exact}){_NAME_END})(?iu:{exact}){_NAME_END}"
+        is_suspect += f" OR {matches(xml, word_start + in_other_case)}"
     # Each match skips punctuation, quoted values, content and known names, and ends with a name.
-    known = rf"(?:{re.escape(layout.row_tag)}|{exact})(?={_NAME_END})"
+    known = rf"(?:{exact})(?={_NAME_END})"
     next_unknown = rf"(?s)\G(?:[\s</=]++|{_QUOTED}|{_UP_TO_NEXT_TAG}|{known})*+[^\s</>=\"']++"
     return f"if({is_suspect}, regexp_replace({xml}, {literal(next_unknown)}, '$0.'), {xml})"
 

@@ -6,6 +6,7 @@ standard library's XML parser, in Arrow batches. All of them treat corrupt recor
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from itertools import count
@@ -23,8 +24,8 @@ from treemill.functions.markup import escape_string
 
 _NODES = """array<struct<
     xpath: string, element_no: int, path_no: int, lineage: string,
-    is_repeat: boolean, is_nested: boolean, value: string>>"""
-_XPATH, _LINEAGE, _IS_NESTED, _VALUE = 0, 3, 5, 6
+    is_repeat: boolean, is_nested: boolean, value: string, is_first: boolean>>"""
+_XPATH, _PATH_NO, _LINEAGE, _IS_NESTED, _VALUE = 0, 2, 3, 5, 6
 
 _PATHS = "array<struct<field_path: string, is_list: boolean>>"
 
@@ -40,7 +41,8 @@ def record_nodes(xml: Column | str, row_tag: str) -> Column:
     Each has its ``xpath`` (empty, ``/Price`` or ``/Price/@Currency``); the ``element_no`` of its
     element; its ``path_no`` among the record's nodes with that path; its element's ``lineage``,
     the path numbers from the top down (``/1/3``); whether an earlier sibling has its name
-    (``is_repeat``); whether it has attributes or children (``is_nested``); and its ``value``.
+    (``is_repeat``); whether it has attributes or children (``is_nested``); its ``value``; and
+    whether it ``is_first`` with its dotted path, which ``/A.B`` and ``/A/B`` have in common.
     """
     return per_record(lambda text: _nodes(text, row_tag), _NODES)(xml)
 
@@ -50,6 +52,19 @@ def record_paths(xml: Column | str, row_tag: str) -> Column:
     return per_record(lambda text: _paths(text, row_tag), _PATHS)(xml)
 
 
+def other_values(xml: Column | str, row_tag: str, known: frozenset[str]) -> Column:
+    """Return a JSON object from each xpath that is not ``known`` to its values; null if empty."""
+
+    def gather(text: str) -> str | None:
+        values: dict[str, list[str]] = {}
+        for node in _nodes(text, row_tag) or ():
+            if node[_VALUE] is not None and node[_XPATH] not in known:
+                values.setdefault(node[_XPATH], []).append(node[_VALUE])
+        return json.dumps(values, ensure_ascii=False) if values else None
+
+    return per_record(gather, "string")(xml)
+
+
 def compact_record(xml: Column | str, row_tag: str) -> Column:
     """Rewrite a record as its tags and text only, so that formatting no longer tells two apart.
 
@@ -131,6 +146,14 @@ def compact(xml: str, row_tag: str) -> str | None:
     return escape_string("".join(parts)).replace("\1", "<").replace("\2", ">").replace("\3", '"')
 
 
+def attributes_of(start_tag: str) -> dict[str, str]:
+    """Return the values of a start tag's attributes, without the blank ones."""
+    found: dict[str, str] = {}
+    element = start_tag.removesuffix(">").removesuffix("/") + "/>"
+    find_fault(element, _FIRST_NAME.match(element)[1], lambda _, values: found.update(values))
+    return {name: text for name, text in found.items() if text.strip(WHITE_SPACE)}
+
+
 def _nodes(xml: str, row_tag: str) -> list[tuple] | None:
     nodes: list[list] = []
     open_elements: list[list] = []
@@ -162,6 +185,13 @@ def _nodes(xml: str, row_tag: str) -> list[tuple] | None:
 
     if find_fault(xml, row_tag, on_start, lambda _: open_elements.pop(), on_run):
         return None
+    firsts: dict[str, int] = {}
+    for place, node in enumerate(nodes):
+        is_first = node[_PATH_NO] == 1
+        if is_first:
+            dotted = node[_XPATH].replace("/", ".").replace("@", "_")
+            is_first = firsts.setdefault(dotted, place) == place
+        node.append(is_first)
     return list(map(tuple, nodes))
 
 

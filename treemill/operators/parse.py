@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from treemill.functions.records import field_sql, has_misfit_sql, sound_records_sql
 from treemill.functions.sql import quoted
-from treemill.plans.layout import Layout
+from treemill.functions.tree import other_values
+from treemill.plans.layout import REST_FIELD, Layout
 
 RECORD_XML = "record_xml"
 CORRUPT_RECORD = "_corrupt_record"
@@ -37,11 +39,17 @@ def _with_raw(records: DataFrame, layout: Layout, explode: str, strict: bool = F
     sound = sound_records_sql(RECORD_XML, layout, case_sensitive)
     if strict:
         sound = f"filter({sound}, record -> NOT {has_misfit_sql('record', layout.schema)})"
+    if REST_FIELD in layout.schema.names:
+        rest = other_values(RECORD_XML, layout.row_tag, layout.xpaths())
+        records = records.withColumn(REST_FIELD, rest)
     return records.selectExpr("*", f"{explode}({sound}) AS {_RAW}")
 
 
 def _output(records: DataFrame, layout: Layout) -> list[str]:
+    def value(field: StructField) -> str:
+        return quoted(REST_FIELD) if field.name == REST_FIELD else field_sql(_RAW, field)
+
     return [
         *(quoted(name) for name in records.columns if name != RECORD_XML),
-        *(f"{field_sql(_RAW, field)} AS {quoted(field.name)}" for field in layout.schema),
+        *(f"{value(field)} AS {quoted(field.name)}" for field in layout.schema),
     ]

@@ -5,7 +5,10 @@ attribute ``a``, ``_VALUE`` is an element's own text, and an array is a repeated
 joins field names with dots, as in ``OrderItems.Item._Quantity``.
 
 In a layout file, an object is a structure, a list of one item a repeated element, and a string a
-type: ``{"row_tag": "Order", "fields": {"_OrderID": "bigint", "Tags": {"Tag": ["string"]}}}``.
+type: ``{"row_tag": "Order", "fields": {"_OrderID": "bigint", "Tags": {"Tag": ["string"]}}}``. Where
+those rules would mislead, ``@VALUE`` declares an attribute and ``/_x`` an element; their fields are
+still named ``_VALUE`` and ``_x``, with a further underscore if that name is taken. A top-level text
+field ``#rest`` gets all values that no other field reads, as a JSON object.
 """
 
 from __future__ import annotations
@@ -31,8 +34,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from treemill.plans.names import distinct_names
+
 ATTRIBUTE_PREFIX = "_"
 VALUE_FIELD = "_VALUE"
+REST_FIELD = "#rest"
+OWN_TEXT = "#text"
+
+# The metadata key under which a field keeps a declared name that is not its own.
+_DECLARED_AS = "declared_as"
 
 Names = tuple[str, ...]
 
@@ -61,6 +71,24 @@ def type_named(name: str) -> DataType | None:
     return _TYPES.get(name)
 
 
+def step_of(field: StructField) -> str:
+    """Return what a field reads: an element's name, ``@`` and an attribute's, or ``#text``."""
+    declared = field.metadata.get(_DECLARED_AS, field.name)
+    if declared == VALUE_FIELD:
+        return OWN_TEXT
+    if declared.startswith(ATTRIBUTE_PREFIX):
+        return "@" + declared.removeprefix(ATTRIBUTE_PREFIX)
+    return declared.removeprefix("/")
+
+
+def declared_name(step: str) -> str:
+    """Return the name that declares an element ``name`` or an attribute ``@name``."""
+    if step.startswith(ATTRIBUTE_PREFIX):
+        return f"/{step}"
+    name = step.replace("@", ATTRIBUTE_PREFIX)
+    return step if name == VALUE_FIELD else name
+
+
 class Field(NamedTuple):
     """One field of a nested schema."""
 
@@ -69,6 +97,8 @@ class Field(NamedTuple):
     """The type of one occurrence, never an array."""
     lists: tuple[Names, ...]
     """The lists on the way to the field, outermost first, the field itself included."""
+    step: str
+    """What the field reads, as :func:`step_of` gives it."""
 
     @property
     def path(self) -> str:
@@ -85,9 +115,9 @@ def fields_of(schema: StructType, parent: Field | None = None) -> Iterator[Field
         names = (*(parent.names if parent else ()), child.name)
         lists = parent.lists if parent else ()
         if isinstance(child.dataType, ArrayType):
-            field = Field(names, child.dataType.elementType, (*lists, names))
+            field = Field(names, child.dataType.elementType, (*lists, names), step_of(child))
         else:
-            field = Field(names, child.dataType, lists)
+            field = Field(names, child.dataType, lists, step_of(child))
         yield field
         if not field.is_leaf:
             yield from fields_of(field.data_type, field)
@@ -134,6 +164,23 @@ class Layout:
         """Return the paths of all elements and attributes; an element's text is not one."""
         return [field.path for field in fields_of(self.schema) if field.names[-1] != VALUE_FIELD]
 
+    def xpaths(self) -> frozenset[str]:
+        """Return the same in a spelling that is never ambiguous, such as ``/Price/@Currency``."""
+        return frozenset(_xpaths(self.schema, ""))
+
+    def with_text_fields(self, paths: Iterable[str]) -> Layout:
+        """Add the paths that the layout lacks, as text."""
+        fields, known = _declaration(self.schema), self.leaves()
+        for *parents, name in (path.split(".") for path in paths if path not in known):
+            shape = fields
+            for parent in parents:
+                shape = shape.setdefault(parent, {})
+                shape = shape[0] if isinstance(shape, list) else shape
+                if not isinstance(shape, dict):
+                    raise LayoutError(f"{parent} is declared as a plain value, and has no fields")
+            shape.setdefault(name, "string")
+        return Layout.of(self.row_tag, fields)
+
     def nesting(self) -> frozenset[tuple[str, str]]:
         """Return each field's name after that of the element it lies in."""
         return frozenset((self.row_tag, *field.names)[-2:] for field in fields_of(self.schema))
@@ -150,7 +197,7 @@ class Layout:
 def _declared_type(shape: dict | list | str | DataType) -> DataType:
     match shape:
         case dict():
-            return StructType([StructField(name, _declared_type(shape[name])) for name in shape])
+            return StructType([_declared_field(name, shape) for name in shape])
         case [element] if not isinstance(element, list):
             return ArrayType(_declared_type(element))
         case str() if type_named(shape):
@@ -160,9 +207,28 @@ def _declared_type(shape: dict | list | str | DataType) -> DataType:
     raise LayoutError(f"{shape!r} is no type, structure or list of one of those")
 
 
+def _declared_field(declared: str, siblings: dict) -> StructField:
+    data_type = _declared_type(siblings[declared])
+    if not declared.startswith(("@", "/")):
+        return StructField(declared, data_type)
+    explicit = [name for name in siblings if name.startswith(("@", "/"))]
+    plain = (name.replace("@", ATTRIBUTE_PREFIX).removeprefix("/") for name in explicit)
+    name = distinct_names(plain, siblings, exact=True)[explicit.index(declared)]
+    return StructField(name, data_type, metadata={_DECLARED_AS: declared})
+
+
+def _xpaths(data_type: DataType, above: str) -> Iterator[str]:
+    if isinstance(data_type, ArrayType):
+        data_type = data_type.elementType
+    for field in data_type if isinstance(data_type, StructType) else ():
+        if step_of(field) not in (OWN_TEXT, REST_FIELD):
+            yield (xpath := f"{above}/{step_of(field)}")
+            yield from _xpaths(field.dataType, xpath)
+
+
 def _declaration(data_type: DataType) -> dict | list | str:
     if isinstance(data_type, StructType):
-        return {field.name: _declaration(field.dataType) for field in data_type}
+        return {f.metadata.get(_DECLARED_AS, f.name): _declaration(f.dataType) for f in data_type}
     if isinstance(data_type, ArrayType):
         return [_declaration(data_type.elementType)]
     return data_type.simpleString()
@@ -179,7 +245,7 @@ def _pruned(data_type: DataType, prefix: str, paths: set[str]) -> DataType:
         if prefix + field.name in paths:
             kept.add(field)
         elif any(path.startswith(below) for path in paths):
-            kept.add(field.name, _pruned(field.dataType, below, paths))
+            kept.add(field.name, _pruned(field.dataType, below, paths), metadata=field.metadata)
     return kept
 
 
@@ -187,5 +253,6 @@ def _as_text(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_as_text(data_type.elementType))
     if isinstance(data_type, StructType):
-        return StructType([StructField(sub.name, _as_text(sub.dataType)) for sub in data_type])
+        fields = (StructField(f.name, _as_text(f.dataType), metadata=f.metadata) for f in data_type)
+        return StructType(list(fields))
     return StringType()
