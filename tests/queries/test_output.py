@@ -111,10 +111,17 @@ def _order(order, items, tags):
     )
 
 
+def _with_references(compact):
+    """In compact form, only attribute values stand between quotes."""
+    parts = compact.replace("\r", "&#13;").split('"')
+    parts[1::2] = (value.replace("\t", "&#9;").replace("\n", "&#10;") for value in parts[1::2])
+    return '"'.join(parts)
+
+
 def test_export_orders_xml(run, warehouse):
     items, tags = real_children(warehouse, "stored_items"), real_children(warehouse, "stored_tags")
     expected = [
-        (order.id, _order(order, items[order.id], tags[order.id]).compact())
+        (order.id, _with_references(_order(order, items[order.id], tags[order.id]).compact()))
         for order in warehouse.distinct("stored_orders")
     ]
     assert all(model.parse_record(text, "Order") for _, text in expected)

@@ -14,6 +14,10 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 # XML's five predefined entities; the ampersand comes first so that nothing is escaped twice.
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 
+# The white space that a parser would not read back as it is, in an element and in an attribute.
+_TEXT_REFERENCES = {"\r": "&#13;"}
+_ATTRIBUTE_REFERENCES = {"\t": "&#9;", "\n": "&#10;", **_TEXT_REFERENCES}
+
 # The characters that XML 1.0 allows nowhere, as a class for regular expressions.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
@@ -43,18 +47,19 @@ def start_tag(name: str, attributes: Mapping[str, str] | None = None) -> str:
     return f"<{name}{pairs}>"
 
 
-def escape_sql(text: str) -> str:
+def escape_sql(text: str, entities: Mapping[str, str] = ENTITIES) -> str:
     """Return the SQL of :func:`escape`."""
-    for character, entity in ENTITIES.items():
+    for character, entity in entities.items():
         text = f"replace({text}, {literal(character)}, {literal(entity)})"
     return text
 
 
-def content_sql(text: str) -> str:
-    """Return a text escaped and less forbidden characters; null if that leaves it blank."""
+def content_sql(text: str, in_attribute: bool = False) -> str:
+    """Spell a text so that it reads back, less forbidden characters; null if the rest is blank."""
+    entities = ENTITIES | (_ATTRIBUTE_REFERENCES if in_attribute else _TEXT_REFERENCES)
     is_ordinary = f"{text} >= '!' AND NOT {matches(text, _NEEDS_CARE)}"
     allowed = f"nullif(regexp_replace({text}, {literal(_FORBIDDEN_OR_ALL_BLANK)}, ''), '')"
-    return f"if({is_ordinary}, {text}, {escape_sql(allowed)})"
+    return f"if({is_ordinary}, {text}, {escape_sql(allowed, entities)})"
 
 
 def element_sql(name: str, attributes: Mapping[str, str], children: Sequence[str]) -> str:

@@ -11,14 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType, Times
 from treemill.functions.markup import content_sql, element_sql
 from treemill.functions.sql import literal, quoted
 from treemill.operators.family import nest_children
-from treemill.plans.layout import (
-    ATTRIBUTE_PREFIX,
-    VALUE_FIELD,
-    Layout,
-    Names,
-    deepest_lists,
-    fields_of,
-)
+from treemill.plans.layout import OWN_TEXT, Field, Layout, Names, deepest_lists, fields_of, step_of
 from treemill.plans.mapping import MappingError, TableSpec
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -52,16 +45,16 @@ def compose_records(
 def _texts(layout: Layout, spec: TableSpec, rows: DataFrame) -> dict[Names, str]:
     """Return each mapped column as XML text, by path; numbers and dates need no escaping."""
 
-    def text(name: str) -> str:
+    def text(name: str, leaf: Field) -> str:
         match rows.schema[name].dataType:
             case StringType():
-                return content_sql(quoted(name))
+                return content_sql(quoted(name), in_attribute=leaf.step.startswith("@"))
             case TimestampType():
                 return f"date_format({quoted(name)}, {literal(_TIME_FORMAT)})"
         return f"string({quoted(name)})"
 
     leaves = layout.leaves()
-    return {leaves[path].names: text(name) for name, path in spec.paths().items()}
+    return {leaves[path].names: text(name, leaves[path]) for name, path in spec.paths().items()}
 
 
 def _element(names: Names, data_type: DataType, texts: Mapping[Names, str], tag: str = "") -> str:
@@ -74,10 +67,11 @@ def _element(names: Names, data_type: DataType, texts: Mapping[Names, str], tag:
         below = (*names, field.name)
         if not any(known[: len(below)] == below for known in texts):
             continue
-        if field.name == VALUE_FIELD or isinstance(field.dataType, ArrayType):
+        step = step_of(field)
+        if step == OWN_TEXT or isinstance(field.dataType, ArrayType):
             children.append(texts[below])
-        elif field.name.startswith(ATTRIBUTE_PREFIX):
-            attributes[field.name.removeprefix(ATTRIBUTE_PREFIX)] = texts[below]
+        elif step.startswith("@"):
+            attributes[step.removeprefix("@")] = texts[below]
         else:
             children.append(_element(below, field.dataType, texts))
     return element_sql(tag, attributes, children)
