@@ -1,14 +1,13 @@
 """Access to XML files from inside tasks, for what Spark's readers and writers don't offer.
 
 That is byte ranges, files with chosen names, and listings that include empty files. It goes through
-Arrow's file systems, and takes URIs as :func:`treemill.storage.qualify` spells them.
+Arrow's file systems, and takes URIs below one that :func:`reach` has returned.
 """
 
 from __future__ import annotations
 
 import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,25 +15,30 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
-_URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.S)
+from treemill import storage
+from treemill.file_clients import connect, follow_mounts
 
-# Hadoop's URI schemes for which Arrow has a client of its own, and Arrow's names for them. All
-# others are reached through libhdfs.
-_ARROW_SCHEMES = {
-    "s3": "s3",
-    "s3a": "s3",
-    "s3n": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-}
+_WRITE_BUFFER_BYTES = 64 * 1024
 
-# As in Spark, names that begin with an underscore or a dot are hidden.
-_HIDDEN = re.compile(r"(?:\A|/)[._]")
+# The session's storage settings. They travel to tasks with the functions of this module, and never
+# in rows, which might be stored.
+_settings: dict[str, str] = {}
+_clients: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
-_WRITE_BUFFER_BYTES = 64 * 1024
 
-_clients: dict[str, tuple[fs.FileSystem, str]] = {}
+def reach(path: str) -> str:
+    """Return the URI of a path, and make tasks reach it with the session's storage settings."""
+    uri = storage.qualify(path)
+    if not uri.startswith("file:") and (current := storage.file_system_settings()) != _settings:
+        _clients.clear()
+        _settings.clear()
+        _settings.update(current)
+    return uri
+
+
+def is_local(uri: str) -> bool:
+    """Tell whether a URI leads to a folder that the machines themselves have mounted."""
+    return follow_mounts(uri, _settings).scheme == "file"
 
 
 def file_size(uri: str) -> int | None:
@@ -44,13 +48,16 @@ def file_size(uri: str) -> int | None:
     return found.size if found.is_file else None
 
 
-def list_folder(uri: str, recursive: bool = False) -> dict[str, int | None]:
-    """Return the visible entries of a folder by relative name: a file's size, None for a folder."""
+def list_folder(uri: str) -> Iterator[tuple[str, int | None]]:
+    """Yield the name of each entry of a folder with a file's size, or None for a folder."""
     system, path = _resolve(uri)
-    prefix = len(path.rstrip("/")) + 1
-    entries = system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    sizes = {entry.path[prefix:]: entry.size if entry.is_file else None for entry in entries}
-    return {name: sizes[name] for name in sorted(sizes) if not _HIDDEN.search(name)}
+    if is_local(uri):
+        # Unlike Arrow, this doesn't hold the whole listing at once.
+        with os.scandir(path) as entries:
+            yield from ((e.name, None if e.is_dir() else e.stat().st_size) for e in entries)
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from ((e.base_name, e.size if e.is_file else None) for e in entries)
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -79,19 +86,17 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
+def move_file(uri: str, new_uri: str) -> None:
+    """Give a file another place on the same storage."""
+    (system, path), (_, new_path) = _resolve(uri), _resolve(new_uri)
+    system.create_dir(posixpath.dirname(new_path))
+    system.move(path, new_path)
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Return the file system that holds a URI, and the path within it."""
-    parts = _URI.fullmatch(uri)
-    if not parts:
-        raise ValueError(f"{uri} is not a qualified path")
-    scheme, authority = parts["scheme"].lower(), parts["authority"] or ""
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(parts["path"])
-    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
-    if root not in _clients:
-        if scheme in _ARROW_SCHEMES:
-            _clients[root] = fs.FileSystem.from_uri(root)
-        else:
-            _clients[root] = fs.HadoopFileSystem(root, port=0), ""
-    system, bucket = _clients[root]
-    return system, bucket + parts["path"]
+    scheme, authority, path = follow_mounts(uri, _settings)
+    if (scheme, authority) not in _clients:
+        _clients[scheme, authority] = connect(scheme, authority, _settings)
+    system, prefix = _clients[scheme, authority]
+    return system, posixpath.normpath(prefix + path)

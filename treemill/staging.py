@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from contextlib import AbstractContextManager
 
@@ -14,13 +13,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named in ``spark.checkpoint.dir``; only a local session may lack one."""
+    """Return the folder named in ``spark.checkpoint.dir``, or else one in the SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = storage.qualify(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="treemill-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return storage.qualify(folder)

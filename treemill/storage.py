@@ -6,6 +6,7 @@ These functions go through the session's Hadoop configuration, so they cannot ru
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 import re
 import uuid
@@ -13,6 +14,8 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
@@ -54,6 +57,32 @@ def create_folder(path: str) -> None:
     system.mkdirs(located)
 
 
+def move(path: str, new_path: str) -> None:
+    """Give a file or folder a place that is still free, on the same file system."""
+    create_folder(posixpath.dirname(new_path))
+    system, located = _locate(path)
+    if exists(new_path) or not system.rename(located, _locate(new_path)[1]):
+        raise FileExistsError(f"{path} could not be moved to {new_path}")
+
+
+def list_folder(path: str) -> Iterator[tuple[str, int | None]]:
+    """Page through a folder, yielding each name with a file's size, or None for a folder."""
+    system, located = _locate(path)
+    entries = system.listStatusIterator(located)
+    while entries.hasNext():
+        entry = entries.next()
+        yield entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()
+
+
+def file_system_settings() -> dict[str, str]:
+    """Return the session's Hadoop settings for file systems: mounts, endpoints and credentials."""
+    context = SparkSession.active().sparkContext
+    settings = context._jsc.hadoopConfiguration().getValByRegex(r"^d?fs\.")
+    # Fetching them one by one would take hundreds of calls to the JVM.
+    writer = getattr(context._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(writer.writeValueAsString(settings))
+
+
 def count_entries(folder: str, pattern: str) -> int:
     """Count a folder's files and subfolders that match a glob; the folder need not exist."""
     escaped = _SPECIAL_IN_PATTERN.sub(r"\\\g<0>", folder)
@@ -103,7 +132,10 @@ def _locate(path: str) -> tuple[JavaObject, JavaObject]:
     context = SparkSession.active().sparkContext
     jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
     located = getattr(jvm, "org.apache.hadoop.fs.Path")(path)
-    system = located.getFileSystem(settings)
+    try:
+        system = located.getFileSystem(settings)
+    except (Py4JJavaError, PySparkException) as error:
+        raise FileNotFoundError(f"the storage of {path} cannot be reached") from error
     if system.getUri().getScheme() == "file":
         # The checksum files of the usual local system would break a mapping that is edited by hand.
         system = getattr(jvm, "org.apache.hadoop.fs.FileSystem").getLocal(settings).getRaw()
