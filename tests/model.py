@@ -240,3 +240,14 @@ def type_of(values: list[str]) -> str | None:
     kinds = ("boolean", "bigint", "double", "date", "timestamp", "string")
     fitting = (kind for kind in kinds if all(convert(v, kind) is not None for v in values))
     return next(fitting) if values else None
+
+
+def lossless_type_of(values: list[str]) -> str:
+    kind, bare = type_of(values), [value.strip(SPACE) for value in values]
+    if kind == "bigint" and any(str(int(value)) != value for value in bare):
+        return "string"
+    if kind == "double":
+        for mantissa in (re.split("[eE]", value)[0] for value in bare):
+            if re.match(r"\+|-?0\d", mantissa) or sum(map(str.isdigit, mantissa)) > 15:
+                return "string"
+    return kind or "string"

@@ -17,7 +17,7 @@ def test_infer_record_schema(run, warehouse):
 
 def test_drafted_mapping_covers_every_value_once(run, warehouse):
     expected = [
-        (path + "._VALUE" * seen.is_nested, model.type_of(seen.values) or "string", len(seen.rows))
+        (path + "._VALUE" * seen.is_nested, model.lossless_type_of(seen.values), len(seen.rows))
         for path, seen in paths_of(warehouse.sound("catalog")).items()
         if (seen.values or not seen.is_nested) and path != "record_id"
     ]

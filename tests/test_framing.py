@@ -65,7 +65,7 @@ def test_chunks_of_whole_and_divided_files_hold_the_records_in_order(spark, fold
 def test_a_large_file_is_divided_in_its_own_encoding(spark, tmp_path, codec):
     records = [random_xml.element(Random(n)) for n in range(60)]
     (tmp_path / "a.xml").write_bytes(f"{model.BOM}<Rows>{''.join(records)}</Rows>".encode(codec))
-    found = read_xml_records(spark, str(tmp_path), "Row", own_encodings=True, block_bytes=301)
+    found = read_xml_records(spark, str(tmp_path), "Row", block_bytes=301)
     assert_rows(found, [("a.xml", n, text) for n, text in enumerate(records, 1)])
 
 

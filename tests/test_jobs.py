@@ -113,8 +113,8 @@ def test_spark_reads_chunks_with_its_own_options(spark, inbox, output):
 
 
 def test_a_damaged_chunk_ends_the_run(spark, inbox, output, monkeypatch):
-    def split_and_damage(*arguments):
-        report = split_files(*arguments)
+    def split_and_damage(*arguments, **options):
+        report = split_files(*arguments, **options)
         chunk = Path(output, "chunks/a/part-00001.xml")
         chunk.write_text(chunk.read_text().replace("</Tags>", "</Gone>"))
         return report
@@ -191,7 +191,7 @@ def test_generated_orders_fill_the_whole_layout(spark, tmp_path, output, mapping
 def test_exported_files_load_to_the_same_values(spark, output):
     table = TableSpec("t", {"id": "_TransactionID", "at": "_Timestamp", "note": "OptionalField"})
     instant = datetime(2024, 3, 10, 10, 30, 0, 123456, UTC)
-    rows = [(str(n), instant, f" <{n}> & 'more'") for n in range(25)]
+    rows = [(f"{n}\t\r\n", instant, f" <{n}> &\r\n\t'more'") for n in range(25)]
     tables = {"t": local_frame(spark, rows, "id string, at timestamp, note string")}
     export_tables(TRANSACTION_LAYOUT, [table], tables, output, "Ledger", {"By": "a&b"}, 2)
     roots = [model.parse_file(path.read_text()) for path in Path(output).glob("*.xml")]

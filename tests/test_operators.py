@@ -1,5 +1,6 @@
 """Operators on rows that the tests build, above all on skewed ones."""
 
+import json
 from itertools import accumulate
 
 import pytest
@@ -9,7 +10,7 @@ from tests.warehouse import assert_rows, rows_of
 from treemill.frames import local_frame, spread
 from treemill.functions.keys import interleaved_id
 from treemill.operators.extract import shred
-from treemill.operators.inference import MAX_LAYOUT_DEPTH, infer_layout
+from treemill.operators.inference import infer_layout
 from treemill.operators.joins import fits_broadcast, join_lookup, join_skewed
 from treemill.operators.nodes import unnest_records
 from treemill.operators.profile import frequent_values
@@ -17,7 +18,7 @@ from treemill.operators.quality import check_rules
 from treemill.operators.reshape import flatten_structs
 from treemill.operators.running_total import with_total_before
 from treemill.operators.versions import classify_repeats
-from treemill.plans.layout import Layout
+from treemill.plans.layout import REST_FIELD, Layout
 from treemill.plans.mapping import TableSpec
 from treemill.plans.rules import Rule
 from treemill.session import scoped_settings
@@ -143,4 +144,5 @@ def test_very_deep_records(spark):
     entries = unnest_records(records, "R", "C", {"entry_id": "@ID"})
     expected = [(n, "core" if n == depth else None, depth - n) for n in range(depth + 1)]
     assert_rows(entries.select("depth", "entry_id", "descendant_count"), expected)
-    assert len(infer_layout(records, "R").paths()) == MAX_LAYOUT_DEPTH
+    rest = shred(records, infer_layout(records, "R"), TableSpec("t", {"rest": REST_FIELD}))
+    assert json.loads(rest.first().rest) == {"/C/R" * depth + "/@ID": ["core"]}

@@ -7,15 +7,18 @@ import pytest
 from tests.warehouse import assert_rows, paths_of
 from treemill import raw_files, storage
 from treemill.commits import CommitLog
+from treemill.file_clients import connect, follow_mounts
 from treemill.queries.incremental import stream_evolving_schema
 from treemill.queries.loads import ingest_patients
 from treemill.session import run_concurrently, scoped_settings
+from treemill.sources import files
 from treemill.sources.files import list_files
 from treemill.staging import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
 
-@pytest.mark.parametrize("folders", [3, 40])
-def test_listing_finds_visible_matches_at_any_depth(spark, tmp_path, folders):
+@pytest.mark.parametrize("folders, page", [(3, 1000), (40, 1000), (9, 5)])
+def test_listing_finds_visible_matches_at_any_depth(spark, tmp_path, monkeypatch, folders, page):
+    monkeypatch.setattr(files, "_ENTRIES_PER_PAGE", page)
     wanted = {"top.xml": 0} | {f"day {n}/deep/a%b.xml": n for n in range(folders)}
     for name, size in {**wanted, "a.txt": 1, "_tmp/a.xml": 1, "day 0/.b.xml": 1}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -24,11 +27,33 @@ def test_listing_finds_visible_matches_at_any_depth(spark, tmp_path, folders):
     assert_rows(listing.rows, [(name, f"file:{tmp_path}/{name}", wanted[name]) for name in wanted])
     totals = listing.count, listing.total_bytes, listing.largest_bytes
     assert totals == (folders + 1, sum(range(folders)), folders - 1)
-
-
-def test_a_missing_input_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        list_files(spark, str(tmp_path / "missing"))
+    assert_rows(listing.skipped.select("source_file"), zip(["a.txt", "_tmp", "day 0/.b.xml"]))
+    assert bool(listing.rows.inputFiles()) == (folders > 3)
+
+
+def test_file_clients_take_the_sessions_settings():
+    # The credentials and the endpoint are made up.
+    settings = {
+        "fs.viewfs.mounttable.lake.link./a": "hdfs://names/other",
+        "fs.viewfs.mounttable.lake.link./a/b": "s3a://feeds/landing/",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.feeds.access.key": "special",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "store.invalid",
+        "fs.s3a.endpoint.region": "nowhere-1",
+    }
+    assert follow_mounts("viewfs://lake/a/bc", settings) == ("hdfs", "names", "/other/bc")
+    scheme, bucket, path = follow_mounts("viewfs://lake/a/b/c.xml", settings)
+    client, prefix = connect(scheme, bucket, settings)
+    options = client.__reduce__()[1][0]
+    assert prefix + path == "feeds/landing/c.xml"
+    assert (options["access_key"], options["endpoint_override"]) == ("special", "store.invalid")
+
+
+def test_a_missing_or_unreachable_input_is_an_error_that_names_it(spark, tmp_path):
+    for path in (f"{tmp_path}/missing", "viewfs://cluster/data/missing", "nowhere://host/a"):
+        with pytest.raises(FileNotFoundError, match=path):
+            list_files(spark, path)
 
 
 def test_names_from_data_become_distinct_plain_folders():

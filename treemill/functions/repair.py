@@ -80,12 +80,12 @@ def mend(xml: str, row_tag: str, nesting: Nesting = frozenset()) -> list[tuple[s
         return [(xml, False)]
     mended = [
         (_rebuild(piece, nesting), True) if find_fault(piece, row_tag) else (piece, False)
-        for piece in _separate(xml, row_tag)
+        for piece in separate(xml, row_tag)
     ]
     return [(text, repaired) for text, repaired in mended if not find_fault(text, row_tag)]
 
 
-def _separate(xml: str, row_tag: str) -> list[str]:
+def separate(xml: str, row_tag: str) -> list[str]:
     """End each row element that lacks its end tag where the next one begins."""
     open_at: list[int] = []
     closed: list[tuple[int, int]] = []

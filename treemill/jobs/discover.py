@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
 from treemill.functions.sql import quoted
-from treemill.jobs.ingest import with_record_ids
+from treemill.jobs.ingest import SKIPPED_FILES, with_record_ids
 from treemill.operators.inference import infer_layout
+from treemill.operators.joins import join_skewed
 from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.operators.reshape import flatten_structs
-from treemill.plans.layout import Layout
+from treemill.plans.layout import REST_FIELD, Layout
 from treemill.plans.mapping import AUDIT_SOURCES, MAIN_TABLE
 from treemill.plans.names import distinct_names
 from treemill.session import CASE_SENSITIVE, scoped_settings
@@ -26,8 +27,10 @@ from treemill.sinks.parquet import (
     child_files,
     write_table,
 )
-from treemill.sources.files import detect_encodings, list_files
-from treemill.sources.framing import frame_spans, undecodable_files
+from treemill.sinks.superseded import supersede_tables
+from treemill.sources.files import Listing
+from treemill.sources.framing import frame_spans
+from treemill.sources.reading import Reading, open_files
 from treemill.sources.spans import plan_spans
 from treemill.staging import scratch_folder
 
@@ -55,29 +58,28 @@ def ingest_unknown_files(
     row_tag: str,
     files: int | None = None,
     keep_structs: bool = False,
+    reading: Reading = Reading(),
 ) -> DiscoveryReport:
     """Load XML files, each in its own encoding, by the schema that all their records show.
 
     ``main_table`` gets the records' attributes and plain children, the text of corrupt records
     and, with ``keep_structs``, the flattened structures. Each child ``N`` that repeats becomes
-    ``N_table``; one of those that fails is reported and doesn't stop the others. Files that cannot
-    be decoded are listed in ``_skipped_files``.
+    ``N_table``; one of those that fails is reported and doesn't stop the others. Values that lie
+    too deep for a column are kept in the main table's ``#rest``. Files that are not read or cannot
+    be decoded are listed in ``_skipped_files``, and an earlier run's other tables are superseded.
     """
-    listed = detect_encodings(list_files(spark, input_path))
-    spans = plan_spans(listed.filter("codec IS NOT NULL"), row_tag)
-    unsupported = listed.rows.filter("codec IS NULL").select("source_file")
-    unreadable = unsupported.union(undecodable_files(spans))
-    skipped = write_table(unreadable.distinct(), f"{output_folder}/_skipped_files")
-    records = frame_spans(spans.join_files(skipped.rows, "anti"))
-
-    layout = infer_layout(records, row_tag)
-    fields = [f for f in layout.schema if keep_structs or not isinstance(f.dataType, StructType)]
-    lists = [field for field in fields if isinstance(field.dataType, ArrayType)]
-    singles = [field.name for field in fields if field not in lists]
-    audited = with_record_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
-    audited = audited.select(F.struct(*AUDIT_SOURCES).alias(_AUDIT), "record_xml")
-
+    listed = open_files(spark, input_path, reading)
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
+        records, skipped = _frame_once(listed, row_tag, scratch, output_folder)
+        layout = infer_layout(records, row_tag)
+        fields = [
+            f for f in layout.schema if keep_structs or not isinstance(f.dataType, StructType)
+        ]
+        lists = [field for field in fields if isinstance(field.dataType, ArrayType)]
+        singles = [field.name for field in fields if not isinstance(field.dataType, ArrayType)]
+        audited = with_record_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
+        audited = audited.select(F.struct(*AUDIT_SOURCES).alias(_AUDIT), "record_xml")
+
         parsed = parse_records(audited, Layout(row_tag, StructType(fields)))
         metrics = {"corrupt": F.count(CORRUPT_RECORD)}
         staged = write_table(parsed, f"{scratch}/nested", large_rows=True, metrics=metrics)
@@ -88,15 +90,34 @@ def ingest_unknown_files(
         tables = attempt_writes(spark, writes, output_folder)
     if MAIN_TABLE in tables.failed:
         raise tables.failed[MAIN_TABLE]
+    supersede_tables(output_folder, tables.written.values())
 
     figures = staged.row_count, staged.metrics["corrupt"], skipped.row_count
     log.info("%d records read, %d of them corrupt; %d files skipped", *figures)
     return DiscoveryReport(tables, layout, staged.metrics["corrupt"], skipped)
 
 
+def _frame_once(
+    listed: Listing, row_tag: str, scratch: str, output_folder: str
+) -> tuple[DataFrame, WrittenTable]:
+    """Store the records of the decodable files, for inference and parsing; report the others."""
+    marked = frame_spans(plan_spans(listed, row_tag), mark_undecodable=True)
+    framed = write_table(marked, f"{scratch}/framed", large_rows=True).rows
+    undecodable = framed.filter("record_no IS NULL").selectExpr(
+        "source_file", "'the file cannot be decoded' AS reason"
+    )
+    left_out = undecodable.distinct().union(listed.skipped)
+    skipped = write_table(left_out, f"{output_folder}/{SKIPPED_FILES}")
+    records = join_skewed(framed, skipped.rows, ["source_file"], "record_no", "anti")
+    return records, skipped
+
+
 def _write_main(nested: DataFrame, names: list[str], files: int | None, path: str) -> WrittenTable:
     keys = {name: quoted(_AUDIT, name) for name in AUDIT_SOURCES} | {CORRUPT_RECORD: CORRUPT_RECORD}
-    rows = _keys_and_values(nested, keys, {name: quoted(name) for name in names})
+    values = {name: quoted(name) for name in names}
+    if REST_FIELD in values:
+        keys[REST_FIELD] = values.pop(REST_FIELD)
+    rows = _keys_and_values(nested, keys, values)
     return _write_counting_values(flatten_structs(rows), len(keys), path, files)
 
 

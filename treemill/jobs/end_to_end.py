@@ -21,6 +21,7 @@ from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
 from treemill.plans.rules import Rule
 from treemill.sources.framing import frame_spans
+from treemill.sources.reading import Reading
 from treemill.sources.spans import plan_spans
 
 log = logging.getLogger(__name__)
@@ -47,15 +48,19 @@ def split_load_and_validate(
     required: Sequence[str] = (),
     records_per_chunk: int = RECORDS_PER_CHUNK,
     files: int | None = None,
+    reading: Reading = Reading(),
+    chunks_folder: str | None = None,
 ) -> RunReport:
     """Write ``chunks``, ``tables`` and ``checks`` from the well-formed files of the input.
 
     The first of ``tables`` is the main table. A malformed chunk, a lost row or a child without
     its parent is the run's own fault and raises ``ValidationError``. Nulls in the main table's
-    ``required`` columns are the senders', so they are only reported.
+    ``required`` columns are the senders', so they are only reported. With a ``chunks_folder``, the
+    input, the chunks and the tables may each lie on a storage of their own.
     """
+    chunks_folder = chunks_folder or f"{output_folder}/chunks"
     split = split_files(
-        spark, input_path, f"{output_folder}/chunks", layout.row_tag, records_per_chunk
+        spark, input_path, chunks_folder, layout.row_tag, records_per_chunk, reading=reading
     )
     chunks = plan_spans(split.chunks, layout.row_tag)
     verify_chunks(chunks, split.record_count)

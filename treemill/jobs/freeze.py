@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from treemill import storage
-from treemill.operators.inference import collect_fields, infer_fields, layout_of
+from treemill.operators.inference import infer_fields, layout_of
 from treemill.operators.nodes import read_nodes
 from treemill.plans.draft import draft_tables
 from treemill.plans.layout import Layout
@@ -36,7 +36,7 @@ def freeze_schema(records: DataFrame, row_tag: str, output_folder: str) -> Froze
     """
     parsed = read_nodes(records.select("record_xml"), row_tag)
     fields = write_table(infer_fields(parsed), f"{output_folder}/fields")
-    layout = layout_of(collect_fields(fields.rows), row_tag)
+    layout = layout_of(fields.rows, row_tag)
     tables = draft_tables(layout)
     storage.write_text(f"{output_folder}/layout.json", layout.to_json())
     storage.write_text(f"{output_folder}/mapping.json", mapping_to_json(tables))

@@ -16,6 +16,7 @@ from treemill.plans.mapping import TableSpec
 from treemill.sinks.parquet import write_table
 from treemill.sources.files import FILES_SCHEMA, Listing
 from treemill.sources.framing import frame_spans
+from treemill.sources.reading import Reading, prepare_files
 from treemill.sources.spans import plan_spans
 from treemill.storage import folder_name
 
@@ -42,10 +43,12 @@ class IncrementalTables:
     Only one load may run at a time.
     """
 
-    def __init__(self, folder: str, layout: Layout, tables: Sequence[TableSpec]) -> None:
+    def __init__(
+        self, folder: str, layout: Layout, tables: Sequence[TableSpec], reading: Reading = Reading()
+    ) -> None:
         if any(table.name == LEDGER for table in tables):
             raise ValueError(f"the table name {LEDGER} is reserved")
-        self.folder, self.layout, self.tables = folder, layout, tables
+        self.folder, self.layout, self.tables, self.reading = folder, layout, tables, reading
         self._commits = CommitLog(folder)
 
     @property
@@ -83,7 +86,7 @@ class IncrementalTables:
 
     def write(self, load: PendingLoad, tables: Sequence[TableSpec]) -> LoadReport:
         """Write a load's partition of the given tables."""
-        spans = plan_spans(load.files, self.layout.row_tag)
+        spans = plan_spans(prepare_files(load.files, self.reading), self.layout.row_tag)
         record_id = interleaved_id(spans.tasks) + load.first_id
         records = frame_spans(spans).withColumn("record_id", record_id)
         partition = f"load_no={load.number}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,26 @@ from treemill.plans.feeds import LAYOUTS
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import MappingError, TableSpec, parse_mapping, text_layout
 from treemill.session import CASE_SENSITIVE, scoped_settings
-from treemill.sinks.parquet import DEFAULT_COMPRESSION, WrittenTable, write_table, write_tables
-from treemill.sources.framing import read_xml_records
+from treemill.sinks.parquet import (
+    DEFAULT_COMPRESSION,
+    SIZED_FILES,
+    WrittenTable,
+    write_table,
+    write_tables,
+)
+from treemill.sources.files import Listing
+from treemill.sources.framing import frame_spans
+from treemill.sources.reading import Reading, open_files
+from treemill.sources.spans import plan_spans
 from treemill.staging import scratch_folder
 
 log = logging.getLogger(__name__)
 
 CORRUPT_TABLE = "corrupt_records"
+SKIPPED_FILES = "_skipped_files"
+
+# One task gets through a staged table of this size sooner than a shuffle would.
+_MAX_UNSHUFFLED_BYTES = 8 * storage.MB
 
 
 @dataclass(frozen=True)
@@ -34,6 +47,8 @@ class LoadReport:
     corrupt_records: int
     last_record_id: int | None
     tables: dict[str, WrittenTable]
+    skipped_files: WrittenTable | None = None
+    """The ``source_file`` and ``reason`` of what the input folder holds besides, if anything."""
 
     def frames(self) -> dict[str, DataFrame]:
         """Return the written tables' rows by name."""
@@ -50,8 +65,7 @@ def ingest_files(
     *,
     layout: Layout | None = None,
     infer: bool = False,
-    pattern: str = "*.xml",
-    own_encodings: bool = False,
+    reading: Reading = Reading(),
     keep_corrupt: bool = False,
     compression: str = DEFAULT_COMPRESSION,
 ) -> LoadReport:
@@ -60,14 +74,15 @@ def ingest_files(
     Records are read by ``layout``, else by the built-in layout of the row tag. If there is neither,
     or with ``infer``, a first pass infers one from all of them. An unusable table raises
     ``MappingError`` before anything is written. Damaged files are loaded too, and a corrupt record
-    becomes a row of nulls.
+    becomes a row of nulls. Files that are not read are listed in :data:`SKIPPED_FILES`.
     """
     mapping_json = storage.read_text(mapping_path)
-    records = read_xml_records(spark, input_path, row_tag, pattern, own_encodings)
+    listed = open_files(spark, input_path, reading)
+    records = frame_spans(plan_spans(listed, row_tag))
     layout = layout or LAYOUTS.get(row_tag)
     if infer or layout is None:
         layout = infer_layout(records, row_tag)
-    return load_records(
+    report = load_records(
         with_record_ids(records),
         layout,
         parse_mapping(mapping_json, layout),
@@ -76,6 +91,15 @@ def ingest_files(
         keep_corrupt=keep_corrupt,
         compression=compression,
     )
+    return replace(report, skipped_files=write_skipped_files(listed, output_folder))
+
+
+def write_skipped_files(listed: Listing, output_folder: str) -> WrittenTable | None:
+    """Report what a job passed over, if it or an earlier run into this folder did."""
+    path = f"{output_folder}/{SKIPPED_FILES}"
+    if listed.left_out is None and not storage.exists(path):
+        return None
+    return write_table(listed.skipped, path)
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:
@@ -117,7 +141,8 @@ def load_records(
 
     The XML is parsed once however many tables there are. Staging it also fixes ids and the time of
     the load, so the tables agree even if tasks are run again. With ``keep_corrupt``, the text of
-    corrupt records goes to one more table, :data:`CORRUPT_TABLE`.
+    corrupt records goes to one more table, :data:`CORRUPT_TABLE`. Without a number of ``files``,
+    each table gets as many as make them a few hundred megabytes large.
     """
     if keep_corrupt and any(table.name == CORRUPT_TABLE for table in tables):
         raise MappingError(f"the table name {CORRUPT_TABLE} is reserved")
@@ -128,8 +153,16 @@ def load_records(
         if keep_corrupt:
             corrupt = staged.rows.select("record_id", "source_file", CORRUPT_RECORD)
             flat[CORRUPT_TABLE] = corrupt.dropna(subset=CORRUPT_RECORD)
-        written = write_tables(flat, output_folder, files, partition, compression)
+        if not files:
+            flat = {name: _in_sized_tasks(rows, staged) for name, rows in flat.items()}
+        with scoped_settings(spark, SIZED_FILES):
+            written = write_tables(flat, output_folder, files, partition, compression)
     for name, table in written.items():
         log.info("%s: %d rows in %s", name, table.row_count, table.path)
     corrupt_records, last_record_id = staged.metrics["corrupt"], staged.metrics["last_id"]
     return LoadReport(staged.row_count, corrupt_records, last_record_id, written)
+
+
+def _in_sized_tasks(rows: DataFrame, staged: WrittenTable) -> DataFrame:
+    is_small = staged.total_bytes <= _MAX_UNSHUFFLED_BYTES
+    return rows.coalesce(1) if is_small else rows.hint("rebalance")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from treemill.session import scoped_settings
 from treemill.sinks.parquet import (
     DATA_FILE,
     MIN_FILE_BYTES,
+    PARTITION,
     WrittenTable,
     file_report,
     write_partitioned,
@@ -24,8 +26,11 @@ from treemill.sinks.parquet import (
 
 log = logging.getLogger(__name__)
 
-# A partition is a folder, so a reload that touches more of them has the wrong partition column.
-MAX_RELOADED_PARTITIONS = 100_000
+# The number of partitions that one step of a reload merges and replaces.
+PARTITIONS_PER_STEP = 10_000
+
+# Read as numbers or dates, partition values could come back in another spelling.
+_PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -44,23 +49,35 @@ def compact_table(
 ) -> CompactionReport:
     """Rewrite a folder of small Parquet files to a new one, aiming at twice ``min_file_bytes``.
 
-    Nothing is shuffled: the scan packs small files into tasks by their bytes, and each task writes
-    one file. That also keeps whatever clustering the rows had.
+    A plain table is not shuffled: the scan packs small files into tasks by their bytes, and each
+    task writes one file. That also keeps whatever clustering the rows had. A partitioned table
+    keeps its folders, and is rebalanced so that each gets as few files as its size allows.
     """
-    if f"{storage.qualify(source)}/".startswith(f"{storage.qualify(target)}/"):
+    source_uri, target_uri = (f"{storage.qualify(path)}/" for path in (source, target))
+    if source_uri.startswith(target_uri) or target_uri.startswith(source_uri):
         raise ValueError("the compacted table needs a folder of its own")
     packing = {
         "spark.sql.files.maxPartitionBytes": str(2 * min_file_bytes),
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(3 * min_file_bytes),
     }
-    rows = spark.read.parquet(source)
+    levels = 0
+    while storage.count_entries(source, "/".join([PARTITION] * (levels + 1))):
+        levels += 1
+    with scoped_settings(spark, _PARTITIONS_AS_TEXT):
+        rows = spark.read.parquet(source)
     before = file_report({source: rows}).first()
     with scoped_settings(spark, packing):
-        most_files = max(1, math.ceil(before.total_bytes / min_file_bytes))
-        table = write_table(rows.coalesce(most_files), target)
+        if levels:
+            write_partitioned(rows, target, rows.columns[-levels:])
+            written = spark.read.schema(rows.schema).parquet(target)
+            table = WrittenTable(target, written, written.count(), {})
+        else:
+            most_files = max(1, math.ceil(before.total_bytes / min_file_bytes))
+            table = write_table(rows.coalesce(most_files), target)
     require_equal("rows after compaction", table.row_count, before.row_count)
-    files_after = storage.count_entries(target, DATA_FILE)
+    files_after = storage.count_entries(target, "/".join([*[PARTITION] * levels, DATA_FILE]))
     figures = before.file_count, before.total_bytes, files_after, table.total_bytes
     log.info("compacted %d files of %d bytes into %d files of %d bytes", *figures)
     return CompactionReport(table, *figures)
@@ -94,15 +111,13 @@ def reload_partitions(path: str, arrivals: DataFrame, partition_by: str, key: st
     if journal.latest().get("is_pending"):
         apply()
 
-    found = arrivals.select(partition_by).distinct().limit(MAX_RELOADED_PARTITIONS + 1).collect()
-    if len(found) > MAX_RELOADED_PARTITIONS:
-        raise ValueError(f"{partition_by} has too many values to partition by")
-    values = [row[0] for row in found]
-    is_touched = F.col(partition_by).isin([value for value in values if value is not None])
-    if None in values:
-        is_touched |= F.col(partition_by).isNull()
-    merged = arrivals.unionByName(read(path).filter(is_touched)).dropDuplicates([key])
-    write_table(merged, merged_path)
-    journal.commit(is_pending=True)
-    apply()
-    log.info("%d partitions replaced", len(values))
+    touched = arrivals.select(partition_by).distinct().toLocalIterator()
+    for values in batched((row[0] for row in touched), PARTITIONS_PER_STEP):
+        is_touched = F.col(partition_by).isin([value for value in values if value is not None])
+        if None in values:
+            is_touched |= F.col(partition_by).isNull()
+        merged = arrivals.unionByName(read(path)).filter(is_touched).dropDuplicates([key])
+        write_table(merged, merged_path)
+        journal.commit(is_pending=True)
+        apply()
+        log.info("%d partitions replaced", len(values))

@@ -17,14 +17,12 @@ from treemill.plans.layout import Layout
 from treemill.plans.mapping import OK, TableSpec, check_mapping
 from treemill.session import CASE_SENSITIVE, run_concurrently, scoped_settings
 from treemill.sinks.parquet import WrittenTable, write_table
+from treemill.sinks.superseded import supersede_tables
 from treemill.staging import scratch_folder
 from treemill.storage import folder_name
 
 log = logging.getLogger(__name__)
 
-# Each table of a mapping is a Spark job of its own, so more than this belongs in several runs.
-MAX_MAPPINGS = 10_000
-
 
 @dataclass(frozen=True)
 class MappedTable:
@@ -51,11 +49,8 @@ def check_mappings(mappings: DataFrame, layouts: Mapping[str, Layout]) -> DataFr
 def usable_tables(mappings: DataFrame, layouts: Mapping[str, Layout]) -> list[MappedTable]:
     """Return the tables that can be loaded, and log every other one with its reason."""
     by_name = mappings.select("mapping_name", "row_tag", "mapping_json").orderBy("mapping_name")
-    rows = by_name.limit(MAX_MAPPINGS + 1).collect()
-    if len(rows) > MAX_MAPPINGS:
-        raise ValueError(f"more than {MAX_MAPPINGS} mappings; run them in several jobs")
     usable = []
-    for name, row_tag, mapping_json in rows:
+    for name, row_tag, mapping_json in by_name.toLocalIterator():
         for found in check_mapping(mapping_json, layouts.get(row_tag)):
             if found.verdict == OK:
                 usable.append(MappedTable(name, row_tag, found.table, found.list_path))
@@ -75,7 +70,8 @@ def write_mapped_tables(
     """Write each table, with its values as text, to ``<mapping>/<table>`` in the output folder.
 
     ``feeds`` holds the records of each row tag. The results come in the order of ``tables``, and
-    their ``metrics`` hold the number of non-null values of each column.
+    their ``metrics`` hold the number of non-null values of each column. Tables that only an earlier
+    run wrote are superseded.
     """
 
     def stage(row_tag: str, scratch: str) -> DataFrame:
@@ -91,4 +87,6 @@ def write_mapped_tables(
     with scratch_folder(spark) as scratch, scoped_settings(spark, CASE_SENSITIVE):
         staged = run_concurrently(spark, {tag: partial(stage, tag, scratch) for tag in feeds})
         writes = {n: partial(write, table, staged[table.row_tag]) for n, table in enumerate(tables)}
-        return list(run_concurrently(spark, writes).values())
+        written = list(run_concurrently(spark, writes).values())
+    supersede_tables(output_folder, written)
+    return written

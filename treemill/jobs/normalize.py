@@ -1,25 +1,35 @@
-"""Putting every value of an unknown feed into tables, however deeply it is nested.
+"""Putting every value of an unknown feed into tables, however deep or wide it is.
 
 The wide table takes the values that lie in no list, and the list tables take all others. Values
 stay text. Each job parses the records once, and both infers from and writes that staged result.
+
+The feed's paths stay in a table of their own, from which only the columns of the tables being
+written are fetched. A table with more paths than :data:`MAX_COLUMNS` has columns for the most
+common ones, and the others' values in a map by xpath, :data:`OTHER_VALUES`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treemill.frames import local_frame
-from treemill.functions.sql import literal, quoted
-from treemill.operators.inference import collect_fields, infer_fields
-from treemill.operators.nodes import explode_nodes, read_nodes
+from treemill.functions.sql import expressions, literal, quoted
+from treemill.operators.inference import infer_fields
+from treemill.operators.joins import join_skewed
+from treemill.operators.nodes import explode_nodes, field_path, read_nodes
 from treemill.plans.layout import VALUE_FIELD
 from treemill.plans.names import distinct_names
 from treemill.sinks.parquet import WriteOutcome, WrittenTable, attempt_writes, write_table
-from treemill.staging import scratch_folder
+from treemill.sinks.superseded import supersede_tables
+from treemill.staging import scratch_folder, stage
+
+MAX_COLUMNS = 1000
+OTHER_VALUES = "other_values"
 
 # The columns that all list tables begin with.
 ELEMENT_COLUMNS = {
@@ -31,26 +41,57 @@ ELEMENT_COLUMNS = {
     "element_value": "string",
 }
 
-_PLACEMENT_SCHEMA = "xpath string, table_no int, depth int, parent_path string, parent_depth int"
+_TABLES_AT_ONCE = 256
+_GATHERED_CELLS = "map_from_entries(collect_list((xpath, value))) AS cells"
 
 
-def write_wide_table(
-    records: DataFrame, row_tag: str, path: str
-) -> tuple[WrittenTable, dict[str, Row]]:
-    """Write one row per sound record, with a column for every value that lies in no list.
+@dataclass(frozen=True)
+class WideTable:
+    """What :func:`write_wide_table` wrote."""
 
-    Returns the table and, for each of these columns, its row of ``infer_fields``.
-    """
-    with scratch_folder(records.sparkSession) as scratch:
-        parsed, fields = _parse_and_infer(records, row_tag, scratch)
-        owners = _owning_lists(fields)
-        single = [field for field in fields if field.value_type and not owners[field.xpath]]
-        columns = dict(zip(distinct_names(map(flat_name, single), ["record_id"]), single))
+    table: WrittenTable
+    columns: dict[str, str]
+    """The xpath of each value's column."""
+    fields: DataFrame
+    """``xpath``, ``field_path`` and ``flat_name`` of all its values, those in the map too."""
+
+    def cells(self) -> DataFrame:
+        """Return ``record_id, field_path, column_name, cell_value`` for each value in the table.
 
-        nodes = "filter(nodes, node -> node.path_no = 1 AND node.value IS NOT NULL)"
-        cells = f"map_from_entries(transform({nodes}, node -> (node.xpath, node.value))) AS cells"
-        wide = parsed.selectExpr("record_id", cells).selectExpr("record_id", *_cells(columns))
-        return write_table(wide, path), columns
+        Where two xpaths have one dotted path and a record has both, the greater xpath counts.
+        """
+        pairs = ", ".join(f"{literal(at)}, {quoted(name)}" for name, at in self.columns.items())
+        values = f"cast(map({pairs}) AS map<string, string>)"
+        if OTHER_VALUES in self.table.rows.columns:
+            values = f"map_concat({values}, {OTHER_VALUES})"
+        cells = self.table.rows.selectExpr("record_id", f"explode({values}) AS (xpath, cell_value)")
+        named = join_skewed(cells.dropna(), self.fields, ["xpath"], "record_id", "inner")
+        if not self.fields.groupBy("field_path").count().filter("count > 1").isEmpty():
+            chosen = (f"max_by({name}, xpath) AS {name}" for name in ("flat_name", "cell_value"))
+            named = named.groupBy("record_id", "field_path").agg(*expressions(*chosen))
+        return named.selectExpr("record_id", "field_path", "flat_name AS column_name", "cell_value")
+
+
+def write_wide_table(records: DataFrame, row_tag: str, path: str) -> WideTable:
+    """Write one row per sound record, with a column for every value that lies in no list."""
+    with scratch_folder(records.sparkSession) as scratch:
+        parsed, fields = _parse_and_place(records, row_tag, scratch)
+        fields = fields.filter("list_xpath = ''")
+        tables = _columns_per_table(fields).collect()
+        columns = _column_names(tables[0].columns if tables else (), ["record_id"])
+        has_others = bool(tables) and tables[0].has_others
+        if has_others:
+            # Which values lie in no list is then known only to the table of paths.
+            nodes = explode_nodes(parsed).dropna(subset="value")
+            own = join_skewed(nodes, fields.select("xpath"), ["xpath"], "record_id", "semi")
+            gathered = own.groupBy("record_id").agg(F.expr(_GATHERED_CELLS))
+            rows = parsed.select("record_id").join(gathered, "record_id", "left")
+        else:
+            firsts = "filter(nodes, node -> node.path_no = 1 AND node.value IS NOT NULL)"
+            entries = f"transform({firsts}, node -> (node.xpath, node.value))"
+            rows = parsed.selectExpr("record_id", f"map_from_entries({entries}) AS cells")
+        table = write_table(rows.selectExpr("record_id", *_cells(columns, has_others)), path)
+    return WideTable(table, columns, fields.select("xpath", "field_path", "flat_name"))
 
 
 def write_list_tables(records: DataFrame, row_tag: str, output_folder: str) -> WriteOutcome:
@@ -60,22 +101,22 @@ def write_list_tables(records: DataFrame, row_tag: str, output_folder: str) -> W
     and ``parent_no``, the same two of the list element it lies in; its own ``element_value``; and a
     column for each value below it that no deeper list claims. One shuffle fills all tables.
     """
-    spark = records.sparkSession
+    spark, outcome = records.sparkSession, WriteOutcome({}, {})
     with scratch_folder(spark) as scratch:
-        parsed, fields = _parse_and_infer(records, row_tag, scratch)
-        owners, members = _owning_lists(fields), defaultdict(list)
-        for field in fields:
-            if owners[field.xpath] and (field.is_list or field.value_type):
-                members[owners[field.xpath]].append(field)
-
-        elements = _gather_elements(parsed, members, owners)
-        elements.write.partitionBy("table_no").parquet(f"{scratch}/elements")
+        parsed, fields = _parse_and_place(records, row_tag, scratch)
+        fields = fields.filter("list_xpath != ''")
+        elements = _gather_elements(parsed, fields)
+        elements.write.partitionBy("table_key").parquet(f"{scratch}/elements")
         staged = spark.read.schema(elements.schema).parquet(f"{scratch}/elements")
-        writes = {
-            table.field_path: partial(_write_list, staged.filter(f"table_no = {n}"), members[table])
-            for n, table in enumerate(members)
-        }
-        return attempt_writes(spark, writes, output_folder)
+        tables = _columns_per_table(fields).orderBy("list_xpath").toLocalIterator()
+        for some in batched(tables, _TABLES_AT_ONCE):
+            taken = [*outcome.written, *outcome.failed]
+            names = distinct_names((table.table_path for table in some), taken, exact=True)
+            writes = {name: partial(_write_list, staged, table) for name, table in zip(names, some)}
+            done = attempt_writes(spark, writes, output_folder)
+            outcome = WriteOutcome(outcome.written | done.written, outcome.failed | done.failed)
+    supersede_tables(output_folder, outcome.written.values())
+    return outcome
 
 
 def read_list_elements(spark: SparkSession, tables: WriteOutcome) -> DataFrame:
@@ -84,66 +125,99 @@ def read_list_elements(spark: SparkSession, tables: WriteOutcome) -> DataFrame:
     return spark.read.schema(schema).parquet(*(table.path for table in tables.written.values()))
 
 
-def flat_name(field: Row, below_xpath: str = "") -> str:
-    """Name a value's column as flattening would: ``Price__Currency`` or ``Price__VALUE``."""
-    name = field.field_path[len(below_xpath) :].replace(".", "_")
-    return f"{name}_{VALUE_FIELD}" if field.is_nested else name
-
+def _parse_and_place(records: DataFrame, row_tag: str, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Return the records' nodes, and the lists and valued paths with their places in the tables.
 
-def _parse_and_infer(records: DataFrame, row_tag: str, scratch: str) -> tuple[DataFrame, list[Row]]:
+    ``list_xpath`` is the nearest list at or above a path, and ``outer_xpath`` the next one above
+    that; either is empty if there is none. ``flat_name`` names a column as flattening would, such
+    as ``Price__Currency`` or ``Price__VALUE``.
+    """
     nodes = read_nodes(records.select("record_id", "record_xml"), row_tag)
     parsed = write_table(nodes, f"{scratch}/nodes", large_rows=True).rows
-    return parsed, collect_fields(infer_fields(parsed))
+    wanted = infer_fields(parsed).filter("is_list OR value_type IS NOT NULL")
+    fields = write_table(wanted, f"{scratch}/fields").rows
+
+    lists = fields.filter("is_list").selectExpr("xpath AS ancestor", "xpath AS list_xpath")
+    depths = "sequence(1, regexp_count(xpath, '/'))"
+    ancestor = f"explode(transform({depths}, n -> substring_index(xpath, '/', n + 1))) AS ancestor"
+    below = "replace(substr(field_path, length(list_xpath) + 1), '.', '_')"
+    placed = (
+        join_skewed(fields.selectExpr("*", ancestor), lists, ["ancestor"], "xpath")
+        .groupBy("xpath", "field_path", "is_nested", "record_count")
+        .agg(F.sort_array(F.collect_list("list_xpath"), asc=False).alias("lists"))
+        .selectExpr(
+            "* EXCEPT (lists)",
+            "coalesce(get(lists, 0), '') AS list_xpath",
+            "coalesce(get(lists, 1), '') AS outer_xpath",
+        )
+        .selectExpr("*", f"concat({below}, if(is_nested, '_{VALUE_FIELD}', '')) AS flat_name")
+    )
+    return parsed, stage(placed)
 
 
-def _owning_lists(fields: list[Row]) -> dict[str, Row | None]:
-    """Find for each xpath the nearest list at or above it."""
-    owners: dict[str, Row | None] = {"": None}
-    for field in fields:
-        owners[field.xpath] = field if field.is_list else owners[field.xpath.rpartition("/")[0]]
-    return owners
+def _columns_per_table(fields: DataFrame) -> DataFrame:
+    """Return each table's ``columns``, and whether it ``has_others`` for which there is no room."""
+    is_own = F.col("xpath") == F.col("list_xpath")
+    by_use = Window.partitionBy("list_xpath").orderBy(is_own, F.desc("record_count"), "xpath")
+    has_room = F.col("rank") <= MAX_COLUMNS
+    column = F.when(has_room & ~is_own, F.struct("xpath", "flat_name"))
+    return (
+        fields.withColumn("rank", F.row_number().over(by_use))
+        .filter(F.col("rank") <= MAX_COLUMNS + 1)
+        .groupBy("list_xpath")
+        .agg(
+            F.sort_array(F.collect_list(column)).alias("columns"),
+            F.bool_or(~has_room & ~is_own).alias("has_others"),
+        )
+        .withColumn("table_path", field_path(F.col("list_xpath")))
+    )
 
 
-def _gather_elements(
-    parsed: DataFrame, members: dict[Row, list[Row]], owners: dict[str, Row | None]
-) -> DataFrame:
+def _gather_elements(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     """Return one row per list element, with its links and a map of its ``cells`` by xpath."""
-    placement = []
-    for table_no, (table, fields) in enumerate(members.items()):
-        parent = owners[table.xpath.rpartition("/")[0]]
-        link = (parent.field_path, parent.xpath.count("/")) if parent else (None, None)
-        placement += [(field.xpath, table_no, table.xpath.count("/"), *link) for field in fields]
-
-    # collect_fields bounds both this broadcast and the maps, which hold each path at most once.
-    places = F.broadcast(local_frame(parsed.sparkSession, placement, _PLACEMENT_SCHEMA))
+    outer = F.nullif("outer_xpath", F.lit(""))
+    places = fields.select(
+        "xpath",
+        F.md5("list_xpath").alias("table_key"),
+        F.regexp_count("list_xpath", F.lit("/")).alias("depth"),
+        field_path(outer).alias("parent_path"),
+        F.regexp_count(outer, F.lit("/")).alias("parent_depth"),
+    )
     path_numbers = F.split("lineage", "/")
     return (
-        explode_nodes(parsed)
-        .join(places, "xpath")
+        join_skewed(explode_nodes(parsed), places, ["xpath"], "record_id", "inner")
         .groupBy(
             "record_id",
             F.get(path_numbers, "depth").cast("int").alias("element_no"),
             "parent_path",
             F.get(path_numbers, "parent_depth").cast("int").alias("parent_no"),
-            "table_no",
+            "table_key",
         )
-        .agg(F.map_from_entries(F.collect_list(F.struct("xpath", "value"))).alias("cells"))
+        .agg(F.expr(_GATHERED_CELLS))
     )
 
 
-def _write_list(elements: DataFrame, fields: list[Row], path: str) -> WrittenTable:
-    table, *below = fields
-    names = distinct_names((flat_name(field, table.xpath) for field in below), ELEMENT_COLUMNS)
-    rows = elements.selectExpr(
+def _write_list(elements: DataFrame, table: Row, path: str) -> WrittenTable:
+    columns = {"element_value": table.list_xpath} | _column_names(table.columns, ELEMENT_COLUMNS)
+    rows = elements.filter(f"table_key = md5({literal(table.list_xpath)})").selectExpr(
         "record_id",
-        f"{literal(table.field_path)} AS table_path",
+        f"{literal(table.table_path)} AS table_path",
         "element_no",
         "parent_path",
         "parent_no",
-        *_cells({"element_value": table, **dict(zip(names, below))}),
+        *_cells(columns, table.has_others),
     )
     return write_table(rows, path)
 
 
-def _cells(columns: dict[str, Row]) -> list[str]:
-    return [f"cells[{literal(field.xpath)}] AS {quoted(name)}" for name, field in columns.items()]
+def _column_names(fields: list[Row], taken: Iterable[str]) -> dict[str, str]:
+    names = distinct_names((field.flat_name for field in fields), [*taken, OTHER_VALUES])
+    return {name: field.xpath for name, field in zip(names, fields)}
+
+
+def _cells(columns: dict[str, str], has_others: bool) -> list[str]:
+    cells = [f"cells[{literal(xpath)}] AS {quoted(name)}" for name, xpath in columns.items()]
+    if has_others:
+        known = ", ".join(map(literal, columns.values()))
+        cells.append(f"map_filter(cells, (xpath, _) -> xpath NOT IN ({known})) AS {OTHER_VALUES}")
+    return cells

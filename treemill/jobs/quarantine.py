@@ -16,14 +16,10 @@ from treemill.operators.parse import CORRUPT_RECORD, parse_records
 from treemill.plans.feeds import TEXT, Feed
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import TableSpec
-from treemill.session import scoped_settings
-from treemill.sinks.parquet import SMALL_ROW_GROUPS, WrittenTable, require_replaceable, write_table
+from treemill.sinks.parquet import WrittenTable, write_sorted_out, write_table
 
 log = logging.getLogger(__name__)
 
-# A task holds one feed and so fills two files, which it can keep open instead of sorting its rows.
-_NO_SORT_BY_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-
 
 @dataclass(frozen=True)
 class QuarantineReport:
@@ -39,7 +35,6 @@ def quarantine(feeds: Mapping[Feed, DataFrame], output_folder: str) -> Quarantin
 
     A quarantined record keeps its origin and text, and ``reason`` says what is wrong and where.
     """
-    require_replaceable(output_folder)
     judged = union_all(
         records.withColumns(
             {"reason": record_fault("record_xml", feed.row_tag), "feed": F.lit(feed.name)}
@@ -48,19 +43,13 @@ def quarantine(feeds: Mapping[Feed, DataFrame], output_folder: str) -> Quarantin
     ).withColumn("verdict", F.nvl2("reason", F.lit("quarantined"), F.lit("passed")))
 
     is_corrupt = F.col("verdict") == "quarantined"
-    counts = Observation()
-    per_feed = (F.count_if(is_corrupt & (F.col("feed") == f.name)).alias(f.name) for f in feeds)
-    writer = judged.observe(counts, *per_feed).write
-    writer = writer.options(partitionOverwriteMode="static", **SMALL_ROW_GROUPS)
-    with scoped_settings(judged.sparkSession, _NO_SORT_BY_PARTITION):
-        writer.parquet(output_folder, mode="overwrite", partitionBy=["verdict", "feed"])
-    log.info("corrupt records per feed: %s", counts.get)
-
-    written = judged.sparkSession.read.schema(judged.schema).parquet(output_folder)
+    per_feed = {feed.name: F.count_if(is_corrupt & (F.col("feed") == feed.name)) for feed in feeds}
+    written, counts = write_sorted_out(judged, output_folder, ["verdict", "feed"], per_feed)
+    log.info("corrupt records per feed: %s", counts)
     return QuarantineReport(
         written.filter(is_corrupt).drop("verdict"),
         written.filter(~is_corrupt).drop("verdict", "reason"),
-        counts.get,
+        counts,
     )
 
 

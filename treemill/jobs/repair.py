@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from treemill.frames import Record, map_file_rows
 from treemill.functions.markup import start_tag
-from treemill.functions.repair import mend_record
-from treemill.functions.tree import record_fault
+from treemill.functions.repair import Nesting, mend, mend_record, separate
+from treemill.functions.tree import find_fault, record_fault
+from treemill.jobs.ingest import write_skipped_files
 from treemill.jobs.split import (
     RECORDS_PER_CHUNK,
     chunk_folder,
@@ -15,14 +19,19 @@ from treemill.jobs.split import (
     enclosing_root,
     folder_of_chunk,
 )
+from treemill.operators.joins import join_skewed
 from treemill.plans.layout import Layout
 from treemill.sinks.parquet import write_table
 from treemill.sinks.xml_files import gather_chunks, write_chunks
-from treemill.sources.files import list_files
-from treemill.sources.framing import frame_spans
+from treemill.sources.files import Listing
 from treemill.sources.lint import lint_files
-from treemill.sources.spans import plan_spans
-from treemill.staging import checkpoint
+from treemill.sources.reading import Reading, open_files
+from treemill.sources.row_tags import find_records
+from treemill.sources.spans import SUBSTITUTE, plan_spans, read_span, without_long_tail
+from treemill.staging import checkpoint, stage
+
+_PIECES_SCHEMA = """source_file string, root_start_tag string, span_no bigint, piece_no bigint,
+    record_xml string, is_repaired boolean, original string, lost_characters bigint"""
 
 
 def repair_records(records: DataFrame, row_tag: str, layout: Layout | None = None) -> DataFrame:
@@ -52,34 +61,39 @@ def repair_files(
     root_tag: str,
     layout: Layout | None = None,
     records_per_chunk: int = RECORDS_PER_CHUNK,
+    reading: Reading = Reading(),
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Write the records of each malformed file as well-formed chunks; leave other files alone.
 
     Sound records keep their text, corrupt ones are mended, and what lay between them is replaced by
-    the file's root tag, or ``root_tag`` if that was lost. The table ``_records`` beside the chunks
-    keeps the original of every mended record, so that people can check the changes.
+    the file's root tag, or ``root_tag`` if that was lost. The records behind a lost end tag are
+    recovered by many tasks, like any others. The table ``_records`` beside the chunks keeps the
+    original of every mended record, so that people can check the changes.
 
     Returns per input file ``was_well_formed``, ``record_count`` and ``corrupt_count``, then
-    ``repaired_records``; ``loadable_records``, counted by checking the written chunks afresh; the
-    ``outcome``: ``intact``, ``repaired`` or, if no record could be saved, ``unrecoverable``; and
-    the ``repaired_folder`` that holds the chunks, if there are any.
+    ``repaired_records``; their ``lost_characters``, whose bytes were invalid in the file's
+    encoding; ``loadable_records``, counted by checking the written chunks afresh; the ``outcome``:
+    ``intact``, ``repaired`` or, if no record could be saved, ``unrecoverable``; and the
+    ``repaired_folder`` that holds the chunks, if there are any.
     """
-    files = list_files(spark, input_path)
-    spans = plan_spans(files, row_tag)
-    before = checkpoint(lint_files(spans))
+    files = open_files(spark, input_path, reading)
+    write_skipped_files(files, output_folder)
+    before = checkpoint(lint_files(plan_spans(files, row_tag, block_bytes)))
     root = F.coalesce(enclosing_root(row_tag), F.lit(start_tag(root_tag))).alias("root_start_tag")
-    broken = spans.join_files(before.filter("NOT well_formed").select("source_file", root))
-
-    framed = frame_spans(broken, ["source_file", "root_start_tag"])
-    mended = F.posexplode(mend_record("record_xml", row_tag, layout)).alias("piece_no", "piece")
-    pieces = framed.select("*", mended).selectExpr(
-        "* EXCEPT (record_xml, piece)",
-        "piece.*",
-        "if(piece.is_repaired AND piece_no = 0, record_xml, NULL) AS original",
+    roots = before.filter("NOT well_formed").select("source_file", root)
+    broken = Listing.of(files.rows.join(roots, "source_file", "semi"))
+    spans = plan_spans(broken, row_tag, block_bytes, recover=True).join_files(roots)
+
+    nesting = layout.nesting() if layout else frozenset()
+    pieces = map_file_rows(
+        spans.dealt(),
+        lambda rows: (piece for span in rows for piece in _mend_span(span, row_tag, nesting)),
+        _PIECES_SCHEMA,
     )
     records = write_table(pieces, f"{output_folder}/_records", large_rows=True).rows
-    lines = records.withColumn("file_name", chunk_of(records_per_chunk))
-    chunks = write_chunks(gather_chunks(lines, files.tasks, "record_no", "piece_no"), output_folder)
+    lines = _numbered_through_files(records).withColumn("file_name", chunk_of(records_per_chunk))
+    chunks = write_chunks(gather_chunks(lines, broken.tasks, "record_no"), output_folder)
 
     after = (
         lint_files(plan_spans(chunks, row_tag))
@@ -87,7 +101,9 @@ def repair_files(
         .groupBy(folder_of_chunk("source_file").alias("folder"))
         .agg(F.sum("record_count").alias("saved"))
     )
-    repaired = records.groupBy("source_file").agg(F.count_if("is_repaired").alias("repaired"))
+    repaired = records.groupBy("source_file").agg(
+        F.count_if("is_repaired").alias("repaired"), F.sum("lost_characters").alias("lost")
+    )
     intact, saved = F.col("well_formed"), F.zeroifnull("saved")
     outcome = F.when(intact, "intact").when(saved > 0, "repaired").otherwise("unrecoverable")
     return (
@@ -99,8 +115,40 @@ def repair_files(
             "record_count",
             "corrupt_count",
             F.zeroifnull("repaired").alias("repaired_records"),
+            F.zeroifnull("lost").alias("lost_characters"),
             F.when(intact, F.col("record_count")).otherwise(saved).alias("loadable_records"),
             outcome.alias("outcome"),
             F.concat(F.lit(f"{output_folder}/"), "folder").alias("repaired_folder"),
         )
     )
+
+
+def _mend_span(span: Record, row_tag: str, nesting: Nesting) -> Iterator[Record]:
+    """Yield the sound records that a span holds or can be made to, numbered from 1."""
+    text, is_valid = read_span(without_long_tail(span, 0))
+    framed = (text[start:end] for start, end in find_records(text, row_tag))
+    originals = (
+        original
+        for record in framed
+        for original in (separate(record, row_tag) if find_fault(record, row_tag) else [record])
+    )
+    mended = ((old, *new) for old in originals for new in mend(old, row_tag, nesting))
+    for piece_no, (original, record_xml, is_repaired) in enumerate(mended, 1):
+        yield {
+            **span,
+            "piece_no": piece_no,
+            "record_xml": record_xml,
+            "is_repaired": is_repaired,
+            "original": original if is_repaired else None,
+            "lost_characters": 0 if is_valid else original.count(SUBSTITUTE),
+        }
+
+
+def _numbered_through_files(pieces: DataFrame) -> DataFrame:
+    """Add ``record_no``; the window holds one row per span."""
+    earlier = Window.partitionBy("source_file").orderBy("span_no")
+    offset = (F.sum("count").over(earlier) - F.col("count")).alias("offset")
+    keys = ["source_file", "span_no"]
+    offsets = stage(pieces.groupBy(keys).count().select(*keys, offset))
+    joined = join_skewed(pieces, offsets, keys, "piece_no", "inner")
+    return joined.withColumn("record_no", F.col("offset") + F.col("piece_no"))

@@ -6,6 +6,8 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from treemill.frames import spread
 from treemill.functions.markup import start_tag
 from treemill.functions.records import is_sound
 from treemill.functions.tree import compact
+from treemill.jobs.ingest import write_skipped_files
 from treemill.operators.running_total import with_total_before
-from treemill.sinks.parquet import write_table
+from treemill.sinks.parquet import WrittenTable, write_table
 from treemill.sinks.xml_files import chunk_name, gather_chunks, write_chunks
-from treemill.sources.files import Listing, list_files, task_count
+from treemill.sources.files import Listing, task_count
 from treemill.sources.framing import frame_spans
 from treemill.sources.lint import lint_files
+from treemill.sources.reading import Reading, open_files
 from treemill.sources.spans import Spans, plan_spans
 from treemill.staging import stage
 from treemill.storage import MB
@@ -28,6 +32,10 @@ log = logging.getLogger(__name__)
 RECORDS_PER_CHUNK = 1000
 TARGET_CHUNK_BYTES = 50 * MB
 
+# Up to these numbers, the chunks' id ranges (64 MB, for 200 TB) and the corrupt ids are broadcast.
+MAX_BROADCAST_CHUNKS = 4_000_000
+MAX_BROADCAST_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class SplitReport:
@@ -53,18 +61,22 @@ def split_files(
     row_tag: str,
     records_per_chunk: int = RECORDS_PER_CHUNK,
     block_bytes: int | None = None,
+    reading: Reading = Reading(),
 ) -> SplitReport:
     """Split each well-formed file ``<name>.xml`` into ``<name>/part-00001.xml`` and so on.
 
-    Records keep their order and are written in compact form under the file's own root tag. Files
-    that aren't well-formed give no chunk; the table ``_inputs`` beside the chunks names them.
+    Records keep their order and are written in compact form under the file's own root tag, in
+    UTF-8. Undecodable and malformed files give no chunk; the table ``_inputs`` beside the chunks
+    says which of the two each is.
 
     A small file goes from its task straight to its chunks. A large one is read by many tasks, which
     know each record's number, so its records are shuffled once, evenly, by chunk.
     """
     if records_per_chunk < 1:
         raise ValueError("records_per_chunk must be at least 1")
-    spans = plan_spans(list_files(spark, input_path), row_tag, block_bytes)
+    files = open_files(spark, input_path, reading)
+    write_skipped_files(files, output_folder)
+    spans = plan_spans(files, row_tag, block_bytes)
     totals = split_totals(records_per_chunk)
     inputs = write_table(lint_files(spans), f"{output_folder}/_inputs", metrics=totals)
 
@@ -107,8 +119,8 @@ def enclosing_root(row_tag: str) -> Column:
 
 
 def chunk_folder(source_file: Column | str) -> Column:
-    """Return the folder that holds an input file's chunks."""
-    return F.regexp_replace(source_file, r"\.xml\z", "")
+    """Return the folder of an input file's chunks: ``a`` for ``a.xml``, and ``a~`` for ``a``."""
+    return F.regexp_replace(F.concat(source_file, F.lit("~")), r"(?<!~)\.xml~\z", "")
 
 
 def folder_of_chunk(chunk_file: Column | str) -> Column:
@@ -133,7 +145,8 @@ def repack_by_size(
 
     A record goes whole to the chunk in which its first byte would fall. The table ``_records``
     beside the chunks marks the corrupt records that were left out. Returns ``record_id``,
-    ``record_bytes`` and ``chunk_no`` of the others. Only ids and sizes are put in a total order.
+    ``record_bytes`` and ``chunk_no`` of the others. Only ids and sizes are put in a total order,
+    and the text is shuffled once, to its chunk.
     """
     if target_bytes < 1:
         raise ValueError("target_bytes must be at least 1")
@@ -151,11 +164,35 @@ def repack_by_size(
     offsets = with_total_before(sizes.rows.filter("is_sound"), "record_id", "record_bytes", "start")
     chunk_no = f"start div {target_bytes} + 1 AS chunk_no"
     placed = stage(offsets.selectExpr("record_id", "record_bytes", chunk_no))
-    root = F.lit(start_tag(root_tag))
-    lines = records.join(placed, "record_id").withColumns(
-        {"file_name": chunk_name(F.col("chunk_no")), "root_start_tag": root}
-    )
     total_bytes = sizes.metrics["bytes"] or 0
+    if total_bytes // target_bytes < MAX_BROADCAST_CHUNKS:
+        lines = _sound_records(records, sizes, row_tag).withColumn("chunk_no", _chunk_by_id(placed))
+    else:
+        lines = records.join(placed, "record_id")
+    root = F.lit(start_tag(root_tag))
+    lines = lines.withColumns({"file_name": chunk_name(F.col("chunk_no")), "root_start_tag": root})
     tasks = task_count(records.sparkSession, total_bytes // target_bytes, total_bytes)
     write_chunks(gather_chunks(lines, tasks, "record_id"), output_folder)
     return placed
+
+
+def _sound_records(records: DataFrame, sizes: WrittenTable, row_tag: str) -> DataFrame:
+    """Drop the corrupt records without moving the others; many are found by parsing again."""
+    if sizes.metrics["corrupt"] > MAX_BROADCAST_IDS:
+        return records.filter(is_sound("record_xml", row_tag))
+    corrupt = sizes.rows.filter("NOT is_sound").select("record_id")
+    return records.join(F.broadcast(corrupt), "record_id", "anti")
+
+
+def _chunk_by_id(placed: DataFrame) -> Column:
+    """Look a record's chunk up among the chunks' first ids."""
+    firsts = placed.groupBy("chunk_no").agg(F.min("record_id")).toArrow().sort_by("chunk_no")
+    context = placed.sparkSession.sparkContext
+    ranges = context.broadcast([values.to_numpy() for values in firsts.columns])
+
+    @F.arrow_udf("bigint")
+    def find_chunk(ids: pa.Array) -> pa.Array:
+        numbers, first_ids = ranges.value
+        return pa.array(numbers[np.searchsorted(first_ids, ids.to_numpy(), "right") - 1])
+
+    return find_chunk("record_id")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from treemill.operators.quality import check_rules
 from treemill.plans.rules import Rule
-from treemill.sinks.parquet import write_table
-from treemill.sources.files import list_files
+from treemill.sinks.parquet import WrittenTable, write_table
 from treemill.sources.lint import lint_files
+from treemill.sources.reading import Reading, open_files
 from treemill.sources.spans import Spans, plan_spans
 
 log = logging.getLogger(__name__)
@@ -39,15 +39,19 @@ def require_equal(what: str, found: int, expected: int) -> None:
 
 
 def write_lint_report(
-    spark: SparkSession, input_path: str, path: str, row_tag: str, pattern: str = "*.xml"
+    spark: SparkSession, input_path: str, path: str, row_tag: str, reading: Reading = Reading()
 ) -> tuple[DataFrame, int]:
     """Store the rows of :func:`lint_files`; return them and the number of malformed files."""
-    verdicts = lint_files(plan_spans(list_files(spark, input_path, pattern), row_tag))
-    report = write_table(verdicts, path, metrics={"malformed": F.count_if(~F.col("well_formed"))})
-    log.info("%d of %d files are not well-formed", report.metrics["malformed"], report.row_count)
+    report = _write_verdicts(plan_spans(open_files(spark, input_path, reading), row_tag), path)
     return report.rows, report.metrics["malformed"]
 
 
+def well_formed_spans(spans: Spans, report_path: str) -> Spans:
+    """Keep the spans of the well-formed files, and store the verdicts on all."""
+    verdicts = _write_verdicts(spans, report_path).rows
+    return spans.join_files(verdicts.filter("well_formed"), "semi")
+
+
 def verify_chunks(chunks: Spans, expected_records: int) -> None:
     """Read written chunks back, and require that all are well-formed and no record is missing."""
     malformed, records = (
@@ -70,3 +74,10 @@ def write_quality_report(
         log.warning("%s breaks the rule %s", rule.table, rule.name)
     log.info("%d of %d rules hold; see %s", len(rules) - len(failed), len(rules), path)
     return QualityReport(written.rows, failed)
+
+
+def _write_verdicts(spans: Spans, path: str) -> WrittenTable:
+    malformed = F.count_if(~F.col("well_formed"))
+    report = write_table(lint_files(spans), path, metrics={"malformed": malformed})
+    log.info("%d of %d files are not well-formed", report.metrics["malformed"], report.row_count)
+    return report

@@ -6,85 +6,94 @@ however many records it read, and the result doesn't depend on their order.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treemill.frames import spread
-from treemill.functions.convert import convert_sql
+from treemill.functions.convert import SPACE, convert_sql
+from treemill.functions.sql import expressions, matches
 from treemill.operators.nodes import explode_nodes, explode_paths, field_path, read_nodes
 from treemill.operators.parse import RECORD_XML
-from treemill.plans.layout import ATTRIBUTE_PREFIX, VALUE_FIELD, Layout, type_named
-
-log = logging.getLogger(__name__)
+from treemill.plans.layout import REST_FIELD, VALUE_FIELD, Layout, declared_name, type_named
 
 # A path gets the first of these types to which all its values convert.
 VALUE_TYPES = ("boolean", "bigint", "double", "date", "timestamp", "string")
 
-# More paths than this mean that names carry data; no table could have a column for each.
-MAX_PATHS = 20_000
-# Spark cannot plan schemas that nest much deeper than this.
+# Spark cannot plan schemas that are much wider or deeper than this.
+MAX_LAYOUT_PATHS = 20_000
 MAX_LAYOUT_DEPTH = 64
 
+# Numbers that read back with every sign and digit: no plus, no leading zero, and for a double no
+# more than 15 digits.
+_EXACT_FORMS = {
+    "bigint": r"(?:0|-?[1-9][0-9]*)",
+    "double": r"-?(?!0[0-9])(?:\.?[0-9]){1,15}\.?(?:[eE][+-]?[0-9]{1,2})?",
+}
+
 
 def infer_fields(parsed: DataFrame, *group_by: str) -> DataFrame:
-    """Describe every path in the rows of ``read_nodes``, at any depth, for all or per group.
+    """Describe every ``xpath`` in the rows of ``read_nodes``, at any depth, for all or per group.
 
-    Each ``field_path`` has ``is_list`` (it repeats under one parent), ``is_nested`` (it has
-    attributes or children), ``record_count``, ``value_type`` (null without values) and ``xpath``.
+    Each has its dotted ``field_path``, ``is_list`` (it repeats under one parent), ``is_nested`` (it
+    has attributes or children), ``record_count``, and two types that are null without values: the
+    ``value_type`` to which all convert, and the ``load_type`` in which none loses a zero or digit.
     """
     nodes = explode_nodes(parsed).filter("node_no > 0")
     fields = nodes.groupBy(*group_by, "xpath").agg(
-        F.bool_or("is_repeat").alias("is_list"),
-        F.bool_or("is_nested").alias("is_nested"),
-        F.count_if(F.col("path_no") == 1).alias("record_count"),
-        F.bit_and(_fitting_types("value")).alias("fitting_types"),
+        *expressions(
+            "bool_or(is_repeat) AS is_list",
+            "bool_or(is_nested) AS is_nested",
+            "count_if(path_no = 1) AS record_count",
+            "count_if(is_first) AS first_count",
+            f"bit_and({_type_bits('value')}) AS type_bits",
+        )
     )
-    fitting = F.col("fitting_types")
-    names = (F.when(F.getbit(fitting, F.lit(n)) == 1, name) for n, name in enumerate(VALUE_TYPES))
-    return fields.select(
-        *group_by,
-        field_path(F.col("xpath")).alias("field_path"),
-        "is_list",
-        "is_nested",
-        "record_count",
-        F.coalesce(*names).alias("value_type"),
-        "xpath",
+    return fields.withColumns(
+        {
+            "field_path": field_path(F.col("xpath")),
+            "value_type": _first_type("type_bits"),
+            "load_type": _first_type(f"shiftright(type_bits, {len(VALUE_TYPES)})"),
+        }
     )
 
 
-def collect_fields(fields: DataFrame) -> list[Row]:
-    """Fetch the rows of :func:`infer_fields`, each after its parent, to define columns by."""
-    rows = fields.orderBy("xpath").limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"the feed has over {MAX_PATHS} paths; declare a layout for those needed")
-    return rows
+def by_field_path(fields: DataFrame, *group_by: str) -> DataFrame:
+    """Merge the rows of :func:`infer_fields` that have one dotted path; records count once."""
+    return fields.groupBy(*group_by, "field_path").agg(
+        F.bool_or("is_list").alias("is_list"),
+        F.bool_or("is_nested").alias("is_nested"),
+        F.sum("first_count").alias("record_count"),
+        _first_type("bit_and(type_bits)").alias("value_type"),
+    )
 
 
-def layout_of(fields: list[Row], row_tag: str) -> Layout:
-    """Build the layout that reads what :func:`collect_fields` found.
+def layout_of(fields: DataFrame, row_tag: str) -> Layout:
+    """Build a layout that reads every value that :func:`infer_fields` found, unchanged.
 
-    A feed that nests beyond :data:`MAX_LAYOUT_DEPTH` has no complete layout. That is logged, and
-    :mod:`treemill.jobs.normalize` loads it whole.
+    If the feed is too deep or too wide for a field per path, the top two levels and then the most
+    common paths get one, and the layout's ``#rest`` field takes the values of all others.
     """
-    reachable = [field for field in fields if field.xpath.count("/") <= MAX_LAYOUT_DEPTH]
-    if len(reachable) < len(fields):
-        log.warning("%d paths lie too deep for a layout", len(fields) - len(reachable))
+    depth = F.regexp_count("xpath", F.lit("/"))
+    # In this order, no path comes before its parent.
+    in_order = fields.orderBy(depth > MAX_LAYOUT_DEPTH, depth > 2, F.desc("record_count"), "xpath")
+    rows = in_order.limit(MAX_LAYOUT_PATHS + 1).collect()
+    kept = [row for row in rows[:MAX_LAYOUT_PATHS] if row.xpath.count("/") <= MAX_LAYOUT_DEPTH]
+    parents = {row.xpath.rpartition("/")[0] for row in kept}
     shapes: dict[str, dict] = {"": {}}
-    for field in reachable:
-        parent, _, name = field.xpath.rpartition("/")
-        shape = field.value_type or "string"
-        if field.is_nested and field.xpath.count("/") < MAX_LAYOUT_DEPTH:
-            shape = shapes[field.xpath] = {VALUE_FIELD: shape} if field.value_type else {}
-        shapes[parent][name.replace("@", ATTRIBUTE_PREFIX)] = [shape] if field.is_list else shape
-    return Layout.of(row_tag, shapes[""])
+    for row in sorted(kept, key=lambda row: row.xpath):
+        parent, _, step = row.xpath.rpartition("/")
+        shape = row.load_type or "string"
+        if row.is_nested:
+            has_value_field = row.load_type or row.xpath not in parents
+            shape = shapes[row.xpath] = {VALUE_FIELD: shape} if has_value_field else {}
+        shapes[parent][declared_name(step)] = [shape] if row.is_list else shape
+    return Layout.of(row_tag, shapes[""] | ({REST_FIELD: "string"} if kept != rows else {}))
 
 
 def infer_layout(records: DataFrame, row_tag: str) -> Layout:
     """Infer a layout from all records."""
     parsed = read_nodes(records.select(RECORD_XML), row_tag)
-    return layout_of(collect_fields(infer_fields(parsed)), row_tag)
+    return layout_of(infer_fields(parsed), row_tag)
 
 
 def sample_fields(records: DataFrame, row_tag: str, ratio: float, seed: int = 1) -> DataFrame:
@@ -115,7 +124,7 @@ def conflicting_fields(records: DataFrame, row_tag: str) -> DataFrame:
     """List the paths whose shape or type would differ if each file were inferred by itself."""
     parsed = read_nodes(records.select("source_file", RECORD_XML), row_tag)
     across_files = (
-        infer_fields(parsed, "source_file")
+        by_field_path(infer_fields(parsed, "source_file"), "source_file")
         .groupBy("field_path")
         .agg(
             F.count("*").alias("file_count"),
@@ -143,11 +152,24 @@ def field_history(records: DataFrame, row_tag: str) -> DataFrame:
     )
 
 
-def _fitting_types(value: str) -> Column:
-    """Return one bit for each of :data:`VALUE_TYPES` to which a value converts."""
-    bit = {name: 1 << n for n, name in enumerate(VALUE_TYPES)}
+def _type_bits(value: str) -> str:
+    """Set a bit for each type that a value converts to, and a higher one if it loses nothing."""
+    converts = {name: 1 << n for n, name in enumerate(VALUE_TYPES)}
+
+    def bits(name: str) -> str:
+        exactly = converts[name] << len(VALUE_TYPES) | converts[name]
+        if name not in _EXACT_FORMS:
+            return str(exactly)
+        is_exact = matches(value, rf"\A{SPACE}*+{_EXACT_FORMS[name]}{SPACE}*+\z")
+        return f"if({is_exact}, {exactly}, {converts[name]})"
+
     branches = []
     for name in VALUE_TYPES:
-        fitting = bit[name] | bit["string"] | (bit["double"] if name == "bigint" else 0)
+        fitting = " | ".join(map(bits, [name, "string", *(["double"] if name == "bigint" else [])]))
         branches.append(f"WHEN {convert_sql(value, type_named(name))} IS NOT NULL THEN {fitting}")
+    return f"CASE {' '.join(branches)} END"
+
+
+def _first_type(bits: str) -> Column:
+    branches = (f"WHEN getbit({bits}, {n}) = 1 THEN '{name}'" for n, name in enumerate(VALUE_TYPES))
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -19,6 +19,7 @@ from treemill.plans.feeds import ORDER_ITEMS, ORDER_LAYOUT, ORDER_MAIN, ORDER_TA
 from treemill.queries.inputs import file_id, restore_files, standard_tables
 from treemill.queries.loads import count_order_rows
 from treemill.sources.files import list_files
+from treemill.sources.reading import PLAIN_UTF8
 from treemill.sources.tables import read_intake, read_records, read_table
 from treemill.staging import new_folder
 from treemill.streaming import records as streams
@@ -35,7 +36,8 @@ def stream_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     items = replace(ORDER_ITEMS, positions=("item_no",))
     folder = new_folder(spark, "file-stream")
-    tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, (ORDER_MAIN, items, ORDER_TAGS))
+    specs = ORDER_MAIN, items, ORDER_TAGS
+    tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, specs, PLAIN_UTF8)
     for delivery in _deliveries(spark, sf_dir):
         load_arriving_files(spark, restore_files(delivery, f"{folder}/inbox"), tables)
     main, item_rows = tables.read(spark, ORDER_MAIN.name), tables.read(spark, items.name)
@@ -50,7 +52,7 @@ def resume_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     The half-written load must leave no trace, and the third run finds nothing to do.
     """
     folder = new_folder(spark, "resumed")
-    tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, feeds.ORDER_TABLES)
+    tables = IncrementalTables(f"{folder}/tables", ORDER_LAYOUT, feeds.ORDER_TABLES, PLAIN_UTF8)
     first, second = _deliveries(spark, sf_dir)
     tables.load_new(list_files(spark, restore_files(first, f"{folder}/inbox")).rows)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from treemill.frames import local_frame
-from treemill.functions.sql import literal, quoted
 from treemill.jobs import normalize
 from treemill.jobs.freeze import freeze_schema
 from treemill.operators import inference, nodes, reshape
@@ -26,7 +25,7 @@ def infer_record_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     All records are read, since a single one can turn a number into text or a field into a list.
     """
     frozen = freeze_schema(_catalog(spark, sf_dir), CATALOG.row_tag, new_folder(spark, "schema"))
-    return frozen.fields.drop("xpath")
+    return inference.by_field_path(frozen.fields)
 
 
 def draft_mapping_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def draft_mapping_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = frozen.fields.groupBy(source.alias("source_path")).agg(
         F.max("record_count").alias("record_count")
     )
-    return drafted.join(counts, "source_path").select(*drafted.columns, "record_count")
+    return drafted.join(counts, "source_path", "left").select(*drafted.columns, "record_count")
 
 
 def infer_schema_sampled(
@@ -91,14 +90,7 @@ def auto_main_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     The table has every value that lies in no list, with structures flattened.
     """
     records, output = _catalog(spark, sf_dir), new_folder(spark, "main")
-    table, fields = normalize.write_wide_table(records, CATALOG.row_tag, output)
-    cells = ", ".join(
-        f"struct({literal(f.field_path)}, {literal(normalize.flat_name(f))}, {quoted(name)} AS v)"
-        for name, f in fields.items()
-    )
-    cell_type = "struct<field_path: string, column_name: string, cell_value: string>"
-    long = table.rows.selectExpr("record_id", f"inline(cast(array({cells}) AS array<{cell_type}>))")
-    return long.dropna(subset="cell_value")
+    return normalize.write_wide_table(records, CATALOG.row_tag, output).cells()
 
 
 def unnest_nested_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ DEFAULT_COMPRESSION = "snappy"
 MIN_FILE_BYTES = 128 * MB
 MAX_FILE_BYTES = 512 * MB
 
+# Rebalancing sizes tasks by their shuffled bytes, which Parquet brings down to a half or a third.
+SIZED_FILES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(MAX_FILE_BYTES),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
 # Readers unpack thousands of rows at once, but never more than a row group. Where a row may take
 # megabytes, only small groups keep that within memory.
 SMALL_ROW_GROUPS = {"parquet.block.size": 4 * MB, "parquet.page.size.row.check.min": 10}
@@ -153,6 +159,20 @@ def write_partitioned(
         )
 
 
+def write_sorted_out(
+    records: DataFrame, path: str, partition_by: Sequence[str], metrics: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Deal whole records into a few folders without a shuffle; return them and the ``metrics``."""
+    require_replaceable(path)
+    spark, observation = records.sparkSession, Observation()
+    observed = records.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    writer = observed.write.options(partitionOverwriteMode="static", **SMALL_ROW_GROUPS)
+    # A task fills so few files that it can keep them open instead of sorting its rows.
+    with scoped_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return spark.read.schema(records.schema).parquet(path), observation.get
+
+
 def require_replaceable(path: str) -> None:
     """Refuse an output path that holds anything but a table, since overwriting would delete it."""
     if not storage.exists(path):

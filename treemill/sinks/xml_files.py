@@ -2,7 +2,7 @@
 
 Tasks stream rows into files, so no file is held in memory. The run ends by writing a manifest of
 its files, from which :func:`treemill.sources.files.list_files` lists the folder. A rerun writes
-over files of the same name; it deletes nothing, and its manifest leaves out what it didn't write.
+over files of the same name, and moves the earlier run's other files out of the readers' way.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from treemill.frames import Record, map_file_rows, spread
 from treemill.functions.keys import row_in_task
 from treemill.functions.markup import DECLARATION
 from treemill.sinks.parquet import write_table
+from treemill.sinks.superseded import keep_manifest, supersede_chunks
 from treemill.sources.files import MANIFEST, MANIFEST_SCHEMA, Listing, read_manifest
 
 
@@ -49,7 +50,7 @@ def write_chunks(records: DataFrame, folder: str) -> Listing:
     ``root_start_tag``, null if its one record is itself the root. Each file's rows must follow each
     other within one partition, as they do after :func:`gather_chunks`.
     """
-    folder = storage.qualify(folder)
+    folder = raw_files.reach(folder)
 
     def write_partition(rows: Iterator[Record]) -> Iterator[Record]:
         for (name, root), group in groupby(rows, itemgetter("file_name", "root_start_tag")):
@@ -59,13 +60,15 @@ def write_chunks(records: DataFrame, folder: str) -> Listing:
 
     lines = records.selectExpr("file_name", "root_start_tag", "binary(record_xml) AS text")
     entries = map_file_rows(lines, write_partition, MANIFEST_SCHEMA)
+    keep_manifest(folder)
     manifest = write_table(entries, f"{folder}/{MANIFEST}", metrics=Listing.totals())
+    supersede_chunks(folder, manifest.rows)
     return Listing(read_manifest(records.sparkSession, folder), **manifest.metrics)
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
     """Add to a folder one file per row of ``file_name`` and text or binary ``content``."""
-    folder = storage.qualify(folder)
+    folder = raw_files.reach(folder)
     storage.create_folder(folder)
 
     def write_partition(rows: Iterator[Record]) -> Iterator[Record]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -26,10 +26,13 @@ from treemill.storage import MB
 
 MAX_RANGE_BYTES = 1024 * MB
 
-SCANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, block_no bigint, end bigint, scans array<struct<
-    entry: string, exit: string, depth: bigint, records: bigint,
+# ``doctype`` is the byte range of a document type declaration that is to be read as white space.
+READABLE_SCHEMA = f"""{FILES_SCHEMA}, encoding_name string, codec string, is_supported boolean,
+    doctype array<bigint>"""
+SCANS_SCHEMA = f"""{READABLE_SCHEMA}, block_no bigint, end bigint, scans array<struct<
+    entry: string, exit: string, depth: bigint, records: bigint, first_record: bigint,
     landings: array<struct<offset: bigint, records: bigint>>>>"""
-SPANS_SCHEMA = f"""{FILES_SCHEMA}, codec string, span_no bigint, start bigint, end bigint,
+SPANS_SCHEMA = f"""{READABLE_SCHEMA}, span_no bigint, start bigint, end bigint,
     records_before bigint, swallowed_from bigint"""
 
 _BORDER_SEARCH_BYTES = 16 * 1024
@@ -43,7 +46,10 @@ def read_range(file: Record, start: int, end: int) -> bytes:
             " close it, or choose a deeper row tag"
         )
     with raw_files.open_file(file["path"]) as stream:
-        return stream.read_at(end - start, start)
+        data = stream.read_at(end - start, start)
+    low, high = (min(max(offset - start, 0), len(data)) for offset in file["doctype"] or (0, 0))
+    space = " ".encode(file["codec"])
+    return data[:low] + space * ((high - low) // len(space)) + data[high:] if low < high else data
 
 
 def scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
@@ -52,29 +58,33 @@ def scan_block(block: Record, row_tag: str, block_bytes: int) -> Record:
     A scan's ``entry`` and ``exit`` are the closers, such as ``-->``, that are awaited at the
     block's two ends, or "" for none. It begins ``records`` records and leaves ``depth`` row tags
     open. ``landings[d]`` is where it is first outside all records if ``d`` row tags were open at
-    the start, with the number of records that it has then wrongly counted.
+    the start, with the number of records that it has then wrongly counted. ``first_record`` is
+    where the first row element begins.
     """
     block_no, codec = block["block_no"], block["codec"]
     start, end = (_next_border(block, number * block_bytes) for number in (block_no, block_no + 1))
-    text = _code_units(read_range(block, start, end), codec)
-    tag = _code_units(row_tag.encode(codec, "xmlcharrefreplace"), codec)
-    tokens, unit = _Tokens(text, tag), _unit_bytes(codec)
+    text = code_units(read_range(block, start, end), codec)
+    tag = code_units(row_tag.encode(codec, "xmlcharrefreplace"), codec)
+    tokens, unit = _Tokens(text, tag), unit_bytes(codec)
 
     def scan(entry: str) -> Record:
         if entry not in text:
             return dict(entry=entry, exit=entry, depth=0, records=0, landings=[])
         position = text.index(entry) + len(entry)
         landings = [(start + position * unit, 0)]
-        awaited, depth, records = "", 0, 0
+        awaited, depth, records, first_record = "", 0, 0, None
         for kind, token_end in tokens.after(position):
             if kind in SECTIONS:
                 awaited = SECTIONS[kind]
             elif kind == "end" and not depth:
                 landings.append((start + token_end * unit, records))
             elif kind != "section":
+                if not records:
+                    first_record = start + text.rindex(f"<{tag}", 0, token_end) * unit
                 records += not depth
                 depth += (kind == "start") - (kind == "end")
-        return dict(entry=entry, exit=awaited, depth=depth, records=records, landings=landings)
+        counts = dict(depth=depth, records=records, first_record=first_record)
+        return dict(entry=entry, exit=awaited, landings=landings, **counts)
 
     return {**block, "end": end, "scans": [scan(entry) for entry in ("", *SECTIONS.values())]}
 
@@ -100,6 +110,36 @@ def chain_blocks(blocks: Iterator[Record]) -> Iterator[Record]:
         yield {**block, **span, "end": block["size"], "swallowed_from": swallowed_from}
 
 
+def chain_damaged_blocks(blocks: Iterator[Record]) -> Iterator[Record]:
+    """Like :func:`chain_blocks`, but also cut between the records that an unclosed one swallowed.
+
+    A lost end tag raises the depth for good. So a place lies in no record that is ever closed if
+    the depth never falls lower after it. Records are then numbered anew in each span.
+    """
+    for _, file_blocks in groupby(blocks, lambda block: block["source_file"]):
+        awaited, depth, last_landing_end = "", 0, 0
+        cuts: list[tuple[int, int]] = []
+        for block in file_blocks:
+            scan = next(scan for scan in block["scans"] if scan["entry"] == awaited)
+            if landings := scan["landings"]:
+                closed = min(depth, len(landings) - 1)
+                # Right at the block's start, a cut could fall inside the unclosed record itself.
+                is_inside = depth and not closed
+                offset = scan["first_record"] if is_inside else landings[closed]["offset"]
+                depth -= closed
+                while cuts and cuts[-1][0] > depth:
+                    cuts.pop()
+                if offset and offset < block["size"]:
+                    cuts.append((depth, offset))
+                last_landing_end = block["end"]
+            awaited, depth = scan["exit"], depth + scan["depth"]
+        offsets = sorted({0, *(offset for _, offset in cuts), block["size"]})
+        for span_no, (start, end) in enumerate(pairwise(offsets)):
+            span = dict(span_no=span_no, start=start, end=end, records_before=0)
+            ends_in_section = awaited and end == block["size"]
+            yield {**block, **span, "swallowed_from": last_landing_end if ends_in_section else None}
+
+
 class _Tokens:
     """The kind and end of a block's tokens; an unclosed section's kind is its opener.
 
@@ -135,19 +175,20 @@ def _next_border(file: Record, offset: int) -> int:
     end = offset
     while end < file["size"]:
         end = min(file["size"], offset + max(_BORDER_SEARCH_BYTES, 4 * (end - offset)))
-        border = TAG_BORDER.search(_code_units(read_range(file, offset, end), file["codec"]))
+        border = TAG_BORDER.search(code_units(read_range(file, offset, end), file["codec"]))
         if border:
-            return offset + border.end() * _unit_bytes(file["codec"])
+            return offset + border.end() * unit_bytes(file["codec"])
     return end
 
 
-def _unit_bytes(codec: str) -> int:
+def unit_bytes(codec: str) -> int:
+    """Return the size of a codec's code unit."""
     return len("<".encode(codec))
 
 
-def _code_units(data: bytes, codec: str) -> str:
+def code_units(data: bytes, codec: str) -> str:
     """View bytes as one character per code unit, so that positions translate to offsets."""
-    if _unit_bytes(codec) == 1:
+    if unit_bytes(codec) == 1:
         return data.decode("latin-1")
     units = np.frombuffer(data, "<u2" if codec.endswith("le") else ">u2", len(data) // 2)
     return units.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-import codecs
+import logging
 import math
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
+from itertools import batched, chain, islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill import raw_files, storage
 from treemill.frames import Record, local_frame, map_file_rows
-from treemill.staging import checkpoint
+from treemill.staging import new_folder, stage
 from treemill.storage import MB
 
+log = logging.getLogger(__name__)
+
 FILES_SCHEMA = "source_file string, path string, size bigint"
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "source_file string, size bigint, record_count bigint, sha256 string"
@@ -28,17 +32,23 @@ _OPEN_COST_BYTES = 32 * 1024
 # Where a level of the input has more folders than this, tasks list them.
 _MAX_FOLDERS_IN_TURN = 32
 
-# Byte order marks, with the name of their encoding and the codec that reads it.
-_MARKS = {
-    codecs.BOM_UTF8: ("UTF-8", "utf-8"),
-    codecs.BOM_UTF16_LE: ("UTF-16", "utf-16-le"),
-    codecs.BOM_UTF16_BE: ("UTF-16", "utf-16-be"),
-}
-# The encodings that a file without a mark may declare, and their codecs.
-_CODECS = {"UTF-8": "utf-8", "ISO-8859-1": "latin-1", "WINDOWS-1252": "cp1252"}
+# No more entries than this are held at once; a longer listing is stored, page by page.
+_ENTRIES_PER_PAGE = 50_000
+
+_ENTRIES_SCHEMA = f"{FILES_SCHEMA}, reason string"
+_IS_HIDDEN = "the name begins with an underscore or a dot"
+_NO_MATCH = "the name does not match the pattern"
+
 
-_DECLARED_ENCODING = re.compile(rb"""<\?xml(?=\s)[^>]*?\sencoding\s*=\s*["']([^"'>]*)["']""")
-_HEAD_BYTES = 4096
+class _Entry(NamedTuple):
+    source_file: str
+    path: str
+    size: int | None
+    reason: str | None = None
+
+    @property
+    def is_visible_folder(self) -> bool:
+        return self.size is None and not self.reason
 
 
 @dataclass(frozen=True)
@@ -50,6 +60,7 @@ class Listing:
     count: int
     total_bytes: int
     largest_bytes: int
+    left_out: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> Listing:
@@ -69,6 +80,13 @@ class Listing:
         """Keep some files; the totals stay, as upper bounds."""
         return replace(self, rows=self.rows.filter(condition))
 
+    @property
+    def skipped(self) -> DataFrame:
+        """The ``source_file`` and ``reason`` of everything in the folder that is not read."""
+        if self.left_out is None:
+            return local_frame(self.rows.sparkSession, [], "source_file string, reason string")
+        return self.left_out
+
     @property
     def tasks(self) -> int:
         """The number of tasks to read the files with."""
@@ -86,42 +104,27 @@ def task_count(spark: SparkSession, files: int, total_bytes: int) -> int:
 def list_files(spark: SparkSession, path: str, pattern: str = "*.xml") -> Listing:
     """List one file, or the files at any depth of a folder whose base names match ``pattern``.
 
-    Empty files are included. A folder of chunks is listed from its manifest, which names the files
-    of the latest complete run and no leftovers of earlier ones.
+    Empty files are included, and hidden ones left out as in Spark. A folder of chunks is listed
+    from its manifest, which names the files of the latest complete run.
     """
-    folder = storage.qualify(path)
+    folder = raw_files.reach(path)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"there is no file or folder {folder}")
     if (size := raw_files.file_size(folder)) is not None:
-        return _known_files(spark, [(posixpath.basename(folder), folder, size)])
+        return _short_listing(spark, [_Entry(posixpath.basename(folder), folder, size)])
     if storage.exists(f"{folder}/{MANIFEST}"):
         return Listing.of(read_manifest(spark, folder).filter(name_matches("source_file", pattern)))
 
-    def entries_of(prefix: str, recursive: bool = False) -> list[tuple[str, int | None]]:
-        entries = raw_files.list_folder(f"{folder}/{prefix}", recursive)
-        return [(prefix + name, size) for name, size in entries.items()]
-
-    def matching(entries: Iterable[tuple[str, int | None]]) -> list[tuple[str, str, int]]:
-        return [
-            (name, f"{folder}/{name}", size)
-            for name, size in entries
-            if size is not None and fnmatchcase(posixpath.basename(name), pattern)
-        ]
-
-    def list_in_task(rows: Iterator[Record]) -> Iterator[Record]:
-        for row in rows:
-            for name, uri, size in matching(entries_of(row["prefix"], recursive=True)):
-                yield {"source_file": name, "path": uri, "size": size}
-
-    files, prefixes = [], [""]
-    while 0 < len(prefixes) <= _MAX_FOLDERS_IN_TURN:
-        level = [entry for prefix in prefixes for entry in entries_of(prefix)]
-        files += matching(level)
-        prefixes = [f"{name}/" for name, size in level if size is None]
-    upper = _known_files(spark, files)
-    if not prefixes:
-        return upper
-    subfolders = local_frame(spark, zip(prefixes), "prefix string")
-    deeper = map_file_rows(subfolders, list_in_task, FILES_SCHEMA)
-    return Listing.of(checkpoint(upper.rows.unionByName(deeper)))
+    pages_of = raw_files.list_folder if raw_files.is_local(folder) else storage.list_folder
+    settled, prefixes = [], [""]
+    while prefixes:
+        level = chain(*(_entries(pages_of, folder, prefix, pattern) for prefix in prefixes))
+        page = [*settled, *islice(level, _ENTRIES_PER_PAGE - len(settled))]
+        prefixes = [f"{entry.source_file}/" for entry in page if entry.is_visible_folder]
+        if len(page) == _ENTRIES_PER_PAGE or len(prefixes) > _MAX_FOLDERS_IN_TURN:
+            return _stored_listing(spark, chain(page, level), folder, pattern)
+        settled = [entry for entry in page if not entry.is_visible_folder]
+    return _short_listing(spark, settled)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.count_entries(f"{folder}/{MANIFEST}", "*.parquet"):
         raise FileNotFoundError(f"the run that wrote {folder} did not finish")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
-    prefix = F.lit(f"{storage.qualify(folder)}/")
+    prefix = F.lit(f"{raw_files.reach(folder)}/")
     return manifest.withColumn("path", F.concat(prefix, "source_file"))
 
 
@@ -146,32 +149,50 @@ def name_matches(path: str, pattern: str) -> Column:
     return F.col(path).rlike(rf"(?:\A|/){name}\z")
 
 
-def detect_encodings(files: Listing) -> Listing:
-    """Add the ``codec`` to read each file with, null if its encoding is not supported."""
+def _entries(list_folder: Callable, folder: str, prefix: str, pattern: str) -> Iterator[_Entry]:
+    for name, size in list_folder(f"{folder}/{prefix}"):
+        is_wanted = size is None or fnmatchcase(name, pattern)
+        reason = _IS_HIDDEN if name.startswith((".", "_")) else None if is_wanted else _NO_MATCH
+        yield _Entry(prefix + name, f"{folder}/{prefix}{name}", size, reason)
 
-    def read_heads(rows: Iterator[Record]) -> Iterator[Record]:
-        return ({**file, "codec": encoding_of(file["path"])[1]} for file in rows)
 
-    with_codecs = map_file_rows(files.rows, read_heads, f"{FILES_SCHEMA}, codec string")
-    return replace(files, rows=checkpoint(with_codecs))
+def _short_listing(spark: SparkSession, entries: list[_Entry]) -> Listing:
+    files = sorted(entry[:3] for entry in entries if not entry.reason)
+    others = [(entry.source_file, entry.reason) for entry in entries if entry.reason]
+    _warn_of_unmatched(sum(reason == _NO_MATCH for _, reason in others))
+    left_out = local_frame(spark, others, "source_file string, reason string") if others else None
+    rows, sizes = local_frame(spark, files, FILES_SCHEMA), [size for _, _, size in files]
+    return Listing(rows, len(sizes), sum(sizes), max(sizes, default=0), left_out)
 
 
-def encoding_of(path: str) -> tuple[str, str | None]:
-    """Return the name of a file's encoding, and the codec for it if there is one.
+def _stored_listing(
+    spark: SparkSession, entries: Iterable[_Entry], folder: str, pattern: str
+) -> Listing:
+    """Store entries as a table, and have tasks list the folders among them."""
 
-    A byte order mark decides, else the XML declaration, else the encoding is UTF-8.
-    """
-    with raw_files.open_file(path) as stream:
-        head = stream.read(_HEAD_BYTES)
-    for mark, encoding in _MARKS.items():
-        if head.startswith(mark):
-            return encoding
-    declared = _DECLARED_ENCODING.match(head)
-    name = declared[1].upper().decode("latin-1") if declared else "UTF-8"
-    return name, _CODECS.get(name)
-
-
-def _known_files(spark: SparkSession, files: list[tuple[str, str, int]]) -> Listing:
-    sizes = [size for _, _, size in files]
-    rows = local_frame(spark, files, FILES_SCHEMA)
-    return Listing(rows, len(sizes), sum(sizes), max(sizes, default=0))
+    def list_below(rows: Iterator[Record]) -> Iterator[Record]:
+        for row in rows:
+            waiting = [row["source_file"]]
+            while waiting:
+                for entry in _entries(raw_files.list_folder, folder, f"{waiting.pop()}/", pattern):
+                    if entry.is_visible_folder:
+                        waiting.append(entry.source_file)
+                    else:
+                        yield entry._asdict()
+
+    path = new_folder(spark, "listing")
+    for page in batched(entries, _ENTRIES_PER_PAGE):
+        local_frame(spark, page, _ENTRIES_SCHEMA).coalesce(1).write.parquet(path, mode="append")
+    upper = spark.read.schema(_ENTRIES_SCHEMA).parquet(path)
+    is_folder = F.expr("size IS NULL AND reason IS NULL")
+    folders = upper.filter(is_folder).repartition(spark.sparkContext.defaultParallelism)
+    deeper = stage(map_file_rows(folders, list_below, _ENTRIES_SCHEMA))
+    found = upper.filter(~is_folder).union(deeper)
+    _warn_of_unmatched(found.filter(F.col("reason") == _NO_MATCH).count())
+    listing = Listing.of(found.filter("reason IS NULL").drop("reason"))
+    return replace(listing, left_out=found.select("source_file", "reason").dropna())
+
+
+def _warn_of_unmatched(count: int) -> None:
+    if count:
+        log.warning("%d files are left out, because their names do not match the pattern", count)

@@ -9,12 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from treemill.frames import Record, map_file_rows
-from treemill.sources.files import detect_encodings, list_files
+from treemill.frames import Record
+from treemill.sources.reading import Reading, open_files
 from treemill.sources.row_tags import find_records
-from treemill.sources.spans import Spans, plan_spans, read_span
+from treemill.sources.spans import Spans, plan_spans, read_span, without_long_tail
 from treemill.storage import MB
 
+# A record that is never closed runs to the end of its file. Beyond this size its row has only the
+# start of its text, and says where the rest is; that it is corrupt is known without reading it.
+MAX_TAIL_BYTES = 64 * MB
+
 _BATCH_BYTES = 1 * MB
 
 
@@ -22,45 +26,48 @@ def read_xml_records(
     spark: SparkSession,
     path: str,
     row_tag: str,
-    pattern: str = "*.xml",
-    own_encodings: bool = False,
+    reading: Reading = Reading(),
     block_bytes: int | None = None,
 ) -> DataFrame:
-    """Read a file or folder as ``source_file, record_no, record_xml``.
-
-    Files are read as UTF-8 whatever they declare. With ``own_encodings``, a file that names another
-    supported encoding is read in that.
-    """
-    files = list_files(spark, path, pattern)
-    if own_encodings:
-        files = detect_encodings(files)
-    return frame_spans(plan_spans(files, row_tag, block_bytes))
+    """Read a file or folder as ``source_file, record_no, record_xml``."""
+    return frame_spans(plan_spans(open_files(spark, path, reading), row_tag, block_bytes))
 
 
 def frame_spans(
     spans: Spans,
     keep: Sequence[str] = ("source_file",),
     rewrite: Callable[[str], str | None] = str,
+    mark_undecodable: bool = False,
+    max_tail_bytes: int = MAX_TAIL_BYTES,
 ) -> DataFrame:
     """Return the ``keep`` columns of the spans with each record's ``record_no`` and ``record_xml``.
 
     A record is an outermost element named by the row tag, at any depth of a file that need not be
     well-formed. Its number counts from 1 through the whole file, and a span's records follow each
     other in that order. Its text is unchanged unless ``rewrite`` is given, which spares a UDF that
-    would send all text to Python a second time.
+    would send all text to Python a second time. With ``mark_undecodable``, a span that cannot be
+    decoded gives a single row, without number and text.
     """
     row_tag, kept = spans.row_tag, list(keep)
 
+    def records_of(span: Record) -> Iterator[tuple[int | None, str | None]]:
+        part = without_long_tail(span, max_tail_bytes)
+        text, is_valid = read_span(part)
+        if mark_undecodable and not (is_valid and span["is_supported"]):
+            yield None, None
+            return
+        if part["end"] < span["end"]:
+            text += f"[never closed; goes on from byte {part['end']} to byte {span['end']}]"
+        numbered = enumerate(find_records(text, row_tag), span["records_before"] + 1)
+        yield from ((record_no, rewrite(text[start:end])) for record_no, (start, end) in numbered)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, str]] = []
-            size = 0
+            found, size = [], 0
             for index, span in enumerate(batch.to_pylist()):
-                text, _ = read_span(span)
-                numbered = enumerate(find_records(text, row_tag), span["records_before"] + 1)
-                for record_no, (start, end) in numbered:
-                    found.append((index, record_no, rewrite(text[start:end])))
-                    size += end - start
+                for record_no, text in records_of(span):
+                    found.append((index, record_no, text))
+                    size += len(text or "")
                     if size >= _BATCH_BYTES:
                         yield _with_records(batch.select(kept), found)
                         found, size = [], 0
@@ -72,15 +79,6 @@ def frame_spans(
     return spans.dealt().mapInArrow(cut, schema)
 
 
-def undecodable_files(spans: Spans) -> DataFrame:
-    """Return the ``source_file`` of each span with a byte that is invalid in its encoding."""
-
-    def check(rows: Iterator[Record]) -> Iterator[Record]:
-        return (span for span in rows if not read_span(span)[1])
-
-    return map_file_rows(spans.dealt(), check, "source_file string")
-
-
 def _with_records(spans: pa.RecordBatch, found: list[tuple[int, int, str]]) -> pa.RecordBatch:
     indices, numbers, texts = zip(*found)
     return (

@@ -17,12 +17,13 @@ from treemill.functions.convert import SPACE, WHITE_SPACE
 from treemill.functions.sql import expressions
 from treemill.functions.tree import compact, find_fault
 from treemill.sources.row_tags import find_records, find_tokens
-from treemill.sources.spans import Spans, read_span
+from treemill.sources.spans import Spans, read_span, without_long_tail
 
 HAZARDS = ("self_closed_records", "nested_row_tags", "hidden_row_tags", "spaced_end_tags")
 
 _COUNTS = ("record_count", "corrupt_count", *HAZARDS)
-_FINDINGS_SCHEMA = f"""source_file string, span_no bigint, first_corrupt_no bigint,
+_FINDINGS_SCHEMA = f"""source_file string, encoding_name string, decodable boolean,
+    span_no bigint, first_corrupt_no bigint,
     {", ".join(f"{name} bigint" for name in _COUNTS)},
     is_intact boolean, outline array<struct<step: int, name: string, start_tag: string>>"""
 
@@ -32,7 +33,7 @@ _FILE_START = re.compile(
     rf"""(?:{SPACE}+encoding{_EQUALS}(["'])[A-Za-z][A-Za-z0-9._-]*\2)?"""
     rf"""(?:{SPACE}+standalone{_EQUALS}(["'])(?:yes|no)\3)?{SPACE}*\?>)?"""
 )
-_MARKUP = re.compile(
+MARKUP = re.compile(
     r"""(?sx) <!--.*?(?:-->|\Z) | <\?.*?(?:\?>|\Z) | (?P<text> <!\[CDATA\[.*?(?:]]>|\Z) | [^<]++ )
     | </(?P<closes> [^\s<>]++ ) \s*+ >
     | <(?P<opens> [^\s/<>]++ ) (?: [^<>"']++ | "[^"<]*+" | '[^'<]*+' )*+ >"""
@@ -46,13 +47,16 @@ _CONTENT = (0, None, None)
 def lint_files(spans: Spans) -> DataFrame:
     """Return one row per file.
 
-    It has ``source_file``; ``well_formed``; ``record_count``, ``corrupt_count`` and
+    It has ``source_file``; ``encoding_name`` and whether the file is ``decodable`` in that;
+    whether it is also ``well_formed``; ``record_count``, ``corrupt_count`` and
     ``first_corrupt_no``; the root's ``root_name`` and compact ``root_start_tag``; and, exact
     for well-formed files, the counts of :data:`HAZARDS`, which would mislead a plain text split.
     """
     root = "get(filter(outline, tag -> tag.step > 0), 0)"
     verdicts = _findings(spans.whole_files()).selectExpr(
         "source_file",
+        "encoding_name",
+        "decodable",
         "is_intact AND outline.step = array(1, -1) AS well_formed",
         *_COUNTS,
         "first_corrupt_no",
@@ -91,6 +95,8 @@ def _join_up(findings: DataFrame) -> DataFrame:
         )
     )
     verdict = expressions(
+        "min(encoding_name) AS encoding_name",
+        "bool_and(decodable) AS decodable",
         """bool_and(is_intact) AND sum(step) = 0 AND count_if(is_root) = 1
            AND count_if(is_outside OR is_stray) = 0 AS well_formed""",
         *(f"sum({name}) FILTER (WHERE zeroifnull(pos) = 0) AS {name}" for name in _COUNTS),
@@ -103,7 +109,8 @@ def _join_up(findings: DataFrame) -> DataFrame:
 
 def _inspect(span: Record, row_tag: str) -> Record:
     # What is never closed is corrupt whatever else it holds, and may be too long for any task.
-    text, _ = read_span({**span, "end": span["swallowed_from"] or span["end"]})
+    text, is_valid = read_span(without_long_tail(span, 0))
+    decodable = is_valid and span["is_supported"]
     position = _FILE_START.match(text).end() if span["start"] == 0 else 0
     gaps, corrupt = [], []
     for record_no, (start, end) in enumerate(find_records(text, row_tag), 1):
@@ -118,7 +125,8 @@ def _inspect(span: Record, row_tag: str) -> Record:
         "record_count": len(gaps),
         "corrupt_count": len(corrupt),
         "first_corrupt_no": min(corrupt, default=None),
-        "is_intact": outline is not None and not corrupt,
+        "decodable": decodable,
+        "is_intact": decodable and outline is not None and not corrupt,
         "outline": outline,
     }
 
@@ -129,7 +137,7 @@ def _outline(fragment: str) -> list[tuple] | None:
     opened: list[re.Match] = []
     closed: list[str] = []
     settled = 0
-    for token in _MARKUP.finditer(fragment):
+    for token in MARKUP.finditer(fragment):
         complete = None
         if token["opens"]:
             opened.append(token)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treemill.frames import Record, map_file_rows
-from treemill.sources.blocks import SCANS_SCHEMA, SPANS_SCHEMA, chain_blocks, read_range, scan_block
+from treemill.sources import blocks
 from treemill.sources.files import Listing, task_count
 from treemill.staging import checkpoint
 from treemill.storage import MB
@@ -23,6 +23,16 @@ from treemill.storage import MB
 MIN_BLOCK_BYTES = 4 * MB
 MAX_BLOCK_BYTES = 32 * MB
 
+SUBSTITUTE = "\x1a"
+
+# How a file is read that ``prepare_files`` has not looked at.
+_PLAIN_FILE = {
+    "encoding_name": "'UTF-8'",
+    "codec": "'utf-8'",
+    "is_supported": "true",
+    "doctype": "cast(NULL AS array<bigint>)",
+}
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -33,7 +43,7 @@ class Spans:
     """
 
     rows: DataFrame
-    """``source_file, path, size, codec, span_no, start, end, records_before, is_whole``
+    """The columns of a readable file, and ``span_no, start, end, records_before, is_whole``.
 
     If a divided file ends in a record or section that is never closed, its last span also has an
     offset ``swallowed_from``, after which all text is known to lie in that.
@@ -66,11 +76,16 @@ class Spans:
         return replace(self, rows=self.rows.join(files, "source_file", how))
 
 
-def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) -> Spans:
-    """Divide listed files into spans; files are read as UTF-8 unless they have a ``codec``."""
-    spark = files.rows.sparkSession
-    codec = "coalesce(codec, 'utf-8')" if "codec" in files.rows.columns else "'utf-8'"
-    rows = files.rows.selectExpr("source_file", "path", "size", f"{codec} AS codec")
+def plan_spans(
+    files: Listing, row_tag: str, block_bytes: int | None = None, recover: bool = False
+) -> Spans:
+    """Divide listed files into spans; files are read as UTF-8 unless they have a ``codec``.
+
+    With ``recover``, a record that is never closed swallows only the rest of its own span.
+    """
+    spark, known = files.rows.sparkSession, files.rows.columns
+    traits = (name if name in known else f"{sql} AS {name}" for name, sql in _PLAIN_FILE.items())
+    rows = files.rows.selectExpr("source_file", "path", "size", *traits)
     fair_share = files.total_bytes // (4 * spark.sparkContext.defaultParallelism)
     block_bytes = block_bytes or min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_share))
     # No block may begin in the middle of a UTF-16 code unit.
@@ -91,7 +106,7 @@ def plan_spans(files: Listing, row_tag: str, block_bytes: int | None = None) ->
     whole_bytes = files.total_bytes - large.total_bytes
     whole_tasks = task_count(spark, files.count - large.count, whole_bytes)
     divided_tasks = task_count(spark, large.total_bytes // block_bytes, large.total_bytes)
-    divided = _divide(large.rows, row_tag, block_bytes, divided_tasks)
+    divided = _divide(large.rows, row_tag, block_bytes, divided_tasks, recover)
     spans = whole.unionByName(divided.selectExpr("*", "false AS is_whole"))
     return Spans(spans, row_tag, whole_tasks, divided_tasks)
 
@@ -101,26 +116,35 @@ def read_span(span: Record) -> tuple[str, bool]:
 
     Invalid bytes become U+001A, which XML forbids, so only the record that holds them is corrupt.
     """
-    data = read_range(span, span["start"], span["end"])
+    data = blocks.read_range(span, span["start"], span["end"])
     try:
         return data.decode(span["codec"]), True
     except UnicodeDecodeError:
-        codecs.register_error("treemill.substitute", lambda error: ("\x1a", error.end))
+        codecs.register_error("treemill.substitute", lambda error: (SUBSTITUTE, error.end))
         return data.decode(span["codec"], "treemill.substitute"), False
 
 
+def without_long_tail(span: Record, max_bytes: int) -> Record:
+    """End a longer span soon after the start of the record or section that swallowed its rest."""
+    is_long = span["end"] - span["start"] > min(max_bytes, blocks.MAX_RANGE_BYTES)
+    return {**span, "end": span["swallowed_from"]} if is_long and span["swallowed_from"] else span
+
+
 def _deal(pieces: DataFrame, number: str, tasks: int) -> DataFrame:
     task = F.expr(f"int(pmod(hash(source_file) + {number}, {tasks}))")
     return pieces.repartitionById(tasks, task)
 
 
-def _divide(files: DataFrame, row_tag: str, block_bytes: int, tasks: int) -> DataFrame:
+def _divide(
+    files: DataFrame, row_tag: str, block_bytes: int, tasks: int, recover: bool
+) -> DataFrame:
     block_numbers = f"explode(sequence(0, (size - 1) div {block_bytes})) AS block_no"
     scans = map_file_rows(
         _deal(files.selectExpr("*", block_numbers), "block_no", tasks),
-        lambda rows: (scan_block(block, row_tag, block_bytes) for block in rows),
-        SCANS_SCHEMA,
+        lambda rows: (blocks.scan_block(block, row_tag, block_bytes) for block in rows),
+        blocks.SCANS_SCHEMA,
     )
     # A file's scans meet in one task, but they are some 30,000 short rows per terabyte.
     in_order = scans.repartition("source_file").sortWithinPartitions("source_file", "block_no")
-    return checkpoint(map_file_rows(in_order, chain_blocks, SPANS_SCHEMA))
+    chain = blocks.chain_damaged_blocks if recover else blocks.chain_blocks
+    return checkpoint(map_file_rows(in_order, chain, blocks.SPANS_SCHEMA))

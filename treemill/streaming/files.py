@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from treemill import storage
+from treemill import raw_files
 from treemill.frames import local_frame
 from treemill.jobs.incremental import IncrementalTables
 from treemill.sources.files import FILES_SCHEMA
@@ -18,7 +18,6 @@ def load_arriving_files(
     spark: SparkSession,
     input_folder: str,
     tables: IncrementalTables,
-    pattern: str = "*.xml",
     max_files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> None:
@@ -28,7 +27,7 @@ def load_arriving_files(
     huge file in parallel and commits its tables together. With ``poll_seconds`` the job keeps
     watching the folder.
     """
-    folder = storage.qualify(input_folder)
+    folder, pattern = raw_files.reach(input_folder), tables.reading.pattern
     reader = landing_reader(spark, max_files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(folder) + 2)).alias("source_file"),
