@@ -84,6 +84,16 @@ NOT_ONE_ORDER = [
     f'{BOM}<Order OrderID="47"/>',
 ]
 
+ENVELOPED = """<Orders Source=" é&amp;&#13;" Version="1.10" Exported="2024-03-01T10:00:00+01:00">
+  <OrderHeader><Contact>first</Contact></OrderHeader>
+  <OrderGroup No="1"><Order OrderID="1"><OrderHeader><Contact>no</Contact></OrderHeader></Order>
+    <OrderGroup No="x"><Order OrderID="2"/></OrderGroup><Box><Order OrderID="3"/></Box>
+    <OrderGroup No="9"/><Order OrderID="4"/></OrderGroup>
+  <Order OrderID="5"/>
+  <OrderHeader><Contact>a</Contact><Contact> <![CDATA[<b>]]>\r\n<i>no</i> <!-- c -->&#x41;</Contact>
+  </OrderHeader>
+</Orders>"""
+
 ORDER_FILES = [
     f'{HEAD}<Orders a=\'1 "x"\' b="">' + "\n".join(SOUND_ORDERS) + "</Orders>\n",
     f"{BOM}{HEAD}<!-- <Order> --><Orders><G>{FULL_ORDER}</G>"
@@ -91,6 +101,8 @@ ORDER_FILES = [
     "<Orders>" + "".join(f'<Order OrderID="{n}"></Order>' for n in range(1201)) + "</Orders>",
     HEAD + FULL_ORDER,
     HEAD + FULL_ORDER,
+    ENVELOPED,
+    ENVELOPED.replace("</Orders>", "<OrderHeader/></Orders>"),
     "",
     "not xml",
     "<Orders/>",

@@ -1,10 +1,12 @@
 import json
+import re
 
 from tests import model
 from tests.warehouse import (
     ROW_TAGS,
     assert_rows,
     child_rows,
+    envelopes_of,
     grouped,
     numbered,
     order_values,
@@ -13,6 +15,7 @@ from tests.warehouse import (
     without_load_time,
 )
 from treemill.plans.feeds import LAYOUTS
+from treemill.plans.layout import fields_of
 from treemill.queries import loads
 
 AUDIT = ("record_id", "source_file", "ingestion_timestamp")
@@ -87,6 +90,61 @@ def test_split_ingest_validate(run, warehouse):
     assert_rows(run(loads.split_ingest_validate), expected)
 
 
+def test_load_file_envelopes(run, warehouse):
+    files = warehouse.rows("order_files")
+    expected = [(file.file_id, *row) for file in files for row in envelopes_of(file.file_text)]
+    assert_rows(run(loads.load_file_envelopes), expected)
+
+
+def test_backfill_added_columns(run, warehouse):
+    expected = [
+        (row.record_id, 1 + (row.received_at >= loads.ADDED_FROM))
+        + (order.value("_OrderID", "bigint"), *map(order.value, loads.ADDED_COLUMNS.values()))
+        + child_rows([order])[:1]
+        for row, order in warehouse.records("order")
+    ]
+    found = run(loads.backfill_added_columns)
+    assert_rows(found.drop("ingestion_timestamp"), expected)
+    times = sorted(found.select("ingestion_timestamp", "load_no").distinct().collect())
+    assert [load_no for _, load_no in times] == sorted({row[1] for row in expected})
+
+
+def _conforms(element, fields, prefix=""):
+    """Hold an element against the part of a layout below ``prefix``, as XML Schema would."""
+
+    def fits(text, field):
+        kind = field.data_type.simpleString().partition("(")[0]
+        if kind == "decimal":
+            return re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text.strip(model.SPACE))
+        return kind == "string" or model.convert(text, kind) is not None
+
+    own = fields.get(f"{prefix}_VALUE") or fields.get(prefix[:-1])
+    texts = {f"{prefix}_{name}": text for name, text in element.attributes.items()}
+    children = [(prefix + child.name, child) for child in element.children()]
+    if "VALUE" in element.attributes or not {*texts, *dict(children)} <= set(fields):
+        return False
+    places = [list(fields).index(path) for path, _ in children]
+    singles = [path for path, _ in children if path not in LISTS]
+    return (
+        (fits(element.value() or "", own) if own and own.is_leaf else element.value() is None)
+        and all(fits(text, fields[path]) for path, text in texts.items())
+        and (places, len(singles)) == (sorted(places), len(set(singles)))
+        and all(_conforms(child, fields, f"{path}.") for path, child in children)
+    )
+
+
+def test_validate_against_xsd(run, warehouse):
+    fields, expected = {field.path: field for field in fields_of(LAYOUTS["Order"].schema)}, []
+    for row, order in warehouse.records("order"):
+        customer = order.last("Customer")
+        has_ids = "OrderID" in order.attributes and "CustomerID" in customer.attributes
+        is_valid = has_ids and _conforms(order, fields)
+        verdict = "valid" if is_valid else "invalid" if order else "corrupt"
+        expected.append((row.record_id, row.sender, verdict, None if is_valid else True))
+    found = run(loads.validate_against_xsd)
+    assert_rows(found.withColumn("reason", found.reason != ""), expected)
+
+
 def test_ingest_transactions(run, warehouse):
     expected = [
         (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from functools import cache
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tests import model
 
+DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 ROW_TAGS = {
     "order": "Order",
     "transaction": "Transaction",
@@ -181,3 +183,53 @@ def real_children(warehouse: Warehouse, table: str) -> dict[int, list]:
     rows = sorted(warehouse.distinct(table), key=lambda row: row.child_id)
     real = (row for row in rows if any(value is not None for value in list(vars(row).values())[2:]))
     return grouped(real, lambda row: row.parent_id)
+
+
+def chunks_of(text: str, row_tag: str, size: int) -> list[tuple[str, int, str]]:
+    """Return the name, record count and text of each chunk of a file; none if it is malformed."""
+    root, chunks = model.parse_file(text), []
+    records = [model.parse_record(record, row_tag) for record in model.frame(text, row_tag) if root]
+    for n, first in enumerate(range(0, len(records), size), 1):
+        lines = own = ["  " + record.compact() for record in records[first : first + size]]
+        if root.name != row_tag:
+            lines = [root.start_tag(), *own, f"</{root.name}>"]
+        chunks.append((f"part-{n:05d}.xml", len(own), "\n".join([DECLARATION, *lines, ""])))
+    return chunks
+
+
+def outline_of(texts: Iterable[str]) -> list[tuple]:
+    """Describe every element path of the well-formed ones among some files."""
+    sizes, siblings = defaultdict(list), defaultdict(Counter)
+    section = rf"{model.IGNORED}|<!\[CDATA\[(?s:.*?)]]>"
+    tags = re.compile(rf"{section}|(?P<end>{model.END_TAG.pattern})|{model.START_TAG.pattern}")
+    for file_no, text in enumerate(filter(model.parse_file, texts)):
+        stack = [("", -1)]
+        for tag in tags.finditer(text):
+            if start := model.START_TAG.fullmatch(tag[0]):
+                stack.append((f"{stack[-1][0]}/{start[1]}", tag.start()))
+            if tag["end"] or tag["empty"]:
+                path, first = stack.pop()
+                sizes[path].append(len(text[first : tag.end()].encode()))
+                siblings[path][file_no, stack[-1][1]] += 1
+    most = {path: max(counts.values()) for path, counts in siblings.items()}
+    repeating = tuple(f"{path}/" for path in most if most[path] > 1)
+    return [
+        (path, path.count("/"), len({file_no for file_no, _ in siblings[path]}), len(found))
+        + (most[path], sum(found), max(found), most[path] > 1 and not path.startswith(repeating))
+        for path, found in sizes.items()
+    ]
+
+
+def envelopes_of(text: str) -> list[tuple]:
+    """Return each order of a well-formed file with its number, id and what surrounds it."""
+    root = model.parse_file(text)
+    if root.name == "Order":
+        return [(1, root.value("_OrderID", "bigint"), *[None] * 5)]
+    of_file = root.value("_Source"), root.value("_Version"), root.value("_Exported", "timestamp")
+    rows = []
+    for _, element, above in root.walk():
+        if element.name == "Order" and all(outer.name != "Order" for outer in above):
+            group = [model.Element(), *(e for e in above if e.name == "OrderGroup")][-1]
+            around = *of_file, root.value("OrderHeader.Contact"), group.value("_No", "int")
+            rows.append((len(rows) + 1, element.value("_OrderID", "bigint"), *around))
+    return rows

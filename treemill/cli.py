@@ -6,7 +6,7 @@ The exit status is 0 on success, 1 if a check or a table failed, and 2 for unusa
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -15,10 +15,12 @@ from treemill import storage
 from treemill.jobs.discover import ingest_unknown_files
 from treemill.jobs.end_to_end import split_load_and_validate
 from treemill.jobs.freeze import freeze_schema
+from treemill.jobs.gate import gate_records
 from treemill.jobs.generate import write_generated_orders
 from treemill.jobs.incremental import IncrementalTables
 from treemill.jobs.ingest import ingest_files
 from treemill.jobs.maintenance import compact_table
+from treemill.jobs.outline import outline_files
 from treemill.jobs.repair import repair_files
 from treemill.jobs.split import RECORDS_PER_CHUNK, split_files
 from treemill.jobs.transcode import transcode
@@ -30,6 +32,7 @@ from treemill.plans.rules import parse_rules
 from treemill.session import build_session
 from treemill.sinks.parquet import DEFAULT_COMPRESSION, write_table
 from treemill.sources.framing import read_xml_records
+from treemill.sources.reading import Reading
 from treemill.streaming.files import load_arriving_files
 
 log = logging.getLogger(__name__)
@@ -55,7 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _split(spark: SparkSession, args: Namespace) -> bool:
     """split XML files into small well-formed chunks"""
-    report = split_files(spark, args.input, args.output, args.row_tag, args.records_per_chunk)
+    report = split_files(
+        spark, args.input, args.output, args.row_tag, args.records_per_chunk, reading=_reading(args)
+    )
     return report.rejected_files > 0
 
 
@@ -70,8 +75,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         args.files,
         layout=_layout(args) if args.layout else None,
         infer=args.infer,
-        pattern=args.pattern,
-        own_encodings=args.own_encodings,
+        reading=_reading(args),
         keep_corrupt=args.keep_corrupt,
         compression=args.compression,
     )
@@ -80,7 +84,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _discover(spark: SparkSession, args: Namespace) -> bool:
     """load XML files into tables that follow from their inferred schema"""
     report = ingest_unknown_files(
-        spark, args.input, args.output, args.row_tag, args.files, args.keep_structs
+        spark, args.input, args.output, args.row_tag, args.files, args.keep_structs, _reading(args)
     )
     return bool(report.tables.failed)
 
@@ -88,39 +92,53 @@ def _discover(spark: SparkSession, args: Namespace) -> bool:
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """split XML files, load the chunks and validate the tables"""
     layout, tables = _layout_and_tables(args)
-    options = args.required, args.records_per_chunk, args.files
+    options = args.required, args.records_per_chunk, args.files, _reading(args), args.chunks
     report = split_load_and_validate(spark, args.input, args.output, layout, tables, *options)
     return bool(report.split.rejected_files or report.checks.failed)
 
 
 def _load_new(spark: SparkSession, args: Namespace) -> None:
     """append the files that have landed since the last run to a mapping's tables"""
-    tables = IncrementalTables(args.output, *_layout_and_tables(args))
-    load_arriving_files(spark, args.input, tables, args.pattern, poll_seconds=args.poll_seconds)
+    tables = IncrementalTables(args.output, *_layout_and_tables(args), _reading(args))
+    load_arriving_files(spark, args.input, tables, poll_seconds=args.poll_seconds)
 
 
 def _infer(spark: SparkSession, args: Namespace) -> None:
     """save the layout that XML files show, and a draft of a mapping for it"""
-    records = read_xml_records(spark, args.input, args.row_tag, args.pattern, args.own_encodings)
+    records = read_xml_records(spark, args.input, args.row_tag, _reading(args))
     freeze_schema(records.sample(args.sampling_ratio, seed=1), args.row_tag, args.output)
 
 
+def _outline(spark: SparkSession, args: Namespace) -> None:
+    """say which elements of unknown XML files repeat and how large they get"""
+    paths = outline_files(spark, args.input, args.output, _reading(args))
+    paths.filter("is_candidate").orderBy("total_bytes", ascending=False).show(truncate=False)
+
+
+def _gate(spark: SparkSession, args: Namespace) -> bool:
+    """sort the records of XML files by whether they conform to an XML Schema"""
+    records = read_xml_records(spark, args.input, args.row_tag, _reading(args))
+    counts = gate_records(records, args.row_tag, args.schema, args.output).counts
+    return counts["valid"] < sum(counts.values())
+
+
 def _lint(spark: SparkSession, args: Namespace) -> bool:
     """write a table that says which files are well-formed and where records are corrupt"""
-    _, malformed = write_lint_report(spark, args.input, args.output, args.row_tag, args.pattern)
+    _, malformed = write_lint_report(spark, args.input, args.output, args.row_tag, _reading(args))
     return malformed > 0
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """rewrite malformed XML files as well-formed chunks"""
     layout = _layout(args) if args.layout else LAYOUTS.get(args.row_tag)
-    report = repair_files(spark, args.input, args.output, args.row_tag, args.root_tag, layout)
+    options = args.root_tag, layout, args.records_per_chunk, _reading(args)
+    report = repair_files(spark, args.input, args.output, args.row_tag, *options)
     write_table(report, f"{args.output}/_report")
 
 
 def _transcode(spark: SparkSession, args: Namespace) -> None:
     """rewrite XML files in UTF-8"""
-    transcode(spark, args.input, args.output)
+    transcode(spark, args.input, args.output, args.pattern)
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
@@ -145,6 +163,10 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
     write_generated_orders(spark, args.output, *sizes, args.records_per_chunk)
 
 
+def _reading(args: Namespace) -> Reading:
+    return Reading(args.pattern, args.own_encodings, accept_doctype=args.accept_doctype)
+
+
 def _layout(args: Namespace) -> Layout:
     given = Layout.from_json(storage.read_text(args.layout)) if args.layout else None
     layout = given or LAYOUTS.get(args.row_tag)
@@ -171,17 +193,22 @@ _ARGUMENTS = {
     "root_tag": dict(help="the element to put around the records of a file that lost its root"),
     "mapping": dict(help="a JSON file of tables, columns and sources"),
     "rules": dict(help="a JSON file of quality rules"),
+    "schema": dict(help="an XML Schema file"),
     "orders": dict(type=_count, help="how many orders to invent"),
     "--layout": dict(help="a JSON file with the records' schema"),
     "--infer": dict(action="store_true", help="infer the layout even if there is a built-in one"),
     "--compression": dict(default=DEFAULT_COMPRESSION, help="such as gzip (default: %(default)s)"),
-    "--pattern": dict(default="*.xml", help="which file names to read (default: %(default)s)"),
+    "--pattern": dict(default="*", help="which file names to read (default: %(default)s)"),
     "--files": dict(type=_count, help="files for the main table; child tables get half as many"),
     "--records-per-chunk": dict(
         type=_count, default=RECORDS_PER_CHUNK, help="at most this many (default: %(default)s)"
     ),
     "--required": dict(nargs="+", default=(), help="main table columns that must be filled"),
-    "--own-encodings": dict(action="store_true", help="read each file in the encoding it names"),
+    "--own-encodings": dict(
+        action=BooleanOptionalAction, default=True, help="read each file in the encoding it names"
+    ),
+    "--accept-doctype": dict(action="store_true", help="pass over document type declarations"),
+    "--chunks": dict(help="another folder for the chunks than one in the output"),
     "--keep-corrupt": dict(action="store_true", help="write the text of corrupt records as well"),
     "--keep-structs": dict(action="store_true", help="flatten structures into the main table"),
     "--sampling-ratio": dict(type=float, default=1.0, help="the share of records to look at"),
@@ -192,20 +219,22 @@ _ARGUMENTS = {
 
 _XML = ("input", "output", "row_tag")
 _MAPPED = (*_XML, "mapping", "--layout")
-_READ = ("--pattern", "--own-encodings")
+_READ = ("--pattern", "--own-encodings", "--accept-doctype")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "split": (_split, [*_XML, "--records-per-chunk"]),
+    "split": (_split, [*_XML, *_READ, "--records-per-chunk"]),
     "ingest": (
         _ingest,
         [*_MAPPED, "--infer", *_READ, "--files", "--compression", "--keep-corrupt"],
     ),
-    "discover": (_discover, [*_XML, "--files", "--keep-structs"]),
-    "run": (_run, [*_MAPPED, "--files", "--records-per-chunk", "--required"]),
-    "load-new": (_load_new, [*_MAPPED, "--pattern", "--poll-seconds"]),
+    "discover": (_discover, [*_XML, *_READ, "--files", "--keep-structs"]),
+    "run": (_run, [*_MAPPED, *_READ, "--files", "--records-per-chunk", "--chunks", "--required"]),
+    "load-new": (_load_new, [*_MAPPED, *_READ, "--poll-seconds"]),
     "infer": (_infer, [*_XML, *_READ, "--sampling-ratio"]),
-    "lint": (_lint, [*_XML, "--pattern"]),
-    "repair": (_repair, [*_XML, "root_tag", "--layout"]),
-    "transcode": (_transcode, ["input", "output"]),
+    "outline": (_outline, ["input", "output", *_READ]),
+    "gate": (_gate, [*_XML, "schema", *_READ]),
+    "lint": (_lint, [*_XML, *_READ]),
+    "repair": (_repair, [*_XML, "root_tag", "--layout", *_READ, "--records-per-chunk"]),
+    "transcode": (_transcode, ["input", "output", "--pattern"]),
     "check": (_check, ["input", "output", "rules"]),
     "compact": (_compact, ["input", "output"]),
     "generate": (_generate, ["output", "orders", "--items", "--tags", "--records-per-chunk"]),

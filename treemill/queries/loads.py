@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, TimestampType
 
 from treemill import storage
 from treemill.frames import local_frame, union_all
+from treemill.jobs.backfill import EvolvingTables
 from treemill.jobs.discover import ingest_unknown_files
 from treemill.jobs.end_to_end import PARENT_RULE, split_load_and_validate
+from treemill.jobs.envelopes import Envelope, load_with_envelopes
+from treemill.jobs.gate import gate_records
 from treemill.jobs.ingest import CORRUPT_TABLE, ingest_files, load_records, stage_records
 from treemill.jobs.mappings import MappedTable, check_mappings, usable_tables, write_mapped_tables
 from treemill.jobs.quarantine import load_strictly, quarantine
@@ -20,14 +25,36 @@ from treemill.operators.family import with_child_counts
 from treemill.plans import feeds
 from treemill.plans.feeds import FEEDS, LAYOUTS, ORDER_LAYOUT, ORDER_TABLES, ORDERS
 from treemill.plans.mapping import MAIN_TABLE, TableSpec, mapping_to_json
+from treemill.plans.xsd import schema_of
 from treemill.queries.inputs import file_id, restore_files
 from treemill.sinks.parquet import WrittenTable
-from treemill.sources.files import name_matches
+from treemill.sources.files import list_files, name_matches
+from treemill.sources.reading import PLAIN_UTF8, Reading
 from treemill.sources.tables import read_records, read_table
 from treemill.staging import new_folder
 
 FIRST_CHUNKS = "part-0000[1-5].xml"
-REQUIRED_ORDER_COLUMNS = ("order_id", "order_date", "customer_id")
+REQUIRED_COLUMNS = ("order_id", "order_date", "customer_id")
+REQUIRED_PATHS = ("_OrderID", "Customer", "Customer._CustomerID")
+
+# The fields that senders have added to their orders, and the day from which loads map them.
+ADDED_COLUMNS = {
+    "channel": "_Channel",
+    "delivery_carrier": "Delivery._Carrier",
+    "delivery_slot": "Delivery.Slot",
+}
+ADDED_FROM = datetime(2024, 3, 25, tzinfo=UTC)
+
+ORDER_ENVELOPE = Envelope(
+    from_root={
+        "export_source": "_Source",
+        "export_version": "_Version",
+        "exported_at": "_Exported",
+        "header_contact": "OrderHeader.Contact",
+    },
+    from_wrappers={"group_no": "OrderGroup._No"},
+    types={"exported_at": TimestampType(), "group_no": IntegerType()},
+)
 
 
 def ingest_orders_by_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,9 +65,9 @@ def ingest_orders_by_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inputs = restore_files(read_table(spark, sf_dir, "order_files"))
     output = new_folder(spark, "orders")
-    mapping_path = f"{output}/_mapping.json"
-    storage.write_text(mapping_path, mapping_to_json(ORDER_TABLES))
-    return ingest_files(spark, inputs, output, ORDERS.row_tag, mapping_path).tables[MAIN_TABLE].rows
+    mapping_path = _write_standard_mapping(output)
+    report = ingest_files(spark, inputs, output, ORDERS.row_tag, mapping_path, reading=PLAIN_UTF8)
+    return report.tables[MAIN_TABLE].rows
 
 
 def ingest_by_discovered_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,14 +94,15 @@ def split_ingest_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only well-formed files are ``accepted``; the others load nothing and show zeros.
     """
     inputs = restore_files(read_table(spark, sf_dir, "order_files"))
+    output = new_folder(spark, "run")
     run = split_load_and_validate(
-        spark, inputs, new_folder(spark, "run"), ORDER_LAYOUT, ORDER_TABLES, REQUIRED_ORDER_COLUMNS
+        spark, inputs, output, ORDER_LAYOUT, ORDER_TABLES, REQUIRED_COLUMNS, reading=PLAIN_UTF8
     )
     loaded = count_order_rows(
         run.load.frames(),
         file_id(),
         F.count_if(F.isnull("customer_id")).alias("null_customer_rows"),
-        F.sum("payment_amount").cast("decimal(38,2)").alias("payment_total"),
+        _payment_total(),
     )
     chunks = run.split.chunks.rows.groupBy(file_id()).agg(F.count("*").alias("chunk_count"))
     # A child without a parent belongs to no file, so every row shows the run's total.
@@ -90,6 +118,51 @@ def split_ingest_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def load_file_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each order of the well-formed files its file's root attributes, contact and group.
+
+    A load by row tag loses these, since they stand outside the records.
+    """
+    inputs = restore_files(read_table(spark, sf_dir, "order_files"))
+    output, table = new_folder(spark, "envelopes"), TableSpec("orders", {"order_id": "_OrderID"})
+    written = load_with_envelopes(
+        spark, inputs, output, ORDER_LAYOUT, table, ORDER_ENVELOPE, PLAIN_UTF8
+    )
+    return written.rows.select(file_id(), "*").drop("source_file")
+
+
+def backfill_added_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the orders before and after their mapping gains columns, then fill in the earlier load.
+
+    The values equal those of one load by the new mapping, while ids and load times stay as they
+    were.
+    """
+    records = read_records(spark, sf_dir, ORDERS)
+    is_early = F.col("received_at") < ADDED_FROM
+    main, items, tags = ORDER_TABLES
+    widened = replace(main, columns=main.columns | ADDED_COLUMNS)
+    tables = EvolvingTables(spark, new_folder(spark, "evolving"), ORDER_LAYOUT)
+    tables.append(records.filter(is_early), ORDER_TABLES)
+    tables.append(records.filter(~is_early), [widened, items, tags])
+    tables.backfill(records, widened)
+    counted = with_child_counts(tables.read(main.name), {"item_rows": tables.read(items.name)})
+    return counted.selectExpr(
+        "id AS record_id", "load_no", "ingestion_timestamp", "order_id", *ADDED_COLUMNS, "item_rows"
+    )
+
+
+def validate_against_xsd(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge each order record by the XML Schema of its layout: valid, invalid or corrupt.
+
+    This is stricter than a load: unknown fields, another order and unreadable values all count.
+    """
+    folder = new_folder(spark, "gate")
+    storage.write_text(f"{folder}/order.xsd", schema_of(ORDER_LAYOUT, REQUIRED_PATHS))
+    records = read_records(spark, sf_dir, ORDERS)
+    report = gate_records(records, ORDERS.row_tag, f"{folder}/order.xsd", f"{folder}/records")
+    return report.records.select("record_id", "sender", "verdict", "reason")
+
+
 def ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the transaction feed into a typed table and its tag table; return the former.
 
@@ -229,6 +302,32 @@ def add_missing_business_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return local_frame(spark, columns, schema)
 
 
+def run_between_storages(spark: SparkSession, inputs: str, chunks: str, output: str) -> DataFrame:
+    """Split and load restored order files, with each folder on any storage; one row per chunk."""
+    run = split_load_and_validate(
+        spark, inputs, output, ORDER_LAYOUT, ORDER_TABLES, reading=PLAIN_UTF8, chunks_folder=chunks
+    )
+    id_range = F.min("order_id").alias("min_order_id"), F.max("order_id").alias("max_order_id")
+    counted = count_order_rows(run.load.frames(), F.col("source_file"), *id_range)
+    chunk_name = F.substring_index("source_file", "/", -1).alias("chunk_name")
+    uri = F.concat(F.lit(f"{storage.qualify(chunks)}/"), "source_file")
+    return counted.select(file_id(), chunk_name, "*").withColumn("source_file", uri)
+
+
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of UTF-8 order files, of any ending and compression; one row per file."""
+    output = new_folder(spark, "landed")
+    mapping_path, reading = _write_standard_mapping(output), Reading(own_encodings=False)
+    report = ingest_files(spark, folder, output, ORDERS.row_tag, mapping_path, reading=reading)
+    loaded = count_order_rows(report.frames(), F.col("source_file"), _payment_total())
+    listing = list_files(spark, folder, reading.pattern)
+    read = listing.rows.selectExpr("source_file", "false AS skipped")
+    files = read.union(listing.skipped.selectExpr("source_file", "true"))
+    counted = files.join(loaded, "source_file", "left")
+    counted = counted.fillna(0, ["main_rows", "item_rows", "tag_rows"])
+    return counted.withColumnRenamed("source_file", "file_name")
+
+
 def count_order_rows(tables: Mapping[str, DataFrame], group: Column, *more: Column) -> DataFrame:
     """Count the rows of the three order tables per group of main rows."""
     main, items, tags = (tables[table.name] for table in ORDER_TABLES)
@@ -241,6 +340,15 @@ def count_order_rows(tables: Mapping[str, DataFrame], group: Column, *more: Colu
     )
 
 
+def _payment_total() -> Column:
+    return F.sum("payment_amount").cast("decimal(38,2)").alias("payment_total")
+
+
+def _write_standard_mapping(folder: str) -> str:
+    storage.write_text(f"{folder}/_mapping.json", mapping_to_json(ORDER_TABLES))
+    return f"{folder}/_mapping.json"
+
+
 def _write_mapped(
     spark: SparkSession, sf_dir: str, tables: list[MappedTable]
 ) -> list[WrittenTable]:
