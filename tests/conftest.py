@@ -18,7 +18,7 @@ decimal.getcontext().prec = 60
 def pytest_addoption(parser):
     parser.addoption(
         "--warehouses",
-        default="awkward,sf0.001",
+        default="awkward,empty,sf0.001",
         help="what to run the queries on: awkward, empty, or folders in TEST_DATA_DIR",
     )
     parser.addoption("--conf", action="append", default=[], help="a Spark setting, as key=value")
@@ -39,6 +39,7 @@ def spark(tmp_path_factory, pytestconfig):
     cluster_storage = tmp_path_factory.mktemp("cluster").as_uri()
     settings = {
         "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": cluster_storage,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.caseSensitive": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
