@@ -68,16 +68,14 @@ def test_ids_and_offsets_are_the_librarys_and_decode_again(spark, vocabulary, pl
 def test_decoding_cut_characters_and_bad_ids(spark, vocabulary, plain_encode):
     ids = plain_encode("a語").ids
     lists = [ids, ids[:-1], ids[-1:], [], None, [None], [-1], [64, 10**6], [50256]]
-    rows = local_frame(spark, [(n, x, "old") for n, x in enumerate(lists)], _IDS_SCHEMA)
+    schema = "n int, ids array<int>, decoded_text string"
+    rows = local_frame(spark, [(n, some, "old") for n, some in enumerate(lists)], schema)
     found = byte_bpe.decode(rows, vocabulary).orderBy("n").collect()
     texts = ["a語", "a�", "�", "", None, None, None, None, "<|endoftext|>"]
     assert [row.decoded_text for row in found] == texts
     assert found[1].decoded_bytes + found[2].decoded_bytes == "a語".encode()
 
 
-_IDS_SCHEMA = "n int, ids array<int>, decoded_text string"
-
-
 def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     docs = rows_of(spark, [(1, "a"), (1, "a"), (None, "b")])
     encoded = byte_bpe.encode(docs, vocabulary, offsets=False)

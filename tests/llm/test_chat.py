@@ -67,7 +67,8 @@ def test_parts_become_ordered_placeholders(spark, vocabulary, plain_encode):
         assert row.formatted[each.start : each.end] == f'<{each.kind} n="{each.number}"/>'
     trained = [row.formatted[start:end] for start, end in row.loss_spans]
     assert trained == ["See 🙂", "&amp; more"]
-    assert row.n_text_tokens == sum(len(plain_encode(x).ids) for x in ["Is &lt;this&gt; ", *trained])
+    texts = ["Is &lt;this&gt; ", *trained]
+    assert row.n_text_tokens == sum(len(plain_encode(text).ids) for text in texts)
     assert row.n_tokens == row.n_text_tokens + 1068 + 2 * 3
 
 

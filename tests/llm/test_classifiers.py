@@ -15,6 +15,9 @@ from treemill.llm.language import identify_languages, train_language_model
 from treemill.llm.quality import drop_low_quality, score_quality, train_quality
 from treemill.llm.subwords import Training
 
+LABELS = "doc_id long, quality int"
+WITH_LANGUAGE = "doc_id long, text string, lang string"
+
 # Made-up languages, each with letters of its own.
 ALPHABETS = {"north": "abcdefgh", "south": "ijklmnop", "east": "абвгдежз"}
 
@@ -23,17 +26,14 @@ ALPHABETS = {"north": "abcdefgh", "south": "ijklmnop", "east": "абвгдежз
 def quality_model(spark):
     texts = [prose(n, 60) if n % 2 else prose(n, 60).replace(" ", "### ") for n in range(200)]
     labels = [(n, n % 2) for n in range(200)] + [(1, 1), (3, None), (None, 0), (5, 7), (999, 0)]
-    return train_quality(documents(spark, texts), local_frame(spark, labels, _LABELS))
-
-
-_LABELS = "doc_id long, quality int"
+    return train_quality(documents(spark, texts), local_frame(spark, labels, LABELS))
 
 
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(n, prose(n, 30, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 120)]
-    rows += [(1000, None, "north"), (1001, "abc", None), (None, "abc", "west"), (1002, "12", "sums")]
-    return train_language_model(local_frame(spark, rows * 2, "doc_id long, text string, lang string"))
+    rows += [(1000, None, "north"), (1001, "abc", None), (None, "abc", "west"), (1002, "12", "x")]
+    return train_language_model(local_frame(spark, rows * 2, WITH_LANGUAGE))
 
 
 def test_training_and_scoring_see_the_same_features():
@@ -71,7 +71,7 @@ def test_quality_of_odd_rows(spark, quality_model):
 
 def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["some words"])
-    model = train_quality(docs, local_frame(spark, [], _LABELS))
+    model = train_quality(docs, local_frame(spark, [], LABELS))
     assert score_quality(docs, model).first()[2:] == (pytest.approx(0.5), 1)
     languages = train_language_model(documents(spark, [], "lang"))
     assert identify_languages(docs, languages).first()[2:] == ("und", 0, True)
@@ -91,8 +91,9 @@ def test_languages_of_odd_rows(spark, language_model):
 
 def test_confidence_is_calibrated_when_labels_are_noisy(spark):
     names = ["north", "south"]
-    rows = [(n, prose(n, 12, ALPHABETS[names[n % 2]]), names[(n + (n % 5 == 0)) % 2]) for n in range(4000)]
-    docs = local_frame(spark, rows, "doc_id long, text string, lang string")
+    labels = [names[(n + (n % 5 == 0)) % 2] for n in range(4000)]
+    rows = [(n, prose(n, 12, ALPHABETS[names[n % 2]]), label) for n, label in enumerate(labels)]
+    docs = local_frame(spark, rows, WITH_LANGUAGE)
     model = train_language_model(docs.where("doc_id < 3000"))
     found = identify_languages(docs.where("doc_id >= 3000"), model).collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in found])

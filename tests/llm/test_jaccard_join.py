@@ -58,7 +58,8 @@ def tangled_texts():
 @pytest.mark.parametrize("width, threshold", [(5, Fraction(3, 4)), (2, Fraction(1, 2))])
 def test_components_and_links_equal_all_pairs(spark, width, threshold):
     texts = tangled_texts()
-    found = JaccardJoin(width, threshold).components(rows_of(spark, texts.items(), "digest", "node"))
+    docs = rows_of(spark, texts.items(), "digest", "node")
+    found = JaccardJoin(width, threshold).components(docs)
     assert sorted(found.collect()) == by_all_pairs(texts, width, threshold)
 
 

@@ -52,7 +52,8 @@ def test_recall(spark, shape):
 def test_the_first_block_abandons_far_candidates_and_keeps_near_ones():
     chance = np.random.default_rng(2)
     query = chance.normal(size=(1, 128))
-    points = np.vstack([query + 0.3 * chance.normal(size=(100, 128)), chance.normal(size=(900, 128))])
+    near, far = query + 0.3 * chance.normal(size=(100, 128)), chance.normal(size=(900, 128))
+    points = np.vstack([near, far])
 
     def rotated(ids, rows):
         units = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)

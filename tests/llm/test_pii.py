@@ -17,7 +17,8 @@ def digits(value):
 
 
 def passes_luhn(value):
-    return sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(digits(value)[::-1])) % 10 == 0
+    products = (digit * (1 + n % 2) for n, digit in enumerate(digits(value)[::-1]))
+    return sum(sum(divmod(product, 10)) for product in products) % 10 == 0
 
 
 FORMS = {
@@ -40,7 +41,8 @@ def by_plain_patterns(text):
 
 def test_seeds_equal_plain_patterns_on_random_texts(spark):
     chance = random.Random(1)
-    pieces = [*"a_@@..-+ ()0🙂", "25", "256", "007", "1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+49"]
+    pieces = [*"a_@@..-+ ()0🙂", "25", "256", "007", "1.2.3.4", "x@y.z", "+49"]
+    pieces.append("4111 1111 1111 1111")
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.999.1.2.3.4"]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(1500)]
     found = PiiFinder().find(documents(spark, texts, "spans", "digest")).orderBy("doc_id").collect()

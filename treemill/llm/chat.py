@@ -1,7 +1,8 @@
 """Conversations as training texts, with loss masks, attachment references and token counts.
 
 Turns are shuffled once, by conversation and by stretch of turn numbers, so a huge conversation is
-formatted by many tasks. Each task streams through its sorted turns and holds one output row's worth.
+formatted by many tasks. Each task streams through its sorted turns and holds one output row's
+worth.
 """
 
 from __future__ import annotations
@@ -98,9 +99,9 @@ def format_conversations(
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted rows back, and fingerprint each conversation's turns and its trained text.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` all
-    text under the mask, unescaped. SHA-256 cannot be merged from parts, so one task streams through
-    all rows of a conversation, holding only the two running hashes.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
+    all text under the mask, unescaped. SHA-256 cannot be merged from parts, so one task streams
+    through all rows of a conversation, holding only the two running hashes.
     """
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "piece")
     return map_file_rows(in_order, _digest, _DIGESTS)

@@ -1,8 +1,8 @@
 """The typed parts of a chat turn, and the visitor that flattens them into one training text.
 
 A turn reads ``<turn role="user">Look: <image n="1"/></turn>`` and ends with a line feed. Texts and
-roles have ``&``, ``<`` and, in roles, ``"`` escaped as in XML. So whatever people write, every ``<``
-belongs to the template, and reading a text back gives exactly what was said.
+roles have ``&``, ``<`` and, in roles, ``"`` escaped as in XML. So whatever people write, every
+``<`` belongs to the template, and reading a text back gives exactly what was said.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ Part = Text | Image | Audio | Document
 
 
 def part_from(fields: dict[str, Any] | None) -> Part:
-    """Choose the part by its ``type``; an unknown one is a document if it has a ``uri``, or text."""
+    """Choose a part by ``type``; an unknown one is a document if it has a ``uri``, or else text."""
     get = (fields or {}).get
     kind, uri = get("type"), get("uri")
     if kind == "image":

@@ -69,7 +69,8 @@ class Decontaminator:
         close ones the first counts. Each row of ``docs`` is searched, repeated ones and those
         without an id too. Other columns are ignored, and an empty table on either side gives none.
         """
-        return self._search(docs, F.col("doc_id").cast("long"), benchmark).toDF("doc_id", *_FINDINGS)
+        found = self._search(docs, F.col("doc_id").cast("long"), benchmark)
+        return found.withColumnRenamed("key", "doc_id")
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Keep the rows that hold no item, unchanged. Their texts decide, whatever their ids."""

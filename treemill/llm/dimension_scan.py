@@ -1,10 +1,11 @@
 """The scan of one index cell, which gives up on a candidate after reading only some dimensions.
 
 See Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient
-Distance Comparison Operations", 2023. A candidate beats a query's bound only if their directions lie
-within a distance that follows from the bound and the two norms. After a random rotation, the first
-d of D dimensions hold a share of the squared distance that is Beta(d / 2, (D - d) / 2) distributed.
-So after each block of columns, a partial distance that is improbably large for a winner rejects it.
+Distance Comparison Operations", 2023. A candidate beats a query's bound only if their directions
+lie within a distance that follows from the bound and the two norms. After a random rotation, the
+first d of D dimensions hold a share of the squared distance that is Beta(d / 2, (D - d) / 2)
+distributed. So after each block of columns, a partial distance that is improbably large for a
+winner rejects it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _DENSE_SHARE = 0.05
 
 @dataclass(frozen=True)
 class Vectors:
-    """Original vectors, their norms, and their rotated directions as one matrix per column block."""
+    """Original vectors, their norms, and their rotated directions in blocks of columns."""
 
     ids: np.ndarray
     originals: np.ndarray

@@ -6,8 +6,8 @@ many blocks as it takes to keep each within a set number of entries, and one tas
 - A column block drops the shingles that only one document has. It merges those that the same
   documents have into one weighted column, so that a shared passage becomes a single entry.
 - A row block orders each document's columns from rare to common. Two documents that overlap enough
-  meet in a column from which on both still have that much weight, so only those columns are searched
-  for partners. A document without any can have no partner, and is dropped.
+  meet in a column from which on both still have that much weight, so only those columns are
+  searched for partners. A document without any can have no partner, and is dropped.
 
 A column's *anchor* is the least hash among its documents. It names the group in which they are
 compared, and is the same for most columns that near copies share.

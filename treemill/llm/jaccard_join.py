@@ -170,7 +170,8 @@ def _sparse_product(
     (left_columns, left_bounds), (right_columns, right_bounds) = left, right
     height, width = len(left_bounds) - 1, len(right_bounds) - 1
     by_column = np.argsort(right_columns)
-    right_columns, right_rows = right_columns[by_column], arrays.row_numbers(right_bounds)[by_column]
+    right_columns = right_columns[by_column]
+    right_rows = arrays.row_numbers(right_bounds)[by_column]
     left_rows = arrays.row_numbers(left_bounds)
     starts = np.searchsorted(right_columns, left_columns)
     matches = np.searchsorted(right_columns, left_columns, "right") - starts

@@ -55,8 +55,8 @@ def train_language_model(
 
     place = F.array_position(F.lit(classifier.labels), F.col("label")).cast("int")
     logs = classifier.log_probabilities(docs.sparkSession)
-    trials = stage(spread(labelled.where(calibrates)).select(logs.alias("logs"), place.alias("place")))
-    trials = trials.withColumn("truth", F.get("logs", F.col("place") - 1))
+    trials = spread(labelled.where(calibrates)).select(logs.alias("logs"), place.alias("place"))
+    trials = stage(trials).withColumn("truth", F.get("logs", F.col("place") - 1))
     temperature = _best_temperature(trials)
     threshold = max(min_confidence, _lowest_trusted(trials, temperature, precision))
     return LanguageModel(classifier.with_temperature(temperature), threshold)
@@ -93,7 +93,8 @@ def _has_letter() -> Column:
 def _tempered(log_probability: Column, temperature: Column | float) -> Column:
     """Return the log probability that one of a row's ``logs`` has at another temperature."""
     top = F.array_max("logs")
-    total = F.aggregate("logs", F.lit(0.0), lambda part, log: part + F.exp((log - top) / temperature))
+    odds = F.transform("logs", lambda log: F.exp((log - top) / temperature))
+    total = F.aggregate(odds, F.lit(0.0), lambda so_far, own: so_far + own)
     return (log_probability - top) / temperature - F.log(total)
 
 

@@ -38,8 +38,8 @@ class Settings:
     """How an index is fitted and searched.
 
     Lists are fitted on a sample of at most ``max_sample_values`` numbers. A query probes as many
-    lists as it takes to find ``target_recall`` of the sample's true ``k`` neighbours. A candidate is
-    abandoned if its partial distance is ``deviations`` standard deviations too large.
+    lists as it takes to find ``target_recall`` of the sample's true ``k`` neighbours. A candidate
+    is abandoned if its partial distance is ``deviations`` standard deviations too large.
     """
 
     k: int = 20
@@ -184,7 +184,7 @@ def _route(
     sizes: np.ndarray | None = None,
     min_rows: int = 0,
 ) -> DataFrame:
-    """Add the nearest ``lists`` in order: ``probes`` of them, or more until they hold ``min_rows``."""
+    """Add the nearest ``lists`` in order: ``probes``, or more until they hold ``min_rows``."""
 
     def add_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = shared.get()
@@ -198,14 +198,15 @@ def _route(
                     too_few = (np.cumsum(sizes[order[:, :-1]], axis=1) < min_rows).sum(axis=1)
                     counts = np.maximum(counts, too_few + 1)
                 chosen = order[np.arange(order.shape[1]) < counts[:, None]]
-                yield rows.append_column("lists", arrays.list_array(chosen, arrays.bounds_of(counts)))
+                lists = arrays.list_array(chosen, arrays.bounds_of(counts))
+                yield rows.append_column("lists", lists)
 
     schema = "vec_id long, embedding array<double>, lists array<int>"
     return spread(vectors).mapInArrow(add_lists, schema)
 
 
 def _parts_per_list(rows: DataFrame, dimension: int, settings: Settings) -> DataFrame:
-    """Say into how many ``parts`` each list's rows are cut; the sample bounds the number of lists."""
+    """Say into how many ``parts`` each list's rows go; the sample bounds the number of lists."""
     parts = F.ceil(F.count("*") * dimension / settings.values_per_cell)
     counted = rows.groupBy("list").agg(parts).collect()
     return F.broadcast(local_frame(rows.sparkSession, counted, "list int, parts int"))
@@ -254,7 +255,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _directions(originals: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return rotated unit vectors and the norms; scaling first keeps tiny vectors from vanishing."""
+    """Return rotated unit vectors and norms; scaling first keeps tiny ones from vanishing."""
     peaks = np.abs(originals).max(axis=1, keepdims=True)
     norms = peaks * np.linalg.norm(originals / peaks, axis=1, keepdims=True)
     return (originals / norms).astype(np.float32) @ rotation, norms[:, 0]

@@ -143,7 +143,7 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def _without_covered_candidates(mentions: Column) -> Column:
-    """Drop the candidates that an earlier seed reaches into, or in which the next mention starts."""
+    """Drop candidates that an earlier seed reaches into, or in which the next mention starts."""
 
     def is_free(mention: Column, i: Column, reaches: Column) -> Column:
         next_start = F.coalesce(F.get(mentions, i + 1)["start"], mention["end"])

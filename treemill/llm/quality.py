@@ -15,10 +15,13 @@ THRESHOLD = 0.3
 _POOR, _GOOD = 0, 1
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
+def train_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> Classifier:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) on a sample that ``training`` bounds.
 
-    Null and other labels are ignored, and repeated ones count once. Without any, every score is 0.5.
+    Null and other labels are ignored, and repeated ones count once. Without any, every score is
+    0.5.
     """
     marks = labels.select("doc_id", F.col("quality").try_cast("int").alias("label"))
     sample = subwords.draw_sample(docs, marks.where(F.col("label").isin(_POOR, _GOOD)), training)

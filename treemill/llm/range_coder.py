@@ -115,7 +115,8 @@ class _Mixture:
         one, two = self._order1, self._order2
         one.predict(self._last)
         two.predict((self._before_last * _PAIR_MULTIPLIER + self._last) & (_PAIR_CONTEXTS - 1))
-        self._situations = (one.trust * _TRUST_LEVELS + two.trust) * 2 + (one.symbols == two.symbols)
+        agree = one.symbols == two.symbols
+        self._situations = (one.trust * _TRUST_LEVELS + two.trust) * 2 + agree
         self._scale, self._mass1, self._mass2 = (row[self._situations] for row in self._weights)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -157,7 +157,8 @@ class _Features:
         pairs = (arrays.mix(previous) ^ current) >> (64 - training.bucket_bits)
         self._pairs = np.where(previous == current, _REPEAT_BUCKET, pairs.astype(np.int32))
         # A repetition weighs as much as the word's other features, or it would drown among them.
-        self._pair_counts = np.where(previous == current, np.diff(self._word_bounds)[self._words], 1)
+        sizes = np.diff(self._word_bounds)
+        self._pair_counts = np.where(previous == current, sizes[self._words], 1)
 
     def mean(self, table: np.ndarray) -> np.ndarray:
         """Return the mean of each text's rows of ``table``."""
