@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount ``n_chars``; all other rows stay as they are."""
+    """Replace personal data by its kind and recount ``n_chars``; other rows stay as they are."""
     return PiiFinder().redact(docs, length_column="n_chars")
 
 
