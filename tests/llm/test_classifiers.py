@@ -36,7 +36,8 @@ def language_model(spark):
     return train_language_model(local_frame(spark, rows * 2, WITH_LANGUAGE))
 
 
-def test_training_and_scoring_see_the_same_features():
+def test_training_and_scoring_see_the_same_features(monkeypatch):
+    monkeypatch.setattr(subwords, "_FEATURES_AT_ONCE", 7)
     table = np.random.default_rng(1).normal(size=(2**18, 3))
     features = subwords._Features(pa.array([*ODD_TEXTS[1:], "a a a b", ""]), Training())
     expected = [shares @ table[buckets] for buckets, shares in features.bags()]

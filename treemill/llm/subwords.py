@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from treemill.llm import arrays, corpus
 from treemill.llm.words import hash_words, split_words
 from treemill.staging import stage
 
-_FEATURES_AT_ONCE = 2**20
+_FEATURES_AT_ONCE = 2**16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Two features have a bucket by name: a text's being there, and a word's following itself.
@@ -93,7 +92,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Ta
     counted = corpus.look_up(known, stage(known.groupBy("label").count()), "label", "doc_id")
     lot = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(2**53)) / 2**53
     order = "place", "doc_id", "label"
-    chosen = counted.withColumn("place", lot * F.col("count")).orderBy(*order)
+    # A row's place is about its rank within its label, so later ones need not even be sorted.
+    placed = counted.withColumn("place", lot * F.col("count"))
+    chosen = placed.where(F.col("place") < 2 * training.max_rows + 100).orderBy(*order)
     characters = F.sum(F.length("text")).over(
         Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -155,37 +156,43 @@ class _Features:
         previous = np.roll(current, 1)
         previous[self._text_bounds[self._text_bounds < len(previous)]] = 0
         pairs = (arrays.mix(previous) ^ current) >> (64 - training.bucket_bits)
-        self._pairs = np.where(previous == current, _REPEAT_BUCKET, pairs.astype(np.int32))
+        pairs = np.where(previous == current, _REPEAT_BUCKET, pairs.astype(np.int32))
         # A repetition weighs as much as the word's other features, or it would drown among them.
-        sizes = np.diff(self._word_bounds)
-        self._pair_counts = np.where(previous == current, sizes[self._words], 1)
+        counts = np.where(previous == current, np.diff(self._word_bounds)[self._words], 1)
+        self._pairs = np.repeat(pairs, counts)
+        self._pair_bounds = arrays.bounds_of(counts)[self._text_bounds]
 
     def mean(self, table: np.ndarray) -> np.ndarray:
         """Return the mean of each text's rows of ``table``."""
         sizes = np.diff(self._word_bounds)
-        of_words = np.empty((len(sizes), table.shape[1]))
-        for part in arrays.portions(sizes, _FEATURES_AT_ONCE):
-            bounds = self._word_bounds[part.start : part.stop + 1]
-            vectors = table.take(self._buckets[bounds[0] : bounds[-1]], axis=0)
-            of_words[part] = arrays.row_sums(vectors, bounds - bounds[0])
-        in_order = of_words.take(self._words, axis=0)
-        in_order += table.take(self._pairs, axis=0) * self._pair_counts[:, None]
-        sums = arrays.row_sums(in_order, self._text_bounds) + table[_TEXT_BUCKET]
-        counts = arrays.row_sums(sizes[self._words] + self._pair_counts, self._text_bounds) + 1
-        return sums / counts[:, None]
+        of_words = _sum_rows(table, self._buckets, self._word_bounds)
+        sums = _sum_rows(of_words, self._words, self._text_bounds)
+        sums += _sum_rows(table, self._pairs, self._pair_bounds) + table[_TEXT_BUCKET]
+        counts = arrays.row_sums(sizes[self._words], self._text_bounds) + np.diff(self._pair_bounds)
+        return sums / (counts[:, None] + 1)
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield each text's distinct buckets, and their shares of its features."""
         sizes = np.diff(self._word_bounds)
-        for start, end in pairwise(self._text_bounds):
-            words = self._words[start:end]
+        words_by_text = np.split(self._words, self._text_bounds[1:-1])
+        for words, pairs in zip(words_by_text, np.split(self._pairs, self._pair_bounds[1:-1])):
             within_words = self._buckets[arrays.ranges(self._word_bounds[words], sizes[words])]
-            pairs = np.repeat(self._pairs[start:end], self._pair_counts[start:end])
             features = np.concatenate([within_words, pairs, [_TEXT_BUCKET]], dtype=np.int32)
             buckets, counts = np.unique(features, return_counts=True)
             yield buckets, (counts / len(features)).astype(np.float32)
 
 
+def _sum_rows(table: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum the chosen rows of a table within the bounds, however long a text or a word may be."""
+    sums = np.zeros((len(bounds) - 1, table.shape[1]))
+    for first in range(0, len(chosen), _FEATURES_AT_ONCE):
+        vectors = table.take(chosen[first : first + _FEATURES_AT_ONCE], axis=0)
+        low, high = np.searchsorted(bounds, [first + 1, first + len(vectors)])
+        within = np.clip(bounds[low - 1 : high + 1] - first, 0, len(vectors))
+        sums[low - 1 : high] += arrays.row_sums(vectors, within)
+    return sums
+
+
 def _subword_buckets(
     words: pa.Array, hashes: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
