@@ -21,7 +21,8 @@ from treemill.frames import spread
 from treemill.llm import corpus
 from treemill.llm.pii_seeds import FORMS, find_mentions, is_seed
 from treemill.llm.text_spans import replace_spans
-from treemill.staging import stage
+from treemill.sinks.parquet import WrittenTable, write_table
+from treemill.staging import new_folder, stage
 
 KINDS = [form.kind for form in FORMS]
 
@@ -31,7 +32,8 @@ class PiiFinder:
     """Trusts a pattern that has ``min_support`` known instances and ``min_confidence``.
 
     A pattern's confidence is the sum of its instances', divided by their number plus one. Instances
-    count once however often they occur, so copies of a text lend no support.
+    count once however often they occur, so copies of a text lend no support. The search ends when
+    no instance is added, and after ``iterations`` at the latest, before its patterns drift.
     """
 
     iterations: int = 3
@@ -99,10 +101,10 @@ class PiiFinder:
         """Return every ``instance`` that is a seed or stands in a trusted pattern."""
         edges = stage(each.select("instance", F.explode("patterns").alias("pattern")).distinct())
         seeds = each.where("is_seed").select("instance", F.lit(1.0).alias("confidence"))
-        known = stage(seeds.distinct())
+        known = _store(seeds.distinct())
         for _ in range(self.iterations):
             patterns = (
-                corpus.look_up(edges, known, "instance", "pattern", "left")
+                corpus.look_up(edges, known.rows, "instance", "pattern", "left")
                 .groupBy("pattern")
                 .agg(
                     F.count("confidence").alias("support"),
@@ -117,8 +119,14 @@ class PiiFinder:
             trusted = stage(patterns.select("pattern", "confidence"))
             reached = corpus.look_up(edges, trusted, "pattern", "instance").drop("pattern")
             best = F.max("confidence").alias("confidence")
-            known = stage(known.unionByName(reached).groupBy("instance").agg(best))
-        return known.select("instance")
+            earlier, known = known, _store(known.rows.union(reached).groupBy("instance").agg(best))
+            if known.row_count == earlier.row_count:
+                break
+        return known.rows.select("instance")
+
+
+def _store(instances: DataFrame) -> WrittenTable:
+    return write_table(instances, new_folder(instances.sparkSession, "instances"))
 
 
 def _digest() -> Column:
