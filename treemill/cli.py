@@ -31,6 +31,7 @@ from treemill.plans.mapping import MappingError, TableSpec, parse_mapping
 from treemill.plans.rules import parse_rules
 from treemill.session import build_session
 from treemill.sinks.parquet import DEFAULT_COMPRESSION, write_table
+from treemill.sources.files import list_files
 from treemill.sources.framing import read_xml_records
 from treemill.sources.reading import Reading
 from treemill.streaming.files import load_arriving_files
@@ -100,7 +101,12 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
 def _load_new(spark: SparkSession, args: Namespace) -> None:
     """append the files that have landed since the last run to a mapping's tables"""
     tables = IncrementalTables(args.output, *_layout_and_tables(args), _reading(args))
-    load_arriving_files(spark, args.input, tables, poll_seconds=args.poll_seconds)
+    if args.poll_seconds:
+        load_arriving_files(spark, args.input, tables, poll_seconds=args.poll_seconds)
+    else:
+        # Unlike a file stream, a listing and the ledger hold no names in memory.
+        listed = list_files(spark, args.input, args.pattern).rows
+        tables.load_new(listed.select("source_file", "path", "size"))
 
 
 def _infer(spark: SparkSession, args: Namespace) -> None:
