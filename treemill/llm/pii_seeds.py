@@ -18,6 +18,7 @@ from treemill.llm.text_spans import find_matches, let, running
 _CONTEXT_CHARACTERS = 60
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_DIGIT_GROUP = r"(?:\([0-9]++\)|[0-9]++(?![\w@]))"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def _could_identify(value: Column) -> Column:
 CANDIDATE_FORM = Form(
     "id",
     "[0-9@]",
-    r"(?<![\w@./-])(?:(?:\(?[0-9]++\)?[ ./-](?=\(?[0-9]))++[0-9]++(?![\w@])"
+    rf"(?<![\w@./-])(?:{_DIGIT_GROUP}(?:[ ./-]{_DIGIT_GROUP})++"
     r"|(?=[A-Za-z_./-]*+[0-9@])\w++(?:[@./-]\w++)*+)",
     _could_identify,
 )
