@@ -59,7 +59,7 @@ def tangled_texts():
 def test_components_and_links_equal_all_pairs(spark, width, threshold):
     texts = tangled_texts()
     docs = rows_of(spark, texts.items(), "digest", "node")
-    found = JaccardJoin(width, threshold).components(docs)
+    found = JaccardJoin(width, float(threshold)).components(docs)
     assert sorted(found.collect()) == by_all_pairs(texts, width, threshold)
 
 
@@ -69,6 +69,13 @@ def test_tiny_blocks_hot_shingles_and_salted_joins_change_nothing(spark, no_broa
     assert sorted(join.components(rows_of(spark, texts.items())).collect()) == by_all_pairs(texts)
 
 
+def test_dropping_skips_tiles_but_misses_no_component(spark):
+    texts = tangled_texts()
+    kept = JaccardJoin(rows_per_block=4).drop_near_duplicates(rows_of(spark, texts.items()))
+    firsts = {component for _, _, component, _ in by_all_pairs(texts)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g", "A  B\tC\nD E F G H", "k l m n o p", "k l m n o p q", "É", "é", "É"]
     found = JaccardJoin().components(documents(spark, texts)).orderBy("doc_id").collect()

@@ -7,11 +7,13 @@ pair of its blocks is a tile that one task multiplies. A tile returns link count
 forest, so pairs of documents are never listed, shuffled or stored.
 
 Shingles are compared by 64-bit hashes. Work is linear in the corpus but for the multiplications
-within a group of distinct near copies, which counting their links takes.
+within a group of distinct near copies, which counting their links takes. Dropping near duplicates
+needs no counts, and leaves out the tiles whose rows are already known to be connected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -42,7 +44,7 @@ class JaccardJoin:
     """
 
     width: int = 5
-    threshold: Fraction = Fraction(3, 4)
+    threshold: float = 0.75
     entries_per_block: int = ENTRIES_PER_BLOCK
     rows_per_block: int = 1024
 
@@ -60,17 +62,19 @@ class JaccardJoin:
         an id has no links and a null component. Other columns are ignored.
         """
         texts = corpus.one_row_per_id(corpus.ids_and_texts(docs), "doc_id", F.col("text"))
-        return self._components(texts)
+        return self._components(texts, self._all_links)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep the document with the least id of each component, and all rows without an id."""
         docs = corpus.one_row_per_id(docs, "doc_id", corpus.whole_text())
-        components = self._components(corpus.ids_and_texts(docs))
+        components = self._components(corpus.ids_and_texts(docs), self._spanning_links)
         surplus = stage(components.where("doc_id != component_id").select("doc_id"))
         is_surplus = docs["doc_id"] == surplus["doc_id"]
         return docs.join(corpus.broadcast_if_small(surplus), is_surplus, "anti")
 
-    def _components(self, texts: DataFrame) -> DataFrame:
+    def _components(
+        self, texts: DataFrame, find_links: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         digests = stage(corpus.map_texts(texts, self._digest, "n_shingles long, digest binary"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         digests = digests.withColumn("digest", F.when(takes_part, F.col("digest")))
@@ -80,8 +84,8 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         distinct = _without_copies(texts, digests, sets)
-        rows = reduced_rows(distinct, sets, self.width, self.threshold, self.entries_per_block)
-        links = stage(self._multiply(stage(rows)))
+        rows = reduced_rows(distinct, sets, self.width, self._ratio, self.entries_per_block)
+        links = find_links(self._deal_into_blocks(stage(rows)))
 
         partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
         linked = partners.join(connected_components(links), "node", "left")
@@ -103,27 +107,66 @@ class JaccardJoin:
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
         return {"n_shingles": pa.array(np.diff(bounds)), "digest": pa.array(digests)}
 
-    def _multiply(self, rows: DataFrame) -> DataFrame:
-        """Send each row to the tiles of its groups; all but very large groups are a single tile."""
-        members = rows.withColumn("anchor", F.explode("anchors"))
-        fill = F.greatest(
-            F.count("*") / self.rows_per_block,
-            F.sum(F.size("weights")) * 4 / self.entries_per_block,
-        )
-        groups = members.groupBy("anchor").agg(
-            F.count("*").alias("size"), F.least(F.ceil(fill), F.count("*")).alias("blocks")
-        )
+    def _deal_into_blocks(self, rows: DataFrame) -> DataFrame:
+        """Repeat a row for each of its groups, with its ``block`` among the group's ``blocks``."""
+        load = F.greatest(F.size("weights"), F.lit(self._capacity // self.rows_per_block))
+        members = rows.withColumns({"anchor": F.explode("anchors"), "load": load})
+        blocks = F.least(F.ceil(F.sum("load") / self._capacity), F.count("*")).alias("blocks")
+        groups = members.groupBy("anchor").agg(F.count("*").alias("size"), blocks)
         groups = stage(groups.where("size > 1").drop("size"))
-        own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
-        tiled = (
-            corpus.look_up(members, groups, "anchor", "doc_id")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+        return corpus.look_up(members, groups, "anchor", "doc_id").withColumn("block", block)
+
+    def _all_links(self, members: DataFrame) -> DataFrame:
+        return self._multiply(members.withColumn("leading", F.col("blocks")))
+
+    def _spanning_links(self, members: DataFrame) -> DataFrame:
+        """Find only as many links as it takes to connect what all links would.
+
+        Every block of a group meets the first one. That joins nearly all rows of a huge group of
+        near copies, and only those outside its largest component need then meet all others.
+        """
+        # As links are not counted, it does no harm to find one in several groups.
+        members = members.withColumn("anchors", F.array("anchor"))
+        links = self._multiply(members.withColumn("leading", F.lit(1)))
+        rest = members.where("block > 0")
+        if rest.isEmpty():
+            return links
+        roots = connected_components(links).withColumnRenamed("node", "doc_id")
+        rest = rest.join(corpus.broadcast_if_small(roots), "doc_id", "left")
+        rest = rest.withColumn("parent", F.coalesce("parent", "doc_id"))
+        parts = rest.groupBy("anchor", "parent").agg(F.sum("load").alias("load"))
+        groups = parts.groupBy("anchor").agg(
+            F.max_by("parent", "load").alias("largest"),
+            F.ceil((F.sum("load") - F.max("load")) / self._capacity).alias("leading"),
+        )
+        rest = corpus.look_up(rest, stage(groups.where("leading > 0")), "anchor", "doc_id")
+        block = "if(parent = largest, leading + block - 1, pmod(hash(doc_id), leading))"
+        blocks = "leading + blocks - 1"
+        redealt = rest.withColumns({"block": F.expr(block), "blocks": F.expr(blocks)})
+        return links.union(self._multiply(redealt))
+
+    def _multiply(self, members: DataFrame) -> DataFrame:
+        """Multiply each of a group's ``leading`` blocks with all of its blocks, tile by tile."""
+        own, other, leading = F.col("block"), F.col("other"), F.col("leading")
+        met = F.when(own < leading, F.col("blocks")).otherwise(leading)
+        tiles = (
+            members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
             .withColumns({"is_left": own <= other, "is_right": own >= other})
+            .groupBy("anchor", "low", "high")
         )
-        return tiled.groupBy("anchor", "low", "high").applyInArrow(
-            lambda tile: _link_tile(tile, self.threshold), "node long, parent long, partners long"
-        )
+        schema = "node long, parent long, partners long"
+        return stage(tiles.applyInArrow(lambda tile: _link_tile(tile, self._ratio), schema))
+
+    @property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    @property
+    def _capacity(self) -> int:
+        """The entries of one block of a tile, which needs several times their memory."""
+        return max(1, self.entries_per_block // 4)
 
 
 def _without_copies(texts: DataFrame, digests: DataFrame, sets: DataFrame) -> DataFrame:
