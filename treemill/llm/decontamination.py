@@ -169,8 +169,9 @@ class _Matcher:
             best = len(pattern), 0
             for low, high in _windows(sorted(places), len(pattern), budget):
                 low, high = max(low, bounds[row]), min(high, bounds[row + 1])
-                distance, end = closest_substring(pattern, folded[low:high])
-                best = min(best, (distance, low + end - bounds[row]))
+                if high - low >= len(pattern) - budget:
+                    distance, end = closest_substring(pattern, folded[low:high])
+                    best = min(best, (distance, low + end - bounds[row]))
             if best[0] <= budget:
                 yield row, item_id, best[0], budget, self._unfold(texts[row : row + 1], best[1])
 
