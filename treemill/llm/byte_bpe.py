@@ -6,6 +6,7 @@ vocabulary.
 
 from __future__ import annotations
 
+import os
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, round_trip: bool = False
 ) -> DataFrame:
-    """Return ``doc_id`` and ``ids`` for each row, and with ``offsets`` also ``starts`` and ``ends``.
+    """Return ``doc_id`` and ``ids`` per row, and with ``offsets`` also ``starts`` and ``ends``.
 
     Token i comes from the code points ``starts[i]`` up to ``ends[i]``. Tokens that share the bytes
     of one character each cover that character. ``round_trip`` adds the ``decoded_bytes`` of
@@ -98,6 +99,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, token_bytes: list[bytes | None]):
+        # A task has one core. The library's own threads would only take memory and others' cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self.spellings = pa.array(token_bytes, pa.binary())
         data, bounds = arrays.flat_bytes(self.spellings.fill_null(b"?"))

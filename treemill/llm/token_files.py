@@ -20,6 +20,7 @@ from treemill.llm import arrays, range_coder
 from treemill.llm.byte_bpe import share_encoder
 from treemill.llm.corpus import broadcast_if_small, ids_and_texts, small_batches
 from treemill.llm.vocabulary import Vocabulary
+from treemill.session import scoped_settings
 from treemill.storage import MB
 
 IDS_PER_BLOCK = 2**22
@@ -34,6 +35,8 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
+# The sort fills the heap, so little room is left beside it for text on its way to Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MB)}
 
 
 def write_token_files(
@@ -62,7 +65,8 @@ def write_token_files(
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = ordered.mapInArrow(lambda batches: _pack(encode(batches), ids_per_block), _BLOCKS)
-    blocks.write.options(**_LARGE_ROWS).parquet(f"{folder}/blocks")
+    with scoped_settings(spark, _SMALL_BATCHES):
+        blocks.write.options(**_LARGE_ROWS).parquet(f"{folder}/blocks")
 
     # One row per shuffle partition.
     sizes = _read_blocks(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
