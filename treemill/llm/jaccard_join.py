@@ -132,8 +132,9 @@ class JaccardJoin:
         rest = members.where("block > 0")
         if rest.isEmpty():
             return links
-        roots = connected_components(links).withColumnRenamed("node", "doc_id")
-        rest = rest.join(corpus.broadcast_if_small(roots), "doc_id", "left")
+        roots = corpus.broadcast_if_small(connected_components(links))
+        stars = links.drop("parent").join(roots, "node", "left")
+        rest = rest.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         rest = rest.withColumn("parent", F.coalesce("parent", "doc_id"))
         parts = rest.groupBy("anchor", "parent").agg(F.sum("load").alias("load"))
         groups = parts.groupBy("anchor").agg(
@@ -144,7 +145,7 @@ class JaccardJoin:
         block = "if(parent = largest, leading + block - 1, pmod(hash(doc_id), leading))"
         blocks = "leading + blocks - 1"
         redealt = rest.withColumns({"block": F.expr(block), "blocks": F.expr(blocks)})
-        return links.union(self._multiply(redealt))
+        return stars.unionByName(self._multiply(redealt))
 
     def _multiply(self, members: DataFrame) -> DataFrame:
         """Multiply each of a group's ``leading`` blocks with all of its blocks, tile by tile."""
