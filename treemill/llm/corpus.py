@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.frames import estimated_bytes, spread
-from treemill.llm.arrays import text_portions
+from treemill.llm.arrays import BYTES_AT_ONCE, text_portions
 from treemill.operators.joins import MAX_LOOKUP_BYTES, join_skewed
 
 # One document in this many is kept from all training, to measure accuracy on.
 FOLDS = 5
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark``, ``conversations`` or ``embeddings``."""
@@ -64,8 +66,18 @@ def look_up(
     return join_skewed(rows, stored, [key], row_id, how)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python a few megabytes at a time, unless it has a size of its own.
+
+    Spark's 10,000 documents per batch cost an executor several hundred megabytes. The setting is
+    read when a plan runs, and so it must outlast the call that builds the plan.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * BYTES_AT_ONCE))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut Spark's batches, which count rows, into ones with a few megabytes of ``text``."""
+    """Cut batches, whatever their size, into ones with a few megabytes of ``text``."""
     for batch in batches:
         for portion in text_portions(batch["text"]):
             yield batch[portion]
@@ -80,6 +92,7 @@ def map_texts(
         for batch in small_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], **function(batch["text"])})
 
+    prefer_small_batches(docs.sparkSession)
     return spread(ids_and_texts(docs)).mapInArrow(map_batches, f"doc_id long, {fields}")
 
 

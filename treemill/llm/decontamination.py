@@ -81,6 +81,7 @@ class Decontaminator:
 
     def _search(self, docs: DataFrame, key: Column, benchmark: DataFrame) -> DataFrame:
         spark = docs.sparkSession
+        corpus.prefer_small_batches(spark)
         texts = spread(docs.select(key.alias("key"), corpus.whole_text().alias("text")))
         schema = ", ".join([f"key {texts.dtypes[0][1]}", *(f"`{name}` long" for name in _FINDINGS)])
         folder = new_folder(spark, "matches")

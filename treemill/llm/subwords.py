@@ -67,6 +67,7 @@ class Classifier:
             # The model is linear, so it is the same to average the narrower vectors.
             table, output = table @ output, np.identity(len(self.labels))
         shared = spark.sparkContext.broadcast(table)
+        corpus.prefer_small_batches(spark)
 
         @F.arrow_udf("array<double>")
         def classify(texts: pa.Array) -> pa.Array:

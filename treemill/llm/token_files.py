@@ -16,11 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treemill.llm import arrays, range_coder
+from treemill.llm import arrays, corpus, range_coder
 from treemill.llm.byte_bpe import share_encoder
-from treemill.llm.corpus import broadcast_if_small, ids_and_texts, small_batches
 from treemill.llm.vocabulary import Vocabulary
-from treemill.session import scoped_settings
 from treemill.storage import MB
 
 IDS_PER_BLOCK = 2**22
@@ -35,8 +33,6 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
-# The sort fills the heap, so little room is left beside it for text on its way to Python.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MB)}
 
 
 def write_token_files(
@@ -54,19 +50,19 @@ def write_token_files(
     a hash of their texts. Other columns are ignored. An empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
+    corpus.prefer_small_batches(spark)
     encoders = share_encoder(spark, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        for batch in small_batches(batches):
+        for batch in corpus.small_batches(batches):
             ids, bounds = encoders.get().encode(batch["text"])
             ended, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield from zip(batch["doc_id"].to_pylist(), np.split(ended, bounds[1:-1]))
 
     order = F.col("doc_id"), F.xxhash64("text")
-    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = corpus.ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = ordered.mapInArrow(lambda batches: _pack(encode(batches), ids_per_block), _BLOCKS)
-    with scoped_settings(spark, _SMALL_BATCHES):
-        blocks.write.options(**_LARGE_ROWS).parquet(f"{folder}/blocks")
+    blocks.write.options(**_LARGE_ROWS).parquet(f"{folder}/blocks")
 
     # One row per shuffle partition.
     sizes = _read_blocks(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
@@ -82,7 +78,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     decoded in parallel, and a damaged one fails the read.
     """
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
-    blocks = _read_blocks(spark, folder).join(broadcast_if_small(shards), "shard")
+    blocks = _read_blocks(spark, folder).join(corpus.broadcast_if_small(shards), "shard")
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
     return blocks.select(start, "doc_ids", "lengths", "block").mapInArrow(
         _unpack, "doc_id long, start long, n_tokens long, ids binary"
