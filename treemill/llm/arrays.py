@@ -100,3 +100,9 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Cut numbers into one list per row."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a reused worker keeps the peak of each allocator for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

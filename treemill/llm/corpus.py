@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treemill.frames import estimated_bytes, spread
-from treemill.llm.arrays import BYTES_AT_ONCE, text_portions
+from treemill.llm.arrays import BYTES_AT_ONCE, release_memory, text_portions
 from treemill.operators.joins import MAX_LOOKUP_BYTES, join_skewed
 
 # One document in this many is kept from all training, to measure accuracy on.
@@ -78,9 +79,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches, whatever their size, into ones with a few megabytes of ``text``."""
+    gc.collect()
+    release_memory()
     for batch in batches:
         for portion in text_portions(batch["text"]):
             yield batch[portion]
+    release_memory()
 
 
 def map_texts(

@@ -185,6 +185,7 @@ def _map_blocks(
     names = packed.columns[1:]
 
     def unpack_and_apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release_memory()
         parts = {name: bytearray() for name in names}
         for batch in batches:
             for name in names:

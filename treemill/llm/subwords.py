@@ -71,6 +71,7 @@ class Classifier:
 
         @F.arrow_udf("array<double>")
         def classify(texts: pa.Array) -> pa.Array:
+            arrays.release_memory()
             parts = arrays.text_portions(texts)
             means = [_Features(texts[part], training).mean(shared.value) for part in parts]
             logits = np.concatenate(means) @ output
