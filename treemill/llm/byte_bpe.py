@@ -22,6 +22,7 @@ from treemill.llm.vocabulary import Vocabulary
 
 # Each worker remembers the ids of its most recently seen words, up to this many bytes of words.
 REMEMBERED_BYTES = 8 * 1024 * 1024
+_SHARE_KEPT = 7 / 8
 
 _WORDS_PER_SEQUENCE = 64
 _SEQUENCES_PER_CALL = 256
@@ -110,6 +111,7 @@ class Encoder:
         self._characters_touched = self._character_counts + ~begins_character[bounds[:-1]]
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.binary())
+        self._idle_batches = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of texts without nulls, and their bounds."""
@@ -131,21 +133,30 @@ class Encoder:
         return ends - self._characters_touched[ids], ends
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
-        """Return the int32 ids of distinct words, and move the words to the front of the memory."""
+        """Return the int32 ids of distinct words, and remember those that are new."""
+        if self._words.total_values_length > REMEMBERED_BYTES:
+            self._forget_idle_words()
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        recurs = places >= 0
+        recurring = np.flatnonzero(places >= 0)
         sources = np.full(len(words), -1)
-        sources[places[recurs]] = np.flatnonzero(recurs)
+        sources[places[recurring]] = recurring
         new = np.flatnonzero(sources < 0)
         sources[new] = len(places) + np.arange(len(new))
-        all_words = pa.concat_arrays([self._words, words.take(new)])
-        all_ids = pa.concat_arrays([self._word_ids, self._tokenize(all_words[len(places) :])])
-
-        by_recency = np.concatenate([sources, np.flatnonzero(~recurs)])
-        sizes = pc.binary_length(all_words).to_numpy()[by_recency]
-        kept = by_recency[np.cumsum(sizes) <= REMEMBERED_BYTES]
-        self._words, self._word_ids = all_words.take(kept), all_ids.take(kept)
-        return all_ids.take(sources)
+
+        new_words = words.take(new)
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
+        self._idle_batches[recurring] = 0
+        return self._word_ids.take(sources)
+
+    def _forget_idle_words(self) -> None:
+        """Make room for many batches at once, since every word that stays must be moved."""
+        by_recency = np.argsort(self._idle_batches)
+        sizes = pc.binary_length(self._words).to_numpy()[by_recency]
+        kept = np.sort(by_recency[np.cumsum(sizes) <= REMEMBERED_BYTES * _SHARE_KEPT])
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+        self._idle_batches = self._idle_batches[kept]
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """Pass words to the library, strung together wherever it is certain to part them again."""

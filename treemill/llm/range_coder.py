@@ -29,6 +29,9 @@ _WEIGHT_BITS = 8
 _PAIR_CONTEXTS = 1 << 18
 _PAIR_MULTIPLIER = 40_503
 _TRUST_LEVELS = 4
+# The trust after a miss and after a hit, for each level in turn. As an array it would reach tasks
+# with an unpickled dtype, for which ``np.maximum.at`` is many times slower.
+_NEXT_TRUST = (0, 1, 0, 2, 1, 3, 2, 3)
 
 
 class CorruptBlockError(ValueError):
@@ -77,7 +80,7 @@ class _Successors:
         self._entries = np.zeros(contexts, np.int64)
 
     def predict(self, contexts: np.ndarray) -> None:
-        entries = self._entries[contexts]
+        entries = self._entries.take(contexts)
         self._contexts = contexts
         self.symbols = entries & ((1 << ID_BITS) - 1)
         self.trust = (entries >> ID_BITS) & (_TRUST_LEVELS - 1)
@@ -85,10 +88,9 @@ class _Successors:
     def learn(self, symbols: np.ndarray, step: int) -> np.ndarray:
         """Raise or lower the trust, replace predictions that have none, and return the hits."""
         hits = symbols == self.symbols
-        trust = np.clip(self.trust + (2 * hits.view(np.int8) - 1), 0, _TRUST_LEVELS - 1)
+        heads = (np.array(_NEXT_TRUST) + step * _TRUST_LEVELS) << ID_BITS
         kept = self.symbols + (symbols - self.symbols) * (self.trust == 0)
-        entries = ((trust + step * _TRUST_LEVELS) << ID_BITS) | kept
-        np.maximum.at(self._entries, self._contexts, entries)
+        np.maximum.at(self._entries, self._contexts, heads.take(2 * self.trust + hits) | kept)
         return hits
 
 
@@ -117,11 +119,12 @@ class _Mixture:
         two.predict((self._before_last * _PAIR_MULTIPLIER + self._last) & (_PAIR_CONTEXTS - 1))
         agree = one.symbols == two.symbols
         self._situations = (one.trust * _TRUST_LEVELS + two.trust) * 2 + agree
-        self._scale, self._mass1, self._mass2 = (row[self._situations] for row in self._weights)
+        self._scale, self._mass1, self._mass2 = self._weights.take(self._situations, axis=1)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of the symbols' shares of ``2 ** total_bits``."""
-        start, size = self._starts[symbols] * self._scale, self._sizes[symbols] * self._scale
+        start = self._starts.take(symbols) * self._scale
+        size = self._sizes.take(symbols) * self._scale
         for order, mass in ((self._order1, self._mass1), (self._order2, self._mass2)):
             start += mass * (order.symbols < symbols)
             size += mass * (order.symbols == symbols)
@@ -129,12 +132,15 @@ class _Mixture:
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Invert :meth:`interval`: without the two predictions' masses, order 0 alone remains."""
+        if self._slot_owners is None:
+            alphabet = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
+            self._slot_owners = np.repeat(alphabet, self._sizes)
         one, two = self._order1.symbols, self._order2.symbols
-        into1 = points - self._starts[one] * self._scale - self._mass2 * (two < one)
-        into2 = points - self._starts[two] * self._scale - self._mass1 * (one <= two)
+        into1 = points - self._starts.take(one) * self._scale - self._mass2 * (two < one)
+        into2 = points - self._starts.take(two) * self._scale - self._mass1 * (one <= two)
         points = points - np.minimum(np.maximum(into1, 0), self._mass1)
         points -= np.minimum(np.maximum(into2, 0), self._mass2)
-        return self._slot_owners[points // self._scale].astype(np.int64)
+        return self._slot_owners.take(points // self._scale).astype(np.int64)
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came."""
@@ -154,9 +160,9 @@ class _Mixture:
             self._pending.clear()
         self._sizes = _shares(self._counts, 1 << self._slot_bits)
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._slot_owners = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+        self._slot_owners = None
         scale, weight1, weight2 = _shares(self._credits, 1 << _WEIGHT_BITS).T
-        self._weights = scale.copy(), weight1 << self._slot_bits, weight2 << self._slot_bits
+        self._weights = np.array([scale, weight1 << self._slot_bits, weight2 << self._slot_bits])
 
 
 def _shares(counts: np.ndarray, total: int) -> np.ndarray:
