@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, documents, prose, rows_of
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, rows_of
 from treemill.frames import local_frame
 from treemill.llm import queries
 from treemill.llm.decontamination import Decontaminator
@@ -89,6 +89,16 @@ def test_odd_texts_and_items(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 5, 6, 7, 20, 22, 23, 24]
 
 
+@pytest.mark.parametrize("block", [10**6, 250])
+def test_dropping_needs_no_join_and_applies_every_block(spark, no_broadcasts, block):
+    items = [prose(seed, 20) for seed in range(5)]
+    texts = [f"{prose(10 + n, 30)} {items[n // 2] if n % 2 else ''}" for n in range(10)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, enumerate(items))
+    kept = Decontaminator(characters_per_block=block).drop_contaminated(docs, benchmark)
+    assert "Join" not in plan_of(kept) and "Exchange" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 6, 8]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["one"]), benchmark_of(spark, [(1, "one")])
     assert Decontaminator().find(docs.limit(0), benchmark).isEmpty()

@@ -33,7 +33,8 @@ from treemill.staging import new_folder, stage
 
 Item = tuple[int | None, str]
 
-_FINDINGS = ("item_id", "distance", "error_budget", "end")
+_MATCH_COLUMNS = ["doc_id", "item_id", "distance", "error_budget", "end"]
+_MATCHES = ", ".join(f"`{name}` long" for name in _MATCH_COLUMNS)
 
 # Marks both ends of a folded text; it is no letter, and so occurs nowhere else.
 _EDGE = "\n"
@@ -69,29 +70,32 @@ class Decontaminator:
         close ones the first counts. Each row of ``docs`` is searched, repeated ones and those
         without an id too. Other columns are ignored, and an empty table on either side gives none.
         """
-        found = self._search(docs, F.col("doc_id").cast("long"), benchmark)
-        return found.withColumnRenamed("key", "doc_id")
+        spark, texts = docs.sparkSession, spread(corpus.ids_and_texts(docs))
+        folder = new_folder(spark, "matches")
+        for matchers in self._matchers(benchmark):
+            _scan(texts, matchers).write.parquet(folder, mode="append")
+            matchers.release()
+        return spark.read.schema(_MATCHES).parquet(folder)
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Keep the rows that hold no item, unchanged. Their texts decide, whatever their ids."""
-        found = self._search(docs, F.sha2(docs["text"].cast("string"), 256), benchmark)
-        digests = stage(found.select("key").distinct())
-        is_found = F.sha2(docs["text"].cast("string"), 256) == digests["key"]
-        return docs.join(corpus.broadcast_if_small(digests), is_found, "anti")
-
-    def _search(self, docs: DataFrame, key: Column, benchmark: DataFrame) -> DataFrame:
-        spark = docs.sparkSession
+        """Keep the rows that hold no item, unchanged. Their texts decide, whatever their ids.
+
+        This is a filter within the scan, however many rows go. Between the blocks of a large
+        benchmark the remaining rows are stored, so that a worker holds one block at a time.
+        """
+        applied = None
+        for matchers in self._matchers(benchmark):
+            if applied:
+                docs = stage(docs)
+                applied.release()
+            docs, applied = spread(docs).where(_is_clean(matchers)), matchers
+        return docs
+
+    def _matchers(self, benchmark: DataFrame) -> Iterator[corpus.PerWorker]:
+        spark = benchmark.sparkSession
         corpus.prefer_small_batches(spark)
-        texts = spread(docs.select(key.alias("key"), corpus.whole_text().alias("text")))
-        schema = ", ".join([f"key {texts.dtypes[0][1]}", *(f"`{name}` long" for name in _FINDINGS)])
-        folder = new_folder(spark, "matches")
         for items in self._blocks(benchmark):
-            matchers = corpus.PerWorker(
-                spark, _Matcher, items, self.max_error_percent, self.min_length
-            )
-            _scan(texts, matchers, schema).write.parquet(folder, mode="append")
-            matchers.release()
-        return spark.read.schema(schema).parquet(folder)
+            yield corpus.PerWorker(spark, _Matcher, items, self.max_error_percent, self.min_length)
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[list[Item]]:
         items = benchmark.select(F.col("item_id").cast("long"), corpus.whole_text()).distinct()
@@ -105,14 +109,28 @@ class Decontaminator:
         yield block
 
 
-def _scan(texts: DataFrame, matchers: corpus.PerWorker, schema: str) -> DataFrame:
+def _scan(texts: DataFrame, matchers: corpus.PerWorker) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.small_batches(batches):
             if found := list(matchers.get().search(batch["text"])):
                 rows, *findings = (pa.array(column, pa.int64()) for column in zip(*found))
-                yield pa.record_batch([batch["key"].take(rows), *findings], ["key", *_FINDINGS])
+                yield pa.record_batch([batch["doc_id"].take(rows), *findings], _MATCH_COLUMNS)
+
+    return texts.mapInArrow(match, _MATCHES)
+
+
+def _is_clean(matchers: corpus.PerWorker) -> Column:
+    @F.arrow_udf("boolean")
+    def holds_no_item(texts: pa.Array) -> pa.Array:
+        arrays.release_memory()
+        verdicts = np.ones(len(texts), bool)
+        for part in arrays.text_portions(texts):
+            for row, *_ in matchers.get().search(texts[part]):
+                verdicts[part.start + row] = False
+        return pa.array(verdicts)
 
-    return texts.mapInArrow(match, schema)
+    # Otherwise Spark moves the search in front of the shuffle that spreads a small table.
+    return holds_no_item.asNondeterministic()(corpus.whole_text())
 
 
 class _Matcher:
