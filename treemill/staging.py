@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from treemill import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FINISHED = "_finished.json"
+
+# A property of the calling thread, so that jobs which share a session don't see each other's.
+_TEMPORARY_PARENT = "treemill.staging.parent"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``, or else one in the SQL warehouse."""
@@ -27,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/treemill/{purpose}-{uuid.uuid4().hex}"
+    temporary = spark.sparkContext.getLocalProperty(_TEMPORARY_PARENT)
+    parent = temporary or f"{shared_folder(spark)}/treemill"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -46,3 +56,34 @@ def stage(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the rows that are finished in ``folder``, and ``compute`` them first if none are.
+
+    Each attempt writes a table of its own, which counts only once a note names it. So a run may
+    end at any point and be started again. What ``compute`` stages on its way is removed afterwards.
+    """
+    note = f"{folder}/{_FINISHED}"
+    if not storage.exists(note):
+        table = f"attempt-{uuid.uuid4().hex}"
+        with _temporary_staging(spark):
+            rows = compute()
+            rows.write.parquet(f"{folder}/{table}")
+        storage.publish_text(note, json.dumps({"table": table, "schema": rows.schema.jsonValue()}))
+    finished = json.loads(storage.read_text(note))
+    schema = StructType.fromJson(finished["schema"])
+    return spark.read.schema(schema).parquet(f"{folder}/{finished['table']}")
+
+
+@contextmanager
+def _temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Put the folders that are asked for inside a ``with`` block into one that ends with it."""
+    context = spark.sparkContext
+    earlier = context.getLocalProperty(_TEMPORARY_PARENT)
+    with scratch_folder(spark) as scratch:
+        context.setLocalProperty(_TEMPORARY_PARENT, scratch)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_TEMPORARY_PARENT, earlier)
