@@ -8,6 +8,8 @@ and an empty table gives an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from treemill.llm.pii import PiiFinder
 from treemill.llm.quality import drop_low_quality
 from treemill.llm.queries import RANKS_FILE, quality_model
 from treemill.llm.vocabulary import load_vocabulary
-from treemill.staging import stage
+from treemill.staging import new_folder, stage_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +66,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the warehouse's ``documents``."""
+    return run_resumably(spark, sf_dir, new_folder(spark, "pipeline"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under its name in ``work_folder``.
+
+    Called again with that folder, it goes on after the last finished stage. New input therefore
+    needs a new folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        docs = stage_once(spark, f"{work_folder}/{name}", partial(apply_stage, spark, docs, sf_dir))
     return docs
