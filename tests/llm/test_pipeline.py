@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, rows_of
 from treemill.llm.corpus import read_corpus_table
@@ -39,6 +41,30 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus):
     assert counts[1:] == [8, 10, 10, 10]
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(
+    spark, corpus, tmp_path, monkeypatch
+):
+    calls = []
+
+    def keep_short(spark, docs, warehouse):
+        calls.append("short")
+        return docs.where("length(text) < 500")
+
+    def keep_ids(spark, docs, warehouse):
+        calls.append("ids")
+        if calls.count("ids") == 1:
+            raise OSError("a made-up failure")
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("short", keep_short), ("ids", keep_ids)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run_resumably(spark, corpus.path, str(tmp_path))
+    kept = corpus_pipeline.run_resumably(spark, corpus.path, str(tmp_path))
+    assert calls == ["short", "ids", "ids"]
+    short = [n for n, text in corpus.texts.items() if text is not None and len(text) < 500]
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(short)
+
+
 def test_a_whole_run_keeps_most_good_documents_and_hardly_any_junk(spark, corpus):
     kept = corpus_pipeline.run(spark, corpus.path)
     labels = read_corpus_table(spark, corpus.path, "labels").join(kept, "doc_id", "left").collect()

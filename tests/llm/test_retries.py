@@ -1,12 +1,16 @@
 """Results when every task that reads the texts fails once, after it has handed on some rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
 
 from tests.llm.samples import documents, prose
 from treemill.frames import local_frame
 from treemill.llm.decontamination import Decontaminator
+from treemill.llm.jaccard_join import JaccardJoin
 from treemill.llm.token_files import read_token_files, write_token_files
+from treemill.llm.token_lengths import length_histogram
 
 TEXTS = [prose(seed % 30, 40) for seed in range(40)]
 
@@ -33,6 +37,16 @@ def test_token_files_hold_each_document_once(
     assert found == [(n, sum(lengths[:n]), length) for n, length in enumerate(lengths)]
 
 
+def test_copies_and_their_links_are_counted_once(failing_docs):
+    found = JaccardJoin().components(failing_docs).drop("n_shingles")
+    assert sorted(found.collect()) == [(n, n % 30, int(n % 30 < 10)) for n in range(40)]
+
+
+def test_lengths_are_counted_once(failing_docs, vocabulary, plain_encode):
+    found = length_histogram(failing_docs, vocabulary).select("n_tokens", "n_docs")
+    assert dict(found.collect()) == Counter(len(plain_encode(text).ids) for text in TEXTS)
+
+
 def test_matches_of_several_benchmark_blocks_are_stored_once(spark, failing_docs):
     benchmark = local_frame(spark, enumerate(TEXTS[:2]), "item_id long, text string")
     finder = Decontaminator(characters_per_block=100)
