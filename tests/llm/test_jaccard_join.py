@@ -76,6 +76,36 @@ def test_dropping_skips_tiles_but_misses_no_component(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
 
 
+def form_letters(seed, count, own_words):
+    """One text of 60 shingles, ended in each letter by words that no other has."""
+    endings = (" ".join(f"{seed}-{n}-{word}" for word in range(own_words)) for n in range(count))
+    return [f"{prose(seed, 64)} {ending}" for ending in endings]
+
+
+def test_twins_link_one_another_only_if_they_are_alike_enough(spark):
+    close, barely, apart = form_letters(1, 9, 1), form_letters(2, 9, 10), form_letters(3, 9, 11)
+    through_the_form = [*form_letters(4, 9, 11), prose(4, 64)]
+    texts = [*close, *barely, *apart, *through_the_form]
+    texts = dict(enumerate(texts + texts[1::4]))
+    docs, expected = rows_of(spark, texts.items(), "shape", "total"), by_all_pairs(texts)
+    assert sorted(JaccardJoin().components(docs).collect()) == expected
+    kept = sorted(row.doc_id for row in JaccardJoin().drop_near_duplicates(docs).collect())
+    assert kept == sorted({component for _, _, component, _ in expected}) == [0, 9, *range(18, 28)]
+
+
+def test_a_huge_group_of_twins_is_one_row_of_the_product(spark, monkeypatch):
+    multiply, multiplied = JaccardJoin._multiply, []
+
+    def count_and_multiply(join, members):
+        multiplied.append(members.count())
+        return multiply(join, members)
+
+    monkeypatch.setattr(JaccardJoin, "_multiply", count_and_multiply)
+    found = JaccardJoin().components(documents(spark, [prose(1, 64), *form_letters(1, 3000, 1)]))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 3000, 3001)]
+    assert multiplied == [2]
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g", "A  B\tC\nD E F G H", "k l m n o p", "k l m n o p q", "É", "é", "É"]
     found = JaccardJoin().components(documents(spark, texts)).orderBy("doc_id").collect()

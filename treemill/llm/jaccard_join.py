@@ -6,8 +6,11 @@ rows outside of which no overlap is large enough. Each group is cut into blocks
 pair of its blocks is a tile that one task multiplies. A tile returns link counts and a spanning
 forest, so pairs of documents are never listed, shuffled or stored.
 
+*Twins* are documents of one size that differ only in shingles which no other has, such as a form
+letter under many serial numbers. They overlap all others alike, so only the first is multiplied.
+
 Shingles are compared by 64-bit hashes. Work is linear in the corpus but for the multiplications
-within a group of distinct near copies, which counting their links takes. Dropping near duplicates
+among near copies that are no twins, which counting their links takes. Dropping near duplicates
 needs no counts, and leaves out the tiles whose rows are already known to be connected.
 """
 
@@ -17,11 +20,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treemill.llm import arrays, corpus
@@ -30,6 +34,8 @@ from treemill.llm.incidence import ENTRIES_PER_BLOCK, reduced_rows
 from treemill.llm.words import shingle_sets
 from treemill.staging import stage
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _PRODUCTS_AT_ONCE = 2**20
 _DENSE_PANEL_WIDTH = 1024
 # A column in more than this share of a block's rows is multiplied faster as a dense one.
@@ -85,11 +91,10 @@ class JaccardJoin:
         )
         distinct = _without_copies(texts, digests, sets)
         rows = reduced_rows(distinct, sets, self.width, self._ratio, self.entries_per_block)
-        links = find_links(self._deal_into_blocks(stage(rows)))
+        firsts, twins = _fold_twins(rows)
+        linked = self._unfold_twins(twins, find_links(self._deal_into_blocks(firsts)))
 
-        partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-        linked = partners.join(connected_components(links), "node", "left")
-        outcomes = sets.join(linked, F.col("doc_id") == F.col("node"), "left").select(
+        outcomes = sets.join(linked, "doc_id", "left").select(
             "digest",
             F.coalesce("parent", "doc_id").alias("component_id"),
             (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
@@ -107,6 +112,22 @@ class JaccardJoin:
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
         return {"n_shingles": pa.array(np.diff(bounds)), "digest": pa.array(digests)}
 
+    def _unfold_twins(self, twins: DataFrame, links: DataFrame) -> DataFrame:
+        """Give each linked ``doc_id`` its number of ``partners`` and the least id that it reaches.
+
+        A twin has the partners of its first. Twins need not be alike enough to link one another.
+        """
+        partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
+        of_firsts = stage(partners.join(connected_components(links), "node", "left"))
+        link_one_another = _are_alike(F.col("overlap"), 2 * F.col("n_shingles"), self._ratio)
+        among_twins = F.when(link_one_another, F.col("other_twins")).otherwise(0)
+        unfolded = corpus.look_up(twins, of_firsts, "node", "doc_id", "left").select(
+            "doc_id",
+            F.coalesce("parent", "node").alias("parent"),
+            (F.zeroifnull("partners") + among_twins).alias("partners"),
+        )
+        return unfolded.where("partners > 0")
+
     def _deal_into_blocks(self, rows: DataFrame) -> DataFrame:
         """Repeat a row for each of its groups, with its ``block`` among the group's ``blocks``."""
         load = F.greatest(F.size("weights"), F.lit(self._capacity // self.rows_per_block))
@@ -177,6 +198,37 @@ def _without_copies(texts: DataFrame, digests: DataFrame, sets: DataFrame) -> Da
     return texts.where("doc_id IS NOT NULL").join(surplus, "doc_id", "anti")
 
 
+def _fold_twins(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the first of all twins with the ``copies`` of them all, and what unfolds it again.
+
+    That is each row's first as ``node``, its ``other_twins``, and its ``overlap`` with any of them.
+    """
+    halves = (F.xxhash64(F.lit(seed), "n_shingles", "columns", "weights") for seed in range(2))
+    shaped = stage(rows.withColumn("shape", F.concat_ws(":", *map(F.hex, halves))))
+    shapes = shaped.groupBy("shape").agg(
+        F.min("doc_id").alias("node"), F.sum("copies").alias("total"), F.count("*").alias("size")
+    )
+    repeated = stage(shapes.where("size > 1").drop("size"))
+    folded = corpus.look_up(shaped, repeated, "shape", "doc_id", "left").withColumns(
+        {"node": F.coalesce("node", "doc_id"), "total": F.coalesce("total", "copies")}
+    )
+    firsts = folded.where("doc_id = node").withColumn("copies", F.col("total"))
+    twins = folded.select(
+        "doc_id",
+        "node",
+        "n_shingles",
+        (F.col("total") - F.col("copies")).alias("other_twins"),
+        F.aggregate("weights", F.lit(0).cast("long"), lambda a, b: a + b).alias("overlap"),
+    )
+    return stage(firsts.select(rows.columns)), twins
+
+
+def _are_alike(overlap: Numbers, both_sizes: Numbers, threshold: Fraction) -> Numbers:
+    """Compare the Jaccard similarity with a threshold in whole numbers."""
+    numerator, denominator = threshold.as_integer_ratio()
+    return overlap * (numerator + denominator) >= both_sizes * numerator
+
+
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Return each linked row with the least id that it reaches here, and its partners' copies."""
     tile = tile.sort_by("doc_id")
@@ -188,8 +240,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     weights, _ = entries("weights", left)
     overlaps = _sparse_product(entries("columns", left), entries("columns", right), weights)
-    needed = np.add.outer(sizes[left], sizes[right]) * threshold.numerator
-    is_link = overlaps * (threshold.numerator + threshold.denominator) >= needed
+    is_link = _are_alike(overlaps, np.add.outer(sizes[left], sizes[right]), threshold)
     is_link &= np.not_equal.outer(left, right)
     # A pair that meets in several groups counts in the one with the least anchor.
     anchors = entries("anchors", left)
