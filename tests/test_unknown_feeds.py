@@ -36,6 +36,19 @@ def test_values_and_odd_names_read_back_unchanged(spark, tmp_path):
     assert Layout.from_json(report.layout.to_json()) == report.layout
 
 
+def test_files_are_not_read_again_once_they_are_framed(spark, tmp_path, monkeypatch):
+    source = tmp_path / "a.xml"
+    source.write_text('<Rs><R ID="1"/><R ID="2"/></Rs>')
+
+    def empty_the_file_and_infer(records, row_tag):
+        source.write_text("")
+        return inference.infer_layout(records, row_tag)
+
+    monkeypatch.setattr("treemill.jobs.discover.infer_layout", empty_the_file_and_infer)
+    report = ingest_unknown_files(spark, str(source), f"{tmp_path}/out", "R")
+    assert_rows(report.tables.written["main_table"].rows.select("_ID"), [(1,), (2,)])
+
+
 def test_paths_that_are_spelled_alike_are_reported_once(records_of, tmp_path):
     records = records_of('<R ID="1"><_ID>2</_ID><A.B>x</A.B><A><B>y</B></A></R>', '<R ID="3"/>')
     fields = inference.by_field_path(freeze_schema(records, "R", f"{tmp_path}/schema").fields)
