@@ -1,10 +1,13 @@
 """No single task gets a whole table to write, unless the table is small."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.warehouse import assert_rows
 from treemill.jobs import ingest
+from treemill.jobs.backfill import EvolvingTables
 from treemill.plans.feeds import ORDER_LAYOUT, ORDER_TAGS
 from treemill.plans.mapping import TableSpec
 from treemill.sinks.parquet import SIZED_FILES
@@ -35,3 +38,14 @@ def test_a_load_shares_each_table_among_the_cores(orders, tmp_path):
     assert_rows(report.tables["main"].rows, [(n, n) for n in range(ORDERS)])
     assert_shared(tmp_path / "main", ORDERS)
     assert_shared(tmp_path / "tags_table", ORDERS)
+
+
+def test_loads_that_are_shared_among_the_cores_are_backfilled_whole(spark, orders, tmp_path):
+    tables = EvolvingTables(spark, str(tmp_path), ORDER_LAYOUT)
+    widened = replace(MAIN, columns=MAIN.columns | {"via": "_Via"})
+    tables.append(orders.filter("record_id < 3000"), [MAIN])
+    tables.append(orders.filter("record_id >= 3000"), [widened])
+    assert_shared(tmp_path / "main/load_no=1", 3000)
+    tables.backfill(orders, widened)
+    expected = [(n, n, str(n % 2), 1 if n < 3000 else 2) for n in range(ORDERS)]
+    assert_rows(tables.read("main"), expected)
