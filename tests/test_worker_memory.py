@@ -6,8 +6,12 @@ import tracemalloc
 import pytest
 from pyspark.sql import functions as F
 
+from tests.warehouse import assert_rows
 from treemill.frames import local_frame, map_file_rows
 from treemill.sinks import xml_files
+from treemill.sources import framing
+from treemill.sources.reading import PLAIN_UTF8
+from treemill.sources.spans import read_span
 from treemill.storage import MB
 
 
@@ -40,3 +44,24 @@ def test_pieces_add_up_to_their_files_even_if_rows_repeat(spark, tmp_path, monke
     xml_files.write_whole_files(twice, str(tmp_path), F.col("file_name").endswith(".gz"))
     unpack = {".xml": bytes, ".gz": gzip.decompress}
     assert {p.name: unpack[p.suffix](p.read_bytes()) for p in tmp_path.iterdir()} == contents
+
+
+def test_one_emoji_does_not_widen_a_whole_span(spark, tmp_path, monkeypatch):
+    held = spark.sparkContext.accumulator(0)
+
+    def read_traced(span):
+        tracemalloc.start()
+        found = read_span(span)
+        held.add(tracemalloc.get_traced_memory()[0])
+        tracemalloc.stop()
+        return found
+
+    monkeypatch.setattr(framing, "read_span", read_traced)
+    records = ["<Å>\N{PACKAGE}</Å>", *[f"<Å>{'x' * 10_000}</Å>"] * 100]
+    # The invalid bytes and the cut-off end are made up for the test.
+    damaged = "<Å>".encode() + b"\xe2\x82" + "</Å><Å>".encode() + b"\xf0\x9f"
+    size = (tmp_path / "a.xml").write_bytes("".join(records).encode() + damaged)
+    found = framing.read_xml_records(spark, str(tmp_path), "Å", PLAIN_UTF8)
+    expected = enumerate([*records, "<Å>\x1a</Å>", "<Å>\x1a"], 1)
+    assert_rows(found.drop("source_file"), expected)
+    assert 0 < held.value < 1.5 * size

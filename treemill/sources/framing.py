@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from treemill.frames import Record
 from treemill.sources.reading import Reading, open_files
 from treemill.sources.row_tags import find_records
-from treemill.sources.spans import Spans, plan_spans, read_span, without_long_tail
+from treemill.sources.spans import Spans, decode, plan_spans, read_span, without_long_tail
 from treemill.storage import MB
 
 # A record that is never closed runs to the end of its file. Beyond this size its row has only the
@@ -52,14 +52,20 @@ def frame_spans(
 
     def records_of(span: Record) -> Iterator[tuple[int | None, str | None]]:
         part = without_long_tail(span, max_tail_bytes)
-        text, is_valid = read_span(part)
+        # One emoji makes Python hold a whole text at four bytes a character. So UTF-8 is searched
+        # as one character per byte, and decoded record by record.
+        is_bytewise = span["codec"] == "utf-8" and not mark_undecodable
+        tag = row_tag.encode().decode("latin-1") if is_bytewise else row_tag
+        text, is_valid = read_span({**part, "codec": "latin-1"} if is_bytewise else part)
         if mark_undecodable and not (is_valid and span["is_supported"]):
             yield None, None
             return
         if part["end"] < span["end"]:
             text += f"[never closed; goes on from byte {part['end']} to byte {span['end']}]"
-        numbered = enumerate(find_records(text, row_tag), span["records_before"] + 1)
-        yield from ((record_no, rewrite(text[start:end])) for record_no, (start, end) in numbered)
+        records = (text[start:end] for start, end in find_records(text, tag))
+        if is_bytewise:
+            records = (decode(record.encode("latin-1"), "utf-8")[0] for record in records)
+        yield from enumerate(map(rewrite, records), span["records_before"] + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

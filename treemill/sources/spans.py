@@ -112,16 +112,20 @@ def plan_spans(
 
 
 def read_span(span: Record) -> tuple[str, bool]:
-    """Return a span's text, and whether all its bytes were valid in the file's encoding.
+    """Return a span's text, and whether all its bytes were valid in the file's encoding."""
+    return decode(blocks.read_range(span, span["start"], span["end"]), span["codec"])
+
+
+def decode(data: bytes, codec: str) -> tuple[str, bool]:
+    """Return the text of some bytes, and whether all of them were valid.
 
     Invalid bytes become U+001A, which XML forbids, so only the record that holds them is corrupt.
     """
-    data = blocks.read_range(span, span["start"], span["end"])
     try:
-        return data.decode(span["codec"]), True
+        return data.decode(codec), True
     except UnicodeDecodeError:
         codecs.register_error("treemill.substitute", lambda error: (SUBSTITUTE, error.end))
-        return data.decode(span["codec"], "treemill.substitute"), False
+        return data.decode(codec, "treemill.substitute"), False
 
 
 def without_long_tail(span: Record, max_bytes: int) -> Record:
