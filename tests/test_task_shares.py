@@ -10,6 +10,7 @@ from treemill.jobs import ingest
 from treemill.jobs.backfill import EvolvingTables
 from treemill.plans.feeds import ORDER_LAYOUT, ORDER_TAGS
 from treemill.plans.mapping import TableSpec
+from treemill.session import USE_ALL_CORES, scoped_settings
 from treemill.sinks.parquet import SIZED_FILES
 
 MAIN = TableSpec("main", {"id": "record_id", "order": "_OrderID"})
@@ -49,3 +50,24 @@ def test_loads_that_are_shared_among_the_cores_are_backfilled_whole(spark, order
     tables.backfill(orders, widened)
     expected = [(n, n, str(n % 2), 1 if n < 3000 else 2) for n in range(ORDERS)]
     assert_rows(tables.read("main"), expected)
+
+
+@pytest.mark.parametrize("size_is_known", [True, False])
+def test_a_backfill_takes_more_tasks_than_the_session_has_partitions(
+    spark, orders, tmp_path, size_is_known
+):
+    tables = EvolvingTables(spark, str(tmp_path), ORDER_LAYOUT)
+    tables.append(orders.filter("record_id < 3000"), [MAIN])
+    records = orders if size_is_known else spark.createDataFrame(orders.rdd, orders.schema)
+    outgrown = {
+        **USE_ALL_CORES,
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with scoped_settings(spark, outgrown):
+        settings = spark.conf.getAll
+        tables.backfill(records, replace(MAIN, columns=MAIN.columns | {"via": "_Via"}))
+        assert spark.conf.getAll == settings
+    assert_shared(tmp_path / "main/load_no=1", 3000)
+    assert_rows(tables.read("main"), [(n, n, str(n % 2), 1) for n in range(3000)])

@@ -9,12 +9,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treemill.commits import CommitLog
-from treemill.frames import column
+from treemill.frames import column, estimated_bytes
 from treemill.jobs.ingest import LoadReport, load_records
 from treemill.jobs.validate import require_equal
 from treemill.operators.extract import shred
 from treemill.plans.layout import Layout
 from treemill.plans.mapping import MappingError, TableSpec
+from treemill.session import scoped_settings, sized_shuffles
 from treemill.sinks.parquet import write_table
 from treemill.storage import folder_name
 
@@ -51,7 +52,7 @@ class EvolvingTables:
         Only those records are parsed, and only for the new fields. Ids, audit columns and all other
         values are carried over, and no other table is touched. Replacing a folder is no atomic
         step, so the widened load is stored first; a run that finds one unfinished completes it from
-        there.
+        there. More records or a larger load are joined by more tasks, not by larger ones.
         """
         key, layout = table.column_of("record_id"), self._layout_for([table])
         leaves = layout.leaves()
@@ -69,7 +70,9 @@ class EvolvingTables:
             columns = table.select(key, *missing)
             additions = replace(table, columns=columns, required=(), row_id=None)
             values = shred(its_records, layout, additions).dropDuplicates([key])
-            widened = write_table(rows.join(values, key, "left"), self._widened_path)
+            stored_bytes = estimated_bytes(records) + estimated_bytes(rows)
+            with scoped_settings(self._spark, sized_shuffles(self._spark, stored_bytes)):
+                widened = write_table(rows.join(values, key, "left"), self._widened_path)
             require_equal(f"rows of {partition}", widened.row_count, rows.count())
             self._journal.commit(pending=partition)
             self._finish_pending()
